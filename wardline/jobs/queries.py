@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.backfill import MonthlyBackfill, monthly_summary
 from wardline.jobs.extract import export_facts, summarize, write_extract
-from wardline.jobs.refresh import RefreshedEncounters, loads_by_import_date
+from wardline.jobs.refresh import RefreshedEncounters, imported_between
 from wardline.plans.cohort import STANDARD_STUDY, Study
 from wardline.plans.extract import ENCOUNTERS, Selection
 from wardline.sources.store import open_store
@@ -63,11 +64,11 @@ def extract_incremental_refresh(
     cutoffs: Sequence[date] = LOAD_CUTOFFS,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the facts into a stored encounter table, one load after the other."""
+    """Merge the facts into a stored encounter table, load by load. Each cutoff starts a load."""
     table = RefreshedEncounters(open_store(spark, output))
     facts = Warehouse.in_folder(spark, folder).facts
-    for number, load in loads_by_import_date(facts, cutoffs).items():
-        table.merge(load, number)
+    for number, (since, before) in enumerate(pairwise([None, *sorted(cutoffs), None]), 1):
+        table.merge(imported_between(facts, since, before), number)
     return table.read()
 
 

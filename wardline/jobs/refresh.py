@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import billing, emergency
-from wardline.functions.text import all_of, identifier
-from wardline.functions.times import as_datetime, wall_clock
+from wardline.functions.text import identifier
+from wardline.functions.times import wall_clock
 from wardline.operators.grouping import aggregate
 from wardline.operators.pivot import Feature, Pivot
 from wardline.operators.selectors import select_facts
@@ -66,13 +65,10 @@ class RefreshedEncounters:
         return seen.join(winners, "encounter_num", "left")
 
 
-def loads_by_import_date(facts: DataFrame, cutoffs: Sequence[date]) -> dict[int, DataFrame]:
-    """Number the facts' loads from 1. A cutoff starts a load; undated facts are in the first."""
-    moments = sorted(map(as_datetime, cutoffs))
-    loads = {}
-    for number, (opens, closes) in enumerate(pairwise([None, *moments, None]), 1):
-        limits = [f"import_date >= {wall_clock(opens)}"] if opens else []
-        if closes:
-            limits.append(f"import_date < {wall_clock(closes)} OR import_date IS NULL")
-        loads[number] = facts.where(all_of(limits))
-    return loads
+def imported_between(facts: DataFrame, since: date | None, before: date | None) -> DataFrame:
+    """The facts of one load. Undated facts belong to the load that has no lower limit."""
+    if since:
+        facts = facts.where(f"import_date >= {wall_clock(since)}")
+    if before:
+        facts = facts.where(f"import_date < {wall_clock(before)} OR import_date IS NULL")
+    return facts

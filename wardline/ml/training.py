@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.text import identifier
 from wardline.ml import splits
 from wardline.ml.boosting import Boosting, Classifier, fit_classifier
 from wardline.ml.evaluation import performance
@@ -60,6 +61,12 @@ def predict(
     return Classifier.load(spark, model_path).score(table)
 
 
+def accuracy(model: Classifier, rows: DataFrame) -> float | None:
+    """The share of labelled rows that the model gets right; ``None`` without any."""
+    label = f"CAST({identifier(model.label)} AS {'STRING' if model.classes else 'INT'})"
+    return model.score(rows).selectExpr(f"avg(int(prediction = {label}))").first()[0]
+
+
 def score_held_out(
     rows: DataFrame,
     label: str,
