@@ -19,7 +19,6 @@ def spark():
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

@@ -32,7 +32,6 @@ def write_extract(
 
     The tables are written side by side. None of them holds a pseudonym or a consent mark.
     """
-    warehouse.star_tables()
     tables = Extract(warehouse, study).tables(selection)
     stored = side_by_side(warehouse.spark, lambda name: store.write(name, tables[name]), tables)
     return dict(zip(tables, stored))

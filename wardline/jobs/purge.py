@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardline.operators.grouping import aggregate
+from wardline.functions.text import identifier
+from wardline.operators.grouping import aggregate, repeat_rows
 from wardline.operators.joins import lookup
 from wardline.plans import consent, extract
 from wardline.plans.consent import PAIR
@@ -15,64 +16,93 @@ from wardline.sources.warehouse import Warehouse
 
 REMOVAL_LOG = "removal_log"
 
+_DEPENDENT_TABLES = (extract.ENCOUNTERS, *extract.DETAIL_TABLES)
+_REPEATED_PER_PATIENT = (extract.INPATIENT_DIAGNOSES, extract.DEPARTMENT_STAYS, extract.PROCEDURES)
+
 
 def purge_withdrawn(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Remove from a stored extract all that the register now blocks, and return the removal log.
 
+    Afterwards the tables are as if the register had always been as it is now. Only the attrition
+    counts keep describing the extract as it was made.
+
     The log has one row per cohort row that any purge has removed: ``blocked_since``, whether the
     encounter has no cohort row left, and how many emergency diagnoses went with it. It holds no
-    pseudonyms. Detail tables lose an encounter only when it is gone, and the attrition counts
-    keep describing the extract as it was made.
-
-    The log is written first and the cohort last. A purge that is stopped therefore finds the same
-    rows again, and one that has finished finds none.
+    pseudonyms. A purge is logged before it is carried out, so the next run can complete it.
     """
-    dependents = [extract.ENCOUNTERS, *extract.DETAIL_TABLES]
-    for table in (REMOVAL_LOG, *dependents, extract.COHORT):
+    for table in (REMOVAL_LOG, *_DEPENDENT_TABLES, extract.COHORT):
         store.recover(table)
+    log = store.read(REMOVAL_LOG) if store.has_changes(REMOVAL_LOG) else None
+    last = 0 if log is None else log.selectExpr("coalesce(max(purge), 0)").first()[0]
+    if last:
+        _carry_out(store, log.where(f"purge = {last}"), f"purge-{last}")
 
-    removals, measured = materialize_measuring(
-        _removals(warehouse, store), "removals", count="count(1)"
+    change = f"purge-{last + 1}"
+    removals, found = materialize_measuring(
+        _removals(warehouse, store).selectExpr("*", f"{last + 1} AS purge"),
+        "removals",
+        rows="count(1)",
     )
-    if not store.is_complete(REMOVAL_LOG):
+    if log is None:
         store.write(REMOVAL_LOG, removals)
-    elif measured["count"]:
-        logged = store.read(REMOVAL_LOG)
-        store.rewrite(REMOVAL_LOG, logged.unionByName(_without(removals, logged, PAIR)))
-
-    def purge(table: str) -> None:
-        if table in extract.DETAIL_TABLES:
-            kept = _without(store.read(table), removals.where("encounter_gone"), ["encounter_num"])
-        else:
-            kept = _without(store.read(table), removals, PAIR)
-        store.rewrite(table, kept)
-
-    if measured["count"]:
-        side_by_side(warehouse.spark, purge, filter(store.exists, dependents))
-        purge(extract.COHORT)
-    return store.read(REMOVAL_LOG, removals.schema)
+        store.mark_done(REMOVAL_LOG, "created")
+    elif found["rows"]:
+        store.rewrite(REMOVAL_LOG, log.unionByName(removals), change=change)
+    if found["rows"]:
+        _carry_out(store, removals, change)
+    return store.read(REMOVAL_LOG, removals.schema).drop("purge")
 
 
 def _removals(warehouse: Warehouse, store: TableStore) -> DataFrame:
     pairs = store.read(extract.COHORT).select(*PAIR)
     blocked = consent.exclusions(pairs, warehouse).select(*PAIR, "blocked_since")
-    # Counting up and down per encounter takes one shuffle for all three tables.
-    tally = pairs.selectExpr("encounter_num", "1 AS pairs", "0 AS diagnoses").unionByName(
-        blocked.selectExpr("encounter_num", "-1 AS pairs", "0 AS diagnoses")
-    )
+    outcome = _affected_encounters(pairs, blocked)
+    diagnoses = "0L"
     if store.exists(extract.EMERGENCY_DIAGNOSES):
-        diagnoses = store.read(extract.EMERGENCY_DIAGNOSES)
-        tally = tally.unionByName(
-            diagnoses.selectExpr("encounter_num", "0 AS pairs", "1 AS diagnoses")
-        )
-    outcome = aggregate(
-        tally,
-        ["encounter_num"],
-        encounter_gone="sum(pairs) = 0",
-        diagnoses_removed="if(sum(pairs) = 0, sum(diagnoses), 0)",
+        stored = aggregate(store.read(extract.EMERGENCY_DIAGNOSES), ["encounter_num"], n="count(1)")
+        outcome, diagnoses = outcome.join(stored, "encounter_num", "left"), "coalesce(n, 0)"
+    return lookup(blocked, outcome, ["encounter_num"]).selectExpr(
+        *blocked.columns,
+        "kept = 0 AS encounter_gone",
+        f"if(kept = 0, {diagnoses}, 0) AS diagnoses_removed",
     )
-    return lookup(blocked, outcome, ["encounter_num"])
 
 
-def _without(rows: DataFrame, listed: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
-    return lookup(rows, listed.select(*keys).distinct(), keys, "left_anti")
+def _carry_out(store: TableStore, removals: DataFrame, change: str) -> None:
+    """Apply logged removals to each table once. The cohort, which the others rely on, goes last."""
+    if store.is_done(extract.COHORT, change):
+        return
+    removed = removals.select(*PAIR)
+    affected = _affected_encounters(store.read(extract.COHORT), removed)
+
+    def purge(table: str) -> None:
+        if not store.exists(table) or store.is_done(table, change):
+            return
+        rows = store.read(table)
+        if table in _REPEATED_PER_PATIENT:
+            kept = _with_fewer_copies(rows, affected)
+        elif table in extract.DETAIL_TABLES:
+            kept = lookup(rows, affected.where("kept = 0"), ["encounter_num"], "left_anti")
+        else:
+            kept = lookup(rows, removed, PAIR, "left_anti")
+        store.rewrite(table, kept, change=change)
+
+    side_by_side(store.spark, purge, _DEPENDENT_TABLES)
+    purge(extract.COHORT)
+
+
+def _affected_encounters(cohort: DataFrame, removed: DataFrame) -> DataFrame:
+    """The encounters that lose a cohort row, with how many they had and how many are ``kept``."""
+    marked = cohort.join(removed.selectExpr(*PAIR, "true AS goes"), list(PAIR), "left")
+    counts = aggregate(marked, ["encounter_num"], had="count(1)", kept="count_if(goes IS NULL)")
+    return counts.where("kept < had")
+
+
+def _with_fewer_copies(rows: DataFrame, affected: DataFrame) -> DataFrame:
+    """Take out the copies of a detail that stood for the removed patients of its encounter."""
+    shared = lookup(rows, affected.where("kept > 0"), ["encounter_num"], "inner")
+    remaining = aggregate(
+        shared, list(map(identifier, rows.columns)), times="count(1) DIV max(had) * max(kept)"
+    )
+    untouched = lookup(rows, affected, ["encounter_num"], "left_anti")
+    return untouched.unionByName(repeat_rows(remaining, "times"))

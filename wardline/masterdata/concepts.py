@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardline.functions import bitsets
 from wardline.functions.text import literal
 from wardline.operators.graphs import reachable_pairs
 from wardline.operators.grouping import aggregate
@@ -26,15 +27,16 @@ def rollup_counts(facts: DataFrame, hierarchy: DataFrame) -> DataFrame:
     subjects = facts.where(f"modifier_cd = {literal(BASE_ROW)}").selectExpr(
         "concept_cd", "stack(2, false, encounter_num, true, patient_num) AS (is_patient, number)"
     )
-    # A set of numbers is kept as 64-bit words, so neighbouring numbers climb the tree in one row.
     words = aggregate(
-        subjects.selectExpr("*", "shiftright(number, 6) AS word"),
+        subjects.selectExpr("*", f"{bitsets.word('number')} AS word"),
         ["concept_cd", "is_patient", "word"],
-        members="bit_or(shiftleft(1L, int(number & 63)))",
+        members=f"bit_or({bitsets.bit('number')})",
         facts="count(1)",
     )
+    # A word has at most one row per code. Gathering them first spares shuffling the many more
+    # rows that they become on their way up.
     lifted = aggregate(
-        lookup(words, ancestors(hierarchy), ["concept_cd"], "inner"),
+        lookup(words.repartition("is_patient", "word"), ancestors(hierarchy), ["concept_cd"], "inner"),
         ["ancestor_cd", "is_patient", "word"],
         members="bit_count(bit_or(members))",
         facts="sum(facts)",

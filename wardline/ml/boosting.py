@@ -8,6 +8,7 @@ is asked to score.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ _MISSING_CATEGORY = "(missing)"
 _VECTOR = "_features"
 _DESCRIPTION = "description.json"
 _PIPELINE = "pipeline"
-_ROWS_PER_TASK = (50_000, 2_000_000)
+_ROWS_PER_TASK = (10_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,9 @@ class Boosting:
         min_category_rows: rarer categories are pooled with those never seen in training.
     """
 
-    trees: int = 20
+    trees: int = 10
     depth: int = 3
-    step: float = 0.2
+    step: float = 0.3
     bins: int = 128
     min_leaf_rows: int = 20
     min_category_rows: int = 30
@@ -159,9 +160,7 @@ def fit_classifier(
     classes = [] if size["is_binary"] else _classes(examples, label)
 
     preparation = _preparation(examples, features, inputs, categorical, boosting)
-    vectors = PipelineModel(preparation).transform(
-        examples.repartition(_task_count(examples, size["distinct_rows"]))
-    )
+    vectors = PipelineModel(preparation).transform(_spread(examples, size["distinct_rows"], boosting))
     targets = [f"string({identifier(label)}) = {literal(name)}" for name in classes]
 
     def fit_ensemble(numbered_target: tuple[int, Sql]) -> GBTClassificationModel:
@@ -244,8 +243,13 @@ def _frequent_values(
     return [[row.value for row in found if row.text == number] for number in range(len(texts))]
 
 
-def _task_count(examples: DataFrame, rows: int) -> int:
-    """Boosting runs a job per tree level, so small data should not pay for many tasks."""
+def _spread(examples: DataFrame, count: int, boosting: Boosting) -> DataFrame:
+    """Partition the examples. Boosting runs a job per tree level, so small data gets few tasks."""
+    if count < boosting.bins:
+        # MLlib allows no more bins than rows, so a few examples are entered in equal fractions.
+        parts = math.ceil(boosting.bins / count)
+        fractions = f"explode(array_repeat(_weight / {parts}, {parts})) AS _weight"
+        examples = examples.selectExpr("* EXCEPT (_weight)", fractions)
     fewest_rows, most_rows = _ROWS_PER_TASK
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(rows // fewest_rows, cores), -(-rows // most_rows))
+    return examples.repartition(max(2, min(count // fewest_rows, cores), math.ceil(count / most_rows)))

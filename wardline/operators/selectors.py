@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -57,8 +58,15 @@ def coded(*codes: str, **restrictions: str | None) -> Selector:
 
 
 def select_facts(facts: DataFrame, selectors: Iterable[Selector]) -> DataFrame:
-    """The facts that at least one selector accepts."""
-    return facts.where(any_of(selector.condition for selector in dict.fromkeys(selectors)))
+    """The facts that at least one selector accepts.
+
+    Selectors that differ only in their codes are merged. With dozens of them, the filter would
+    otherwise outgrow the size up to which the JVM compiles a method.
+    """
+    codes = defaultdict(list)
+    for selector in selectors:
+        codes[replace(selector, codes=())] += selector.codes
+    return facts.where(any_of(replace(rest, codes=tuple(codes[rest])).condition for rest in codes))
 
 
 def _is_exact(pattern: str) -> bool:

@@ -7,18 +7,17 @@ pass, and the cohort, the attrition counts and the explanation are all read from
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wardline.catalogue import billing, codes
+from wardline.catalogue import codes
 from wardline.functions.text import Sql, all_of, any_of, literal, matches
 from wardline.functions.times import completed_years, within
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
-from wardline.operators.pivot import Pivot
-from wardline.operators.selectors import ANY, coded
+from wardline.operators.selectors import ANY, BASE_ROW, coded
 from wardline.plans import consent
 from wardline.sources.warehouse import Warehouse
 
@@ -121,11 +120,14 @@ def candidates(
     Returns ``COHORT_COLUMNS`` and, for each named condition, whether a fact of the encounter
     meets it. The facts are reduced to one row per key before they are joined to anything.
     """
-    admission = Pivot([billing.ADMISSION_TIME])
+    admission = codes.INPATIENT_ADMISSION.condition
+    base_row = replace(codes.INPATIENT_ADMISSION, modifier=BASE_ROW).condition
     evidence = aggregate(
-        facts.where(any_of([codes.INPATIENT_ADMISSION.condition, *wanted_facts.values()])),
+        facts.where(any_of([admission, *wanted_facts.values()])),
         ["encounter_num"],
-        **admission.winners,
+        # The usual precedence of facts, in fixed-width aggregates that need no sort.
+        p21_aufnahmedatum=f"""if(max({base_row}),
+            max(start_date) FILTER (WHERE {base_row}), max(start_date) FILTER (WHERE {admission}))""",
         **{name: f"max({condition})" for name, condition in wanted_facts.items()},
     )
     encounters = visits.select("encounter_num", "start_date", "end_date").join(
@@ -138,7 +140,7 @@ def candidates(
         "sex_cd AS gender",
         "start_date AS admission_date",
         "end_date AS discharge_date",
-        *admission.values,
+        "p21_aufnahmedatum",
         *(f"{name} IS TRUE AS {name}" for name in wanted_facts),
     )
 
@@ -157,6 +159,7 @@ def screen(warehouse: Warehouse, study: Study = STANDARD_STUDY) -> DataFrame:
 
     Flags are never null, and a criterion that is switched off is passed.
     """
+    warehouse.star_tables()
     tests = {f"passes_{name}": condition for name, condition in study.code_criteria.items()}
     visits = visits_between(warehouse.visits, study.start, study.end)
     rows = with_consent_flag(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from wardline.catalogue import codes
+from wardline.functions.text import literal
 from wardline.operators.joins import prefilter
 from wardline.plans import cohort, details, encounters
 from wardline.plans.cohort import STANDARD_STUDY, Study, reject_unknown
@@ -25,13 +27,8 @@ INPATIENT_CASES = "temp_fall"
 DEPARTMENT_STAYS = "temp_fab"
 PROCEDURES = "temp_ops"
 
-DETAIL_TABLES = (
-    EMERGENCY_DIAGNOSES,
-    INPATIENT_DIAGNOSES,
-    INPATIENT_CASES,
-    DEPARTMENT_STAYS,
-    PROCEDURES,
-)
+BILLING_TABLES = (INPATIENT_DIAGNOSES, INPATIENT_CASES, DEPARTMENT_STAYS, PROCEDURES)
+DETAIL_TABLES = (EMERGENCY_DIAGNOSES, *BILLING_TABLES)
 TABLES = (COHORT, ATTRITION, ENCOUNTERS, *DETAIL_TABLES)
 
 
@@ -99,30 +96,45 @@ class Extract:
 
     def table(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
         """One table of the extract."""
-        reject_unknown("table", [name], TABLES)
-        if name == ATTRITION:
-            return cohort.attrition(self.screened, selection.wide_counts)
-        rows = self.cohort if name == COHORT else self._reshape(name, selection)
-        return rows.orderBy("encounter_num") if selection.ordered else rows
+        return self.tables(replace(selection, tables=[name]))[name]
 
     def tables(self, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
-        """The selected tables by name."""
-        return {name: self.table(name, selection) for name in selection.tables}
+        """The selected tables by name.
+
+        The billing tables read their facts several times. If more than one is selected, those
+        facts are first set aside in a single scan of the warehouse.
+        """
+        stage_billing = len(set(selection.tables) & set(BILLING_TABLES)) > 1
+
+        def billing_facts() -> DataFrame:
+            return self._staged_billing_facts if stage_billing else self.facts
+
+        builders = {
+            COHORT: lambda: self.cohort,
+            ATTRITION: lambda: cohort.attrition(self.screened, selection.wide_counts),
+            ENCOUNTERS: lambda: encounters.encounter_table(
+                self.cohort, self.facts, selection.encounter_columns
+            ),
+            EMERGENCY_DIAGNOSES: lambda: details.emergency_diagnoses(self.cohort, self.facts),
+            INPATIENT_DIAGNOSES: lambda: details.inpatient_diagnoses(self.cohort, billing_facts()),
+            INPATIENT_CASES: lambda: details.inpatient_cases(
+                self.cohort, billing_facts(), selection.case_columns
+            ),
+            DEPARTMENT_STAYS: lambda: details.department_stays(self.cohort, billing_facts()),
+            PROCEDURES: lambda: details.inpatient_procedures(self.cohort, billing_facts()),
+        }
+        tables = {name: builders[name]() for name in selection.tables}
+        if selection.ordered:
+            for name in tables.keys() - {ATTRITION}:
+                tables[name] = tables[name].orderBy("encounter_num")
+        return tables
 
     def create_views(self, selection: Selection = EVERYTHING) -> None:
         """Offer the selected tables to Spark SQL as temporary views."""
         for name, rows in self.tables(selection).items():
             rows.createOrReplaceTempView(name)
 
-    def _reshape(self, name: str, selection: Selection) -> DataFrame:
-        if name == ENCOUNTERS:
-            return encounters.encounter_table(self.cohort, self.facts, selection.encounter_columns)
-        if name == INPATIENT_CASES:
-            return details.inpatient_cases(self.cohort, self.facts, selection.case_columns)
-        build = {
-            EMERGENCY_DIAGNOSES: details.emergency_diagnoses,
-            INPATIENT_DIAGNOSES: details.inpatient_diagnoses,
-            DEPARTMENT_STAYS: details.department_stays,
-            PROCEDURES: details.inpatient_procedures,
-        }[name]
-        return build(self.cohort, self.facts)
+    @cached_property
+    def _staged_billing_facts(self) -> DataFrame:
+        billed = self.facts.where(f"provider_id = {literal(codes.BILLING)}")
+        return materialize(billed.drop("patient_num", "units_cd", "import_date"), "billing")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
+from wardline.functions import bitsets
 from wardline.functions.text import Sql, literal, matches_pattern_column
 from wardline.functions.times import midnight, month_number
 from wardline.operators.grouping import aggregate
@@ -28,19 +29,24 @@ _ANCHOR_LENGTH = 12
 
 def screen_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per request and candidate in its range, with the number of ``steps`` it survives."""
+    warehouse.star_tables()
     candidates = cohort.with_consent_flag(
         cohort.candidates(warehouse.facts, warehouse.visits, warehouse.patients), warehouse
     ).selectExpr("*", f"{month_number('admission_date')} AS month")
-    in_range = lookup(candidates, _request_months(requests), ["month"], "inner").where(
+    months = _request_months(requests)
+
+    # Requests are handled 64 to a word until the last join, so most shuffles are not multiplied.
+    rows = lookup(candidates, months.select("month", "word").distinct(), ["month"], "inner")
+    rows = lookup(rows, _evidence(warehouse.facts, requests), ["encounter_num", "word"])
+    rows = lookup(rows, months, ["month", "word"], "inner").where(
         f"admission_date BETWEEN {midnight('start_date')} AND {midnight('end_date')}"
     )
-    rows = lookup(in_range, _evidence(warehouse.facts, requests), ["request_id", "encounter_num"])
     passed = cohort.steps_passed(
         [
             "passes_consent",
             cohort.not_younger_than("min_age"),
-            "(has_diagnosis IS TRUE OR NOT needs_diagnosis)",
-            "(has_complaint IS TRUE OR NOT needs_complaint)",
+            f"(NOT needs_diagnosis OR {bitsets.holds('diagnosis_fits', 'request_id')})",
+            f"(NOT needs_complaint OR {bitsets.holds('complaint_fits', 'request_id')})",
         ]
     )
     return rows.selectExpr(
@@ -83,6 +89,7 @@ def _request_months(requests: DataFrame) -> DataFrame:
     months = f"sequence({month_number('start_date')}, {month_number('end_date')})"
     return requests.where("start_date <= end_date").selectExpr(
         "request_id",
+        f"{bitsets.word('request_id')} AS word",
         "start_date",
         "end_date",
         "min_age",
@@ -93,21 +100,21 @@ def _request_months(requests: DataFrame) -> DataFrame:
 
 
 def _evidence(facts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request and encounter, whether a diagnosis and a complaint fit the request's patterns."""
+    """Per encounter, the sets of requests whose patterns a diagnosis and a complaint fit."""
     stated = select_facts(facts, [codes.EMERGENCY_DIAGNOSIS, codes.COMPLAINT]).selectExpr(
         "encounter_num", "concept_cd", f"{codes.EMERGENCY_DIAGNOSIS.condition} AS is_diagnosis"
     )
     wanted = _wanted_codes(stated.select("concept_cd", "is_diagnosis").distinct(), requests)
     return aggregate(
         lookup(stated, wanted, ["concept_cd"], "inner"),
-        ["request_id", "encounter_num"],
-        has_diagnosis="max(is_diagnosis)",
-        has_complaint="max(NOT is_diagnosis)",
+        ["encounter_num", "word"],
+        diagnosis_fits="bit_or(requests) FILTER (WHERE is_diagnosis)",
+        complaint_fits="bit_or(requests) FILTER (WHERE NOT is_diagnosis)",
     )
 
 
 def _wanted_codes(used_codes: DataFrame, requests: DataFrame) -> DataFrame:
-    """Which request accepts which code. A pattern is tested once per code, not once per fact."""
+    """The requests that accept each code. A pattern is tested once per code, not once per fact."""
     patterns = (
         requests.selectExpr(
             "request_id",
@@ -120,12 +127,12 @@ def _wanted_codes(used_codes: DataFrame, requests: DataFrame) -> DataFrame:
     anchored = used_codes.selectExpr(
         "*", f"explode(sequence(0, least(length(concept_cd), {_ANCHOR_LENGTH}))) AS characters"
     ).selectExpr("concept_cd", "is_diagnosis", "left(concept_cd, characters) AS anchor")
-    return (
+    fitting = (
         lookup(anchored, patterns, ["is_diagnosis", "anchor"], "inner")
         .where(matches_pattern_column("concept_cd", "pattern"))
-        .select("concept_cd", "request_id")
-        .distinct()
+        .selectExpr("*", f"{bitsets.word('request_id')} AS word")
     )
+    return aggregate(fitting, ["concept_cd", "word"], requests=f"bit_or({bitsets.bit('request_id')})")
 
 
 def _has_entries(patterns: Sql) -> Sql:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardline.functions import bitsets
 from wardline.functions.text import literal
 from wardline.operators.grouping import aggregate, repeat_rows
 from wardline.operators.joins import lookup
 from wardline.operators.selectors import BASE_ROW
 from wardline.plans.consent import PAIR, filed_pairs
+from wardline.session import side_by_side
+from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
 VALIDATED_FACTS = "validated_facts"
@@ -31,11 +34,19 @@ _GROUP = ("encounter_num", "concept_cd", "provider_id", "instance_num")
 def with_broken_rules(facts: DataFrame, visits: DataFrame, patients: DataFrame) -> DataFrame:
     """Every fact exactly once, with the names of the rules it breaks in ``broken_rules``.
 
-    Only the offending keys are joined back to the facts. They are usually few enough for Spark to
-    broadcast.
+    Two narrow aggregations find the suspect keys, and only those are joined back. While they are
+    few enough for Spark to broadcast, the bulk of the facts is never shuffled.
     """
-    marked = lookup(_mark_repeats(facts), _groups_without_base_row(facts), _GROUP)
-    marked = lookup(marked, _unmatched_pairs(facts, visits, patients), PAIR)
+    groups, pairs = side_by_side(
+        facts.sparkSession,
+        lambda keys: materialize(keys, "suspects"),
+        [_suspect_groups(facts), _unmatched_pairs(facts, visits, patients)],
+    )
+    marked = lookup(facts, groups, _GROUP)
+    marked = marked.where("may_repeat IS NOT TRUE").unionByName(
+        _mark_repeats(marked.where("may_repeat")), allowMissingColumns=True
+    )
+    marked = lookup(marked, pairs, PAIR)
     names = ", ".join(f"if({broken}, {literal(rule)}, NULL)" for rule, broken in RULES.items())
     return marked.selectExpr(*facts.columns, f"array_compact(array({names})) AS broken_rules")
 
@@ -70,13 +81,25 @@ def _mark_repeats(facts: DataFrame) -> DataFrame:
         copied, facts.columns, times="count(1) - max(int(import_date <=> first_import))"
     )
     return originals.selectExpr(
-        *content, "first_import AS import_date", "copies = 0 AS repeated"
+        *content, "first_import AS import_date", "false AS repeated"
     ).unionByName(repeat_rows(surplus, "times").selectExpr("*", "true AS repeated"))
 
 
-def _groups_without_base_row(facts: DataFrame) -> DataFrame:
-    groups = aggregate(facts, _GROUP, no_base_row=f"min(modifier_cd <> {literal(BASE_ROW)})")
-    return groups.where("no_base_row")
+def _suspect_groups(facts: DataFrame) -> DataFrame:
+    """The groups that have no base row, or in which two rows may be equal.
+
+    Each row sets one bit, chosen by a hash of its content. If a group sets as many bits as it has
+    rows, they all differ. Trying a second hash clears most of the groups that merely collide.
+    """
+    content = ", ".join(c for c in facts.columns if c not in (*_GROUP, "import_date"))
+    bits_set = (f"bit_count(bit_or({bitsets.bit(part)}))" for part in ("digest", "digest DIV 64"))
+    groups = aggregate(
+        facts.selectExpr("*", f"xxhash64({content}) AS digest"),
+        _GROUP,
+        no_base_row=f"min(modifier_cd <> {literal(BASE_ROW)})",
+        may_repeat=f"greatest({', '.join(bits_set)}) < count(1)",
+    )
+    return groups.where("no_base_row OR may_repeat")
 
 
 def _unmatched_pairs(facts: DataFrame, visits: DataFrame, patients: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
 from wardline.catalogue.groups import SITE, TOTAL
+from wardline.functions.text import Sql
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
 from wardline.operators.ordered import with_position
@@ -27,8 +28,8 @@ def concept_counts(facts: DataFrame) -> DataFrame:
         facts,
         ["concept_cd"],
         fact_rows="count(1)",
-        encounters=f"hll_sketch_estimate(hll_sketch_agg(encounter_num, {_SKETCH_BITS}))",
-        patients=f"hll_sketch_estimate(hll_sketch_agg(patient_num, {_SKETCH_BITS}))",
+        encounters=_estimate(f"hll_sketch_agg(encounter_num, {_SKETCH_BITS})"),
+        patients=_estimate(f"hll_sketch_agg(patient_num, {_SKETCH_BITS})"),
     )
 
 
@@ -81,7 +82,7 @@ def site_patients(sketches: DataFrame) -> DataFrame:
         widened,
         ["site", "period"],
         visits="sum(visits)",
-        patients="hll_sketch_estimate(hll_union_agg(patients))",
+        patients=_estimate("hll_union_agg(patients)"),
     )
 
 
@@ -105,3 +106,8 @@ def request_overlap(members: DataFrame) -> DataFrame:
         f"{either} AS either_patients",
         f"least(theta_sketch_estimate(theta_intersection(a, b)), {either}) AS shared_patients",
     )
+
+
+def _estimate(sketch: Sql) -> Sql:
+    """A counting sketch's estimate. The union makes it forget the order in which values came."""
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import extract, requests
+from wardline.plans import requests
 from wardline.plans.cohort import STANDARD_STUDY, Study
-from wardline.plans.extract import Extract, Selection
+from wardline.plans.extract import (
+    DEPARTMENT_STAYS,
+    ENCOUNTERS,
+    INPATIENT_CASES,
+    PROCEDURES,
+    Extract,
+    Selection,
+)
 from wardline.reports import diagnoses, estimates, flow, inpatient, surveillance
 from wardline.reports import study as study_report
 from wardline.sources.store import open_store
@@ -17,10 +24,10 @@ def cohort_baseline_table(
     spark: SparkSession, folder: str, study: Study = STANDARD_STUDY
 ) -> DataFrame:
     """Describe a study's cohort, overall and split into admitted and not admitted."""
-    tables = Extract(Warehouse.in_folder(spark, folder), study)
+    extract = Extract(Warehouse.in_folder(spark, folder), study)
     return study_report.baseline_table(
-        tables.encounter_table(*study_report.BASELINE_CATEGORIES, *study_report.BASELINE_MEASURES),
-        tables.table(extract.INPATIENT_CASES, Selection(case_columns=[])),
+        extract.encounter_table(*study_report.BASELINE_CATEGORIES, *study_report.BASELINE_MEASURES),
+        inpatients=extract.cohort.where("p21_aufnahmedatum IS NOT NULL"),
     )
 
 
@@ -28,14 +35,13 @@ def outcomes_by_triage(
     spark: SparkSession, folder: str, study: Study = STANDARD_STUDY
 ) -> DataFrame:
     """Relate a study's triage levels to admission, intensive care and length of stay."""
-    tables = Extract(Warehouse.in_folder(spark, folder), study)
-    stay_dates = Selection(case_columns=["aufnahmedatum", "entlassung_ts"])
-    return study_report.outcomes_by_triage(
-        tables.encounter_table("triagesystem", "triage"),
-        tables.table(extract.INPATIENT_CASES, stay_dates),
-        tables.table(extract.DEPARTMENT_STAYS),
-        tables.table(extract.PROCEDURES),
+    needed = Selection(
+        tables=[ENCOUNTERS, INPATIENT_CASES, DEPARTMENT_STAYS, PROCEDURES],
+        columns=["triagesystem", "triage"],
+        case_columns=["aufnahmedatum", "entlassung_ts"],
     )
+    tables = Extract(Warehouse.in_folder(spark, folder), study).tables(needed)
+    return study_report.outcomes_by_triage(*tables.values())
 
 
 def waiting_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,16 +21,16 @@ BASELINE_MEASURES = tuple(codes.VITAL_SIGNS)
 
 def baseline_table(
     encounters: DataFrame,
-    cases: DataFrame,
+    inpatients: DataFrame,
     categories: Sequence[str] = BASELINE_CATEGORIES,
     measures: Sequence[str] = BASELINE_MEASURES,
 ) -> DataFrame:
-    """Describe a cohort overall, and split by whether the encounter is an inpatient case.
+    """Describe a cohort overall, and split by whether the encounter is among ``inpatients``.
 
     A category gets a row for each level. A measure gets one row with its mean and sample standard
     deviation. ``share`` relates ``n`` to all rows of the arm.
     """
-    admitted = cases.selectExpr("encounter_num", "'inpatient' AS own_arm")
+    admitted = inpatients.selectExpr("encounter_num", "'inpatient' AS own_arm").distinct()
     variables = [
         *(f"{literal(name)}, {or_missing(name)}, true, double(NULL)" for name in categories),
         *(

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,7 +35,7 @@ def start_session(
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
 ) -> list[Result]:
     """Apply ``work`` to the items in several threads, so that their Spark jobs share the cluster.
 

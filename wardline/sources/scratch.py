@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measuring(
-    rows: DataFrame, label: str, **measures: Sql
+    rows: DataFrame, label: str, /, **measures: Sql
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating aggregates over the rows as they are written."""
     observation = Observation()

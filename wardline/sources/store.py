@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 _READY = "_ready_"
 
-# What the text formats need to keep microseconds, padding, quotes and line breaks.
+# What the text formats need to keep microseconds, padding, quotes, line breaks and empty texts.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _TEXT_FORMAT_OPTIONS = {
     "json": _MICROSECONDS,
@@ -25,6 +25,7 @@ _TEXT_FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -50,10 +51,6 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return (self.folder / table).exists()
 
-    def is_complete(self, table: str) -> bool:
-        """Whether the last :meth:`write` of a table ran to its end."""
-        return (self.folder / table / "_SUCCESS").exists()
-
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. With a schema, it may be empty and its columns come in that order."""
         return self._load(self.path(table), schema)

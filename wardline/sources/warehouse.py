@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.session import side_by_side
 from wardline.sources.database import Database
 from wardline.sources.files import Location, PathLike
 from wardline.sources.schemas import STAR_SCHEMA, SchemaError, conform, declared_schema
@@ -60,7 +61,8 @@ class Warehouse:
         return self._tables[name]
 
     def star_tables(self) -> dict[str, DataFrame]:
-        """All six star tables. Opening them makes a job fail before it has written anything."""
+        """All six star tables, opened and checked together, which is quicker than one by one."""
+        side_by_side(self.spark, self.table, sorted(STAR_SCHEMA.keys() - self._tables.keys()))
         return {name: self.table(name) for name in STAR_SCHEMA}
 
     @property
