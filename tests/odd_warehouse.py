@@ -41,6 +41,7 @@ _UNITS = ["Cel", "Cel", "C", "Celsius", "cel", "°C", "Cel ", ""]
 
 
 def _endings(stem: str, endings: str) -> list[str]:
+    """The stem with each of the endings, of which ``~`` is the empty one."""
     return [stem + ending.strip("~") for ending in endings.split()]
 
 
@@ -50,14 +51,15 @@ _EXAMINATIONS = """
     26436-6 18767-4 50556-0 34534-8 25061-3 42148-7 24725-4 25045-6 46305-9 38008-9 30745-4 28561-9
     37637-6 43468-8 25056-3
 """.split()
-_PATHOGENS = "AMRO MRSA 3MRGN 4MRGN VRE OTH".split()
+_PATHOGENS = _endings("EDREC:PATHOGENE:", "AMRO MRSA 3MRGN 4MRGN VRE OTH")
+_REFERRALS = _endings("EDREC:REFERRAL", "~ :VAP :KVNPIK :KVNDAK :RD :NA :KLINV :NPHYS :OTH _X")
 
 # How often a family of codes occurs, its usual provider, its codes and its modifiers.
 _FAMILIES = [
     (1, "@", ["EDREC:Fallkennzeichen", "EDREC:Fall", " edrec:fallnummer"], "@ secondary"),
     (3, "@", _endings("EDREC:", "KKNAME IKNR ZIPCODE"), "@ secondary other"),
     (2, "P21", _endings("EDREC:", "IKNR ZIPCODE"), "@ secondary"),
-    (1, "@", _endings("EDREC:REFERRAL", "~ :VAP :KVNPIK :KVNDAK :RD :NA :KLINV :NPHYS :OTH _X"), "@"),
+    (1, "@", _REFERRALS, "@"),
     (1, "@", _endings("EDREC:TRANSPORT", "~ :1 :2 :3 :4 :NA :OTH _1"), "@"),
     (4, "@", _endings("CEDIS", "~ :003 :999 :001 : 30:003 30:UNK"), "@ @ @ originalText"),
     (1, "@", _endings("75322-8", "~ :UNK :OTH"), "@"),
@@ -70,7 +72,7 @@ _FAMILIES = [
     (2, "@", _endings("EDREC:RPPL:", "B D A UNK M"), "@ EDREC:TSITE:R EDREC:TSITE:L"),
     (1, "@", _endings("EDREC:ISOLATION", "~ : :ISO :RISO :ISO:NEG :X"), "@"),
     (1, "@", _endings("EDREC:ISOREASON:", "U80 A09.9 A16.9 G03.9 OTH X"), "@"),
-    *((1, "@", _endings(f"EDREC:PATHOGENE:{p}", "~ :CONF :PB :SUSP :NEG X"), "@") for p in _PATHOGENS),
+    *((1, "@", _endings(stem, "~ :CONF :PB :SUSP :NEG X"), "@") for stem in _PATHOGENS),
     *((0.5, "@", _endings(f"LOINC:{number}", "~ :NEG :PB"), "@") for number in _EXAMINATIONS),
     (2, "@", _endings("EDREC:TRANSFER:", "1 2 3 4 5 6 ZeitpunktVerlegung"), "@"),
     (1, "@", [*_endings("EDREC:DISCHARGE:", "1 2 3 4 5 6 OTH"), "LOCAL:DISCHARGE"], "@"),
@@ -122,7 +124,8 @@ def _facts(random: Random) -> Iterator[Fact]:
         is_hot = encounter == HOT_ENCOUNTER
         times = [*_TIMES, datetime(203, 5, 1)] if is_hot else random.sample(_TIMES, 3)
         patients = [_patient_of(encounter)] * 9 + [random.choice(PATIENTS)] * (encounter % 4 == 1)
-        for _, provider, codes, modifiers in random.choices(_FAMILIES, weights, k=90 + 3000 * is_hot):
+        families = random.choices(_FAMILIES, weights, k=3090 if is_hot else 90)
+        for _, provider, codes, modifiers in families:
             row = fact(
                 random.choice(codes),
                 encounter,
@@ -154,7 +157,8 @@ def _visits(random: Random) -> Iterator[tuple]:
         start = _TIMES[9] if encounter == HOT_ENCOUNTER else _maybe(random, _TIMES)
         duration = _maybe(random, _DURATIONS)
         end = None if duration is None else (start or _TIMES[0]) + duration
-        yield encounter, _patient_of(encounter), start, end, _maybe(random, ["ED01", "ED02", "", "e"])
+        site = _maybe(random, ["ED01", "ED02", "", "e"])
+        yield encounter, _patient_of(encounter), start, end, site
 
 
 def _patient_pseudonyms(random: Random) -> Iterator[tuple]:
@@ -163,7 +167,7 @@ def _patient_pseudonyms(random: Random) -> Iterator[tuple]:
     for members, name in ((chain, "chain"), ([200, 204, 202, 201, 203, 200], "ring")):
         for link, pair in enumerate(pairwise(members)):
             yield from ((number, f"{name}{link}") for number in pair)
-    yield from ((number, f"loop{(number + step) % 4}") for number in range(300, 304) for step in (0, 1))
+    yield from ((n, f"loop{(n + step) % 4}") for n in range(300, 304) for step in (0, 1))
     yield from ((number, "placeholder") for number in (chain[40], *range(400, 430)))
 
 

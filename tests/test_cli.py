@@ -76,7 +76,7 @@ def test_every_ready_made_query_is_listed_with_its_purpose(run):
 
 @pytest.mark.parametrize(
     "line",
-    ["extract W O --columns shoe_size", "run nothing W", "stream fever-scores W O", "copy O visits"],
+    ["extract W O --columns shoe_size", "run nothing W", "stream fever-scores W O", "copy O x"],
 )
 def test_a_mistake_ends_with_status_2(run, line):
     with pytest.raises(SystemExit, match="2"):

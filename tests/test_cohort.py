@@ -24,7 +24,7 @@ def test_a_date_at_the_end_of_the_range_means_midnight(spark):
     starts = ["2021-12-31 23:59:59", "2022-01-01", "2024-12-31", "2024-12-31 10:00", None]
     tables = warehouse(
         spark,
-        observation_fact=[row for number in range(5) for row in eligible(number, start="1999-01-01")],
+        observation_fact=[row for n in range(5) for row in eligible(n, start="1999-01-01")],
         visit_dimension=[visit(number, start=start) for number, start in enumerate(starts)],
         patient_dimension=[patient()],
     )
@@ -59,7 +59,7 @@ def test_code_criteria_look_at_provider_and_modifier(spark):
     tables = warehouse(
         spark,
         observation_fact=[
-            row._replace(encounter_num=number) for number, case in enumerate(cases) for row in case[1]
+            row._replace(encounter_num=n) for n, (_, rows) in enumerate(cases) for row in rows
         ],
         visit_dimension=[visit(number) for number in range(len(cases))],
         patient_dimension=[patient()],

@@ -16,9 +16,9 @@ def folder(request, odd_folder, data_dir):
     return odd_folder if request.param == "odd" else str(data_dir / "sf0.1")
 
 
-def exact(folder, sql):
+def exact(folder, statement):
     with duckdb_over(folder) as connection:
-        return connection.execute(sql).fetchall()
+        return connection.execute(crosscheck.statement(statement)).fetchall()
 
 
 def is_close(estimate, truth, scale=None):
@@ -26,9 +26,7 @@ def is_close(estimate, truth, scale=None):
 
 
 def test_concept_counts(spark, folder):
-    sql = """SELECT concept_cd, (count(*), count(DISTINCT encounter_num), count(DISTINCT patient_num))
-        FROM observation_fact GROUP BY concept_cd"""
-    truth = dict(exact(folder, sql))
+    truth = {code: counts for code, *counts in exact(folder, "exact_concept_counts")}
     result = queries.approx_concept_counts(spark, folder).collect()
     assert len(result) == len(truth)
     for code, rows, *counts in result:
@@ -45,12 +43,7 @@ def test_concept_counts_depend_neither_on_repeats_nor_on_partitioning(spark):
 
 
 def test_vital_quantiles_are_readings_of_about_the_right_rank(spark, folder):
-    sql = """SELECT (coalesce(location_cd, 'unknown'), concept_cd), list(nval_num ORDER BY nval_num)
-        FROM observation_fact LEFT JOIN visit_dimension USING (encounter_num)
-        WHERE modifier_cd = '@' AND nval_num IS NOT NULL
-            AND regexp_full_match(concept_cd, 'LOINC:(9279-1|20564-1|8480-6|8867-4|8329-5|72514-3)')
-        GROUP BY ALL"""
-    truth = dict(exact(folder, sql))
+    truth = {row[:2]: row[2] for row in exact(folder, "sorted_vital_readings")}
     result = queries.approx_vital_quantiles(spark, folder).collect()
     assert len(result) == len(truth)
     for site, code, n, *quantiles in result:
@@ -63,12 +56,7 @@ def test_vital_quantiles_are_readings_of_about_the_right_rank(spark, folder):
 
 
 def test_site_patients(spark, folder):
-    sql = """SELECT (site, period), (count(*), count(DISTINCT patient_num))
-        FROM visit_dimension,
-            unnest([coalesce(location_cd, 'unknown'), '(all)']) AS sites(site),
-            unnest([strftime(start_date, '%Y-%m'), strftime(start_date, '%Y'), '(all)']) AS p(period)
-        WHERE start_date IS NOT NULL GROUP BY site, period"""
-    truth = dict(exact(folder, sql))
+    truth = {row[:2]: row[2:] for row in exact(folder, "exact_site_patients")}
     result = queries.approx_site_patients(spark, folder).collect()
     assert len(result) == len(truth)
     for site, period, visits, patients in result:
@@ -88,7 +76,7 @@ def assert_overlaps_are_close(result, members):
 
 
 def test_request_overlap(spark, odd_folder):
-    members = exact(odd_folder, crosscheck.statement("request_cohorts"))
+    members = exact(odd_folder, "request_cohorts")
     assert_overlaps_are_close(queries.approx_request_overlap(spark, odd_folder), members)
 
 

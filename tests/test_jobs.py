@@ -91,9 +91,8 @@ class TestRefresh:
             return fact("LOINC:8329-5", encounter, start=start, number=number)
 
         first = facts(spark, temperature(1, "2023-01-02", 37), temperature(2, "2023-01-02", 37))
-        second = facts(
-            spark, temperature(1, "2023-01-01", 39), temperature(2, "2023-01-03", None), fact("X", 3)
-        )
+        older, newer = temperature(1, "2023-01-01", 39), temperature(2, "2023-01-03", None)
+        second = facts(spark, older, newer, fact("X", 3))
         RefreshedEncounters(store).merge(first, 1)
         with power_cut("current_encounters"):
             RefreshedEncounters(store).merge(second, 2)
@@ -135,10 +134,11 @@ class TestPurge:
         )
         chosen = Selection([extract.COHORT, extract.EMERGENCY_DIAGNOSES])
         write_extract(tables, store, Study(criteria=[]), chosen)
-        withdrawn = [("EDREC", "O", "PAT", "made-up", at(day)) for day in ("2024-02-02", "2024-01-01")]
+        since = at("2024-01-01")
+        withdrawn = [("EDREC", "O", "PAT", "made-up", day) for day in (at("2024-02-02"), since)]
         register = table(spark, "optinout_patients", withdrawn)
         log = purge_withdrawn(tables.replacing(optinout_patients=register), store)
-        assert_same_rows(log, [(1, 2, at("2024-01-01"), False, 0), (2, 2, at("2024-01-01"), True, 1)])
+        assert_same_rows(log, [(1, 2, since, False, 0), (2, 2, since, True, 1)])
         assert_same_rows(store.read(extract.EMERGENCY_DIAGNOSES), [(1, "I10", None, None)])
 
 
@@ -156,7 +156,7 @@ class TestBackfill:
 
     @staticmethod
     def stored(job):
-        return sorted((row.encounter_num, row.admission_month.month) for row in job.read().collect())
+        return sorted(job.read().selectExpr("encounter_num", "month(admission_month)").collect())
 
     def test_finished_months_are_kept_and_unfinished_ones_redone(self, spark, store):
         job = self.job(spark, store)
@@ -170,7 +170,7 @@ class TestBackfill:
         assert december < data_files(store.folder.path)
         assert self.stored(job) == [(0, 12), (1, 1), (2, 1), (3, 3)]
 
-    def test_a_partly_covered_month_is_completed_and_a_redone_one_may_become_empty(self, spark, store):
+    def test_a_partial_month_is_completed_and_a_redone_one_may_become_empty(self, spark, store):
         self.job(spark, store).run()
         rest_of_march = self.job(spark, store, start=date(2023, 3, 2), end=date(2023, 3, 31))
         assert rest_of_march.run() == [date(2023, 3, 1)]

@@ -17,6 +17,7 @@ from wardline import Warehouse
 from wardline.catalogue.codes import VITAL_SIGNS
 from wardline.ml import datasets, evaluation, fever, node_tables, queries, splits, training
 from wardline.ml.boosting import Boosting, Classifier, fit_classifier
+from wardline.ml.node_scoring import score_with_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
 
 QUICK = Boosting(trees=2, depth=3, step=0.5, bins=8, min_leaf_rows=1, min_category_rows=2)
@@ -45,7 +46,8 @@ class TestSplits:
 
     def test_every_year_gets_its_share(self, spark, sample_folder):
         visits = Warehouse.in_folder(spark, sample_folder).visits
-        rows = queries.train_test_split(spark, sample_folder).join(visits, "encounter_num").collect()
+        flagged = queries.train_test_split(spark, sample_folder)
+        rows = flagged.join(visits, "encounter_num").collect()
         by_year = defaultdict(list)
         for row in rows:
             by_year[row.start_date and row.start_date.year].append(row.is_test)
@@ -62,6 +64,10 @@ class TestSplits:
 class TestClassifier:
     COLUMNS = "id long, `heart.rate` double, ward string, outcome int"
 
+    @staticmethod
+    def train(dataset, **options):
+        return training.train(dataset, "outcome", keys=["id"], boosting=QUICK, **options)
+
     @pytest.fixture
     def rows(self, spark):
         """The outcome is 1 for a missing rate or ward b. Rare wards far outnumber the bins."""
@@ -77,7 +83,7 @@ class TestClassifier:
     ):
         unlabelled = table(spark, self.COLUMNS, [(-1, 70.0, "never seen", None)])
         dataset = rows.union(unlabelled)
-        model, _ = training.train(dataset, "outcome", keys=["id"], boosting=QUICK, model_path=tmp_path)
+        model, _ = self.train(dataset, model_path=tmp_path)
         assert model.features == ["heart.rate", "ward"]
         assert training.accuracy(model, dataset) == 1
         assert model.score(unlabelled).first().prediction == 0
@@ -93,7 +99,7 @@ class TestClassifier:
             "if(is_test, 'leak', ward) AS ward",
             "if(is_test, 1 - outcome, outcome) AS outcome",
         )
-        models = (training.train(d, "outcome", keys=["id"], boosting=QUICK) for d in (rows, spoiled))
+        models = map(self.train, (rows, spoiled))
         assert_same_rows(*(model.score(spoiled).select("id", "probability") for model, _ in models))
 
     def test_class_names_are_saved_with_the_model(self, spark, tmp_path):
@@ -193,7 +199,8 @@ class TestClinicalModels:
     def test_tuning_saves_the_best_candidate(self, spark, sample_folder, visits, tmp_path):
         rows = queries.admission_model_tuning(spark, sample_folder, str(tmp_path)).collect()
         [best] = [row for row in rows if row.is_best]
-        assert sorted(r[:3] for r in rows) == [(d, t, len(visits)) for d in (3, 5) for t in (10, 30)]
+        assert sorted(row[:2] for row in rows) == [(3, 10), (3, 30), (5, 10), (5, 30)]
+        assert all(row.rows_scored == len(visits) for row in rows)
         assert best.mean_auc == max(row.mean_auc for row in rows) >= 0.62
         [saved] = Classifier.load(spark, tmp_path).ensembles
         assert (saved.getMaxDepth(), saved.getNumTrees) == best[:2]
@@ -212,21 +219,22 @@ class TestEvaluation:
         columns = "site string, probability double, prediction int, outcome int"
         rows = [("a", 0.2, 0, 0), ("a", 0.6, 1, 0), ("a", 0.6, 1, 1), ("b", 0.5, 0, 1)]
         measures = evaluation.performance(table(spark, columns, rows), ["site"], "outcome")
-        assert_same_rows(measures, [("a", 3, 1, 1, 1, 0.75, 0.56 / 3), ("b", 1, 1, 0, 0, None, 0.25)])
+        expected = [("a", 3, 1, 1, 1, 0.75, 0.56 / 3), ("b", 1, 1, 0, 0, None, 0.25)]
+        assert_same_rows(measures, expected)
 
 
 class TestSuppliedModels:
     def test_a_table_too_large_to_broadcast_gives_the_same_scores(self, odd_warehouse):
         visits = datasets.vitals_and_outcome(odd_warehouse.facts, odd_warehouse.visits)
         arguments = (visits, odd_warehouse.model_nodes, list(VITAL_SIGNS))
-        in_portions = node_tables.score_with_nodes(*arguments, max_nodes=4)
-        assert_same_rows(in_portions, node_tables.score_with_nodes(*arguments))
+        in_portions = score_with_nodes(*arguments, max_nodes=4)
+        assert_same_rows(in_portions, score_with_nodes(*arguments))
 
     def test_a_cycle_is_refused(self, spark):
         links = [(1, 2, 3), (2, 2, 3)]
         nodes = [(node, "m", 1, "id", 0.0, True, left, right, None) for node, left, right in links]
         with pytest.raises(ValueError, match="several parents"):
-            node_tables.score_with_nodes(spark.range(1), table(spark, "model_nodes", nodes), [])
+            score_with_nodes(spark.range(1), table(spark, "model_nodes", nodes), [])
 
     def test_an_onnx_file_scores_as_it_does_when_called_directly(self, spark):
         """The example model takes exactly three rows of two features at a time."""

@@ -17,6 +17,7 @@ from wardline.operators.joins import lookup, prefilter
 from wardline.operators.ordered import Running, exact_quantiles, with_position, with_running
 from wardline.operators.pivot import Feature, pivot_facts
 from wardline.operators.selectors import ANY, coded, select_facts
+from wardline.sources.scratch import materialize
 
 
 def skewed_group(random):
@@ -84,7 +85,8 @@ class TestJoinsAndGroups:
         assert_same_rows(lookup(rows, names, ["k"], how), expected)
 
     @pytest.mark.parametrize(
-        ("wanted", "max_keys", "kept"), [([2, 5], 2, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 2, [])]
+        ("wanted", "max_keys", "kept"),
+        [([2, 5], 2, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 2, [])],
     )
     def test_prefilter_broadcasts_only_within_its_bound(self, spark, wanted, max_keys, kept):
         keys = table(spark, "id long", [(key,) for key in wanted])
@@ -99,7 +101,8 @@ class TestJoinsAndGroups:
         times = {"none": 0, "once": 1, "chunk": 10_000, "many": 200_001}
         copies = repeat_rows(table(spark, "name string, n long", times.items()), "n")
         assert_same_rows(copies.groupBy("name").count(), [row for row in times.items() if row[1]])
-        assert copies.where("name = 'many'").selectExpr("spark_partition_id()").distinct().count() > 3
+        tasks = copies.selectExpr("name", "spark_partition_id()").distinct()
+        assert tasks.where("name = 'many'").count() > 3
 
 
 class TestOrdered:
@@ -154,8 +157,8 @@ class TestIntervals:
             intervals.append((skewed_group(random), start, end, random.randrange(1000)))
 
         def best(key, time):
-            covering = (v for k, s, e, v in intervals if k == key and s <= time < (e or 9999) and e != 0)
-            return max(covering, default=None)
+            begun = (rest for k, start, *rest in intervals if k == key and start <= time)
+            return max((value for end, value in begun if end is None or time < end), default=None)
 
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             result = with_best_cover(
@@ -191,13 +194,13 @@ def neighbours(links):
 @pytest.fixture
 def passes(monkeypatch):
     """The labels of the scratch tables that the graph operators write."""
-    labels, original = [], graphs.materialize_measuring
+    labels = []
 
-    def counted(rows, label, **measures):
+    def counted(rows, label):
         labels.append(label)
-        return original(rows, label, **measures)
+        return materialize(rows, label)
 
-    monkeypatch.setattr(graphs, "materialize_measuring", counted)
+    monkeypatch.setattr(graphs, "materialize", counted)
     return labels
 
 
@@ -224,7 +227,8 @@ class TestGraphs:
         for node, target in (edge for edge in edges if None not in edge):
             steps[node].add(target)
         expected = [(n, t, d) for n in list(steps) for t, d in distances(steps, n).items() if d]
-        assert_same_rows(graphs.reachable_pairs(table(spark, "node int, target int", edges)), expected)
+        result = graphs.reachable_pairs(table(spark, "node int, target int", edges))
+        assert_same_rows(result, expected)
         assert len(passes) <= 7
 
     def test_components_of_long_chains_take_few_passes(self, spark, links, passes):

@@ -47,7 +47,8 @@ def sample(spark, sample_folder):
 def hot_rows(spark):
     """A third of the rows have key 0."""
     with session_settings(spark, LIKE_LARGE_DATA):
-        yield spark.range(0, 90_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
+        numbers = spark.range(90_000, numPartitions=12)
+        yield numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
 
 
 def test_all_features_take_one_scan_and_one_shuffle(sample):

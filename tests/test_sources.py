@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from tests.comparing import assert_same_rows
 from tests.rows import at, patient, table, visit, warehouse, write_warehouse
@@ -30,8 +31,8 @@ class TestSchemas:
 
     def test_every_problem_is_named_with_its_table(self, spark):
         rows = table(spark, "patient_num double, birth_date string", [])
-        problems = "patient_dimension.*patient_num is double.*birth_date is string.*sex_cd is missing"
-        with pytest.raises(SchemaError, match=problems):
+        problems = "patient_num is double.*birth_date is string.*sex_cd is missing"
+        with pytest.raises(SchemaError, match=f"patient_dimension.*{problems}"):
             conform(rows, "patient_dimension")
 
     def test_empty_tables_are_profiled_with_zeros(self, spark, empty_folder):
@@ -98,7 +99,7 @@ class TestDatabase:
         spark._jvm.java.lang.System.setProperty(*quiet)
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
         odd_warehouse.visits.write.jdbc(url, "clinic.visit_dimension")
-        odd_warehouse.facts.where("year(start_date) > 2000").write.jdbc(url, "observation_fact")
+        odd_warehouse.facts.write.jdbc(url, "observation_fact")
         odd_warehouse.consent_register.write.jdbc(url, "optinout_patients")
         odd_warehouse.patients.limit(0).write.jdbc(url, "patient_dimension")
         return Database(url, rows_per_task=10, max_tasks=8)
@@ -106,25 +107,26 @@ class TestDatabase:
     def test_copies_equal_their_tables(self, database, odd_warehouse, store):
         originals = {
             "clinic.visit_dimension": odd_warehouse.visits,
-            "observation_fact": odd_warehouse.facts.where("year(start_date) > 2000"),
+            "observation_fact": odd_warehouse.facts,
             "optinout_patients": odd_warehouse.consent_register,
             "patient_dimension": odd_warehouse.patients.limit(0),
         }
         copy_table("clinic.visit_dimension", store, database)
         for name, original in originals.items():
             copy_table(name, store, database)
-            assert_same_rows(Warehouse.in_folder(store.spark, store.folder.path).table(name), original)
+            copies = Warehouse.in_folder(store.spark, store.folder.path)
+            assert_same_rows(copies.table(name), original)
 
     def test_extreme_keys_do_not_unbalance_the_tasks(self, spark, database):
         for source, tasks in ((database, 8), (replace(database, max_tasks=3), 3)):
             rows = source.read_table(spark, "clinic.visit_dimension")
-            sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+            sizes = rows.groupBy(spark_partition_id()).count().collect()
             assert tasks - 1 <= len(sizes) <= tasks
             assert max(size for _, size in sizes) <= 2 * rows.count() / tasks
 
     def test_a_query_runs_in_the_database(self, spark, database):
-        rows = database.query(spark, 'SELECT MAX("encounter_num") AS n FROM clinic.visit_dimension;')
-        assert rows.first() == (2**63 - 1,)
+        sql = 'SELECT MAX("encounter_num") AS n FROM clinic.visit_dimension;'
+        assert database.query(spark, sql).first() == (2**63 - 1,)
         with pytest.raises(ValueError, match="not a table name"):
             database.read_table(spark, "x; DROP TABLE y.visit_dimension")
 
@@ -133,7 +135,8 @@ class TestDatabase:
         variables = {"DB_HOST": "db.invalid", "DB_PORT": "5432", "DB_USER": "reader"}
         with pytest.raises(ValueError, match="DB_PASSWORD, DB_SCHEMA"):
             Database.from_environment(variables)
-        database = Database.from_environment({**variables, "DB_PASSWORD": "p@ss", "DB_SCHEMA": "a b"})
+        variables |= {"DB_PASSWORD": "p@ss", "DB_SCHEMA": "a b"}
+        database = Database.from_environment(variables)
         assert database.url == "jdbc:postgresql://db.invalid:5432/a%20b"
         assert database.properties["password"] == "p@ss"
         assert "p@ss" not in repr(database)

@@ -16,16 +16,9 @@ from wardline.streaming import encounters, fever
 from wardline.streaming.consent_gate import consent_gate
 from wardline.streaming.runner import fact_stream
 
-PERMITTED_FACTS = crosscheck.with_dependencies(
-    """
--- uses: consent_exclusions
-SELECT * FROM observation_fact ANTI JOIN consent_exclusions USING (encounter_num, patient_num)
-"""
-)
-
 
 class Inbox:
-    """A warehouse folder that the odd facts reach in four shuffled parts, each a batch of its own."""
+    """A warehouse folder that the odd facts reach in four shuffled parts, each its own batch."""
 
     def __init__(self, spark, source: str, folder: Path):
         self._spark, self._folder = spark, folder
@@ -94,14 +87,14 @@ def test_a_resent_reading_counts_once(inbox, store, odd_warehouse, odd_folder):
     assert_matches_sql(result, crosscheck.statement("stream_fever_daily"), odd_folder)
 
 
-def test_the_consent_gate_stores_exactly_the_permitted_facts(inbox, store, odd_warehouse, odd_folder):
+def test_the_gate_stores_exactly_the_permitted_facts(inbox, store, odd_warehouse, odd_folder):
     def start_job():
         return consent_gate(inbox.stream(), odd_warehouse, store)
 
     result = run_with_stops(start_job, inbox, store, "research_facts", nullcontext())
-    assert_matches_sql(result, PERMITTED_FACTS, odd_folder)
+    assert_matches_sql(result, crosscheck.statement("permitted_facts"), odd_folder)
     every_file = store.spark.read.parquet(store.path("research_facts/*.parquet"))
-    assert_matches_sql(every_file, PERMITTED_FACTS, odd_folder)
+    assert_matches_sql(every_file, crosscheck.statement("permitted_facts"), odd_folder)
 
 
 def test_streamed_scores_equal_batch_scores(spark, inbox, store, odd_warehouse):

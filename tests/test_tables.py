@@ -44,7 +44,7 @@ SINGLE_FACTS = [
     (fact("EDREC:PATHOGENE:4MRGN"), {"keime_4mrgn": "EDREC:PATHOGENE:4MRGN"}),
     (fact("EDREC:PATHOGENE:OTH:SUSP"), {"keime_andere": "V.a. Andere MRE"}),
     (fact("LOINC:34534-8:NEG"), {"ekg": "EKG nicht durchgefuehrt", "ekg_ts": at(NOON)}),
-    (fact("LOINC:37637-6", start=None), {"roentgen_extremitaet": "Roengten Extremität durchgefuehrt"}),
+    (fact("LOINC:24725-4", start=None), {"cct": "cCT durchgefuehrt"}),
     (fact("EDREC:DISCHARGE:4"), {"verbleib": "Entlassung nach Hause"}),
     (fact("SITE:TRANSFER"), {"verbleib": "SITE:TRANSFER"}),
     (fact("EDREC:TRANSFER:ZeitpunktVerlegung"), {}),

@@ -122,5 +122,7 @@ def _study(options: ArgumentParser) -> None:
     _range(options)
     options.add_argument("--criteria", nargs="*", choices=OPTIONAL_CRITERIA, help="default: all")
     options.add_argument("--min-age", type=int)
-    for codes in ("diagnosis-patterns", "complaint-patterns", "listed-complaints", "listed-diagnoses"):
-        options.add_argument(f"--{codes}", nargs="*", metavar="CODE")
+    options.add_argument("--diagnosis-patterns", nargs="+", metavar="PATTERN")
+    options.add_argument("--complaint-patterns", nargs="+", metavar="PATTERN")
+    options.add_argument("--listed-complaints", nargs="*", metavar="CODE")
+    options.add_argument("--listed-diagnoses", nargs="*", metavar="CODE")

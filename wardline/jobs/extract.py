@@ -41,12 +41,13 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A delivery note: each table's numbers of columns, rows and distinct encounters."""
 
     def line(name: str, rows: DataFrame) -> DataFrame:
-        has_encounters = "encounter_num" in rows.columns
+        has_key = "encounter_num" in rows.columns
+        encounters = "count(DISTINCT encounter_num)" if has_key else "bigint(NULL)"
         return rows.selectExpr(
             f"{literal(name)} AS table_name",
             f"{len(rows.columns)} AS column_count",
             "count(1) AS row_count",
-            f"{'count(DISTINCT encounter_num)' if has_encounters else 'bigint(NULL)'} AS encounters",
+            f"{encounters} AS encounters",
         )
 
     return reduce(DataFrame.unionByName, (line(name, rows) for name, rows in tables.items()))

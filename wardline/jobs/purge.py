@@ -10,7 +10,7 @@ from wardline.operators.joins import lookup
 from wardline.plans import consent, extract
 from wardline.plans.consent import PAIR
 from wardline.session import side_by_side
-from wardline.sources.scratch import materialize_measuring
+from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 
@@ -38,17 +38,15 @@ def purge_withdrawn(warehouse: Warehouse, store: TableStore) -> DataFrame:
         _carry_out(store, log.where(f"purge = {last}"), f"purge-{last}")
 
     change = f"purge-{last + 1}"
-    removals, found = materialize_measuring(
-        _removals(warehouse, store).selectExpr("*", f"{last + 1} AS purge"),
-        "removals",
-        rows="count(1)",
-    )
+    numbered = _removals(warehouse, store).selectExpr("*", f"{last + 1} AS purge")
+    removals = materialize(numbered, "removals")
+    has_removals = not removals.isEmpty()
     if log is None:
         store.write(REMOVAL_LOG, removals)
         store.mark_done(REMOVAL_LOG, "created")
-    elif found["rows"]:
+    elif has_removals:
         store.rewrite(REMOVAL_LOG, log.unionByName(removals), change=change)
-    if found["rows"]:
+    if has_removals:
         _carry_out(store, removals, change)
     return store.read(REMOVAL_LOG, removals.schema).drop("purge")
 

@@ -35,8 +35,9 @@ def rollup_counts(facts: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
     # A word has at most one row per code. Gathering them first spares shuffling the many more
     # rows that they become on their way up.
+    words = words.repartition("is_patient", "word")
     lifted = aggregate(
-        lookup(words.repartition("is_patient", "word"), ancestors(hierarchy), ["concept_cd"], "inner"),
+        lookup(words, ancestors(hierarchy), ["concept_cd"], "inner"),
         ["ancestor_cd", "is_patient", "word"],
         members="bit_count(bit_or(members))",
         facts="sum(facts)",

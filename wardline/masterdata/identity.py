@@ -14,7 +14,7 @@ from wardline.operators.joins import lookup
 
 
 def identity_clusters(mapping: DataFrame) -> DataFrame:
-    """Every mapped patient number, with the smallest number of its person and how many they have."""
+    """Every mapped patient number, with its person's smallest number and count of numbers."""
     links = _shared_pseudonyms(mapping).selectExpr("patient_num AS node", "first_holder AS other")
     roots = component_roots(links).toDF("patient_num", "root")
     people = (

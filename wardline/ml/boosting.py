@@ -8,33 +8,22 @@ is asked to score.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, NumericType
 
 from wardline.functions.numbers import flag
 from wardline.functions.text import Sql, identifier, literal
-from wardline.operators.grouping import aggregate
+from wardline.ml.preparation import VECTOR, WEIGHT, Examples
 from wardline.session import side_by_side
 from wardline.sources.files import Location, PathLike
-from wardline.sources.scratch import materialize_measuring
 
-MAX_CLASSES = 64
-
-# A missing number is put below all real ones, where one split can set it apart.
-_MISSING_NUMBER = "-1E300D"
-_MISSING_CATEGORY = "(missing)"
-_VECTOR = "_features"
 _DESCRIPTION = "description.json"
 _PIPELINE = "pipeline"
-_ROWS_PER_TASK = (10_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -132,124 +121,32 @@ def fit_classifier(
     """Learn a label from the given features, by default from all other columns.
 
     Numeric columns are ordered and all others are categories. Rows without a label are ignored.
-    Equal rows are merged into one weighted row first, so a dataset of coarse readings shrinks to
-    its distinct values before the many passes of boosting.
     """
     features = [c for c in (rows.columns if features is None else features) if c != label]
-    types = {field.name: field.dataType for field in rows.schema}
-    unknown = [column for column in (label, *features) if column not in types]
-    if unknown or not features:
-        raise ValueError(f"need a label and features among {rows.columns}; unknown: {unknown}")
-    categorical = [name for name in features if not isinstance(types[name], NumericType)]
-    inputs = {
-        f"_input_{number}": _model_input(name, name in categorical)
-        for number, name in enumerate(features)
-    }
-
-    could_be_binary = isinstance(types[label], (NumericType, BooleanType))
-    labelled = rows.where(f"{identifier(label)} IS NOT NULL")
-    examples, size = materialize_measuring(
-        aggregate(labelled, list(map(identifier, [label, *features])), _weight="count(1)"),
-        "examples",
-        distinct_rows="count(1)",
-        total_weight="sum(_weight)",
-        is_binary=f"min(double({identifier(label)}) IN (0, 1))" if could_be_binary else "min(false)",
-    )
-    if not size["distinct_rows"]:
-        raise ValueError(f"there are no rows with a value of {label} to learn from")
-    classes = [] if size["is_binary"] else _classes(examples, label)
-
-    preparation = _preparation(examples, features, inputs, categorical, boosting)
-    vectors = PipelineModel(preparation).transform(_spread(examples, size["distinct_rows"], boosting))
-    targets = [f"string({identifier(label)}) = {literal(name)}" for name in classes]
+    examples = Examples.gather(rows, label, features)
+    classes = examples.classes()
+    vectorizer = examples.vectorizer(boosting.bins, boosting.min_category_rows)
+    # MLlib allows no more bins than there are rows.
+    vectors = PipelineModel(vectorizer).transform(examples.spread(min_rows=boosting.bins))
 
-    def fit_ensemble(numbered_target: tuple[int, Sql]) -> GBTClassificationModel:
-        number, target = numbered_target
+    def fit_ensemble(target: Sql) -> GBTClassificationModel:
         learner = GBTClassifier(
-            featuresCol=_VECTOR,
+            featuresCol=VECTOR,
             labelCol="_target",
-            weightCol="_weight",
+            weightCol=WEIGHT,
             predictionCol="",
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
             stepSize=boosting.step,
             maxBins=boosting.bins,
-            minWeightFractionPerNode=min(boosting.min_leaf_rows / size["total_weight"], 0.1),
+            minWeightFractionPerNode=min(boosting.min_leaf_rows / examples.total_weight, 0.1),
             seed=boosting.seed,
         )
-        ensemble = learner.fit(vectors.selectExpr(_VECTOR, "_weight", f"double({target}) AS _target"))
-        return ensemble.setRawPredictionCol("").setProbabilityCol(f"_chance_{number}")
-
-    ensembles = side_by_side(
-        rows.sparkSession, fit_ensemble, enumerate(targets or [identifier(label)])
-    )
-    pipeline = PipelineModel([*preparation, *ensembles])
-    return Classifier(pipeline, label, features, categorical, classes)
-
-
-def _model_input(feature: str, is_category: bool) -> Sql:
-    if is_category:
-        return f"coalesce(string({identifier(feature)}), {literal(_MISSING_CATEGORY)})"
-    return f"coalesce(nanvl(double({identifier(feature)}), NULL), {_MISSING_NUMBER})"
-
-
-def _preparation(
-    examples: DataFrame,
-    features: Sequence[str],
-    inputs: dict[str, Sql],
-    categorical: Sequence[str],
-    boosting: Boosting,
-) -> list[Transformer]:
-    """The stages that turn raw columns into a vector with one slot per feature."""
-    columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
-    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
-    texts = [name for name, feature in zip(inputs, features) if feature in categorical]
-    slots = {name: f"{name}_index" if name in texts else name for name in inputs}
-    if texts:
-        # One bin each is kept for the missing category and for all that are rare or unseen.
-        known = _frequent_values(
-            examples, [inputs[name] for name in texts], boosting.bins - 2, boosting.min_category_rows
-        )
-        stages.append(
-            StringIndexerModel.from_arrays_of_labels(
-                [sorted({_MISSING_CATEGORY, *values}) for values in known],
-                inputCols=texts,
-                outputCols=[slots[name] for name in texts],
-                handleInvalid="keep",
-            )
-        )
-    return [*stages, VectorAssembler(inputCols=list(slots.values()), outputCol=_VECTOR)]
-
-
-def _classes(examples: DataFrame, label: str) -> list[str]:
-    [classes] = _frequent_values(examples, [f"string({identifier(label)})"], MAX_CLASSES + 1, 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return sorted(classes)
-
-
-def _frequent_values(
-    examples: DataFrame, texts: Sequence[Sql], most: int, min_rows: int
-) -> list[list[str]]:
-    """For each text expression, its ``most`` frequent values among those with enough rows."""
-    counts = aggregate(
-        examples.selectExpr("_weight", f"posexplode(array({', '.join(texts)})) AS (text, value)"),
-        ["text", "value"],
-        weight="sum(_weight)",
-    ).where(f"weight >= {min_rows:d}")
-    place = "row_number() OVER (PARTITION BY text ORDER BY weight DESC, value)"
-    top = counts.selectExpr("text", "value", f"{place} AS place").where(f"place <= {most:d}")
-    found = top.collect()
-    return [[row.value for row in found if row.text == number] for number in range(len(texts))]
-
-
-def _spread(examples: DataFrame, count: int, boosting: Boosting) -> DataFrame:
-    """Partition the examples. Boosting runs a job per tree level, so small data gets few tasks."""
-    if count < boosting.bins:
-        # MLlib allows no more bins than rows, so a few examples are entered in equal fractions.
-        parts = math.ceil(boosting.bins / count)
-        fractions = f"explode(array_repeat(_weight / {parts}, {parts})) AS _weight"
-        examples = examples.selectExpr("* EXCEPT (_weight)", fractions)
-    fewest_rows, most_rows = _ROWS_PER_TASK
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    return examples.repartition(max(2, min(count // fewest_rows, cores), math.ceil(count / most_rows)))
+        return learner.fit(vectors.selectExpr(VECTOR, WEIGHT, f"double({target}) AS _target"))
+
+    targets = [f"string({identifier(label)}) = {literal(name)}" for name in classes]
+    ensembles = side_by_side(rows.sparkSession, fit_ensemble, targets or [identifier(label)])
+    for number, ensemble in enumerate(ensembles):
+        ensemble.setRawPredictionCol("").setProbabilityCol(f"_chance_{number}")
+    pipeline = PipelineModel([*vectorizer, *ensembles])
+    return Classifier(pipeline, label, features, examples.categorical, classes)

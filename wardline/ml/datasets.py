@@ -10,12 +10,10 @@ from wardline.catalogue import codes, emergency
 from wardline.catalogue.groups import SITE
 from wardline.functions.numbers import flag
 from wardline.functions.times import completed_years
-from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
 from wardline.operators.ordered import Running, with_running
 from wardline.operators.pivot import Feature, pivot_facts
-from wardline.plans.cohort import with_consent_flag
-from wardline.plans.consent import filed_pairs
+from wardline.plans.consent import permitted_encounters
 from wardline.plans.encounters import with_features
 from wardline.sources.statements import run_query_file
 from wardline.sources.warehouse import Warehouse
@@ -47,9 +45,7 @@ def fever_dataset(warehouse: Warehouse) -> DataFrame:
 def admission_dataset(warehouse: Warehouse) -> DataFrame:
     """One row per visit that has facts and full consent: site, features and ``admitted``."""
     warehouse.star_tables()
-    pairs = with_consent_flag(filed_pairs(warehouse.facts), warehouse)
-    consented = aggregate(pairs, ["encounter_num"], passes="min(passes_consent)").where("passes")
-    visits = warehouse.visits.join(consented, "encounter_num", "left_semi")
+    visits = warehouse.visits.join(permitted_encounters(warehouse), "encounter_num", "left_semi")
     features = [*emergency.features(*_RECORDED_FEATURES), ADMITTED]
     rows = with_features(visits, warehouse.facts, features)
     return lookup(rows, warehouse.patients, ["patient_num"]).selectExpr(

@@ -6,8 +6,6 @@ application.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalogue import codes, emergency
@@ -16,13 +14,14 @@ from wardline.functions.text import matches
 from wardline.ml import datasets, evaluation, fever, node_tables, splits, training
 from wardline.ml.boosting import Boosting
 from wardline.ml.datasets import ADMISSION_FEATURES
+from wardline.ml.node_scoring import score_with_nodes
 from wardline.plans.encounters import with_features
 from wardline.sources.scratch import materialize, scratch_path
 from wardline.sources.store import open_store
 from wardline.sources.warehouse import Warehouse
 
 TRIAGE_LEVELS = ("1", "2", "3", "4", "5")
-TUNING_GRID = tuple(Boosting(depth=depth, trees=trees) for depth, trees in product((3, 5), (10, 30)))
+TUNING_GRID = tuple(Boosting(depth=depth, trees=trees) for depth in (3, 5) for trees in (10, 30))
 
 _VISIT = ["encounter_num"]
 
@@ -131,12 +130,12 @@ def supplied_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every visit's vital signs with each ensemble in the warehouse's node table."""
     warehouse = Warehouse.in_folder(spark, folder)
     vitals = with_features(warehouse.visits.select(*_VISIT), warehouse.facts, emergency.VITALS)
-    return node_tables.score_with_nodes(vitals, warehouse.model_nodes, list(codes.VITAL_SIGNS))
+    return score_with_nodes(vitals, warehouse.model_nodes, list(codes.VITAL_SIGNS))
 
 
 def supplied_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """How well each supplied model predicts inpatient admission, per site and overall."""
-    scores = _supplied_scores_with_outcome(Warehouse.in_folder(spark, folder)).selectExpr(
+    scores = _supplied_scores_with_outcome(spark, folder).selectExpr(
         "* EXCEPT (site)", f"explode(array(site, {TOTAL})) AS site"
     )
     measures = evaluation.performance(scores, ["model_name", "site"], "admitted")
@@ -145,11 +144,12 @@ def supplied_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplied_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted and observed admission rates in ten equal risk groups per supplied model."""
-    scores = materialize(_supplied_scores_with_outcome(Warehouse.in_folder(spark, folder)), "scores")
+    scores = materialize(_supplied_scores_with_outcome(spark, folder), "scores")
     bins = evaluation.calibration(scores, ["model_name"], "admitted", key="encounter_num")
     return bins.withColumnsRenamed({"bin": "decile", "n": "visits", "positives": "admitted"})
 
 
-def _supplied_scores_with_outcome(warehouse: Warehouse) -> DataFrame:
+def _supplied_scores_with_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = Warehouse.in_folder(spark, folder)
     visits = datasets.vitals_and_outcome(warehouse.facts, warehouse.visits)
-    return node_tables.score_with_nodes(visits, warehouse.model_nodes, list(codes.VITAL_SIGNS))
+    return score_with_nodes(visits, warehouse.model_nodes, list(codes.VITAL_SIGNS))

@@ -12,8 +12,8 @@ WITH RECURSIVE visit AS (
     FROM visit, model_nodes n
     WHERE NOT EXISTS (FROM model_nodes parent WHERE n.node_id IN (parent.left_id, parent.right_id))
     UNION ALL
-    SELECT encounter_num,
-        if(vital[feature] <= threshold OR vital[feature] IS NULL AND missing_left, left_id, right_id)
+    SELECT encounter_num, if(
+        vital[feature] <= threshold OR vital[feature] IS NULL AND missing_left, left_id, right_id)
     FROM walk JOIN model_nodes USING (node_id) JOIN visit USING (encounter_num)
     WHERE leaf_value IS NULL
 )

@@ -1,4 +1,4 @@
-"""Training jobs: hold rows out, fit, save, and judge on rows that the model has not seen."""
+"""Training jobs: hold rows out, fit, save, and measure on rows that the model has not seen."""
 
 from __future__ import annotations
 
@@ -81,8 +81,9 @@ def score_held_out(
 
     def score_fold(task: tuple[int, int]) -> DataFrame:
         candidate, fold = task
-        model = fit_classifier(rows.where(f"fold <> {fold}"), label, features, candidates[candidate])
-        return model.score(rows.where(f"fold = {fold}")).selectExpr("*", f"{candidate} AS candidate")
+        others, held_out = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
+        model = fit_classifier(others, label, features, candidates[candidate])
+        return model.score(held_out).selectExpr("*", f"{candidate} AS candidate")
 
     tasks = product(range(len(candidates)), range(1, folds + 1))
     longest_first = sorted(tasks, key=lambda t: -candidates[t[0]].trees * candidates[t[0]].depth)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
-from wardline.sources.scratch import materialize, materialize_measuring
+from wardline.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 4
 
@@ -22,21 +22,16 @@ def reachable_pairs(steps: DataFrame) -> DataFrame:
     passes a node at distance exactly d, so extending only those pairs doubles the known distance.
     """
     known = steps.where("node <> target").distinct().selectExpr("node", "target", "1 AS distance")
-    reach, at_reach = 1, True
-    while at_reach:
-        farthest = known.where(f"distance = {reach}").selectExpr("node AS origin", "target AS node")
+    reach = 1
+    while not (farthest := known.where(f"distance = {reach}")).isEmpty():
+        ends = farthest.selectExpr("node AS origin", "target AS node")
         longer = (
-            lookup(farthest, known, ["node"], "inner")
+            lookup(ends, known, ["node"], "inner")
             .where("origin <> target")
             .selectExpr("origin AS node", "target", f"distance + {reach} AS distance")
         )
-        reach *= 2
-        known, measured = materialize_measuring(
-            aggregate(known.unionByName(longer), ["node", "target"], distance="min(distance)"),
-            "paths",
-            at_reach=f"count_if(distance = {reach})",
-        )
-        at_reach = measured["at_reach"]
+        paths = aggregate(known.unionByName(longer), ["node", "target"], distance="min(distance)")
+        known, reach = materialize(paths, "paths"), 2 * reach
     return known
 
 
@@ -48,13 +43,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     other link moves up to the parents of its ends. The number of links never grows, and they
     stop moving when each component is a star around its root.
     """
-    links, moved = _settle(links.selectExpr("node", "other", "true AS moved"))
-    while moved:
+    links = _settle(links.selectExpr("node", "other", "true AS moved"))
+    while not links.where("moved").isEmpty():
         parents = aggregate(links, ["node"], parent="min(other)")
         both_ends = lookup(
             lookup(links, parents, ["node"]), parents.toDF("other", "other_parent"), ["other"]
         )
-        links, moved = _settle(
+        links = _settle(
             both_ends.selectExpr(
                 "if(other = parent, node, parent) AS node",
                 "coalesce(other_parent, other) AS other",
@@ -64,15 +59,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     return links.selectExpr("node", "other AS root")
 
 
-def _settle(links: DataFrame) -> tuple[DataFrame, int]:
-    """Store each link once, larger end first, and count those that moved."""
+def _settle(links: DataFrame) -> DataFrame:
+    """Store each link once, larger end first."""
     oriented = links.where("node <> other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other", "moved"
     )
-    stored, measured = materialize_measuring(
-        aggregate(oriented, ["node", "other"], moved="max(moved)"), "links", moved="count_if(moved)"
-    )
-    return stored.drop("moved"), measured["moved"]
+    return materialize(aggregate(oriented, ["node", "other"], moved="max(moved)"), "links")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -84,30 +76,26 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     both_ways = "stack(2, node, other, other, node) AS (node, other)"
     directed = materialize(links.where("node <> other").selectExpr(both_ways).distinct(), "links")
-    sources = sources.select("node").distinct()
-    labels, fresh = _keep_nearest(
+    labels = _keep_nearest(
         sources.selectExpr("node", "0L AS distance", "node AS source", "true AS fresh")
     )
     exits = _corridor_exits(directed, labels.select("node"))
     first_steps = directed.selectExpr("node", "other AS head", "node AS came_from", "1L AS length")
     bridges = materialize(_jump(first_steps, exits).select("node", "head", "length"), "bridges")
-    while fresh:
-        improved = labels.where("fresh").withColumnRenamed("node", "head")
-        offers = lookup(bridges, improved, ["head"], "inner").selectExpr(
-            "node", "distance + length AS distance", "source", "fresh"
+    while not (improved := labels.where("fresh")).isEmpty():
+        offers = lookup(bridges, improved.withColumnRenamed("node", "head"), ["head"], "inner")
+        labels = _keep_nearest(
+            labels.selectExpr("node", "distance", "source", "false AS fresh").unionByName(
+                offers.selectExpr("node", "distance + length AS distance", "source", "fresh")
+            )
         )
-        kept = labels.selectExpr("node", "distance", "source", "false AS fresh")
-        labels, fresh = _keep_nearest(kept.unionByName(offers))
     return labels.drop("fresh")
 
 
-def _keep_nearest(labels: DataFrame) -> tuple[DataFrame, int]:
-    """Store the best label of each node and count the nodes whose best label is a fresh one."""
+def _keep_nearest(labels: DataFrame) -> DataFrame:
+    """Store the best label of each node. A fresh label wins only if it is strictly better."""
     best = aggregate(labels, ["node"], best="min(struct(distance, source, fresh))")
-    stored, measured = materialize_measuring(
-        best.select("node", "best.*"), "labels", fresh="count_if(fresh)"
-    )
-    return stored, measured["fresh"]
+    return materialize(best.select("node", "best.*"), "labels")
 
 
 def _corridor_exits(directed: DataFrame, sources: DataFrame) -> DataFrame:
@@ -125,11 +113,12 @@ def _corridor_exits(directed: DataFrame, sources: DataFrame) -> DataFrame:
     )
     moving_before = None
     while True:
-        exits, measured = materialize_measuring(exits, "exits", moving="count_if(moving)")
+        exits = materialize(exits, "exits")
+        moving = exits.where("moving").count()
         # When no further walk has come to rest, the others circle in rings that have no exit.
-        if measured["moving"] in (0, moving_before):
+        if moving in (0, moving_before):
             return exits
-        moving_before, walks = measured["moving"], exits
+        moving_before, walks = moving, exits
         for _ in range(_JUMPS_PER_PASS):
             walks = _jump(walks, exits)
         exits = walks

@@ -33,13 +33,10 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         "*", f"explode(sequence(1L, {times}, {_COPIES_PER_CHUNK}L)) AS _first"
     )
     last = f"least({times}, _first + {_COPIES_PER_CHUNK - 1})"
+    # A fixed number of tasks, since the chunks are tiny until they are expanded.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(shuffle_partitions(rows), *chunks.columns)
+        chunks.repartition(tasks)
         .selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
         .drop(times, "_first", "_copy")
     )
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

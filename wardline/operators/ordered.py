@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import Sql
-from wardline.operators.grouping import aggregate, shuffle_partitions, with_group_totals
+from wardline.operators.grouping import aggregate, with_group_totals
 from wardline.operators.joins import lookup
 from wardline.sources.scratch import materialize
 
@@ -45,12 +45,10 @@ def with_running(
     particular order. The input is read twice, once to choose the slices.
     """
     sort_keys = [F.desc(name) if descending else F.asc(name) for name in order]
-    sliced = materialize(
-        rows.repartitionByRange(*group, *sort_keys).selectExpr(
-            "*", "spark_partition_id() AS _slice"
-        ),
-        "slices",
-    )
+    ranges = rows.repartitionByRange(*group, *sort_keys)
+    # The boundaries come from a sample, so the slices are stored to keep them from changing.
+    sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
+    slice_count = max(len(sliced.inputFiles()), 1)
     piece = ["_slice", *group]
 
     # Only the first group of a slice can have begun earlier, so there is at most one row per slice.
@@ -65,7 +63,7 @@ def with_running(
     ).where("_continues")
 
     earlier_rows = _rows_before(piece, [f"{name} DESC" if descending else name for name in order])
-    local = sliced.repartitionById(shuffle_partitions(rows), "_slice").selectExpr(
+    local = sliced.repartitionById(slice_count, "_slice").selectExpr(
         "*", *(f"{m.function}({m.value}) {earlier_rows} AS {name}" for name, m in measures.items())
     )
     return lookup(local, F.broadcast(carried), piece).selectExpr(

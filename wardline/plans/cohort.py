@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.catalogue import codes
 from wardline.functions.text import Sql, all_of, any_of, literal, matches
@@ -117,8 +118,9 @@ def candidates(
 ) -> DataFrame:
     """One row per visit and known patient that its facts are filed under.
 
-    Returns ``COHORT_COLUMNS`` and, for each named condition, whether a fact of the encounter
-    meets it. The facts are reduced to one row per key before they are joined to anything.
+    Returns ``COHORT_COLUMNS``, the other columns of the visit and the patient, and for each named
+    condition whether a fact of the encounter meets it. The facts are reduced to one row per key
+    before they are joined to anything.
     """
     admission = codes.INPATIENT_ADMISSION.condition
     base_row = replace(codes.INPATIENT_ADMISSION, modifier=BASE_ROW).condition
@@ -126,31 +128,35 @@ def candidates(
         facts.where(any_of([admission, *wanted_facts.values()])),
         ["encounter_num"],
         # The usual precedence of facts, in fixed-width aggregates that need no sort.
-        p21_aufnahmedatum=f"""if(max({base_row}),
-            max(start_date) FILTER (WHERE {base_row}), max(start_date) FILTER (WHERE {admission}))""",
+        p21_aufnahmedatum=f"""CASE WHEN max({base_row})
+            THEN max(start_date) FILTER (WHERE {base_row})
+            ELSE max(start_date) FILTER (WHERE {admission}) END""",
         **{name: f"max({condition})" for name, condition in wanted_facts.items()},
     )
-    encounters = visits.select("encounter_num", "start_date", "end_date").join(
-        evidence, "encounter_num", "left"
-    )
+    encounters = visits.drop("patient_num").join(evidence, "encounter_num", "left")
     rows = lookup(consent.filed_pairs(facts), encounters, ["encounter_num"], "inner")
-    return lookup(rows, patients, ["patient_num"], "inner").selectExpr(
-        *consent.PAIR,
-        f"{completed_years('birth_date', 'start_date')} AS age_in_years",
-        "sex_cd AS gender",
-        "start_date AS admission_date",
-        "end_date AS discharge_date",
-        "p21_aufnahmedatum",
-        *(f"{name} IS TRUE AS {name}" for name in wanted_facts),
-    )
-
+    derived = {
+        "age_in_years": completed_years("birth_date", "start_date"),
+        "gender": "sex_cd",
+        "admission_date": "start_date",
+        "discharge_date": "end_date",
+        **{name: f"{name} IS TRUE" for name in wanted_facts},
+    }
+    rows = lookup(rows, patients, ["patient_num"], "inner")
+    return rows.withColumns({name: F.expr(value) for name, value in derived.items()})
+
+
+def candidates_with_consent(
+    warehouse: Warehouse, visits: DataFrame, **wanted_facts: Sql
+) -> DataFrame:
+    """Like :func:`candidates`, with ``passes_consent``.
 
-def with_consent_flag(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``passes_consent`` to rows of encounter and patient."""
-    marked = lookup(rows, consent.blocked_encounters(warehouse), ["encounter_num"])
-    marked = lookup(marked, consent.blocked_patients(warehouse), ["patient_num"])
-    return marked.selectExpr(
-        *rows.columns, "by_encounter IS NULL AND by_patient IS NULL AS passes_consent"
+    Blocks are marked on visits and patients before these meet, which spares two shuffles.
+    """
+    marked_visits = visits.join(consent.blocked_encounters(warehouse), "encounter_num", "left")
+    patients = warehouse.patients.join(consent.blocked_patients(warehouse), "patient_num", "left")
+    return candidates(warehouse.facts, marked_visits, patients, **wanted_facts).selectExpr(
+        "*", "by_encounter IS NULL AND by_patient IS NULL AS passes_consent"
     )
 
 
@@ -162,13 +168,10 @@ def screen(warehouse: Warehouse, study: Study = STANDARD_STUDY) -> DataFrame:
     warehouse.star_tables()
     tests = {f"passes_{name}": condition for name, condition in study.code_criteria.items()}
     visits = visits_between(warehouse.visits, study.start, study.end)
-    rows = with_consent_flag(
-        candidates(warehouse.facts, visits, warehouse.patients, **tests), warehouse
-    )
     verdicts = {name: f"passes_{name}" for name in ("consent", *study.code_criteria)}
     if "age" in study.criteria:
-        verdicts["age"] = not_younger_than(str(int(study.min_age)))
-    return rows.selectExpr(
+        verdicts["age"] = not_younger_than(f"{study.min_age:d}")
+    return candidates_with_consent(warehouse, visits, **tests).selectExpr(
         *COHORT_COLUMNS, *(f"{verdicts.get(name, 'true')} AS passes_{name}" for name in CRITERIA)
     )
 

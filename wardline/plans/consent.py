@@ -67,6 +67,17 @@ def exclusions(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def permitted_encounters(warehouse: Warehouse) -> DataFrame:
+    """The encounters that have facts and of which no pair is blocked."""
+    marked = lookup(filed_pairs(warehouse.facts), blocked_patients(warehouse), ["patient_num"])
+    return (
+        aggregate(marked, ["encounter_num"], blocked_patients="count(by_patient)")
+        .where("blocked_patients = 0")
+        .join(blocked_encounters(warehouse), "encounter_num", "left_anti")
+        .select("encounter_num")
+    )
+
+
 def without_blocked(rows: DataFrame, patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows whose patient and encounter are on neither list of blocked numbers."""
     rows = lookup(rows, patients.select("patient_num"), ["patient_num"], "left_anti")

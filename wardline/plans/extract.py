@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
 from wardline.functions.text import literal
-from wardline.operators.joins import prefilter
+from wardline.operators.joins import lookup, prefilter
 from wardline.plans import cohort, details, encounters
 from wardline.plans.cohort import STANDARD_STUDY, Study, reject_unknown
 from wardline.plans.consent import PAIR
@@ -137,4 +137,6 @@ class Extract:
     @cached_property
     def _staged_billing_facts(self) -> DataFrame:
         billed = self.facts.where(f"provider_id = {literal(codes.BILLING)}")
-        return materialize(billed.drop("patient_num", "units_cd", "import_date"), "billing")
+        members = self.cohort.select("encounter_num").distinct()
+        wanted = lookup(billed, members, ["encounter_num"], "left_semi")
+        return materialize(wanted.drop("patient_num", "units_cd", "import_date"), "billing")

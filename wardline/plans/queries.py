@@ -54,7 +54,7 @@ def request_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_attrition(spark: SparkSession, folder: str) -> DataFrame:
-    """For every study request, what remains after each step, to judge its feasibility."""
+    """For every study request, what remains after each step, to see if it is feasible."""
     warehouse = Warehouse.in_folder(spark, folder)
     screened = requests.screen_requests(warehouse, warehouse.requests)
     return requests.request_attrition(screened, warehouse.requests)
@@ -167,7 +167,8 @@ def enc_process_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def _candidates(warehouse: Warehouse, study: Study) -> DataFrame:
     visits = cohort.visits_between(warehouse.visits, study.start, study.end)
-    return cohort.candidates(warehouse.facts, visits, warehouse.patients)
+    rows = cohort.candidates(warehouse.facts, visits, warehouse.patients)
+    return rows.selectExpr(*cohort.COHORT_COLUMNS)
 
 
 def _per_visit(spark: SparkSession, folder: str, features: Iterable[Feature]) -> DataFrame:

@@ -30,9 +30,9 @@ _ANCHOR_LENGTH = 12
 def screen_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per request and candidate in its range, with the number of ``steps`` it survives."""
     warehouse.star_tables()
-    candidates = cohort.with_consent_flag(
-        cohort.candidates(warehouse.facts, warehouse.visits, warehouse.patients), warehouse
-    ).selectExpr("*", f"{month_number('admission_date')} AS month")
+    candidates = cohort.candidates_with_consent(warehouse, warehouse.visits).selectExpr(
+        "* EXCEPT (start_date, end_date)", f"{month_number('admission_date')} AS month"
+    )
     months = _request_months(requests)
 
     # Requests are handled 64 to a word until the last join, so most shuffles are not multiplied.
@@ -132,7 +132,8 @@ def _wanted_codes(used_codes: DataFrame, requests: DataFrame) -> DataFrame:
         .where(matches_pattern_column("concept_cd", "pattern"))
         .selectExpr("*", f"{bitsets.word('request_id')} AS word")
     )
-    return aggregate(fitting, ["concept_cd", "word"], requests=f"bit_or({bitsets.bit('request_id')})")
+    accepting = f"bit_or({bitsets.bit('request_id')})"
+    return aggregate(fitting, ["concept_cd", "word"], requests=accepting)
 
 
 def _has_entries(patterns: Sql) -> Sql:

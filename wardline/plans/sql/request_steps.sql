@@ -25,6 +25,7 @@ SELECT
 FROM extract_requests r
 JOIN all_candidates c
     ON c.admission_date BETWEEN r.start_date::TIMESTAMP AND r.end_date::TIMESTAMP
-LEFT JOIN consent_exclusions x ON x.encounter_num = c.encounter_num AND x.patient_num = c.patient_num
+LEFT JOIN consent_exclusions x
+    ON x.encounter_num = c.encounter_num AND x.patient_num = c.patient_num
 LEFT JOIN diagnosed d ON d.request_id = r.request_id AND d.encounter_num = c.encounter_num
 LEFT JOIN complained k ON k.request_id = r.request_id AND k.encounter_num = c.encounter_num

@@ -35,11 +35,11 @@ def concept_counts(facts: DataFrame) -> DataFrame:
 
 def vital_quantiles(facts: DataFrame, visits: DataFrame) -> DataFrame:
     """Estimated percentiles of each vital sign at each site. Each is an actual reading."""
-    readings = lookup(
-        facts.where(codes.VITAL_SIGN.condition).where("nval_num IS NOT NULL"),
-        visits.select("encounter_num", "location_cd"),
-        ["encounter_num"],
-    ).selectExpr(f"{SITE} AS site", "concept_cd", f"bigint(nval_num * {_UNITS_PER_READING}) AS units")
+    valued = facts.where(codes.VITAL_SIGN.condition).where("nval_num IS NOT NULL")
+    located = lookup(valued, visits.select("encounter_num", "location_cd"), ["encounter_num"])
+    readings = located.selectExpr(
+        f"{SITE} AS site", "concept_cd", f"bigint(nval_num * {_UNITS_PER_READING}) AS units"
+    )
     sketches = aggregate(
         readings,
         ["site", "concept_cd"],

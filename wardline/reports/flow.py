@@ -19,7 +19,11 @@ from wardline.operators.ordered import Running, exact_quantiles, with_running
 from wardline.plans.encounters import with_features
 
 # Each stage of a visit, and the column that holds its time.
-STAGES = {"triage": "triage_ts", "physician": "start_arztkontakt_ts", "therapy": "start_therapie_ts"}
+STAGES = {
+    "triage": "triage_ts",
+    "physician": "start_arztkontakt_ts",
+    "therapy": "start_therapie_ts",
+}
 
 LONGEST_VISIT_DAYS = 7
 """A longer visit is taken for a record that was never closed."""

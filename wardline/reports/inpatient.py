@@ -25,7 +25,8 @@ def department_transitions(facts: DataFrame) -> DataFrame:
         .distinct()
     )
     next_stay = Running("min", f"struct({', '.join(order)})")
-    moves = with_running(stays, ["encounter_num"], order, descending=True, next=next_stay).selectExpr(
+    followed = with_running(stays, ["encounter_num"], order, descending=True, next=next_stay)
+    moves = followed.selectExpr(
         "department AS from_department", "coalesce(next.department, '(end)') AS to_department"
     )
     counts = lookup(
@@ -37,7 +38,7 @@ def department_transitions(facts: DataFrame) -> DataFrame:
 
 
 def procedure_departments(facts: DataFrame) -> DataFrame:
-    """Each dated procedure with the stay during which it took place; the latest, if stays overlap."""
+    """Each dated procedure with the stay that it falls into; the latest, if stays overlap."""
     dated = facts.where("start_date IS NOT NULL")
     procedures = dated.where(codes.PROCEDURE.condition).selectExpr(
         "encounter_num", "instance_num", "concept_cd", "start_date AS performed_at"

@@ -41,7 +41,9 @@ def outcomes_by_triage(
         case_columns=["aufnahmedatum", "entlassung_ts"],
     )
     tables = Extract(Warehouse.in_folder(spark, folder), study).tables(needed)
-    return study_report.outcomes_by_triage(*tables.values())
+    return study_report.outcomes_by_triage(
+        tables[ENCOUNTERS], tables[INPATIENT_CASES], tables[DEPARTMENT_STAYS], tables[PROCEDURES]
+    )
 
 
 def waiting_times(spark: SparkSession, folder: str) -> DataFrame:

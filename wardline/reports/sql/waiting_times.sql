@@ -1,15 +1,16 @@
 -- Median and 90th percentile of the waits.
 -- uses: enc_triage, enc_process_times
-WITH wait AS (
+WITH timed AS (
     SELECT
         coalesce(location_cd, 'unknown') AS site,
         coalesce(triage, '(missing)') AS triage,
-        unnest(['triage', 'physician', 'therapy']) AS stage,
-        (epoch_us(unnest([triage_ts, start_arztkontakt_ts, start_therapie_ts]))
-            - epoch_us(start_date)) / 60e6 AS minutes
+        (epoch_us(COLUMNS('_ts$')) - epoch_us(start_date)) / 60e6
     FROM visit_dimension
     JOIN enc_triage USING (encounter_num)
     JOIN enc_process_times USING (encounter_num)
+), wait AS (
+    FROM timed UNPIVOT (minutes FOR stage IN (
+        triage_ts AS 'triage', start_arztkontakt_ts AS 'physician', start_therapie_ts AS 'therapy'))
 )
 SELECT
     site,

@@ -67,7 +67,9 @@ def outcomes_by_triage(
     """Admission, intensive care, procedures and length of stay by triage level, with subtotals."""
     stay_days = f"{micros_between('aufnahmedatum', 'entlassung_ts')} / {MICROS_PER_DAY}"
     rows = encounters.selectExpr(
-        "encounter_num", f"{or_missing('triagesystem')} AS system", f"{or_missing('triage')} AS level"
+        "encounter_num",
+        f"{or_missing('triagesystem')} AS system",
+        f"{or_missing('triage')} AS level",
     ).dropDuplicates(["encounter_num"])
     for outcome in (
         cases.selectExpr("encounter_num", "true AS admitted", f"{stay_days} AS stay_days"),

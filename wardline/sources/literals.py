@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -16,13 +17,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> Data
     names = dict.fromkeys(name for row in rows for name in row)
     if not names:
         raise ValueError("literal rows need at least one named value")
-    return spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in names}))
+    columns = {name: [row.get(name) for row in rows] for name in names}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns."""
-    return spark.range(0).selectExpr(f"CAST(NULL AS STRUCT<{_ddl(schema)}>) AS row").select("row.*")
-
-
-def _ddl(schema: StructType) -> str:
-    return schema.toNullable().toDDL()
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")

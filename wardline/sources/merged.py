@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from wardline.functions.text import Sql, identifier
 from wardline.operators.grouping import aggregate
 from wardline.sources.literals import no_rows
-from wardline.sources.scratch import materialize_measuring
+from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
 BUCKET = "bucket"
@@ -29,13 +30,10 @@ def range_bucket(number: Sql, span: int, buckets: int = 4096) -> Sql:
 ENCOUNTER_BUCKET = range_bucket("encounter_num", span=1_000_000)
 
 
-def stage_by_bucket(rows: DataFrame, bucket: Sql) -> tuple[DataFrame, Sql]:
-    """Compute a batch once, with its bucket; also give a filter for the buckets that it touches."""
-    staged, measured = materialize_measuring(
-        rows.selectExpr("*", f"{bucket} AS {BUCKET}"), "batch", touched=f"collect_set({BUCKET})"
-    )
-    touched = ", ".join(map(str, sorted(measured["touched"])))
-    return staged, f"{BUCKET} IN ({touched})" if touched else "false"
+def stage_by_bucket(rows: DataFrame, bucket: Sql) -> tuple[DataFrame, list[int]]:
+    """Compute a batch once, with its bucket; also list the buckets that it touches."""
+    staged = materialize(rows.selectExpr("*", f"{bucket} AS {BUCKET}"), "batch")
+    return staged, [number for (number,) in staged.select(BUCKET).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -77,8 +75,9 @@ class MergedTable:
             self.store.mark_done(self.name, batch)
             return
         changes, touched = stage_by_bucket(changes, self.bucket)
+        stored = self.store.read_partitions(self.name, self._no_rows.schema, BUCKET, touched)
         merged = aggregate(
-            self._stored().where(touched).unionByName(changes, allowMissingColumns=True),
+            stored.unionByName(changes, allowMissingColumns=True),
             self.keys,
             **{name: f"{how}({identifier(name)})" for name, how in self.combine.items()},
         )
@@ -86,15 +85,14 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        rows = self._stored() if self.store.has_changes(self.name) else self._no_rows()
-        return rows.drop(BUCKET)
+        if not self.store.has_changes(self.name):
+            return self._no_rows.drop(BUCKET)
+        return self.store.read(self.name, self._no_rows.schema).drop(BUCKET)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         complete = rows.selectExpr("*", *self.derived, f"{self.bucket} AS {BUCKET}")
         return complete.hint("rebalance", BUCKET)
 
+    @cached_property
     def _no_rows(self) -> DataFrame:
         return self._laid_out(no_rows(self.store.spark, self.schema))
-
-    def _stored(self) -> DataFrame:
-        return self.store.read(self.name, self._no_rows().schema)

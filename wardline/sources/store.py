@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.functions.text import identifier
 from wardline.sources.files import Location, PathLike
+from wardline.sources.literals import no_rows
 from wardline.sources.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
@@ -55,15 +57,25 @@ class TableStore:
         """Read a table. With a schema, it may be empty and its columns come in that order."""
         return self._load(self.path(table), schema)
 
+    def read_partitions(
+        self, table: str, schema: StructType, column: str, values: Iterable[int]
+    ) -> DataFrame:
+        """Read those of the given partitions that exist, without listing the others."""
+        folders = (self.folder / table / f"{column}={value}" for value in values)
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self._load(paths, schema, basePath=self.path(table))
+
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return it as stored."""
         self.recover(table, partition_by)
         self._save(rows, self.path(table), partition_by, "static")
         return self.read(table, rows.schema)
 
-    def write_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
+    def write_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that the rows fall into and leave the others untouched."""
-        self._save(rows, self.path(table), partition_by, "dynamic")
+        self._save(rows, self.path(table), list(partition_by), "dynamic")
 
     def rewrite(
         self, table: str, rows: DataFrame, partition_by: str | None = None, change: str = ""
@@ -111,11 +123,14 @@ class TableStore:
         self._save(rows, self.path(table), partition_by, "dynamic")
         self.mark_done(table, change)
 
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        rows = self.spark.read.load(path, self.file_format, schema, **self.format_options)
+    def _load(self, path: str | list[str], schema: StructType | None, **options: str) -> DataFrame:
+        options |= self.format_options
+        rows = self.spark.read.load(path, self.file_format, schema, **options)
         return rows if schema is None else rows.selectExpr(*map(identifier, schema.names))
 
-    def _save(self, rows: DataFrame, path: str, partition_by: str | None, overwrite: str) -> None:
+    def _save(
+        self, rows: DataFrame, path: str, partition_by: str | list[str] | None, overwrite: str
+    ) -> None:
         rows.write.save(
             path,
             self.file_format,

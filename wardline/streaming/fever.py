@@ -24,7 +24,7 @@ from wardline.streaming.runner import StreamJob, append_job, checkpointed_writer
 
 DAILY_COUNTS = "fever_daily"
 
-_SEEN = "fever_readings"
+_FILED = "fever_readings"
 _READING = ["encounter_num", "instance_num", "start_date", "nval_num"]
 
 
@@ -46,7 +46,7 @@ def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> Stre
     """
     readings = _temperatures(facts).where("start_date IS NOT NULL").select(*_READING)
     sites = visits.select("encounter_num", "location_cd")
-    seen_schema = StructType(
+    filed_schema = StructType(
         [*readings.schema, StructField("batch", LongType()), StructField(BUCKET, IntegerType())]
     )
 
@@ -74,12 +74,15 @@ def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> Stre
     def take_in(batch: DataFrame, number: int) -> None:
         if days.is_merged(f"batch-{number}"):
             return
-        new, touched = stage_by_bucket(batch.distinct(), ENCOUNTER_BUCKET)
-        if number > 0:
-            seen = store.read(_SEEN, seen_schema).where(f"batch < {number} AND {touched}")
-            new = new.join(seen, _READING, "left_anti")
-        filed = store.write(f"{_SEEN}/batch={number}", new.hint("rebalance", BUCKET), BUCKET)
-        days.merge(count(filed), f"batch-{number}")
+        arrived, touched = stage_by_bucket(batch.distinct(), ENCOUNTER_BUCKET)
+
+        def filed(batches: str) -> DataFrame:
+            return store.read_partitions(_FILED, filed_schema, BUCKET, touched).where(batches)
+
+        new = arrived.join(filed(f"batch < {number}"), _READING, "left_anti")
+        numbered = new.selectExpr("*", f"{number} AS batch").hint("rebalance", BUCKET)
+        store.write_partitions(_FILED, numbered, BUCKET, "batch")
+        days.merge(count(filed(f"batch = {number}")), f"batch-{number}")
 
     writer = checkpointed_writer(readings, store, DAILY_COUNTS).foreachBatch(take_in)
     return StreamJob(writer, days.read)

@@ -21,6 +21,9 @@ from wardline.sources.warehouse import table_path
 MAX_BATCH_BYTES = 256 * 2**30
 """A backlog is worked off in batches of about this size, so a stop never loses more."""
 
+# By default Spark skips a file that is dated a week before the newest, as a restored one may be.
+_NO_FILE_IS_TOO_OLD = "36500d"
+
 
 def fact_stream(
     spark: SparkSession, folder: PathLike, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -29,11 +32,12 @@ def fact_stream(
     parent, _, name = table_path(spark, folder, "observation_fact").rpartition("/")
     # As a pattern, the name may stand for a folder of files or for a single file.
     pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", parent) + f"/{{{name}}}"
+    schema = declared_schema("observation_fact")
     return (
-        spark.readStream.schema(declared_schema("observation_fact"))
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .option("maxFileAge", "36500d")
+        spark.readStream.schema(schema)
+        .options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_NO_FILE_IS_TOO_OLD)
         .parquet(pattern)
+        .selectExpr(*schema.names)
     )
 
 

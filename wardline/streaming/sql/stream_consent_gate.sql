@@ -1,6 +1,6 @@
 -- The permitted facts of each record.
--- uses: consent_exclusions
+-- uses: permitted_facts
 SELECT encounter_num, patient_num, provider_id, count(*) AS fact_rows,
     max(import_date) AS last_import
-FROM observation_fact ANTI JOIN consent_exclusions USING (encounter_num, patient_num)
+FROM permitted_facts
 GROUP BY ALL
