@@ -163,6 +163,7 @@ def _visits(random: Random) -> Iterator[tuple]:
 
 def _patient_pseudonyms(random: Random) -> Iterator[tuple]:
     yield from ((number, f"P{number}") for number in PATIENTS * 2 if number != 4)
+    yield from [(7, "alias"), (15, "alias"), (15, "second alias"), (22, "second alias")]
     chain = random.sample(range(100, 170), 70)
     for members, name in ((chain, "chain"), ([200, 204, 202, 201, 203, 200], "ring")):
         for link, pair in enumerate(pairwise(members)):

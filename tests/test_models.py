@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import onnxruntime
@@ -19,6 +21,7 @@ from wardline.ml import datasets, evaluation, fever, node_tables, queries, split
 from wardline.ml.boosting import Boosting, Classifier, fit_classifier
 from wardline.ml.node_scoring import score_with_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
+from wardline.session import side_by_side
 
 QUICK = Boosting(trees=2, depth=3, step=0.5, bins=8, min_leaf_rows=1, min_category_rows=2)
 
@@ -166,22 +169,41 @@ class TestFeverModel:
             margin = sum(leaf(root, value) for root in roots)
             assert probability == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-9)
 
+    def test_a_named_export_scores_like_the_model_also_without_a_value(self, spark, trained, store):
+        values = [(0, None), (1, 36.6), (2, 38.0)]
+        rows = table(spark, "id int, temperature_celsius double", values)
+        nodes = node_tables.publish_nodes(trained[0], store, "fever")
+        by_nodes = score_with_nodes(rows, nodes, ["temperature_celsius"]).drop("model_name")
+        by_model = training.predict(spark, trained[0], rows)
+        assert_same_rows(by_nodes, by_model.select(by_nodes.columns))
+
 
 class TestClinicalModels:
     @pytest.fixture(scope="class")
     @classmethod
-    def visits(cls, spark, sample_folder):
-        return queries.admission_dataset(spark, sample_folder).collect()
-
-    def test_admission_is_predicted_on_held_out_visits(self, spark, sample_folder, visits):
-        rows = queries.admission_model(spark, sample_folder).collect()
+    def results(cls, spark, sample_folder, tmp_path_factory):
+        """The rows of all the jobs, which mostly wait for small Spark jobs and so run together."""
+        tuned_path = str(tmp_path_factory.mktemp("tuned"))
+        jobs = {
+            "tuning": partial(queries.admission_model_tuning, model_path=tuned_path),
+            "visits": queries.admission_dataset,
+            "admission": queries.admission_model,
+            "sites": queries.admission_site_validation,
+            "importance": queries.admission_feature_importance,
+            "triage": queries.triage_model,
+        }
+        rows = side_by_side(spark, lambda job: job(spark, sample_folder).collect(), jobs.values())
+        return SimpleNamespace(tuned_path=tuned_path, **dict(zip(jobs, rows)))
+
+    def test_admission_is_predicted_on_held_out_visits(self, results):
+        rows, visits = results.admission, results.visits
         assert_same_rows([r[:2] for r in rows], [(v.encounter_num, v.admitted) for v in visits])
         assert is_about_30_percent([row.is_test for row in rows])
         assert all(row.prediction == (row.probability > 0.5) for row in rows)
         assert area_under_curve([row for row in rows if row.is_test]) >= 0.62
 
-    def test_admission_is_predicted_at_unseen_sites(self, spark, sample_folder, visits):
-        rows = queries.admission_site_validation(spark, sample_folder).collect()
+    def test_admission_is_predicted_at_unseen_sites(self, results):
+        rows, visits = results.sites, results.visits
         assignments = {(row.site, row.fold) for row in rows}
         sizes = Counter(fold for _, fold in assignments)
         assert len(rows) == len(visits)
@@ -189,24 +211,24 @@ class TestClinicalModels:
         assert sizes.keys() == {1, 2, 3} and max(sizes.values()) - min(sizes.values()) <= 1
         assert area_under_curve(rows) >= 0.62
 
-    def test_triage_matters_more_than_sex(self, spark, sample_folder):
-        rows = queries.admission_feature_importance(spark, sample_folder).orderBy("place").collect()
+    def test_triage_matters_more_than_sex(self, results):
+        rows = sorted(results.importance, key=lambda row: row.place)
         shares = {row.feature: row.importance for row in rows}
         assert shares.keys() == set(datasets.ADMISSION_FEATURES)
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
         assert math.isclose(sum(shares.values()), 1) and shares["triage"] > shares["sex_cd"]
 
-    def test_tuning_saves_the_best_candidate(self, spark, sample_folder, visits, tmp_path):
-        rows = queries.admission_model_tuning(spark, sample_folder, str(tmp_path)).collect()
+    def test_tuning_saves_the_best_candidate(self, spark, results):
+        rows, visits = results.tuning, results.visits
         [best] = [row for row in rows if row.is_best]
         assert sorted(row[:2] for row in rows) == [(3, 10), (3, 30), (5, 10), (5, 30)]
         assert all(row.rows_scored == len(visits) for row in rows)
         assert best.mean_auc == max(row.mean_auc for row in rows) >= 0.62
-        [saved] = Classifier.load(spark, tmp_path).ensembles
+        [saved] = Classifier.load(spark, results.tuned_path).ensembles
         assert (saved.getMaxDepth(), saved.getNumTrees) == best[:2]
 
-    def test_triage_is_predicted_better_than_by_the_most_frequent_level(self, spark, sample_folder):
-        rows = queries.triage_model(spark, sample_folder).collect()
+    def test_triage_is_predicted_better_than_by_the_most_frequent_level(self, results):
+        rows = results.triage
         [(usual, _)] = Counter(row.triage for row in rows if not row.is_test).most_common(1)
         tested = [row for row in rows if row.is_test]
         assert {row.predicted_triage for row in rows} <= set(queries.TRIAGE_LEVELS)

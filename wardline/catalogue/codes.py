@@ -1,11 +1,14 @@
 """The kinds of fact that several jobs refer to."""
 
-from wardline.functions.text import Sql, all_of, matches
+from wardline.functions.text import Sql, all_of, decode, matches
 from wardline.operators.selectors import ANY, coded
 
 # Providers: the emergency record and the inpatient billing record of an encounter.
 EMERGENCY = "@"
 BILLING = "P21"
+RECORD_NAME: Sql = decode(
+    "provider_id", {EMERGENCY: "emergency", BILLING: "billing"}, default="'other'"
+)
 
 DIAGNOSIS_CODES = "ICD10GM:%"
 LEADING_DIAGNOSIS = "EDREC:DIAG:F"

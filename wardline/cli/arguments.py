@@ -56,8 +56,14 @@ def build_parser() -> ArgumentParser:
 
     options = add("train", commands.train, _warehouse, _model, _range)
     options.add_argument("--query", help="a file with the dataset query; default: the fever data")
-    options.add_argument("--label", help="the column to learn; required with --query")
-    options.add_argument("--features", nargs="+", help="default: all other columns")
+    own = options.add_argument_group("with --query")
+    own.add_argument("--label", help="the column to learn")
+    own.add_argument("--keys", nargs="+", help="columns that identify a row, for a stable split")
+    own.add_argument("--features", nargs="+", help="default: all other columns")
+    own.add_argument("--test-ratio", type=float)
+    own.add_argument("--trees", type=int)
+    own.add_argument("--depth", type=int)
+    own.add_argument("--step", type=float, help="the learning rate")
 
     options = add("score", commands.score, _model, _result)
     source = options.add_mutually_exclusive_group(required=True)
@@ -65,7 +71,8 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--rows", type=json.loads, help="a JSON list with one object per row")
     options.add_argument("--features", nargs="+", help="the inputs of an .onnx model, in order")
 
-    add("export-model", commands.export_model, _model, _output, _format)
+    options = add("export-model", commands.export_model, _model, _output, _format)
+    options.add_argument("--name", help="name the model, for use as a warehouse's model_nodes")
 
     options = add("stream", commands.stream, _folder, _output)
     options.add_argument("job", choices=commands.STREAM_JOBS)

@@ -15,6 +15,7 @@ from wardline.jobs.copy import copy_table
 from wardline.jobs.purge import purge_withdrawn
 from wardline.jobs.refresh import RefreshedEncounters, imported_between
 from wardline.ml import fever, training
+from wardline.ml.boosting import Boosting
 from wardline.ml.node_tables import publish_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
 from wardline.plans.cohort import Study
@@ -107,7 +108,12 @@ def train(arguments: Namespace) -> None:
     if arguments.query:
         dataset = run_query_file(warehouse, arguments.query, **_given(arguments, "start", "end"))
         model, rows = training.train(
-            dataset, arguments.label, arguments.features, model_path=arguments.model
+            dataset,
+            arguments.label,
+            arguments.features,
+            boosting=Boosting(**_given(arguments, "trees", "depth", "step")),
+            model_path=arguments.model,
+            **_given(arguments, "keys", "test_ratio"),
         )
     else:
         model, rows = fever.train_model(warehouse, arguments.model)
@@ -130,7 +136,8 @@ def score(arguments: Namespace) -> None:
 
 def export_model(arguments: Namespace) -> None:
     """Publish a saved model's trees as a table that any engine can score with."""
-    print(f"exported {publish_nodes(arguments.model, _store(arguments)).count()} nodes")
+    nodes = publish_nodes(arguments.model, _store(arguments), arguments.name)
+    print(f"exported {nodes.count()} nodes")
 
 
 def stream(arguments: Namespace) -> None:

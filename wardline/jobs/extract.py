@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
-from wardline.functions.text import contains_ignoring_case, decode, literal
+from wardline.functions.text import contains_ignoring_case, literal
 from wardline.operators.joins import lookup
 from wardline.plans.cohort import STANDARD_STUDY, Study
 from wardline.plans.consent import PAIR
@@ -19,8 +19,6 @@ from wardline.sources.warehouse import Warehouse
 
 FACT_EXPORT = "cohort_facts"
 
-_RECORD_FOLDERS = {codes.EMERGENCY: "emergency", codes.BILLING: "billing"}
-
 
 def write_extract(
     warehouse: Warehouse,
@@ -64,6 +62,7 @@ def export_facts(
     extract = Extract(warehouse, study)
     carries_pseudonym = contains_ignoring_case("concept_cd", codes.BILLING_PSEUDONYM_STEM)
     facts = lookup(extract.facts, extract.cohort.select(*PAIR), PAIR, "left_semi")
-    record = decode("provider_id", _RECORD_FOLDERS, default=literal("other"))
-    released = facts.where(f"NOT {carries_pseudonym}").selectExpr("*", f"{record} AS record")
+    released = facts.where(f"NOT {carries_pseudonym}").selectExpr(
+        "*", f"{codes.RECORD_NAME} AS record"
+    )
     return store.write(FACT_EXPORT, released, partition_by="record").drop("record")

@@ -45,6 +45,16 @@ def linked_to_blocked(mapping: DataFrame, blocked: DataFrame) -> DataFrame:
     )
 
 
+def linked_encounters(
+    pairs: DataFrame, linked: DataFrame, blocked_encounters: DataFrame
+) -> DataFrame:
+    """The encounters of linked patient numbers. One ``slips_through`` if nothing else blocks it."""
+    rows = lookup(pairs, linked, ["patient_num"], "inner")
+    return lookup(rows, blocked_encounters, ["encounter_num"]).selectExpr(
+        *rows.columns, "hops > 0 AND by_encounter IS NULL AS slips_through"
+    )
+
+
 def _shared_pseudonyms(mapping: DataFrame) -> DataFrame:
     """The mapping rows whose pseudonym has several holders, with the smallest of them."""
     holders = aggregate(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.masterdata import concepts, identity
-from wardline.plans.consent import blocked_patients
+from wardline.plans import consent
 from wardline.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,18 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def consent_linked_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each consent block to the person's other numbers, which an extract lets through."""
     warehouse = Warehouse.in_folder(spark, folder)
-    return identity.linked_to_blocked(warehouse.patient_mapping, blocked_patients(warehouse))
+    blocked = consent.blocked_patients(warehouse)
+    return identity.linked_to_blocked(warehouse.patient_mapping, blocked)
+
+
+def consent_linked_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every encounter of a blocked person, and whether it slips through under another number."""
+    warehouse = Warehouse.in_folder(spark, folder)
+    return identity.linked_encounters(
+        consent.filed_pairs(warehouse.facts),
+        identity.linked_to_blocked(warehouse.patient_mapping, consent.blocked_patients(warehouse)),
+        consent.blocked_encounters(warehouse),
+    )
 
 
 def concept_ancestors(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.functions.text import literal
 from wardline.ml.boosting import Classifier, stage_folder
 from wardline.sources.files import PathLike
+from wardline.sources.schemas import conform
 from wardline.sources.store import TableStore
 
 EXPORTED_NODES = "tree_nodes"
@@ -40,6 +41,14 @@ def export_nodes(spark: SparkSession, model_path: PathLike) -> DataFrame:
     )
 
 
-def publish_nodes(model_path: PathLike, store: TableStore) -> DataFrame:
-    """Write a saved model's node table, replacing an earlier one, and return it as stored."""
-    return store.write(EXPORTED_NODES, export_nodes(store.spark, model_path))
+def publish_nodes(model_path: PathLike, store: TableStore, name: str | None = None) -> DataFrame:
+    """Write a saved model's node table, replacing an earlier one, and return it as stored.
+
+    With a name for the model, the table has the layout of a warehouse's ``model_nodes``.
+    """
+    nodes = export_nodes(store.spark, model_path)
+    if name is not None:
+        missing_left = "if(leaf_value IS NULL, true, NULL) AS missing_left"
+        named = nodes.selectExpr("*", f"{literal(name)} AS model_name", missing_left)
+        nodes = conform(named, "model_nodes")
+    return store.write(EXPORTED_NODES, nodes)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.text import all_of, identifier
+
 MAX_BROADCAST_KEYS = 2_000_000
 """The most whole-number keys that are sent to every executor; some tens of megabytes."""
 
@@ -20,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     expressions of its own, so it meets both. A table that Spark finds small is broadcast as usual.
     """
     other_keys = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in other_keys.items())
+    condition = all_of(f"{identifier(key)} <=> {identifier(other_keys[key])}" for key in keys)
     joined = rows.join(table.withColumnsRenamed(other_keys), F.expr(condition), how)
     return joined.drop(*other_keys.values())
 

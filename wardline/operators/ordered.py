@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import Sql
+from wardline.functions.text import Sql, identifier
 from wardline.operators.grouping import aggregate, with_group_totals
 from wardline.operators.joins import lookup
 from wardline.sources.scratch import materialize
@@ -67,7 +67,7 @@ def with_running(
         "*", *(f"{m.function}({m.value}) {earlier_rows} AS {name}" for name, m in measures.items())
     )
     return lookup(local, F.broadcast(carried), piece).selectExpr(
-        *rows.columns,
+        *map(identifier, rows.columns),
         *(f"{m.combined(f'_{name}', name)} AS {name}" for name, m in measures.items()),
     )
 

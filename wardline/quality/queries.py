@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans.cohort import STANDARD_STUDY, Study
+from wardline.plans.consent import PAIR
 from wardline.plans.extract import ENCOUNTERS, Extract
-from wardline.quality import consistency, profiles, validation
+from wardline.quality import consistency, currency, profiles, validation
+from wardline.session import side_by_side
 from wardline.sources.scratch import materialize
 from wardline.sources.store import open_store
 from wardline.sources.warehouse import Warehouse
@@ -59,3 +63,22 @@ def small_cell_risk(spark: SparkSession, folder: str, study: Study = STANDARD_ST
     extract = Extract(Warehouse.in_folder(spark, folder), study)
     rows = extract.encounter_table(*profiles.QUASI_IDENTIFIERS)
     return profiles.small_cells(materialize(rows, "cells"))
+
+
+def load_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each site takes to complete a visit's emergency and billing records."""
+    warehouse = Warehouse.in_folder(spark, folder)
+    return currency.load_delays(warehouse.facts, warehouse.visits)
+
+
+def extract_changes(
+    spark: SparkSession, folder: str, study: Study = STANDARD_STUDY, since: date | None = None
+) -> DataFrame:
+    """What late facts and consent have changed in a study's encounter table since its end."""
+    warehouse = Warehouse.in_folder(spark, folder)
+    old, new = side_by_side(
+        spark,
+        lambda version: Extract(version, study).table(ENCOUNTERS),
+        [warehouse.as_of(since or study.end), warehouse],
+    )
+    return currency.differences(old, new, PAIR)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.times import wall_clock
 from wardline.session import side_by_side
 from wardline.sources.database import Database
 from wardline.sources.files import Location, PathLike
@@ -52,6 +54,20 @@ class Warehouse:
             self.spark, lambda table: tables[table] if table in tables else self.table(table)
         )
 
+    def as_of(self, moment: date) -> Warehouse:
+        """This warehouse without the facts and register entries that came at or after a moment.
+
+        Undated rows stay, and so do the other tables, which keep no history.
+        """
+
+        def earlier(rows: DataFrame, column: str) -> DataFrame:
+            return rows.where(f"{column} < {wall_clock(moment)} OR {column} IS NULL")
+
+        return self.replacing(
+            observation_fact=earlier(self.facts, "import_date"),
+            optinout_patients=earlier(self.consent_register, "create_date"),
+        )
+
     def table(self, name: str) -> DataFrame:
         """A table by its plain or schema-qualified name."""
         name = name.lower()
