@@ -21,6 +21,7 @@ from wardline.functions.text import Sql, identifier, literal
 from wardline.ml.preparation import VECTOR, WEIGHT, Examples
 from wardline.session import side_by_side
 from wardline.sources.files import Location, PathLike
+from wardline.sources.scratch import checkpointed
 
 _DESCRIPTION = "description.json"
 _PIPELINE = "pipeline"
@@ -128,6 +129,8 @@ def fit_classifier(
     vectorizer = examples.vectorizer(boosting.bins, boosting.min_category_rows)
     # MLlib allows no more bins than there are rows.
     vectors = PipelineModel(vectorizer).transform(examples.spread(min_rows=boosting.bins))
+    # It pairs rows with their errors by position, so a lost partition must return in its order.
+    vectors = checkpointed(vectors.select(VECTOR, WEIGHT, identifier(label)))
 
     def fit_ensemble(target: Sql) -> GBTClassificationModel:
         learner = GBTClassifier(

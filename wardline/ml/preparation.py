@@ -100,8 +100,7 @@ class Examples:
     def spread(self, min_rows: int) -> DataFrame:
         """The rows, partitioned for training. Too few are entered in equal fractions.
 
-        Boosting runs a job per tree level, so small data gets few tasks. It also pairs rows with
-        their errors by position, so a partition must come back in the same order if it is lost.
+        Boosting runs a job per tree level, so small data gets few tasks.
         """
         rows = self.rows
         if self.count < min_rows:
@@ -110,9 +109,7 @@ class Examples:
             rows = rows.selectExpr(f"* EXCEPT ({WEIGHT})", fractions)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(self.count // _FEWEST_ROWS_PER_TASK, cores)
-        tasks = max(2, worthwhile, math.ceil(self.count / _MOST_ROWS_PER_TASK))
-        columns = [identifier(column) for column in (*self.features, self.label)]
-        return rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
+        return rows.repartition(max(2, worthwhile, math.ceil(self.count / _MOST_ROWS_PER_TASK)))
 
     def _frequent_values(self, texts: Sequence[Sql], most: int, min_rows: int) -> list[list[str]]:
         """For each text expression, its ``most`` frequent values among those with enough rows."""

@@ -18,7 +18,7 @@ _log = logging.getLogger(__name__)
 
 _READY = "_ready_"
 
-# What the text formats need to keep microseconds, padding, quotes, line breaks and empty texts.
+# What the text formats need to keep microseconds, padding, quotes and line breaks.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _TEXT_FORMAT_OPTIONS = {
     "json": _MICROSECONDS,
@@ -27,7 +27,6 @@ _TEXT_FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
-        "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -125,6 +124,9 @@ class TableStore:
 
     def _load(self, path: str | list[str], schema: StructType | None, **options: str) -> DataFrame:
         options |= self.format_options
+        if self.file_format == "csv":
+            # Unless null is given another spelling, a quoted empty text would be read as null too.
+            options["nullValue"] = "\0"
         rows = self.spark.read.load(path, self.file_format, schema, **options)
         return rows if schema is None else rows.selectExpr(*map(identifier, schema.names))
 
