@@ -148,6 +148,17 @@ class TestStore:
         store = TableStore(odd_warehouse.spark, tmp_path, file_format)
         assert_same_rows(store.write("facts", odd_warehouse.facts), odd_warehouse.facts)
 
+    def test_files_that_no_job_has_written_are_never_replaced(self, spark, tmp_path):
+        notes = tmp_path / "scores" / "notes.txt"
+        notes.parent.mkdir()
+        notes.write_text("keep")
+        with pytest.raises(FileExistsError):
+            TableStore(spark, tmp_path).write("scores", spark.range(1))
+        for name in ("", ".", "new/.."):
+            with pytest.raises(ValueError, match="not a table name"):
+                TableStore(spark, tmp_path).write(name, spark.range(1))
+        assert notes.read_text() == "keep"
+
     def test_a_rewrite_that_is_cut_short_is_completed(self, spark, store):
         store.write("numbers", spark.range(5))
         with power_cut("numbers", emptying=True):

@@ -13,5 +13,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileNotFoundError, FileExistsError) as mistake:
         parser.exit(2, f"{parser.prog}: {mistake}\n")

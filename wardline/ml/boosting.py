@@ -22,6 +22,7 @@ from wardline.ml.preparation import VECTOR, WEIGHT, Examples
 from wardline.session import side_by_side
 from wardline.sources.files import Location, PathLike
 from wardline.sources.scratch import checkpointed
+from wardline.sources.store import TableStore
 
 _DESCRIPTION = "description.json"
 _PIPELINE = "pipeline"
@@ -93,10 +94,10 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: PathLike) -> None:
         """Store the model, replacing an earlier one. Spark alone can load its ``pipeline``."""
-        folder = Location(spark, folder)
-        self.pipeline.write().session(spark).overwrite().save((folder / _PIPELINE).path)
+        store = TableStore(spark, folder)
+        self.pipeline.write().session(spark).overwrite().save(store.claim(_PIPELINE))
         description = {name: value for name, value in vars(self).items() if name != "pipeline"}
-        (folder / _DESCRIPTION).write_bytes(json.dumps(description, indent=2).encode())
+        (store.folder / _DESCRIPTION).write_bytes(json.dumps(description, indent=2).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> Classifier:

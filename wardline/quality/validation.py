@@ -47,8 +47,8 @@ def with_broken_rules(facts: DataFrame, visits: DataFrame, patients: DataFrame)
         _mark_repeats(marked.where("may_repeat")), allowMissingColumns=True
     )
     marked = lookup(marked, pairs, PAIR)
-    names = ", ".join(f"if({broken}, {literal(rule)}, NULL)" for rule, broken in RULES.items())
-    return marked.selectExpr(*facts.columns, f"array_compact(array({names})) AS broken_rules")
+    names = ", ".join(f"if({broken}, {literal(rule)}, '')" for rule, broken in RULES.items())
+    return marked.selectExpr(*facts.columns, f"array_remove(array({names}), '') AS broken_rules")
 
 
 def write_validated(checked: DataFrame, store: TableStore) -> DataFrame:

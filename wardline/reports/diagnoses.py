@@ -37,7 +37,11 @@ def diagnosis_agreement(facts: DataFrame) -> DataFrame:
 
 
 def top_diagnoses_by_complaint(facts: DataFrame, places: int = 5) -> DataFrame:
-    """The diagnosis categories that most often go with each presenting complaint."""
+    """The diagnosis categories that most often go with each presenting complaint.
+
+    Complaints and categories are made distinct before they meet, so the two code lists bound what
+    an encounter adds to the join, however many facts it has.
+    """
     numbered = coded("CEDIS:%", "CEDIS30:%", provider=codes.EMERGENCY)
     complaints = (
         facts.where(numbered.condition)

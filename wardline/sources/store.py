@@ -36,8 +36,8 @@ _TEXT_FORMAT_OPTIONS = {
 class TableStore:
     """Plain Spark tables, one subfolder each. One job at a time may write a table.
 
-    Beside the tables, ``_done`` records finished changes and ``_staged`` holds a rewrite that is
-    under way.
+    Beside the tables, ``_claimed`` lists the subfolders that jobs have made, ``_done`` records
+    finished changes and ``_staged`` holds a rewrite that is under way.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, file_format: str = "parquet"):
@@ -66,15 +66,27 @@ class TableStore:
             return no_rows(self.spark, schema)
         return self._load(paths, schema, basePath=self.path(table))
 
+    def claim(self, table: str) -> str:
+        """The path to write a table to. Files that no job has put there are never replaced."""
+        name = table.partition("/")[0]
+        if not name or {".", ".."} & set(table.split("/")):
+            raise ValueError(f"not a table name: {table!r}")
+        marker = self.folder / "_claimed" / name
+        if not marker.exists():
+            if not (self.folder / name).is_empty():
+                raise FileExistsError(f"{self.path(name)} holds files that no job has written")
+            marker.touch()
+        return self.path(table)
+
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return it as stored."""
         self.recover(table, partition_by)
-        self._save(rows, self.path(table), partition_by, "static")
+        self._save(rows, self.claim(table), partition_by, "static")
         return self.read(table, rows.schema)
 
     def write_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that the rows fall into and leave the others untouched."""
-        self._save(rows, self.path(table), list(partition_by), "dynamic")
+        self._save(rows, self.claim(table), list(partition_by), "dynamic")
 
     def rewrite(
         self, table: str, rows: DataFrame, partition_by: str | None = None, change: str = ""
@@ -84,6 +96,7 @@ class TableStore:
         The rows are staged in full before the table is touched. After a stop the table is thus
         either unchanged or :meth:`recover` completes the change.
         """
+        self.claim(table)
         change = change or uuid.uuid4().hex
         with (self.folder / "_staged" / table).staging_folder("rows") as staged:
             self._save(rows, (staged / "table").path, None, "static")
@@ -119,7 +132,7 @@ class TableStore:
         schema: StructType | None,
     ) -> None:
         rows = self._load((staged / "table").path, schema)
-        self._save(rows, self.path(table), partition_by, "dynamic")
+        self._save(rows, self.claim(table), partition_by, "dynamic")
         self.mark_done(table, change)
 
     def _load(self, path: str | list[str], schema: StructType | None, **options: str) -> DataFrame:

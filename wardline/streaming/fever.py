@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from wardline.catalogue import codes
 from wardline.catalogue.groups import SITE
 from wardline.ml.boosting import Classifier
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup
+from wardline.operators.joins import lookup, prefilter
 from wardline.sources.files import PathLike
-from wardline.sources.literals import no_rows
 from wardline.sources.merged import (
     BUCKET,
     ENCOUNTER_BUCKET,
@@ -40,53 +38,55 @@ def scored_temperatures(facts: DataFrame, model_path: PathLike, store: TableStor
 def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> StreamJob:
     """Keep the readings, febrile readings and highest temperature per site and day.
 
-    A reading counts once, however often and late it is resent. Each batch files the readings that
-    it is the first to bring, and adds only those to the counts. Nothing that is filed is ever
-    rewritten, and a batch is compared only with the buckets of its own encounters.
+    A reading counts once, however often and late it is resent: a batch adds only the readings
+    that it is the first to bring.
     """
     readings = _temperatures(facts).where("start_date IS NOT NULL").select(*_READING)
-    sites = visits.select("encounter_num", "location_cd")
-    filed_schema = StructType(
-        [*readings.schema, StructField("batch", LongType()), StructField(BUCKET, IntegerType())]
-    )
-
-    def count(new: DataFrame) -> DataFrame:
-        located = lookup(new, sites, ["encounter_num"]).selectExpr(
-            f"{SITE} AS site", "CAST(start_date AS DATE) AS reading_date", "nval_num"
-        )
-        return aggregate(
-            located,
-            ["site", "reading_date"],
-            readings="count(1)",
-            febrile=f"count_if(nval_num >= {codes.FEVER_FROM})",
-            max_temperature="max(nval_num)",
-        )
-
     days = MergedTable(
         store,
         DAILY_COUNTS,
-        schema=count(no_rows(store.spark, readings.schema)).schema,
+        schema=_count_by_day(readings, visits).schema,
         keys=["site", "reading_date"],
         combine={"readings": "sum", "febrile": "sum", "max_temperature": "max"},
         bucket=range_bucket("unix_date(reading_date)", span=1000),
     )
 
     def take_in(batch: DataFrame, number: int) -> None:
-        if days.is_merged(f"batch-{number}"):
-            return
-        arrived, touched = stage_by_bucket(batch.distinct(), ENCOUNTER_BUCKET)
-
-        def filed(batches: str) -> DataFrame:
-            return store.read_partitions(_FILED, filed_schema, BUCKET, touched).where(batches)
-
-        new = arrived.join(filed(f"batch < {number}"), _READING, "left_anti")
-        numbered = new.selectExpr("*", f"{number} AS batch").hint("rebalance", BUCKET)
-        store.write_partitions(_FILED, numbered, BUCKET, "batch")
-        days.merge(count(filed(f"batch = {number}")), f"batch-{number}")
+        if not days.is_merged(f"batch-{number}"):
+            new = _file_new_readings(batch, number, store)
+            their_visits = prefilter(visits, new, "encounter_num")
+            days.merge(_count_by_day(new, their_visits), f"batch-{number}")
 
     writer = checkpointed_writer(readings, store, DAILY_COUNTS).foreachBatch(take_in)
     return StreamJob(writer, days.read)
 
 
+def _file_new_readings(batch: DataFrame, number: int, store: TableStore) -> DataFrame:
+    """Store and return the readings that no earlier batch has filed. A repeat gives the same.
+
+    Only the buckets of the batch's own encounters are read.
+    """
+    numbered = batch.distinct().selectExpr("*", f"{number}L AS batch")
+    arrived, touched = stage_by_bucket(numbered, ENCOUNTER_BUCKET)
+
+    def filed() -> DataFrame:
+        return store.read_partitions(_FILED, arrived.schema, BUCKET, touched)
+
+    new = arrived.join(filed().where(f"batch < {number}"), _READING, "left_anti")
+    store.write_partitions(_FILED, new.hint("rebalance", BUCKET), BUCKET, "batch")
+    return filed().where(f"batch = {number}")
+
+
+def _count_by_day(readings: DataFrame, visits: DataFrame) -> DataFrame:
+    located = lookup(readings, visits.select("encounter_num", "location_cd"), ["encounter_num"])
+    return aggregate(
+        located.selectExpr("*", f"{SITE} AS site", "CAST(start_date AS DATE) AS reading_date"),
+        ["site", "reading_date"],
+        readings="count(1)",
+        febrile=f"count_if(nval_num >= {codes.FEVER_FROM})",
+        max_temperature="max(nval_num)",
+    )
+
+
 def _temperatures(facts: DataFrame) -> DataFrame:
     return facts.where(codes.IS_CELSIUS_TEMPERATURE).where("nval_num IS NOT NULL")
