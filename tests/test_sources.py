@@ -197,6 +197,11 @@ class TestMergedTable:
         totals.merge(self.batch(spark), "empty")
         assert_same_rows(totals.read(), [(1, 11, 22), (2, 10, 20), (-15, 1, 2)])
 
+    def test_a_table_with_another_layout_is_refused(self, spark, totals):
+        totals.merge(self.batch(spark, (1, 1)), "a")
+        with pytest.raises(ValueError, match="other columns or buckets"):
+            replace(totals, bucket=range_bucket("k", span=5)).merge(self.batch(spark), "b")
+
     def test_only_touched_buckets_are_rewritten(self, spark, store, totals):
         def files(bucket):
             return set(Path(store.path("totals"), f"bucket={bucket}").glob("*.parquet"))

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result, however the facts arrive and wherever they stop."""
 
+import shutil
 from contextlib import nullcontext
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from wardline import crosscheck
 from wardline.catalogue import codes
 from wardline.ml import training
 from wardline.ml.fever import train_to_scratch
+from wardline.sources.files import Location
+from wardline.sources.scratch import scratch_path
 from wardline.streaming import encounters, fever
 from wardline.streaming.consent_gate import consent_gate
 from wardline.streaming.runner import fact_stream
@@ -32,8 +35,8 @@ class Inbox:
             pq.write_table(rows, file)
             file.rename(self._folder / "observation_fact" / file.name)
 
-    def stream(self):
-        return fact_stream(self._spark, self._folder, max_batch_bytes=1)
+    def stream(self, max_batch_bytes=1):
+        return fact_stream(self._spark, self._folder, max_batch_bytes)
 
 
 @pytest.fixture
@@ -87,6 +90,18 @@ def test_a_resent_reading_counts_once(inbox, store, odd_warehouse, odd_folder):
     assert_matches_sql(result, crosscheck.statement("stream_fever_daily"), odd_folder)
 
 
+def test_counts_stay_right_if_the_stream_starts_over(inbox, store, odd_warehouse, odd_folder):
+    scratch = Location(store.spark, scratch_path(store.spark, "any").rpartition("/")[0])
+    scratch_before = scratch.names()
+    inbox.deliver(0, 1)
+    fever.daily_counts(inbox.stream(2**30), odd_warehouse.visits, store).catch_up()
+    shutil.rmtree(store.path("_progress"))
+    inbox.deliver(2, 3)
+    result = fever.daily_counts(inbox.stream(2**30), odd_warehouse.visits, store).catch_up()
+    assert_matches_sql(result, crosscheck.statement("stream_fever_daily"), odd_folder)
+    assert scratch.names() == scratch_before
+
+
 def test_the_gate_stores_exactly_the_permitted_facts(inbox, store, odd_warehouse, odd_folder):
     def start_job():
         return consent_gate(inbox.stream(), odd_warehouse, store)

@@ -56,7 +56,7 @@ DIAGNOSIS_QUALIFIERS = tuple(
 )
 
 STAY_FEATURES = tuple(
-    Feature(name, _billed("P21:DEP%"), value)
+    Feature(name, codes.DEPARTMENT_STAY.with_qualifiers, value)
     for name, value in (
         ("fab_aufnahmedatum", "start_date"),
         ("fab_entlassungsdatum", "end_date"),

@@ -51,12 +51,32 @@ IS_CELSIUS_TEMPERATURE: Sql = all_of(
 
 # The standard study's code list: presenting complaints and diagnoses that suggest high blood
 # pressure.
-STUDY_COMPLAINTS = tuple(
-    f"CEDIS:{number}"
-    for number in "003 004 005 006 007 008 054 107 151 251 257 352 403 404 504 651 866 999".split()
+STUDY_COMPLAINTS = (
+    "CEDIS:003",
+    "CEDIS:004",
+    "CEDIS:005",
+    "CEDIS:006",
+    "CEDIS:007",
+    "CEDIS:008",
+    "CEDIS:054",
+    "CEDIS:107",
+    "CEDIS:151",
+    "CEDIS:251",
+    "CEDIS:257",
+    "CEDIS:352",
+    "CEDIS:403",
+    "CEDIS:404",
+    "CEDIS:504",
+    "CEDIS:651",
+    "CEDIS:866",
+    "CEDIS:999",
 )
-STUDY_DIAGNOSES = tuple(
-    f"ICD10GM:{code}" for code in ("I10.01", "I10.91", "I11.01", "I11.91", "R03.0")
+STUDY_DIAGNOSES = (
+    "ICD10GM:I10.01",
+    "ICD10GM:I10.91",
+    "ICD10GM:I11.01",
+    "ICD10GM:I11.91",
+    "ICD10GM:R03.0",
 )
 
 # Consent register entries that bar research use, as (study, flag).

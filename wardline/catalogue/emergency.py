@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from wardline.catalogue import codes, labels
+from wardline.catalogue.choices import reject_unknown
 from wardline.functions.text import decode, decode_by_pattern
 from wardline.operators.pivot import Feature
 from wardline.operators.selectors import ANY, Selector, coded
@@ -160,4 +161,5 @@ FEATURES = {
 
 def features(*names: str) -> list[Feature]:
     """The named features, in the given order."""
+    reject_unknown("column", names, FEATURES)
     return [FEATURES[name] for name in names]

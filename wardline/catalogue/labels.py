@@ -9,7 +9,21 @@ AGE_BANDS = (
     Band(11, 13, "11-13"),
     Band(14, 17, "14-17"),
     Band(18, 24, "18-24"),
-    *(Band(age, age + 4, f"{age}-{age + 4}") for age in range(25, 100, 5)),
+    Band(25, 29, "25-29"),
+    Band(30, 34, "30-34"),
+    Band(35, 39, "35-39"),
+    Band(40, 44, "40-44"),
+    Band(45, 49, "45-49"),
+    Band(50, 54, "50-54"),
+    Band(55, 59, "55-59"),
+    Band(60, 64, "60-64"),
+    Band(65, 69, "65-69"),
+    Band(70, 74, "70-74"),
+    Band(75, 79, "75-79"),
+    Band(80, 84, "80-84"),
+    Band(85, 89, "85-89"),
+    Band(90, 94, "90-94"),
+    Band(95, 99, "95-99"),
     Band(100, None, "100+"),
 )
 
@@ -49,19 +63,26 @@ ISOLATION_REASON = {
     "OTH": "Andere",
 }
 
-
-def _findings(pathogen: str) -> dict[str, str]:
-    return {":CONF": pathogen, ":PB": pathogen, ":SUSP": f"V.a. {pathogen}"}
-
-
 # Resistant pathogens: column, code stem, and the label for each ending of the code.
 PATHOGENS = (
     ("keime", "AMRO", {":NEG": "keine MRE"}),
-    ("keime_mrsa", "MRSA", {"": "MRSA", **_findings("MRSA"), ":NEG": "Kein MRSA"}),
-    ("keime_3mrgn", "3MRGN", {"": "3MRGN", **_findings("3MRGN")}),
-    ("keime_4mrgn", "4MRGN", _findings("4MRGN")),
-    ("keime_vre", "VRE", {"": "VRE", **_findings("VRE")}),
-    ("keime_andere", "OTH", {"": "Andere MRE", **_findings("Andere MRE")}),
+    (
+        "keime_mrsa",
+        "MRSA",
+        {"": "MRSA", ":CONF": "MRSA", ":PB": "MRSA", ":SUSP": "V.a. MRSA", ":NEG": "Kein MRSA"},
+    ),
+    (
+        "keime_3mrgn",
+        "3MRGN",
+        {"": "3MRGN", ":CONF": "3MRGN", ":PB": "3MRGN", ":SUSP": "V.a. 3MRGN"},
+    ),
+    ("keime_4mrgn", "4MRGN", {":CONF": "4MRGN", ":PB": "4MRGN", ":SUSP": "V.a. 4MRGN"}),
+    ("keime_vre", "VRE", {"": "VRE", ":CONF": "VRE", ":PB": "VRE", ":SUSP": "V.a. VRE"}),
+    (
+        "keime_andere",
+        "OTH",
+        {"": "Andere MRE", ":CONF": "Andere MRE", ":PB": "Andere MRE", ":SUSP": "V.a. Andere MRE"},
+    ),
 )
 
 # Laboratory and imaging examinations: column, LOINC number and label.

@@ -39,6 +39,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--redo", nargs="+", type=_moment, default=[], metavar="DAY")
 
     options = add("refresh", commands.refresh, _warehouse, _output)
+    options.add_argument("--columns", nargs="+", help="emergency columns; the same for every load")
     options.add_argument("--load", type=int, required=True, help="the number of this load")
     options.add_argument("--since", type=_moment, help="the first import date of this load")
     options.add_argument("--before", type=_moment, help="the first import date of the next load")

@@ -9,11 +9,12 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 
+from wardline.catalogue import emergency
 from wardline.jobs import extract as delivery
 from wardline.jobs.backfill import MonthlyBackfill
 from wardline.jobs.copy import copy_table
 from wardline.jobs.purge import purge_withdrawn
-from wardline.jobs.refresh import RefreshedEncounters, imported_between
+from wardline.jobs.refresh import KEY_FEATURES, RefreshedEncounters, imported_between
 from wardline.ml import fever, training
 from wardline.ml.boosting import Boosting
 from wardline.ml.node_tables import publish_nodes
@@ -69,7 +70,8 @@ def backfill(arguments: Namespace) -> None:
 def refresh(arguments: Namespace) -> None:
     """Merge one load of facts into a stored encounter table."""
     load = imported_between(_warehouse(arguments).facts, arguments.since, arguments.before)
-    RefreshedEncounters(_store(arguments)).merge(load, arguments.load)
+    features = emergency.features(*arguments.columns) if arguments.columns else KEY_FEATURES
+    RefreshedEncounters(_store(arguments), features).merge(load, arguments.load)
 
 
 def purge(arguments: Namespace) -> None:

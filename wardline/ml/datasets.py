@@ -12,7 +12,7 @@ from wardline.functions.numbers import flag
 from wardline.functions.times import completed_years
 from wardline.operators.joins import lookup
 from wardline.operators.ordered import Running, with_running
-from wardline.operators.pivot import Feature, pivot_facts
+from wardline.operators.pivot import Feature
 from wardline.plans.consent import permitted_encounters
 from wardline.plans.encounters import with_features
 from wardline.sources.statements import run_query_file
@@ -67,11 +67,12 @@ def vitals_and_outcome(facts: DataFrame, visits: DataFrame) -> DataFrame:
 def vitals_at_physician_contact(facts: DataFrame, visits: DataFrame) -> DataFrame:
     """The last vital signs measured by first physician contact, so that nothing later leaks in."""
     contact = emergency.FEATURES["start_arztkontakt_ts"].named("contact_ts")
-    contacts = pivot_facts(facts, [contact]).where("contact_ts IS NOT NULL")
+    contacts = with_features(visits.select("encounter_num"), facts, [contact]).where(
+        "contact_ts IS NOT NULL"
+    )
     readings = facts.where(codes.VITAL_SIGN.condition).where("nval_num IS NOT NULL")
     known = lookup(readings, contacts, ["encounter_num"], "inner").where("start_date <= contact_ts")
-    seen = contacts.join(visits, "encounter_num", "left_semi")
-    return with_features(seen, known, emergency.VITALS)
+    return with_features(contacts, known, emergency.VITALS)
 
 
 def visit_history(facts: DataFrame, visits: DataFrame) -> DataFrame:

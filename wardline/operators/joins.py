@@ -34,7 +34,7 @@ def prefilter(
 
     The range of the wanted whole-number keys is always applied, and lets the scan skip files. The
     keys themselves are applied only if they are few enough to broadcast. ``wanted`` is evaluated
-    here, so it should be a stored table.
+    here, so it should be cheap to read.
     """
     count, lowest, highest = wanted.selectExpr(
         f"count({key})", f"min({key})", f"max({key})"

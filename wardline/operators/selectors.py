@@ -41,6 +41,11 @@ class Selector:
             parts.append(f"NOT {matches('modifier_cd', [self.except_modifier])}")
         return all_of(parts)
 
+    @property
+    def with_qualifiers(self) -> Selector:
+        """The same codes with any modifier."""
+        return replace(self, modifier=ANY, except_modifier=None)
+
     @property
     def fixed_columns(self) -> frozenset[str]:
         """The fact columns that have the same value in all selected facts."""

@@ -6,7 +6,7 @@ pass, and the cohort, the attrition counts and the explanation are all read from
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.catalogue import codes
+from wardline.catalogue.choices import reject_unknown
 from wardline.functions.text import Sql, all_of, any_of, literal, matches
 from wardline.functions.times import completed_years, within
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup
+from wardline.operators.joins import lookup, prefilter
 from wardline.operators.selectors import ANY, BASE_ROW, coded
 from wardline.plans import consent
 from wardline.sources.warehouse import Warehouse
@@ -46,13 +47,6 @@ _ATTRITION_COLUMNS = (
 )
 
 
-def reject_unknown(kind: str, chosen: Iterable[str], known: Collection[str]) -> None:
-    """Raise a ``ValueError`` that names every choice that does not exist."""
-    unknown = [name for name in chosen if name not in known]
-    if unknown:
-        raise ValueError(f"unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")
-
-
 @dataclass(frozen=True)
 class Study:
     """Who belongs to a cohort. The defaults describe the registry's standard study.
@@ -168,10 +162,13 @@ def screen(warehouse: Warehouse, study: Study = STANDARD_STUDY) -> DataFrame:
     warehouse.star_tables()
     tests = {f"passes_{name}": condition for name, condition in study.code_criteria.items()}
     visits = visits_between(warehouse.visits, study.start, study.end)
+    # Encounters are numbered over time, so the range of their numbers lets the scans skip files.
+    facts = prefilter(warehouse.facts, visits, "encounter_num", max_keys=0)
+    rows = candidates_with_consent(warehouse.replacing(observation_fact=facts), visits, **tests)
     verdicts = {name: f"passes_{name}" for name in ("consent", *study.code_criteria)}
     if "age" in study.criteria:
         verdicts["age"] = not_younger_than(f"{study.min_age:d}")
-    return candidates_with_consent(warehouse, visits, **tests).selectExpr(
+    return rows.selectExpr(
         *COHORT_COLUMNS, *(f"{verdicts.get(name, 'true')} AS passes_{name}" for name in CRITERIA)
     )
 

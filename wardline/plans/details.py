@@ -13,11 +13,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import billing, codes
+from wardline.catalogue.choices import reject_unknown
 from wardline.functions.text import identifier
 from wardline.operators.joins import lookup
 from wardline.operators.pivot import Feature, pivot_facts
 from wardline.operators.selectors import Selector
-from wardline.plans.cohort import reject_unknown
 
 CASE_COLUMNS = tuple(billing.CASE_FEATURES)
 

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import emergency, labels
+from wardline.catalogue.choices import reject_unknown
 from wardline.functions.numbers import band
 from wardline.operators.joins import lookup
 from wardline.operators.pivot import Feature, pivot_facts
-from wardline.plans.cohort import reject_unknown
 
 # The columns that come from the cohort row. The exact age is not released, only its band.
 DEMOGRAPHICS = {

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from wardline.catalogue import codes
-from wardline.functions.text import literal
+from wardline.catalogue import billing, codes
+from wardline.catalogue.choices import reject_unknown
 from wardline.operators.joins import lookup, prefilter
+from wardline.operators.selectors import select_facts
 from wardline.plans import cohort, details, encounters
-from wardline.plans.cohort import STANDARD_STUDY, Study, reject_unknown
+from wardline.plans.cohort import STANDARD_STUDY, Study
 from wardline.plans.consent import PAIR
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Warehouse
@@ -27,8 +29,15 @@ INPATIENT_CASES = "temp_fall"
 DEPARTMENT_STAYS = "temp_fab"
 PROCEDURES = "temp_ops"
 
-BILLING_TABLES = (INPATIENT_DIAGNOSES, INPATIENT_CASES, DEPARTMENT_STAYS, PROCEDURES)
-DETAIL_TABLES = (EMERGENCY_DIAGNOSES, *BILLING_TABLES)
+# The facts that each table of the billing record is made from.
+_BILLING_FACTS = {
+    INPATIENT_DIAGNOSES: [codes.BILLED_DIAGNOSIS.with_qualifiers],
+    INPATIENT_CASES: [feature.facts for feature in billing.CASE_FEATURES.values()],
+    DEPARTMENT_STAYS: [codes.DEPARTMENT_STAY.with_qualifiers],
+    PROCEDURES: [codes.PROCEDURE.with_qualifiers],
+}
+
+DETAIL_TABLES = (EMERGENCY_DIAGNOSES, *_BILLING_FACTS)
 TABLES = (COHORT, ATTRITION, ENCOUNTERS, *DETAIL_TABLES)
 
 
@@ -99,16 +108,8 @@ class Extract:
         return self.tables(replace(selection, tables=[name]))[name]
 
     def tables(self, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
-        """The selected tables by name.
-
-        The billing tables read their facts several times. If more than one is selected, those
-        facts are first set aside in a single scan of the warehouse.
-        """
-        stage_billing = len(set(selection.tables) & set(BILLING_TABLES)) > 1
-
-        def billing_facts() -> DataFrame:
-            return self._staged_billing_facts if stage_billing else self.facts
-
+        """The selected tables by name."""
+        billed = self._billing_facts(selection.tables)
         builders = {
             COHORT: lambda: self.cohort,
             ATTRITION: lambda: cohort.attrition(self.screened, selection.wide_counts),
@@ -116,12 +117,12 @@ class Extract:
                 self.cohort, self.facts, selection.encounter_columns
             ),
             EMERGENCY_DIAGNOSES: lambda: details.emergency_diagnoses(self.cohort, self.facts),
-            INPATIENT_DIAGNOSES: lambda: details.inpatient_diagnoses(self.cohort, billing_facts()),
+            INPATIENT_DIAGNOSES: lambda: details.inpatient_diagnoses(self.cohort, billed),
             INPATIENT_CASES: lambda: details.inpatient_cases(
-                self.cohort, billing_facts(), selection.case_columns
+                self.cohort, billed, selection.case_columns
             ),
-            DEPARTMENT_STAYS: lambda: details.department_stays(self.cohort, billing_facts()),
-            PROCEDURES: lambda: details.inpatient_procedures(self.cohort, billing_facts()),
+            DEPARTMENT_STAYS: lambda: details.department_stays(self.cohort, billed),
+            PROCEDURES: lambda: details.inpatient_procedures(self.cohort, billed),
         }
         tables = {name: builders[name]() for name in selection.tables}
         if selection.ordered:
@@ -134,9 +135,18 @@ class Extract:
         for name, rows in self.tables(selection).items():
             rows.createOrReplaceTempView(name)
 
-    @cached_property
-    def _staged_billing_facts(self) -> DataFrame:
-        billed = self.facts.where(f"provider_id = {literal(codes.BILLING)}")
+    def _billing_facts(self, tables: Sequence[str]) -> DataFrame | None:
+        """The facts for the billing tables among ``tables``.
+
+        All but the case table read their facts several times, so those are set aside in a single
+        scan of the warehouse.
+        """
+        chosen = [name for name in tables if name in _BILLING_FACTS]
+        if not chosen:
+            return None
+        facts = select_facts(self.facts, chain(*(_BILLING_FACTS[name] for name in chosen)))
+        if chosen == [INPATIENT_CASES]:
+            return facts
         members = self.cohort.select("encounter_num").distinct()
-        wanted = lookup(billed, members, ["encounter_num"], "left_semi")
+        wanted = lookup(facts, members, ["encounter_num"], "left_semi")
         return materialize(wanted.drop("patient_num", "units_cd", "import_date"), "billing")

@@ -9,5 +9,8 @@ SELECT
     avg(nval_num)::DOUBLE AS mean_value
 FROM observation_fact
 WHERE modifier_cd = '@'
-    AND regexp_full_match(concept_cd, 'LOINC:(9279-1|20564-1|8480-6|8867-4|8329-5|72514-3)')
+    AND concept_cd IN (
+        'LOINC:9279-1', 'LOINC:20564-1', 'LOINC:8480-6',
+        'LOINC:8867-4', 'LOINC:8329-5', 'LOINC:72514-3'
+    )
 GROUP BY ALL

@@ -9,7 +9,7 @@ WITH weekly AS (
           FROM visit_dimension) v
     JOIN observation_fact USING (encounter_num)
     WHERE v.start_date IS NOT NULL AND nval_num IS NOT NULL
-        AND concept_cd = 'LOINC:8329-5' AND regexp_full_match(units_cd, 'Cel|C|Celsius')
+        AND concept_cd = 'LOINC:8329-5' AND units_cd IN ('Cel', 'C', 'Celsius')
     GROUP BY ALL
 ), compared AS (
     SELECT

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.text import Sql, identifier
 from wardline.operators.grouping import aggregate
+from wardline.sources.files import Location
 from wardline.sources.literals import no_rows
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import temporary_table
 from wardline.sources.store import TableStore
 
 BUCKET = "bucket"
@@ -30,10 +33,11 @@ def range_bucket(number: Sql, span: int, buckets: int = 4096) -> Sql:
 ENCOUNTER_BUCKET = range_bucket("encounter_num", span=1_000_000)
 
 
-def stage_by_bucket(rows: DataFrame, bucket: Sql) -> tuple[DataFrame, list[int]]:
-    """Compute a batch once, with its bucket; also list the buckets that it touches."""
-    staged = materialize(rows.selectExpr("*", f"{bucket} AS {BUCKET}"), "batch")
-    return staged, [number for (number,) in staged.select(BUCKET).distinct().collect()]
+@contextmanager
+def bucketed_batch(rows: DataFrame, bucket: Sql) -> Iterator[tuple[DataFrame, list[int]]]:
+    """A batch, computed once and with its bucket, and the list of the buckets that it touches."""
+    with temporary_table(rows.selectExpr("*", f"{bucket} AS {BUCKET}"), "batch") as batch:
+        yield batch, [number for (number,) in batch.select(BUCKET).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class MergedTable:
         combine: for each other column, the aggregate (``max``, ``min`` or ``sum``) that merges a
             stored value with a new one.
         derived: further columns, ``expression AS name``, computed from the merged ones.
-        bucket: the folder of a row, computed from its keys. It must never change for a table.
+        bucket: the folder of a row, computed from its keys.
     """
 
     store: TableStore
@@ -72,16 +76,19 @@ class MergedTable:
             return
         if not self.store.has_changes(self.name):
             self.store.write(self.name, self._laid_out(changes), BUCKET)
+            self._layout_marker.touch()
             self.store.mark_done(self.name, batch)
             return
-        changes, touched = stage_by_bucket(changes, self.bucket)
-        stored = self.store.read_partitions(self.name, self._no_rows.schema, BUCKET, touched)
-        merged = aggregate(
-            stored.unionByName(changes, allowMissingColumns=True),
-            self.keys,
-            **{name: f"{how}({identifier(name)})" for name, how in self.combine.items()},
-        )
-        self.store.rewrite(self.name, self._laid_out(merged), BUCKET, change=batch)
+        if not self._layout_marker.exists():
+            raise ValueError(f"{self.store.path(self.name)} has other columns or buckets")
+        with bucketed_batch(changes, self.bucket) as (arrived, touched):
+            stored = self.store.read_partitions(self.name, self._no_rows.schema, BUCKET, touched)
+            merged = aggregate(
+                stored.unionByName(arrived, allowMissingColumns=True),
+                self.keys,
+                **{name: f"{how}({identifier(name)})" for name, how in self.combine.items()},
+            )
+            self.store.rewrite(self.name, self._laid_out(merged), BUCKET, change=batch)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
@@ -93,6 +100,12 @@ class MergedTable:
         complete = rows.selectExpr("*", *self.derived, f"{self.bucket} AS {BUCKET}")
         return complete.hint("rebalance", BUCKET)
 
+    @property
+    def _layout_marker(self) -> Location:
+        """Rows that were stored with other columns or buckets cannot be merged with these."""
+        layout = f"{self.schema.simpleString()} {self.bucket}"
+        return self.store.folder / self.name / f"_layout_{zlib.crc32(layout.encode()):08x}"
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self._laid_out(no_rows(self.store.spark, self.schema))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the application's scratch folder."""
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).session_folder("wardline").path
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,10 +43,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Compared with ``checkpoint()``, later steps read only the columns they need and the planner
     sees the table's real size when it chooses a join.
     """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for one block, as suits an application that never ends."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Location(spark, _application_folder(spark)).staging_folder(label) as folder:
+        yield _written(rows, (folder / "table").path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -57,3 +60,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, shared).session_folder("wardline").path
+    return _application_folders[key]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
 from wardline.catalogue.groups import SITE
+from wardline.functions.text import literal
 from wardline.ml.boosting import Classifier
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup, prefilter
@@ -14,11 +15,11 @@ from wardline.sources.merged import (
     BUCKET,
     ENCOUNTER_BUCKET,
     MergedTable,
+    bucketed_batch,
     range_bucket,
-    stage_by_bucket,
 )
 from wardline.sources.store import TableStore
-from wardline.streaming.runner import StreamJob, append_job, checkpointed_writer
+from wardline.streaming.runner import StreamJob, append_job, for_each_batch
 
 DAILY_COUNTS = "fever_daily"
 
@@ -51,30 +52,29 @@ def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> Stre
         bucket=range_bucket("unix_date(reading_date)", span=1000),
     )
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        if not days.is_merged(f"batch-{number}"):
-            new = _file_new_readings(batch, number, store)
-            their_visits = prefilter(visits, new, "encounter_num")
-            days.merge(_count_by_day(new, their_visits), f"batch-{number}")
+    def take_in(rows: DataFrame, batch: str) -> None:
+        if not days.is_merged(batch):
+            new = _file_new_readings(rows, batch, store)
+            days.merge(_count_by_day(new, prefilter(visits, new, "encounter_num")), batch)
 
-    writer = checkpointed_writer(readings, store, DAILY_COUNTS).foreachBatch(take_in)
-    return StreamJob(writer, days.read)
+    return StreamJob(for_each_batch(readings, store, DAILY_COUNTS, take_in), days.read)
 
 
-def _file_new_readings(batch: DataFrame, number: int, store: TableStore) -> DataFrame:
-    """Store and return the readings that no earlier batch has filed. A repeat gives the same.
+def _file_new_readings(readings: DataFrame, batch: str, store: TableStore) -> DataFrame:
+    """Store and return the readings that no other batch has filed. A retry gives the same.
 
     Only the buckets of the batch's own encounters are read.
     """
-    numbered = batch.distinct().selectExpr("*", f"{number}L AS batch")
-    arrived, touched = stage_by_bucket(numbered, ENCOUNTER_BUCKET)
+    named = readings.distinct().selectExpr("*", f"{literal(batch)} AS batch")
+    is_own = f"batch = {literal(batch)}"
+    with bucketed_batch(named, ENCOUNTER_BUCKET) as (arrived, touched):
 
-    def filed() -> DataFrame:
-        return store.read_partitions(_FILED, arrived.schema, BUCKET, touched)
+        def filed() -> DataFrame:
+            return store.read_partitions(_FILED, arrived.schema, BUCKET, touched)
 
-    new = arrived.join(filed().where(f"batch < {number}"), _READING, "left_anti")
-    store.write_partitions(_FILED, new.hint("rebalance", BUCKET), BUCKET, "batch")
-    return filed().where(f"batch = {number}")
+        new = arrived.join(filed().where(f"NOT {is_own}"), _READING, "left_anti")
+        store.write_partitions(_FILED, new.hint("rebalance", BUCKET), BUCKET, "batch")
+        return filed().where(is_own)
 
 
 def _count_by_day(readings: DataFrame, visits: DataFrame) -> DataFrame:

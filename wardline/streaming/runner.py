@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardline.functions.text import Sql
 from wardline.operators.grouping import aggregate
-from wardline.sources.files import PathLike
+from wardline.sources.files import Location, PathLike
 from wardline.sources.literals import no_rows
 from wardline.sources.merged import MergedTable
 from wardline.sources.schemas import declared_schema
@@ -70,7 +71,7 @@ def append_job(rows: DataFrame, store: TableStore, name: str) -> StreamJob:
             return no_rows(store.spark, rows.schema)
         return store.read(name, rows.schema)
 
-    writer = checkpointed_writer(rows, store, name).format(store.file_format)
+    writer = _writer(rows, store, name).format(store.file_format)
     return StreamJob(writer.options(path=store.path(name), **store.format_options), read)
 
 
@@ -103,12 +104,33 @@ def encounter_upsert_job(
         combine=dict.fromkeys(measures, combine),
         derived=derived,
     )
-    writer = checkpointed_writer(facts, store, name).foreachBatch(
-        lambda batch, number: table.merge(summarize(batch), f"batch-{number}")
+    writer = for_each_batch(
+        facts, store, name, lambda rows, batch: table.merge(summarize(rows), batch)
     )
     return StreamJob(writer, table.read)
 
 
-def checkpointed_writer(rows: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
-    """A writer whose progress is kept beside its table, so that the two stay together."""
-    return rows.writeStream.option("checkpointLocation", store.path(f"_progress/{name}"))
+def for_each_batch(
+    rows: DataFrame, store: TableStore, name: str, work: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """A writer that hands each batch to ``work``, under a name that is the same on a retry.
+
+    Batch numbers start again if the stream's progress is discarded. The names do not, so a stream
+    that starts over is not mistaken for one whose batches are already done.
+    """
+    identity = _progress(store, name) / "identity"
+    if identity.is_empty():
+        (identity / uuid.uuid4().hex).touch()
+    [stream] = identity.names()
+    return _writer(rows, store, name).foreachBatch(
+        lambda batch, number: work(batch, f"{stream}-{number}")
+    )
+
+
+def _writer(rows: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", _progress(store, name).path)
+
+
+def _progress(store: TableStore, name: str) -> Location:
+    """A stream's progress is kept beside its table, so that the two stay together."""
+    return store.folder / "_progress" / name

@@ -10,5 +10,8 @@ SELECT
     first(n ORDER BY precedence, n DESC) FILTER (concept_cd = 'LOINC:72514-3') AS schmerzskala
 FROM (SELECT *, nval_num AS n FROM ranked_facts)
 WHERE modifier_cd = '@'
-    AND regexp_full_match(concept_cd, 'LOINC:(9279-1|20564-1|8480-6|8867-4|8329-5|72514-3)')
+    AND concept_cd IN (
+        'LOINC:9279-1', 'LOINC:20564-1', 'LOINC:8480-6',
+        'LOINC:8867-4', 'LOINC:8329-5', 'LOINC:72514-3'
+    )
 GROUP BY encounter_num

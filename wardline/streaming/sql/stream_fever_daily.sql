@@ -7,7 +7,7 @@ SELECT
     max(nval_num) AS max_temperature
 FROM (
     SELECT DISTINCT encounter_num, instance_num, start_date, nval_num FROM observation_fact
-    WHERE concept_cd = 'LOINC:8329-5' AND regexp_full_match(units_cd, 'Cel|C|Celsius')
+    WHERE concept_cd = 'LOINC:8329-5' AND units_cd IN ('Cel', 'C', 'Celsius')
         AND start_date IS NOT NULL AND nval_num IS NOT NULL
 ) reading
 LEFT JOIN visit_dimension USING (encounter_num)
