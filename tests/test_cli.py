@@ -47,6 +47,14 @@ def test_a_model_goes_from_a_query_file_to_scores_and_nodes(run, store, tmp_path
     assert list(Path(store.path("tree_nodes")).glob("*.csv"))
 
 
+def test_the_fever_model_is_the_default_and_scores_the_warehouse(run, store, tmp_path):
+    model = f"--model={tmp_path / 'model'}"
+    run("train W", model)
+    run("score W O", model)
+    scores = store.read("scores").dropna().collect()
+    assert scores and all(row.prediction == (row.temperature_celsius >= 38) for row in scores)
+
+
 @pytest.mark.parametrize(
     ("line", "table"),
     [

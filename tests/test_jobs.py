@@ -1,5 +1,6 @@
 """What the batch jobs leave on storage, also when they are repeated or cut short."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from tests.rows import at, fact, facts, patient, table, visit, warehouse
 from tests.settings import power_cut
 from wardline import Extract, Selection, Study, crosscheck
 from wardline.jobs import backfill
-from wardline.jobs.extract import FACT_EXPORT, export_facts, write_extract
+from wardline.jobs.extract import FACT_EXPORT, MANIFEST, export_facts, write_extract
 from wardline.jobs.purge import purge_withdrawn
 from wardline.jobs.refresh import RefreshedEncounters
 from wardline.plans import extract
@@ -41,7 +42,10 @@ class TestExtract:
     def test_a_rerun_after_a_stop_leaves_each_table_once(self, odd_warehouse, odd_folder, store):
         with power_cut(extract.PROCEDURES):
             write_extract(odd_warehouse, store, Study(criteria=[]))
+        assert not json.loads((store.folder / MANIFEST).read_bytes())["complete"]
         write_extract(odd_warehouse, store)
+        manifest = json.loads((store.folder / MANIFEST).read_bytes())
+        assert manifest["complete"] and manifest["study"]["end"] == "2024-12-31"
         assert entries(store.folder.path) == sorted(STATEMENTS)
         for name, statement in STATEMENTS.items():
             assert_matches_sql(store.read(name), crosscheck.statement(statement), odd_folder)

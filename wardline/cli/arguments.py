@@ -69,6 +69,7 @@ def build_parser() -> ArgumentParser:
     options = add("score", commands.score, _model, _result)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="a Parquet table")
+    source.add_argument("--warehouse", help="a warehouse, for all its Celsius temperatures")
     source.add_argument("--rows", type=json.loads, help="a JSON list with one object per row")
     options.add_argument("--features", nargs="+", help="the inputs of an .onnx model, in order")
 

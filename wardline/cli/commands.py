@@ -127,6 +127,8 @@ def score(arguments: Namespace) -> None:
     spark = start_session()
     if arguments.input:
         rows = spark.read.parquet(arguments.input)
+    elif arguments.warehouse:
+        rows = fever.temperatures(_warehouse(arguments).facts)
     else:
         rows = literal_rows(spark, arguments.rows)
     if arguments.model.endswith(".onnx"):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 
 FACT_EXPORT = "cohort_facts"
+MANIFEST = "_manifest.json"
 
 
 def write_extract(
@@ -28,13 +31,21 @@ def write_extract(
 ) -> dict[str, DataFrame]:
     """Write the selected tables, replacing earlier ones, and return them as stored.
 
-    The tables are written side by side. None of them holds a pseudonym or a consent mark.
+    The tables are written side by side. None of them holds a pseudonym or a consent mark. Beside
+    them, ``_manifest.json`` says what was asked for and whether the delivery is complete.
     """
     tables = Extract(warehouse, study).tables(selection)
+    _write_manifest(store, study, selection, complete=False)
     stored = side_by_side(warehouse.spark, lambda name: store.write(name, tables[name]), tables)
+    _write_manifest(store, study, selection, complete=True)
     return dict(zip(tables, stored))
 
 
+def _write_manifest(store: TableStore, study: Study, selection: Selection, complete: bool) -> None:
+    manifest = {"complete": complete, "study": asdict(study), "selection": asdict(selection)}
+    (store.folder / MANIFEST).write_bytes(json.dumps(manifest, default=str, indent=2).encode())
+
+
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A delivery note: each table's numbers of columns, rows and distinct encounters."""
 

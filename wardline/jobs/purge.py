@@ -24,7 +24,8 @@ def purge_withdrawn(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Remove from a stored extract all that the register now blocks, and return the removal log.
 
     Afterwards the tables are as if the register had always been as it is now. Only the attrition
-    counts keep describing the extract as it was made.
+    counts keep describing the extract as it was made. A fact export is not among the tables and
+    has to be made again.
 
     The log has one row per cohort row that any purge has removed: ``blocked_since``, whether the
     encounter has no cohort row left, and how many emergency diagnoses went with it. It holds no

@@ -35,17 +35,19 @@ def train_to_scratch(warehouse: Warehouse) -> str:
     return model_path
 
 
+def temperatures(facts: DataFrame) -> DataFrame:
+    """All Celsius temperatures as model input, even those without a value."""
+    return facts.where(codes.IS_CELSIUS_TEMPERATURE).selectExpr(
+        "encounter_num", "double(nval_num) AS temperature_celsius"
+    )
+
+
 def score_temperatures(
     facts: DataFrame, model_path: PathLike, given: Iterable[float | None] = ()
 ) -> DataFrame:
-    """Score all Celsius temperatures, even those without a value, and any that the caller gives.
-
-    ``source`` is ``warehouse`` for the former and ``inline`` for the latter.
-    """
+    """Score the warehouse's temperatures and any that the caller gives, marked by ``source``."""
     spark = facts.sparkSession
-    rows = facts.where(codes.IS_CELSIUS_TEMPERATURE).selectExpr(
-        "'warehouse' AS source", "encounter_num", "double(nval_num) AS temperature_celsius"
-    )
+    rows = temperatures(facts).selectExpr("'warehouse' AS source", "*")
     inline = [{"source": "inline", "temperature_celsius": value} for value in given]
     if inline:
         rows = rows.unionByName(literal_rows(spark, inline), allowMissingColumns=True)
