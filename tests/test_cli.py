@@ -71,6 +71,11 @@ def test_a_job_stores_its_table(run, store, line, table):
     assert not store.read(table).isEmpty()
 
 
+def test_the_check_shows_every_column(run):
+    printed = run("check W")
+    assert "encounter_ide" in printed and printed.count("visit_dimension") == 5
+
+
 def test_a_query_is_shown_with_its_dates_bound(run):
     sql = "SELECT max(start_date) FROM visit_dimension WHERE start_date < :end"
     assert "2021-12-31 23:59:59.999999" in run("sql W --end 2022-01-01 --text", sql)

@@ -142,6 +142,13 @@ class TestFeverModel:
         assert is_about_30_percent([row.is_test for row in rows])
         assert np.mean([row.prediction == row.has_fever for row in rows if row.is_test]) >= 0.98
 
+    def test_more_stray_values_than_bins_do_not_blur_the_threshold(self, spark):
+        readings = spark.range(100_000).selectExpr("if(id < 3000, id / 7, 35 + id % 61 / 10) AS t")
+        dataset = readings.selectExpr("t", "int(t >= 38) AS has_fever")
+        model = fit_classifier(dataset, "has_fever", boosting=fever.BOOSTING)
+        scored = model.score(table(spark, "t double", [(37.9,), (38.0,)]))
+        assert_same_rows(scored.drop("probability"), [(37.9, 0), (38.0, 1)])
+
     def test_the_saved_model_scores_facts_and_given_values(self, odd_warehouse, trained):
         given = [36.0, 37.0, 38.0, 39.0, 35.0]
         rows = fever.score_temperatures(odd_warehouse.facts, trained[0], given).collect()
@@ -258,13 +265,14 @@ class TestSuppliedModels:
         with pytest.raises(ValueError, match="several parents"):
             score_with_nodes(spark.range(1), table(spark, "model_nodes", nodes), [])
 
-    def test_an_onnx_file_scores_as_it_does_when_called_directly(self, spark):
+    @pytest.mark.parametrize("limit", [2**20, 0], ids=["broadcast", "fetched"])
+    def test_an_onnx_file_scores_as_it_does_when_called_directly(self, spark, limit):
         """The example model takes exactly three rows of two features at a time."""
         path, random = get_example("logreg_iris.onnx"), Random(6)
         values = [(random.uniform(4, 8), random.uniform(2, 5)) for _ in range(20)]
         rows = table(spark, "length double, width double", values).repartition(3)
         session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
-        scored = score_with_onnx(rows, path, ["length", "width"]).collect()
+        scored = score_with_onnx(rows, path, rows.columns, max_broadcast_bytes=limit).collect()
         assert sorted(row[:2] for row in scored) == sorted(values)
         for length, width, scores in scored:
             batch = {session.get_inputs()[0].name: np.float32([[length, width]] * 3)}

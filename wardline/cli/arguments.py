@@ -45,6 +45,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--before", type=_moment, help="the first import date of the next load")
 
     add("purge", commands.purge, _warehouse, _output)
+    add("check", commands.check, _warehouse)
     add("validate", commands.validate, _warehouse, _output)
 
     options = add("copy", commands.copy, _output)

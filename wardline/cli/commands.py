@@ -21,7 +21,7 @@ from wardline.ml.node_tables import publish_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
 from wardline.plans.cohort import Study
 from wardline.plans.extract import Selection
-from wardline.quality import validation
+from wardline.quality import profiles, validation
 from wardline.queries import ready_made
 from wardline.session import start_session
 from wardline.sources.database import Database
@@ -80,6 +80,13 @@ def purge(arguments: Namespace) -> None:
     print(f"the removal log has {log.count()} rows")
 
 
+def check(arguments: Namespace) -> None:
+    """Check the six star tables against their declared schemas and profile every column."""
+    tables = _warehouse(arguments).star_tables()
+    columns = sum(len(rows.columns) for rows in tables.values())
+    profiles.column_profile(tables).orderBy("table_name", "column_name").show(columns)
+
+
 def validate(arguments: Namespace) -> None:
     """Store every fact as clean or in quarantine."""
     warehouse = _warehouse(arguments)

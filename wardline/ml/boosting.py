@@ -130,7 +130,7 @@ def fit_classifier(
     vectorizer = examples.vectorizer(boosting.bins, boosting.min_category_rows)
     # MLlib allows no more bins than there are rows.
     vectors = PipelineModel(vectorizer).transform(examples.spread(min_rows=boosting.bins))
-    # It pairs rows with their errors by position, so a lost partition must return in its order.
+    # Rows are paired with their errors by position, so a lost partition must return in its order.
     vectors = checkpointed(vectors.select(VECTOR, WEIGHT, identifier(label)))
 
     def fit_ensemble(target: Sql) -> GBTClassificationModel:

@@ -1,17 +1,22 @@
-"""Scoring a table with a model that was exported in the ONNX format."""
+"""Scoring a table with a model that was exported in the ONNX format.
 
-from collections.abc import Iterator, Sequence
+The task's functions are nested so that they are shipped whole, and executors do not need this
+package.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.text import identifier
 from wardline.sources.files import Location, PathLike
 
-MAX_MODEL_BYTES = 512 * 2**20
-"""Every Python worker holds the model in memory."""
+MAX_BROADCAST_BYTES = 64 * 2**20
+"""Executors fetch a larger model as a file, once per application and file name."""
 
 # The ONNX tensor types that numeric features can be fed as.
 _TENSOR_TYPES = {
@@ -23,7 +28,11 @@ _TENSOR_TYPES = {
 
 
 def score_with_onnx(
-    rows: DataFrame, model_path: PathLike, features: Sequence[str], output: str | None = None
+    rows: DataFrame,
+    model_path: PathLike,
+    features: Sequence[str],
+    output: str | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``scores``, an array with the model's output for the row. Needs ``onnxruntime``.
 
@@ -35,12 +44,7 @@ def score_with_onnx(
         output: the model output to return; by default the last, where classifiers put their
             probabilities. A map of classes is returned in the order of its keys.
     """
-    spark = rows.sparkSession
-    file = Location(spark, model_path)
-    if file.size() > MAX_MODEL_BYTES:
-        raise ValueError(f"{file.path} is larger than {MAX_MODEL_BYTES} bytes")
-    model = spark.sparkContext.broadcast(file.read_bytes())
-    features, tensor_types = list(features), _TENSOR_TYPES
+    model = _ship(rows.sparkSession, model_path, max_broadcast_bytes)
 
     def feed(inputs: list, matrix: np.ndarray) -> dict[str, np.ndarray]:
         if len(inputs) not in (1, len(features)):
@@ -48,11 +52,10 @@ def score_with_onnx(
         names = [spec.name for spec in inputs]
         order = features if set(names) == set(features) else names
         parts = dict(zip(order, np.split(matrix, len(inputs), axis=1)))
-        return {
-            spec.name: (parts[spec.name].ravel() if len(spec.shape) == 1 else parts[spec.name])
-            .astype(tensor_types[spec.type])
-            for spec in inputs
-        }
+        for spec in inputs:
+            part = parts[spec.name].astype(_TENSOR_TYPES[spec.type])
+            parts[spec.name] = part.ravel() if len(spec.shape) == 1 else part
+        return parts
 
     def run(session, matrix: np.ndarray) -> np.ndarray:
         inputs = session.get_inputs()
@@ -74,10 +77,21 @@ def score_with_onnx(
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model.value, options, ["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(model(), options, ["CPUExecutionProvider"])
         for batch in batches:
             matrix = batch.to_numpy(dtype="float64")
             yield pd.Series(list(run(session, matrix)) if len(matrix) else [], dtype=object)
 
     values = ", ".join(f"double({identifier(name)}) AS f{i}" for i, name in enumerate(features))
     return rows.withColumn("scores", scores(F.expr(f"struct({values})")))
+
+
+def _ship(spark: SparkSession, path: PathLike, max_bytes: int) -> Callable[[], bytes | str]:
+    """Send a file to the executors. In a task, the result gives its content or its local path."""
+    file = Location(spark, path)
+    if file.size() <= max_bytes:
+        content = spark.sparkContext.broadcast(file.read_bytes())
+        return lambda: content.value
+    spark.sparkContext.addFile(file.path)
+    name = file.path.rpartition("/")[2]
+    return lambda: SparkFiles.get(name)
