@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from wardline.cli.arguments import build_parser
@@ -11,6 +12,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in its arguments or input ends it with a message and status 2."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (ValueError, FileNotFoundError, FileExistsError) as mistake:

@@ -44,11 +44,14 @@ def with_running(
     The order columns should tell the rows of a group apart: equal rows stay in one slice, in no
     particular order. The input is read twice, once to choose the slices.
     """
+    if not group:
+        one_group = rows.selectExpr("*", "true AS _all")
+        result = with_running(one_group, ["_all"], order, descending=descending, **measures)
+        return result.drop("_all")
     sort_keys = [F.desc(name) if descending else F.asc(name) for name in order]
     ranges = rows.repartitionByRange(*group, *sort_keys)
     # The boundaries come from a sample, so the slices are stored to keep them from changing.
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
-    slice_count = max(len(sliced.inputFiles()), 1)
     piece = ["_slice", *group]
 
     # Only the first group of a slice can have begun earlier, so there is at most one row per slice.
@@ -63,7 +66,8 @@ def with_running(
     ).where("_continues")
 
     earlier_rows = _rows_before(piece, [f"{name} DESC" if descending else name for name in order])
-    local = sliced.repartitionById(slice_count, "_slice").selectExpr(
+    one_per_slice = max(len(sliced.inputFiles()), 2)
+    local = sliced.repartitionById(one_per_slice, "_slice").selectExpr(
         "*", *(f"{m.function}({m.value}) {earlier_rows} AS {name}" for name, m in measures.items())
     )
     return lookup(local, F.broadcast(carried), piece).selectExpr(
@@ -105,6 +109,5 @@ def exact_quantiles(
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[Sql]) -> Sql:
-    partition_by = f"PARTITION BY {', '.join(partition)} " if partition else ""
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER ({partition_by}ORDER BY {', '.join(order)} {frame})"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"

@@ -76,6 +76,7 @@ def diagnosis_pairs(facts: DataFrame, min_encounters: int = 3) -> DataFrame:
         .orderBy(F.desc("width"), "encounter_num")
         .limit(max(min_encounters - 1, 0))
     )
+    # The limit bounds both the broadcast and each category's list of wide encounters.
     marked = billed.join(F.broadcast(widest), "encounter_num", "left")
     frequent = aggregate(
         marked,

@@ -154,6 +154,7 @@ class TableStore:
             partitionOverwriteMode=overwrite,
             **self.format_options,
         )
+        _log.info("Wrote %s.", path)
 
 
 def open_store(spark: SparkSession, folder: PathLike | None = None) -> TableStore:
