@@ -19,7 +19,7 @@ from wardline.sources import scratch
 from wardline.sources.literals import literal_rows
 from wardline.sources.merged import MergedTable, range_bucket
 from wardline.sources.schemas import SCHEMAS, SchemaError, conform
-from wardline.sources.statements import run_query, run_query_file
+from wardline.sources.statements import run_query, run_query_file, run_query_files
 
 
 class TestSchemas:
@@ -81,6 +81,18 @@ class TestStatements:
         assert_same_rows(run_query_file(tables, file, end=date(2022, 3, 27)), [(0,)])
         assert_same_rows(run_query_file(tables, file, end=at("2022-03-27 02:30")), [(0,), (1,)])
 
+    def test_query_files_build_on_each_other(self, tables, tmp_path):
+        texts = {
+            "Early.sql": "SELECT * FROM visit_dimension WHERE start_date <= :end",
+            "per-site.sql": "SELECT location_cd, count(*) FROM early GROUP BY ALL",
+        }
+        for name, sql in texts.items():
+            (tmp_path / name).write_text(sql)
+        files = [tmp_path / name for name in texts]
+        results = run_query_files(tables, files, end=at("2022-03-27 03:00"))
+        assert list(results) == ["early", "per-site"]
+        assert_same_rows(results["per-site"], [("ED01", 2)])
+
     def test_parameters_are_never_read_as_sql(self, tables):
         sql = "SELECT count(*) FROM visit_dimension WHERE location_cd = :site -- any {site}"
         assert run_query(tables, sql, site="x' OR '1' = '1").first() == (0,)

@@ -53,8 +53,10 @@ def build_parser() -> ArgumentParser:
 
     options = add("sql", commands.sql, _warehouse, _range, _result)
     source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--file", help="a file that holds one Spark SQL query")
-    source.add_argument("--text", help="the query itself")
+    source.add_argument("--text", help="one query")
+    source.add_argument(
+        "--files", nargs="+", help="one query each; later ones may use earlier ones by file name"
+    )
 
     options = add("train", commands.train, _warehouse, _model, _range)
     options.add_argument("--query", help="a file with the dataset query; default: the fever data")

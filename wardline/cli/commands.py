@@ -26,7 +26,7 @@ from wardline.queries import ready_made
 from wardline.session import start_session
 from wardline.sources.database import Database
 from wardline.sources.literals import literal_rows
-from wardline.sources.statements import run_query, run_query_file
+from wardline.sources.statements import run_query, run_query_file, run_query_files
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 from wardline.streaming import encounters
@@ -102,11 +102,14 @@ def copy(arguments: Namespace) -> None:
 
 
 def sql(arguments: Namespace) -> None:
-    """Run a Spark SQL query over the warehouse tables, with :start and :end bound."""
-    runner = run_query_file if arguments.file else run_query
-    bound = _given(arguments, "start", "end")
-    result = runner(_warehouse(arguments), arguments.file or arguments.text, **bound)
-    _deliver(result, "query_result", arguments)
+    """Run Spark SQL queries over the warehouse tables, with :start and :end bound."""
+    warehouse, bound = _warehouse(arguments), _given(arguments, "start", "end")
+    if arguments.files:
+        results = run_query_files(warehouse, arguments.files, **bound)
+    else:
+        results = {"query_result": run_query(warehouse, arguments.text, **bound)}
+    for name, result in results.items():
+        _deliver(result, name, arguments)
 
 
 def train(arguments: Namespace) -> None:

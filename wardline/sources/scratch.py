@@ -7,6 +7,7 @@ the application ends.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from wardline.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,8 +70,9 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).session_folder("wardline").path
-    return _application_folders[key]
+    with _folder_lock:
+        shared = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            _application_folders[key] = Location(spark, shared).session_folder("wardline").path
+        return _application_folders[key]

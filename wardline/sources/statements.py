@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.times import wall_clock
 from wardline.sources.files import PathLike
 from wardline.sources.schemas import SCHEMAS
+from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Warehouse
 
 
@@ -22,20 +24,53 @@ def run_query(warehouse: Warehouse, sql: str, /, **parameters: Any) -> DataFrame
     ``:name`` markers are bound to the parameters as values, never pasted into the text. The table
     names hold for this query only, so views of the session stay as they are.
     """
+    return _run(warehouse, sql, {}, parameters)
+
+
+def run_query_file(warehouse: Warehouse, path: PathLike, /, **parameters: Any) -> DataFrame:
+    """Like :func:`run_query`, for a query kept in a UTF-8 file."""
+    return run_query(warehouse, Path(path).read_text(encoding="utf-8"), **parameters)
+
+
+def run_query_files(
+    warehouse: Warehouse, paths: Iterable[PathLike], /, **parameters: Any
+) -> dict[str, DataFrame]:
+    """Run several query files in order, for an extract of the caller's own design.
+
+    Each result is named after its file, in lower case. A later query may use it under that name,
+    and it is then computed only once.
+    """
+    queries = [(path.stem.lower(), path.read_text(encoding="utf-8")) for path in map(Path, paths)]
+    results: dict[str, DataFrame] = {}
+    for position, (name, sql) in enumerate(queries, 1):
+        if name in results:
+            raise ValueError(f"two query files are named {name}")
+        rows = _run(warehouse, sql, results, parameters)
+        is_used = any(name in _words(later) for _, later in queries[position:])
+        results[name] = materialize(rows, "query") if is_used else rows
+    return results
+
+
+def _run(
+    warehouse: Warehouse, sql: str, earlier: Mapping[str, DataFrame], parameters: Mapping[str, Any]
+) -> DataFrame:
     values = {
         name: F.expr(wall_clock(value)) if isinstance(value, datetime) else value
         for name, value in parameters.items()
     }
-    sql = sql.strip().rstrip(";")
-    words = set(re.findall(r"\w+", sql.lower()))
-    tables = {name: warehouse.table(name) for name in SCHEMAS if name in words}
+    sql, words = sql.strip().rstrip(";"), _words(sql)
+    tables = {
+        name: earlier[name] if name in earlier else warehouse.table(name)
+        for name in (*SCHEMAS, *earlier)
+        if name in words
+    }
+    placeholders = {f"table_{name}": rows for name, rows in tables.items()}
     if tables:
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        names = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{name}}})" for name in tables)
         body = sql.replace("{", "{{").replace("}", "}}")
         sql = f"WITH {names} ({body}\n)"
-    return warehouse.spark.sql(sql, args=values, **tables)
+    return warehouse.spark.sql(sql, args=values, **placeholders)
 
 
-def run_query_file(warehouse: Warehouse, path: PathLike, /, **parameters: Any) -> DataFrame:
-    """Like :func:`run_query`, for a query kept in a UTF-8 file."""
-    return run_query(warehouse, Path(path).read_text(encoding="utf-8"), **parameters)
+def _words(sql: str) -> set[str]:
+    return set(re.findall(r"\w+", sql.lower()))
