@@ -116,8 +116,11 @@ def _decide(texts: DataFrame, nearness: Nearness) -> DataFrame:
 def _profiles(texts: DataFrame, nearness: Nearness) -> DataFrame:
     def profile(portion: pa.Array) -> pa.Array:
         sets = ShingleSets.of(portion, nearness.shingle_words)
-        signature = arrays.rows_as_binary(sets.signatures())
-        return arrays.as_struct(n_shingles=sets.sizes, set_digest=sets.digests(), signature=signature)
+        return arrays.as_struct(
+            n_shingles=sets.sizes,
+            set_digest=sets.digests(),
+            signature=arrays.rows_as_binary(sets.signatures()),
+        )
 
     fields = "n_shingles long, set_digest binary, signature binary"
     profiled = corpus.text_function(profile, fields, _PORTION_BYTES)("text")
@@ -247,7 +250,7 @@ def _open_comparisons(members: DataFrame, parted: DataFrame, nearness: Nearness)
 
 
 def _confirmed(tiled: DataFrame, nearness: Nearness) -> DataFrame:
-    """Per tile, a spanning forest of the links from a left ``node`` to an ``other`` on the right."""
+    """Per tile, a spanning forest of the links from a left ``node`` to a right ``other``."""
     bound = Fraction(nearness.similarity).limit_denominator(10_000)
 
     def confirm(batches: corpus.Batches) -> corpus.Batches:

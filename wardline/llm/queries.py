@@ -2,12 +2,47 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_dedup, language_id, near_dedup, toxicity
+from wardline.llm import (
+    arrays,
+    corpus,
+    exact_dedup,
+    language_id,
+    language_model,
+    near_dedup,
+    packing,
+    pieces,
+    token_files,
+    toxicity,
+)
+from wardline.llm.tokenizing import TextTokenizer
+from wardline.sources.scratch import scratch_path
 from wardline.sources.warehouse import table_path
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 2
+
+# What exact_duplicate_groups returns, stated for DuckDB.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH normalised AS (
+    SELECT doc_id, length(coalesce(text, '')) AS chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       row_number() OVER ranked = 1 AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW ranked AS (PARTITION BY content ORDER BY chars DESC, doc_id)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, folder, table))
@@ -25,6 +60,12 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def piece_encodings(spark: SparkSession, folder: str, model_path: str = PIECE_MODEL) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model = pieces.PieceModel.load(spark, model_path)
+    return pieces.encode_pieces(read_table(spark, folder, "documents"), model)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity and the offending spans of every document. A fifth of the labels is held out."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
@@ -33,12 +74,47 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _marking(toxicity.score_toxicity(documents, tagger), held_out)
 
 
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_path: str = WORD_TOKENIZER
+) -> DataFrame:
+    """The place of every document in sequences of 2,048 tokens that repeat no source or text."""
+    tokenizer = TextTokenizer.load(spark, tokenizer_path)
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group among those that share 80% of their word pairs."""
     documents = read_table(spark, folder, "documents")
     return near_dedup.near_duplicates(documents, near_dedup.Nearness(shingle_words=2))
 
 
+def token_file_checksums(
+    spark: SparkSession, folder: str, tokenizer_path: str = WORD_TOKENIZER
+) -> DataFrame:
+    """Write the token ids of all documents, and read back each one's place, length and CRC-32."""
+    ids = TextTokenizer.load(spark, tokenizer_path).ids("text", END_ID)
+    target = scratch_path(spark, "token-files")
+    encoded = read_table(spark, folder, "documents").select("doc_id", ids.alias("ids"))
+    token_files.write_token_files(encoded, target)
+    checksum = corpus.batch_function(_crc32, "long")("ids").alias("ids_crc32")
+    written = token_files.read_token_files(spark, target)
+    return written.select("doc_id", "start", "n_tokens", checksum)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document. A seventh of them is held out from learning."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return _marking(language_model.score_documents(documents, model), held_out)
+
+
+def _crc32(lists: pa.Array) -> pa.Array:
+    """The checksum of each list of ids, as little-endian 32-bit numbers."""
+    values, offsets = arrays.list_parts(lists)
+    documents = np.split(values.to_numpy().astype("<i4", copy=False), offsets[1:-1])
+    return pa.array(map(zlib.crc32, documents), pa.int64())
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to one of several folds. One without an id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -35,6 +35,7 @@ _CUE_MIN_EVIDENCE = 9.0
 # Without evidence to the contrary, about one toxic word makes a text toxic.
 _PRIOR_SCALE = np.array([-4.0, 6.0, 0.0])
 _PRIOR_STRENGTH = 0.2
+_SHORT_TEXT_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -193,8 +194,8 @@ def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, share: float) ->
 
 def _summary(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Per text: 1, and the logarithms of its expected toxic words and of its length."""
-    expected = arrays.item_sums(toxic, words.offsets)
-    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(words.counts / 200)])
+    expected, length = arrays.item_sums(toxic, words.offsets), words.counts / _SHORT_TEXT_WORDS
+    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(length)])
 
 
 def _fit_scale(summaries: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
