@@ -86,7 +86,7 @@ def fit_toxicity_tagger(
 
     ``labels`` has the id and 1 for toxic or 0 for clean; rows with a null id or any other label are
     ignored. It may have a ``spans_column`` of ``start`` and ``end`` offsets, which then labels the
-    words in place of the cues. Without toxic examples the tagger finds nothing toxic.
+    words in place of the cues. Without a word that is labelled toxic, the tagger finds nothing.
     """
     spans = [corpus.column(spans_column).alias("spans")] if spans_column else []
     marks = labels.select(
@@ -106,6 +106,8 @@ def fit_toxicity_tagger(
         tags = [_within(words, sample["spans"][part]) for words, part in zip(batches, parts)]
     else:
         tags = _cues(batches, is_toxic)
+    if not any(tag.any() for tag in tags):
+        return _blind_tagger()
     examples = [(words, tag.astype(np.int8)) for words, tag in zip(batches, tags)]
     crf = fit_crf(examples, _FEATURES, 2, epochs=2, rate=0.5)
     summaries = np.concatenate([_summary(words, crf.marginals(words)[1]) for words in batches])
