@@ -1,6 +1,7 @@
 """Splitting, training, saving, exporting and scoring."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 from functools import partial
 from random import Random
@@ -12,13 +13,14 @@ import pandas as pd
 import pytest
 from onnxruntime.datasets import get_example
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.rows import table
 from wardline import Warehouse
 from wardline.catalogue.codes import VITAL_SIGNS
 from wardline.ml import datasets, evaluation, fever, node_tables, queries, splits, training
-from wardline.ml.boosting import Boosting, Classifier, fit_classifier
+from wardline.ml.boosting import Boosting, Classifier, fit_classifier, fit_classifiers
 from wardline.ml.node_scoring import score_with_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
 from wardline.session import side_by_side
@@ -36,6 +38,29 @@ def is_about_30_percent(flags):
     return abs(sum(flags) - 0.3 * len(flags)) <= 2 * math.sqrt(len(flags))
 
 
+def assert_nodes_agree(nodes, scored):
+    """Walk a node table for rows that have a class and its probability."""
+    by_id = {node.node_id: node for node in nodes}
+    roots = by_id.keys() - {child for node in nodes for child in (node.left_id, node.right_id)}
+    assert len(by_id) == len(nodes) and len(roots) == len({node.tree_id for node in nodes})
+    for row in scored:
+        scores = Counter()
+        for node in map(by_id.get, roots):
+            while node.leaf_value is None:
+                value = row[node.feature]
+                if pd.isna(value):
+                    goes_left = node.missing_left
+                elif isinstance(value, str):
+                    goes_left = value in node.left_values
+                else:
+                    goes_left = float(value) <= node.threshold
+                node = by_id[node.left_id if goes_left else node.right_id]
+            scores[node.class_label] += node.leaf_value
+        odds = {name: math.exp(score) for name, score in sorted(scores.items())}
+        assert abs(row.probability - odds[row.class_label] / sum(odds.values())) < 1e-9
+        assert row.is_predicted == (row.class_label == max(odds, key=odds.get))
+
+
 class TestSplits:
     def test_parts_are_disjoint_complete_and_independent_of_partitioning(self, spark):
         train, test = splits.split(spark.range(2000), ["id"])
@@ -110,10 +135,40 @@ class TestClassifier:
         rows = table(spark, "x int, level string", [(x % 3, names[x % 3]) for x in range(60)])
         fit_classifier(rows, "level", boosting=QUICK).save(spark, tmp_path)
         scored = training.predict(spark, tmp_path, [{"x": x} for x in (0, 1, 2, None)])
-        assert_same_rows(scored, [*enumerate(names), (None, "low")])
+        assert_same_rows(scored.drop("probabilities"), [*enumerate(names), (None, "low")])
+        assert all(row.probabilities[row.prediction] > 0.8 for row in scored.collect())
         with pytest.raises(ValueError, match="0/1 label"):
             node_tables.export_nodes(spark, tmp_path)
 
+    def test_the_rarest_of_300_frequent_categories_is_learned(self, spark):
+        wards = [(f"w{n}", int(n == 299)) for n in range(300) for _ in range(40 + 299 - n)]
+        rows = table(spark, "ward string, outcome int", wards)
+        model = fit_classifier(rows, "outcome", boosting=Boosting(trees=1))
+        assert training.accuracy(model, rows) == 1
+        with pytest.raises(ValueError, match="ward has more than 299 categories"):
+            fit_classifier(rows, "outcome", boosting=Boosting(max_categories=299))
+
+    def test_the_leaf_size_is_honoured_on_few_rows(self, spark):
+        rows = table(spark, "x int, y int", [(0, 0)] * 40 + [(1, 1)] * 19)
+        split, unsplit = fit_classifiers(
+            rows, "y", None, [Boosting(trees=1, min_leaf_rows=size) for size in (19, 20)]
+        )
+        assert split.importances() == {"x": 1}
+        with pytest.raises(ValueError, match="no tree has a split"):
+            unsplit.importances()
+
+    @pytest.mark.parametrize(
+        "label", ["outcome", "if(outcome = 1, 'yes', 'no')", "if(ward = 'a', 2, outcome)"]
+    )
+    def test_exported_nodes_give_every_class_its_probability(self, spark, rows, store, label):
+        path = store.path("model")
+        self.train(rows.withColumn("outcome", F.expr(label)), model_path=path)
+        nodes = node_tables.publish_classifiers({"wards": path}, store).collect()
+        unseen = table(spark, self.COLUMNS, [(-1, 70.0, "never seen", 0), (-2, None, "?", 0)])
+        unlabelled = rows.union(unseen).drop("outcome")
+        scored = Classifier.load(spark, path).class_probabilities(unlabelled)
+        assert_nodes_agree(nodes, scored.collect())
+
     def test_a_label_with_one_value_and_a_feature_without_any_still_give_a_model(self, spark):
         rows = table(spark, "x double, note string, y int", [(None, None, 0)] * 3)
         assert training.accuracy(fit_classifier(rows, "y", boosting=QUICK), rows) == 1
@@ -191,16 +246,17 @@ class TestClinicalModels:
     def results(cls, spark, sample_folder, tmp_path_factory):
         """The rows of all the jobs, which mostly wait for small Spark jobs and so run together."""
         tuned_path = str(tmp_path_factory.mktemp("tuned"))
+        paths = {name: str(tmp_path_factory.mktemp(name)) for name in ("admission", "triage")}
         jobs = {
             "tuning": partial(queries.admission_model_tuning, model_path=tuned_path),
             "visits": queries.admission_dataset,
-            "admission": queries.admission_model,
+            "admission": partial(queries.admission_model, model_path=paths["admission"]),
             "sites": queries.admission_site_validation,
             "importance": queries.admission_feature_importance,
-            "triage": queries.triage_model,
+            "triage": partial(queries.triage_model, model_path=paths["triage"]),
         }
         rows = side_by_side(spark, lambda job: job(spark, sample_folder).collect(), jobs.values())
-        return SimpleNamespace(tuned_path=tuned_path, **dict(zip(jobs, rows)))
+        return SimpleNamespace(tuned_path=tuned_path, paths=paths, **dict(zip(jobs, rows)))
 
     def test_admission_is_predicted_on_held_out_visits(self, results):
         rows, visits = results.admission, results.visits
@@ -242,6 +298,24 @@ class TestClinicalModels:
         hits = sum(row.triage == row.predicted_triage for row in tested)
         assert hits > sum(row.triage == usual for row in tested)
 
+    def test_triage_probabilities_beat_the_overall_shares(self, spark, sample_folder, results):
+        found = queries.class_probability_job(spark, sample_folder, results.paths["triage"])
+        rows = found.toPandas()
+        totals = rows.groupby("encounter_num")[["probability", "is_predicted"]].sum()
+        assert len(rows) == 5 * len(results.visits) and np.allclose(totals, 1)
+        rows = rows[rows.triage.isin(queries.TRIAGE_LEVELS)]
+        truth = rows.triage == rows.class_label
+        shares = truth.groupby(rows.class_label).transform("mean")
+        assert ((rows.probability - truth) ** 2).mean() < 0.9 * ((shares - truth) ** 2).mean()
+
+    def test_both_models_are_exported_faithfully(self, spark, sample_folder, odd_folder, results):
+        nodes = queries.classifier_export_job(spark, sample_folder, results.paths).collect()
+        usual, odd = (queries.admission_dataset(spark, f) for f in (sample_folder, odd_folder))
+        rows = spark.createDataFrame(usual.limit(200).union(odd).toArrow())
+        for name, path in results.paths.items():
+            scored = Classifier.load(spark, path).class_probabilities(rows).collect()
+            assert_nodes_agree([node for node in nodes if node.model_name == name], scored)
+
 
 class TestEvaluation:
     def test_ties_count_half_and_one_class_has_no_area(self, spark):
@@ -265,15 +339,40 @@ class TestSuppliedModels:
         with pytest.raises(ValueError, match="several parents"):
             score_with_nodes(spark.range(1), table(spark, "model_nodes", nodes), [])
 
-    @pytest.mark.parametrize("limit", [2**20, 0], ids=["broadcast", "fetched"])
-    def test_an_onnx_file_scores_as_it_does_when_called_directly(self, spark, limit):
+    def test_an_onnx_file_scores_as_it_does_when_called_directly(self, spark):
         """The example model takes exactly three rows of two features at a time."""
         path, random = get_example("logreg_iris.onnx"), Random(6)
         values = [(random.uniform(4, 8), random.uniform(2, 5)) for _ in range(20)]
         rows = table(spark, "length double, width double", values).repartition(3)
         session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
-        scored = score_with_onnx(rows, path, rows.columns, max_broadcast_bytes=limit).collect()
+        scored = score_with_onnx(rows, path, rows.columns).collect()
         assert sorted(row[:2] for row in scored) == sorted(values)
         for length, width, scores in scored:
             batch = {session.get_inputs()[0].name: np.float32([[length, width]] * 3)}
             assert scores == pytest.approx(list(session.run(None, batch)[-1][0].values()))
+
+    def test_onnx_files_of_one_name_are_told_apart_even_if_overwritten(self, spark, tmp_path):
+        rows = table(spark, "length double, width double", [(5.0, 3.0)])
+
+        def scored(example, folder):
+            path = tmp_path / folder / "model.onnx"
+            path.parent.mkdir(exist_ok=True)
+            shutil.copyfile(get_example(example), path)
+            return score_with_onnx(rows, path, rows.columns)
+
+        first, other = scored("logreg_iris.onnx", "a"), scored("mul_1.onnx", "b")
+        overwritten = scored("mul_1.onnx", "a")
+        assert sum(first.first().scores) == pytest.approx(1)
+        assert other.first().scores == overwritten.first().scores == [5.0, 6.0]
+
+    def test_separate_onnx_inputs_are_matched_by_name_or_else_by_position(self, spark, tmp_path):
+        # A model made up for the test, which computes a - b from the inputs a and b.
+        difference = """
+            08083a650a0e0a01610a0162120164220353756212087374616e642d696e5a170a016112120a100801120c0a
+            061204726f77730a0208015a170a016212120a100801120c0a061204726f77730a02080162170a016412120a
+            100801120c0a061204726f77730a0208014202100d"""
+        path = tmp_path / "model.onnx"
+        path.write_bytes(bytes.fromhex(difference))
+        rows = spark.range(1).selectExpr("5 AS a", "2 AS b", "7 AS c")
+        assert score_with_onnx(rows, path, ["b", "a"]).first().scores == [3]
+        assert score_with_onnx(rows, path, ["b", "c"]).first().scores == [-5]

@@ -10,11 +10,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.numbers import flag
 from wardline.functions.text import Sql, identifier, literal
@@ -24,8 +27,11 @@ from wardline.sources.files import Location, PathLike
 from wardline.sources.scratch import checkpointed
 from wardline.sources.store import TableStore
 
+BINARY_CLASSES = ("0", "1")
+
 _DESCRIPTION = "description.json"
 _PIPELINE = "pipeline"
+_BEST = "array_position(_chances, array_max(_chances))"
 
 
 @dataclass(frozen=True)
@@ -34,9 +40,10 @@ class Boosting:
 
     Attributes:
         trees, depth, step: the number of trees, their greatest depth and the learning rate.
-        bins: the most candidate thresholds for a number, and the most categories of a text.
+        bins: the candidate thresholds for a number; more if a text has more categories.
         min_leaf_rows: the fewest training rows in a leaf.
-        min_category_rows: rarer categories are pooled with those never seen in training.
+        min_category_rows: if raised, rarer categories are pooled with those never seen.
+        max_categories: a text with more categories is refused, as it is hardly a category.
     """
 
     trees: int = 10
@@ -44,7 +51,8 @@ class Boosting:
     step: float = 0.3
     bins: int = 128
     min_leaf_rows: int = 20
-    min_category_rows: int = 30
+    min_category_rows: int = 1
+    max_categories: int = 50_000
     seed: int = 42
 
 
@@ -53,7 +61,7 @@ class Classifier:
     """A fitted pipeline, from raw feature columns to boosted trees.
 
     ``classes`` is empty for a label of 0 and 1. Otherwise there is one ensemble per class, which
-    tells that class from the rest.
+    tells that class from the rest, and the probabilities are the softmax of the classes' scores.
     """
 
     pipeline: PipelineModel
@@ -66,31 +74,48 @@ class Classifier:
     def ensembles(self) -> list[GBTClassificationModel]:
         return [s for s in self.pipeline.stages if isinstance(s, GBTClassificationModel)]
 
+    @property
+    def score_factor(self) -> float:
+        """What turns an ensemble's weighted sum of leaves into its class's score.
+
+        That sum is half the log-odds. With k classes, the odds against the rest overstate the
+        differences between them by k / (k - 1); see Friedman, "Greedy Function Approximation".
+        """
+        return 2 - 2 / len(self.classes) if self.classes else 2.0
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and, for a label of 0 and 1, the ``probability`` of 1.
+        """Add ``prediction``, after the ``probability`` of 1 or the ``probabilities`` by class.
 
-        The rows may be a stream.
+        A tie goes to the first class. The rows need no label, and may be a stream.
         """
         kept = [identifier(column) for column in rows.columns]
-        chances = [ensemble.getProbabilityCol() for ensemble in self.ensembles]
-        scored = self.pipeline.transform(rows).withColumns(
-            {chance: vector_to_array(chance)[1] for chance in chances}
+        if self.classes:
+            names = f"array({', '.join(map(literal, self.classes))})"
+            results = [
+                f"map_from_arrays({names}, _chances) AS probabilities",
+                f"element_at({names}, int({_BEST})) AS prediction",
+            ]
+        else:
+            results = ["_chances[1] AS probability", f"{flag('_chances[1] > 0.5')} AS prediction"]
+        return self._with_chances(rows).selectExpr(*kept, *results)
+
+    def class_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Each row once per class, with ``class_label``, ``probability`` and ``is_predicted``."""
+        classes = ", ".join(
+            f"({literal(name)}, _chances[{number}], {_BEST} = {number + 1})"
+            for number, name in enumerate(self.classes or BINARY_CLASSES)
         )
-        if not self.classes:
-            prediction = flag(f"{chances[0]} > 0.5")
-            return scored.selectExpr(
-                *kept, f"{chances[0]} AS probability", f"{prediction} AS prediction"
-            )
-        votes = ", ".join(
-            f"struct({chance} AS chance, {literal(name)} AS name)"
-            for chance, name in zip(chances, self.classes)
+        return self._with_chances(rows).selectExpr(
+            *map(identifier, rows.columns),
+            f"inline(array({classes})) AS (class_label, probability, is_predicted)",
         )
-        return scored.selectExpr(*kept, f"array_max(array({votes})).name AS prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits, averaged over the ensembles."""
-        shares = sum(e.featureImportances.toArray() for e in self.ensembles) / len(self.ensembles)
-        return dict(zip(self.features, shares.tolist()))
+        shares = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
+        if not shares.any():
+            raise ValueError("no tree has a split, so no feature has any importance")
+        return dict(zip(self.features, (shares / shares.sum()).tolist()))
 
     def save(self, spark: SparkSession, folder: PathLike) -> None:
         """Store the model, replacing an earlier one. Spark alone can load its ``pipeline``."""
@@ -107,6 +132,21 @@ class Classifier:
         pipeline = PipelineModel.read().session(spark).load((folder / _PIPELINE).path)
         return cls(pipeline, **json.loads((folder / _DESCRIPTION).read_bytes()))
 
+    def _with_chances(self, rows: DataFrame) -> DataFrame:
+        """Add ``_chances``, the list of the classes' probabilities."""
+        sums = [vector_to_array(ensemble.getRawPredictionCol())[1] for ensemble in self.ensembles]
+        scores = [total * self.score_factor for total in sums]
+        scores = scores if self.classes else [F.lit(0.0), *scores]
+        names = [f"_score_{number}" for number in range(len(scores))]
+        odds = [f"exp({name} - _top_score)" for name in names]
+        return (
+            self.pipeline.transform(rows)
+            .withColumns(dict(zip(names, scores)))
+            .selectExpr("*", f"array_max(array({', '.join(names)})) AS _top_score")
+            .selectExpr("*", f"{' + '.join(odds)} AS _total")
+            .selectExpr("*", f"array({', '.join(f'{o} / _total' for o in odds)}) AS _chances")
+        )
+
 
 def stage_folder(spark: SparkSession, folder: PathLike, stage: Transformer) -> Location:
     """Where a saved model keeps one of its pipeline stages."""
@@ -124,33 +164,63 @@ def fit_classifier(
 
     Numeric columns are ordered and all others are categories. Rows without a label are ignored.
     """
+    return fit_classifiers(rows, label, features, [boosting])[0]
+
+
+def fit_classifiers(
+    rows: DataFrame, label: str, features: Sequence[str] | None, candidates: Sequence[Boosting]
+) -> list[Classifier]:
+    """Like :func:`fit_classifier`, once per candidate. They share the preparation of the rows."""
+    spark = rows.sparkSession
     features = [c for c in (rows.columns if features is None else features) if c != label]
     examples = Examples.gather(rows, label, features)
     classes = examples.classes()
-    vectorizer = examples.vectorizer(boosting.bins, boosting.min_category_rows)
-    # MLlib allows no more bins than there are rows.
-    vectors = PipelineModel(vectorizer).transform(examples.spread(min_rows=boosting.bins))
-    # Rows are paired with their errors by position, so a lost partition must return in its order.
-    vectors = checkpointed(vectors.select(VECTOR, WEIGHT, identifier(label)))
-
-    def fit_ensemble(target: Sql) -> GBTClassificationModel:
-        learner = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol="_target",
-            weightCol=WEIGHT,
-            predictionCol="",
-            maxIter=boosting.trees,
-            maxDepth=boosting.depth,
-            stepSize=boosting.step,
-            maxBins=boosting.bins,
-            minWeightFractionPerNode=min(boosting.min_leaf_rows / examples.total_weight, 0.1),
-            seed=boosting.seed,
-        )
-        return learner.fit(vectors.selectExpr(VECTOR, WEIGHT, f"double({target}) AS _target"))
-
     targets = [f"string({identifier(label)}) = {literal(name)}" for name in classes]
-    ensembles = side_by_side(rows.sparkSession, fit_ensemble, targets or [identifier(label)])
-    for number, ensemble in enumerate(ensembles):
-        ensemble.setRawPredictionCol("").setProbabilityCol(f"_chance_{number}")
-    pipeline = PipelineModel([*vectorizer, *ensembles])
-    return Classifier(pipeline, label, features, examples.categorical, classes)
+
+    @cache
+    def prepared(bins: int, max_categories: int, min_category_rows: int) -> _Vectors:
+        vocabularies = examples.vocabularies(max_categories, min_category_rows)
+        stages = examples.vectorizer(vocabularies)
+        bins = max([bins, *(len(vocabulary) + 1 for vocabulary in vocabularies)])
+        # MLlib allows no more bins than there are rows.
+        vectors = PipelineModel(stages).transform(examples.spread(min_rows=bins))
+        # Rows are paired with their errors by position, so a lost partition must return in order.
+        vectors = checkpointed(vectors.select(VECTOR, WEIGHT, identifier(label)))
+        return _Vectors(stages, vectors, bins, examples.total_weight)
+
+    def fit(task: tuple[Boosting, _Vectors]) -> Classifier:
+        boosting, vectors = task
+        grow = partial(_fit_ensemble, vectors, boosting)
+        ensembles = side_by_side(spark, grow, targets or [identifier(label)])
+        for number, ensemble in enumerate(ensembles):
+            ensemble.setRawPredictionCol(f"_sums_{number}").setProbabilityCol("")
+        pipeline = PipelineModel([*vectors.stages, *ensembles])
+        return Classifier(pipeline, label, features, examples.categorical, classes)
+
+    tasks = [(c, prepared(c.bins, c.max_categories, c.min_category_rows)) for c in candidates]
+    return side_by_side(spark, fit, tasks)
+
+
+class _Vectors(NamedTuple):
+    stages: list[Transformer]
+    rows: DataFrame
+    bins: int
+    total_weight: int
+
+
+def _fit_ensemble(vectors: _Vectors, boosting: Boosting, target: Sql) -> GBTClassificationModel:
+    leaf_share = max(boosting.min_leaf_rows - 0.5, 0) / vectors.total_weight
+    can_split = leaf_share < 0.5
+    learner = GBTClassifier(
+        featuresCol=VECTOR,
+        labelCol="_target",
+        weightCol=WEIGHT,
+        predictionCol="",
+        maxIter=boosting.trees,
+        maxDepth=boosting.depth if can_split else 0,
+        stepSize=boosting.step,
+        maxBins=vectors.bins,
+        minWeightFractionPerNode=leaf_share if can_split else 0.0,
+        seed=boosting.seed,
+    )
+    return learner.fit(vectors.rows.selectExpr(VECTOR, WEIGHT, f"double({target}) AS _target"))

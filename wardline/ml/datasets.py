@@ -37,7 +37,6 @@ def fever_dataset(warehouse: Warehouse) -> DataFrame:
         warehouse,
         FEVER_QUERY,
         temperature_code=codes.VITAL_SIGNS["kerntemperatur"],
-        celsius_units=list(codes.CELSIUS_UNITS),
         fever_from=codes.FEVER_FROM,
     )
 

@@ -1,48 +1,69 @@
 """Tree ensembles as plain tables, which any engine can read and score with.
 
 A table has one row per node. An inner node sends a row to ``left_id`` if the value of its
-``feature`` is at most ``threshold``, or is null and ``missing_left`` is set, and otherwise to
-``right_id``. With s the sum of the ``leaf_value`` reached in each tree, the probability is
-1 / (1 + exp(-s)).
+``feature`` is a number of at most ``threshold``, a text among ``left_values``, or null while
+``missing_left`` is set. It sends all others to ``right_id``. A class's score is the sum of the
+``leaf_value`` reached in each of its trees, and the probabilities are the softmax of the scores.
+
+A model of numeric features and a 0/1 label also has a short form, without texts and classes. With s
+the sum of all its leaves reached, the probability of 1 is 1 / (1 + exp(-s)).
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.text import literal
-from wardline.ml.boosting import Classifier, stage_folder
+from wardline.functions.text import Sql, literal
+from wardline.ml.boosting import BINARY_CLASSES, Classifier, stage_folder
+from wardline.ml.preparation import CATEGORY_MARK, MISSING_CATEGORY, MISSING_NUMBER
 from wardline.sources.files import PathLike
 from wardline.sources.schemas import conform
 from wardline.sources.store import TableStore
 
 EXPORTED_NODES = "tree_nodes"
+CLASSIFIER_NODES = "classifier_nodes"
+
+
+def classifier_nodes(spark: SparkSession, model_path: PathLike) -> DataFrame:
+    """The node table of any saved model. Every class has a tree, if only a leaf of 0."""
+    model = Classifier.load(spark, model_path)
+    nodes = _nodes(spark, model_path, model)
+    if model.classes:
+        return nodes
+    last_tree = f"{model.ensembles[0].getNumTrees}L"
+    zero = spark.range(1).selectExpr(
+        f"{last_tree} * {_ids_per_tree(model)} AS node_id",
+        f"{last_tree} AS tree_id",
+        f"{literal(BINARY_CLASSES[0])} AS class_label",
+        "0D AS leaf_value",
+    )
+    return nodes.unionByName(zero, allowMissingColumns=True)
+
+
+def publish_classifiers(model_paths: Mapping[str, PathLike], store: TableStore) -> DataFrame:
+    """Write the nodes of saved models under their names, replacing an earlier table."""
+    tables = (
+        classifier_nodes(store.spark, path).selectExpr(f"{literal(name)} AS model_name", "*")
+        for name, path in model_paths.items()
+    )
+    return store.write(CLASSIFIER_NODES, reduce(DataFrame.unionByName, tables))
 
 
 def export_nodes(spark: SparkSession, model_path: PathLike) -> DataFrame:
-    """The node table of a saved model with numeric features. Missing values go left."""
+    """The short form of a saved model's node table. Missing values go left."""
     model = Classifier.load(spark, model_path)
     if model.classes or model.categorical:
-        raise ValueError("a node table holds only models of numeric features and a 0/1 label")
-    [ensemble] = model.ensembles
-    saved = spark.read.parquet((stage_folder(spark, model_path, ensemble) / "data").path)
-    first_id = f"bigint(treeID) * {2 ** (ensemble.getMaxDepth() + 1)}"
-    names = f"array({', '.join(map(literal, model.features))})"
-    # MLlib turns a weighted sum s of leaves into the probability 1 / (1 + exp(-2s)).
-    factors = f"array({', '.join(f'{2 * weight!r}D' for weight in ensemble.treeWeights)})"
-    return saved.selectExpr("treeID", "nodeData.*", "nodeData.leftChild < 0 AS is_leaf").selectExpr(
-        f"{first_id} + id AS node_id",
-        "bigint(treeID) AS tree_id",
-        f"if(is_leaf, NULL, get({names}, split.featureIndex)) AS feature",
-        "if(is_leaf, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
-        f"if(is_leaf, NULL, {first_id} + leftChild) AS left_id",
-        f"if(is_leaf, NULL, {first_id} + rightChild) AS right_id",
-        f"if(is_leaf, prediction * {factors}[treeID], NULL) AS leaf_value",
-    )
+        raise ValueError("the short form needs numeric features and a 0/1 label; use the full one")
+    return _nodes(spark, model_path, model).drop("class_label", "left_values", "missing_left")
 
 
 def publish_nodes(model_path: PathLike, store: TableStore, name: str | None = None) -> DataFrame:
-    """Write a saved model's node table, replacing an earlier one, and return it as stored.
+    """Write a saved model's short node table, replacing an earlier one, and return it as stored.
 
     With a name for the model, the table has the layout of a warehouse's ``model_nodes``.
     """
@@ -52,3 +73,60 @@ def publish_nodes(model_path: PathLike, store: TableStore, name: str | None = No
         named = nodes.selectExpr("*", f"{literal(name)} AS model_name", missing_left)
         nodes = conform(named, "model_nodes")
     return store.write(EXPORTED_NODES, nodes)
+
+
+def _nodes(spark: SparkSession, model_path: PathLike, model: Classifier) -> DataFrame:
+    """The nodes of all ensembles, read from the tables in which MLlib has saved them."""
+    saved = []
+    for ensemble, name in zip(model.ensembles, model.classes or BINARY_CLASSES[1:]):
+        weights = ", ".join(f"{model.score_factor * w!r}D" for w in ensemble.treeWeights)
+        rows = spark.read.parquet((stage_folder(spark, model_path, ensemble) / "data").path)
+        saved.append(
+            rows.selectExpr(
+                f"treeID + {len(saved) * ensemble.getNumTrees}L AS tree_id",
+                f"{literal(name)} AS class_label",
+                f"array({weights})[treeID] AS weight",
+                "nodeData.*",
+                "nodeData.split.*",
+            )
+        )
+    # A node table sends unseen categories right, so a split that sends them left is mirrored.
+    goes_left = "array_contains(leftCategoriesOrThreshold, double({}))".format
+    splits = reduce(DataFrame.unionByName, saved).selectExpr(
+        "*",
+        "leftChild >= 0 AS is_inner",
+        f"get({_vocabularies(model)}, featureIndex) AS vocabulary",
+        f"vocabulary IS NOT NULL AND {goes_left('size(vocabulary)')} AS is_mirrored",
+    )
+    splits = splits.selectExpr(
+        "*", f"filter(vocabulary, (_, place) -> {goes_left('place')} <> is_mirrored) AS lefts"
+    )
+    first_id, missing = f"tree_id * {_ids_per_tree(model)}", literal(MISSING_CATEGORY)
+    unmarked = f"text -> substr(text, {len(CATEGORY_MARK) + 1})"
+    return splits.selectExpr(
+        f"{first_id} + id AS node_id",
+        "tree_id",
+        "class_label",
+        f"get(array({', '.join(map(literal, model.features))}), featureIndex) AS feature",
+        "if(vocabulary IS NULL, get(leftCategoriesOrThreshold, 0), NULL) AS threshold",
+        f"transform(array_except(lefts, array(NULL, {missing})), {unmarked}) AS left_values",
+        f"nvl(array_contains(lefts, {missing}), threshold >= {MISSING_NUMBER}) AS missing_left",
+        f"if(is_inner, {first_id} + if(is_mirrored, rightChild, leftChild), NULL) AS left_id",
+        f"if(is_inner, {first_id} + if(is_mirrored, leftChild, rightChild), NULL) AS right_id",
+        "if(is_inner, NULL, prediction * weight) AS leaf_value",
+    )
+
+
+def _ids_per_tree(model: Classifier) -> int:
+    return 2 ** (model.ensembles[0].getMaxDepth() + 1)
+
+
+def _vocabularies(model: Classifier) -> Sql:
+    """Per feature, its categories in the order of their indices; null for a number.
+
+    PySpark pads all lists to one length with nulls, and an unseen category comes after those.
+    """
+    indexers = [s for s in model.pipeline.stages if isinstance(s, StringIndexerModel)]
+    known = dict(zip(model.categorical, indexers[0].labelsArray)) if indexers else {}
+    lists = json.dumps([known.get(feature) for feature in model.features])
+    return f"from_json({literal(lists)}, 'ARRAY<ARRAY<STRING>>')"

@@ -4,19 +4,17 @@ The task's functions are nested so that they are shipped whole, and executors do
 package.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import identifier
-from wardline.sources.files import Location, PathLike
-
-MAX_BROADCAST_BYTES = 64 * 2**20
-"""Executors fetch a larger model as a file, once per application and file name."""
+from wardline.sources.files import PathLike
+from wardline.sources.scratch import shipped_file
 
 # The ONNX tensor types that numeric features can be fed as.
 _TENSOR_TYPES = {
@@ -28,23 +26,20 @@ _TENSOR_TYPES = {
 
 
 def score_with_onnx(
-    rows: DataFrame,
-    model_path: PathLike,
-    features: Sequence[str],
-    output: str | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, model_path: PathLike, features: Sequence[str], output: str | None = None
 ) -> DataFrame:
     """Add ``scores``, an array with the model's output for the row. Needs ``onnxruntime``.
 
     The model takes either one matrix, whose columns are the features in the given order, or one
     input per feature, matched by name if the names agree and otherwise by position. Null is passed
-    as NaN. A model with a fixed batch size gets padded batches.
+    as NaN. A model with a fixed batch size gets padded batches. The file is used as it is at the
+    time of this call, whatever its size.
 
     Args:
         output: the model output to return; by default the last, where classifiers put their
             probabilities. A map of classes is returned in the order of its keys.
     """
-    model = _ship(rows.sparkSession, model_path, max_broadcast_bytes)
+    model = shipped_file(rows.sparkSession, model_path)
 
     def feed(inputs: list, matrix: np.ndarray) -> dict[str, np.ndarray]:
         if len(inputs) not in (1, len(features)):
@@ -77,21 +72,11 @@ def score_with_onnx(
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model(), options, ["CPUExecutionProvider"])
+        path = SparkFiles.get(model)
+        session = onnxruntime.InferenceSession(path, options, ["CPUExecutionProvider"])
         for batch in batches:
             matrix = batch.to_numpy(dtype="float64")
             yield pd.Series(list(run(session, matrix)) if len(matrix) else [], dtype=object)
 
     values = ", ".join(f"double({identifier(name)}) AS f{i}" for i, name in enumerate(features))
     return rows.withColumn("scores", scores(F.expr(f"struct({values})")))
-
-
-def _ship(spark: SparkSession, path: PathLike, max_bytes: int) -> Callable[[], bytes | str]:
-    """Send a file to the executors. In a task, the result gives its content or its local path."""
-    file = Location(spark, path)
-    if file.size() <= max_bytes:
-        content = spark.sparkContext.broadcast(file.read_bytes())
-        return lambda: content.value
-    spark.sparkContext.addFile(file.path)
-    name = file.path.rpartition("/")[2]
-    return lambda: SparkFiles.get(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -20,8 +20,10 @@ WEIGHT = "_weight"
 MAX_CLASSES = 64
 
 # A missing number is put below all real ones, where one split can set it apart.
-_MISSING_NUMBER = "-1E300D"
-_MISSING_CATEGORY = "(missing)"
+MISSING_NUMBER = "-1E300D"
+# Every real category is indexed with a mark in front, so that none can pass for the missing one.
+MISSING_CATEGORY = "?"
+CATEGORY_MARK = "="
 
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -68,13 +70,20 @@ class Examples:
         """The label's values as text, or none for a label of 0 and 1."""
         if self.is_binary:
             return []
-        [found] = self._frequent_values([f"string({identifier(self.label)})"], MAX_CLASSES + 1, 1)
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"{self.label} has more than {MAX_CLASSES} classes")
-        return sorted(found)
+        return self._values({self.label: f"string({identifier(self.label)})"}, MAX_CLASSES, 1)[0]
 
-    def vectorizer(self, max_categories: int, min_category_rows: int) -> list[Transformer]:
-        """Pipeline stages that fill ``VECTOR`` with one slot per feature, for any row."""
+    def vocabularies(self, max_categories: int, min_rows: int) -> list[list[str]]:
+        """For each categorical feature, all its marked values that have at least ``min_rows``."""
+        if not self.categorical:
+            return []
+        found = self._values({f: _category(f) for f in self.categorical}, max_categories, min_rows)
+        return [sorted({MISSING_CATEGORY, *values}) for values in found]
+
+    def vectorizer(self, vocabularies: list[list[str]]) -> list[Transformer]:
+        """Pipeline stages that fill ``VECTOR`` with one slot per feature, for any row.
+
+        A category that is not in its vocabulary gets the index after the last.
+        """
         categorical = self.categorical
         inputs = {feature: f"_input_{number}" for number, feature in enumerate(self.features)}
         slots = {f: f"{name}_index" if f in categorical else name for f, name in inputs.items()}
@@ -84,12 +93,8 @@ class Examples:
         )
         stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
         if categorical:
-            # One place each is kept for the missing category and for all rare or unseen ones.
-            known = self._frequent_values(
-                list(map(_category, categorical)), max_categories - 2, min_category_rows
-            )
             indexer = StringIndexerModel.from_arrays_of_labels(
-                [sorted({_MISSING_CATEGORY, *values}) for values in known],
+                vocabularies,
                 inputCols=[inputs[feature] for feature in categorical],
                 outputCols=[slots[feature] for feature in categorical],
                 handleInvalid="keep",
@@ -111,20 +116,25 @@ class Examples:
         worthwhile = min(self.count // _FEWEST_ROWS_PER_TASK, cores)
         return rows.repartition(max(2, worthwhile, math.ceil(self.count / _MOST_ROWS_PER_TASK)))
 
-    def _frequent_values(self, texts: Sequence[Sql], most: int, min_rows: int) -> list[list[str]]:
-        """For each text expression, its ``most`` frequent values among those with enough rows."""
-        values = f"posexplode(array({', '.join(texts)})) AS (text, value)"
+    def _values(self, texts: Mapping[str, Sql], most: int, min_rows: int) -> list[list[str]]:
+        """For each named text, all its values with enough rows. More than ``most`` are an error."""
+        values = f"posexplode(array({', '.join(texts.values())})) AS (text, value)"
         counts = aggregate(
             self.rows.selectExpr(WEIGHT, values), ["text", "value"], weight=f"sum({WEIGHT})"
-        ).where(f"weight >= {min_rows:d}")
-        place = "row_number() OVER (PARTITION BY text ORDER BY weight DESC, value)"
-        top = counts.selectExpr("*", f"{place} AS place").where(f"place <= {most:d}").collect()
-        return [[row.value for row in top if row.text == number] for number in range(len(texts))]
+        )
+        rows = counts.where(f"weight >= {min_rows:d}").take(len(texts) * most + 1)
+        found = [sorted(r.value for r in rows if r.text == number) for number in range(len(texts))]
+        for name, own in zip(texts, found):
+            if len(own) > most:
+                kind = "classes" if name == self.label else "categories"
+                raise ValueError(f"{name} has more than {most} {kind}")
+        return found
 
 
 def _category(feature: str) -> Sql:
-    return f"coalesce(string({identifier(feature)}), {literal(_MISSING_CATEGORY)})"
+    marked = f"{literal(CATEGORY_MARK)} || string({identifier(feature)})"
+    return f"coalesce({marked}, {literal(MISSING_CATEGORY)})"
 
 
 def _number(feature: str) -> Sql:
-    return f"coalesce(nanvl(double({identifier(feature)}), NULL), {_MISSING_NUMBER})"
+    return f"coalesce(nanvl(double({identifier(feature)}), NULL), {MISSING_NUMBER})"

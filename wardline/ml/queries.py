@@ -6,16 +6,19 @@ application.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalogue import codes, emergency
 from wardline.catalogue.groups import TOTAL
 from wardline.functions.text import matches
-from wardline.ml import datasets, evaluation, fever, node_tables, splits, training
-from wardline.ml.boosting import Boosting
+from wardline.ml import datasets, drift, evaluation, fever, node_tables, splits, training
+from wardline.ml.boosting import Boosting, Classifier
 from wardline.ml.datasets import ADMISSION_FEATURES
 from wardline.ml.node_scoring import score_with_nodes
 from wardline.plans.encounters import with_features
+from wardline.session import side_by_side
 from wardline.sources.scratch import materialize, scratch_path
 from wardline.sources.store import open_store
 from wardline.sources.warehouse import Warehouse
@@ -73,23 +76,27 @@ def patient_visit_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def admission_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train and save a model of inpatient admission, and score all consented visits."""
-    model, rows = training.train(
-        admission_dataset(spark, folder),
-        "admitted",
-        ADMISSION_FEATURES,
-        keys=_VISIT,
-        model_path=model_path or scratch_path(spark, "model"),
-    )
+    model_path = model_path or scratch_path(spark, "model")
+    model, rows = _train_admission(admission_dataset(spark, folder), model_path)
     return model.score(rows).select(*_VISIT, "admitted", "is_test", "probability", "prediction")
 
 
 def admission_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features that a model of inpatient admission relies on."""
-    dataset = admission_dataset(spark, folder)
-    trained = training.train(dataset, "admitted", ADMISSION_FEATURES, keys=_VISIT)
+    trained = _train_admission(admission_dataset(spark, folder), None)
     return training.importance_ranking(spark, trained.model)
 
 
+def admission_feature_drift(
+    spark: SparkSession, folder: str, baseline_year: int = 2022
+) -> DataFrame:
+    """How far each input of the admission model has moved, per site and quarter."""
+    warehouse = Warehouse.in_folder(spark, folder)
+    starts = warehouse.visits.select(*_VISIT, "start_date")
+    rows = datasets.admission_dataset(warehouse).join(starts, _VISIT)
+    return drift.quarterly_drift(rows, ADMISSION_FEATURES, baseline_year)
+
+
 def admission_site_validation(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
     """Score every visit with an admission model that has never seen its hospital."""
     dataset = materialize(admission_dataset(spark, folder), "dataset")
@@ -114,18 +121,40 @@ def admission_model_tuning(
 
 def triage_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train and save a model of the five triage levels, and predict the level of each visit."""
-    model, rows = training.train(
-        admission_dataset(spark, folder).where(matches("triage", TRIAGE_LEVELS)),
-        "triage",
-        [feature for feature in ADMISSION_FEATURES if feature != "triage"],
-        keys=_VISIT,
-        model_path=model_path or scratch_path(spark, "model"),
-    )
+    model_path = model_path or scratch_path(spark, "model")
+    model, rows = _train_triage(admission_dataset(spark, folder), model_path)
     return model.score(rows).selectExpr(
         *_VISIT, "triage", "is_test", "prediction AS predicted_triage"
     )
 
 
+def class_probability_job(
+    spark: SparkSession, folder: str, model_path: str | None = None
+) -> DataFrame:
+    """Each visit's probability of every triage level. Without a model, one is trained first."""
+    dataset = admission_dataset(spark, folder)
+    if model_path is None:
+        dataset, model_path = materialize(dataset, "dataset"), scratch_path(spark, "model")
+        _train_triage(dataset, model_path)
+    scored = Classifier.load(spark, model_path).class_probabilities(dataset)
+    return scored.select(*_VISIT, "class_label", "triage", "probability", "is_predicted")
+
+
+def classifier_export_job(
+    spark: SparkSession,
+    folder: str,
+    model_paths: Mapping[str, str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish saved models as one node table; by default, new admission and triage models."""
+    if model_paths is None:
+        dataset = materialize(admission_dataset(spark, folder), "dataset")
+        trainers = {"admission": _train_admission, "triage": _train_triage}
+        model_paths = {name: scratch_path(spark, "model") for name in trainers}
+        side_by_side(spark, lambda name: trainers[name](dataset, model_paths[name]), trainers)
+    return node_tables.publish_classifiers(model_paths, open_store(spark, output))
+
+
 def supplied_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every visit's vital signs with each ensemble in the warehouse's node table."""
     warehouse = Warehouse.in_folder(spark, folder)
@@ -149,6 +178,18 @@ def supplied_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return bins.withColumnsRenamed({"bin": "decile", "n": "visits", "positives": "admitted"})
 
 
+def _train_admission(dataset: DataFrame, model_path: str | None) -> training.Trained:
+    return training.train(
+        dataset, "admitted", ADMISSION_FEATURES, keys=_VISIT, model_path=model_path
+    )
+
+
+def _train_triage(dataset: DataFrame, model_path: str) -> training.Trained:
+    features = [feature for feature in ADMISSION_FEATURES if feature != "triage"]
+    labelled = dataset.where(matches("triage", TRIAGE_LEVELS))
+    return training.train(labelled, "triage", features, keys=_VISIT, model_path=model_path)
+
+
 def _supplied_scores_with_outcome(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.in_folder(spark, folder)
     visits = datasets.vitals_and_outcome(warehouse.facts, warehouse.visits)

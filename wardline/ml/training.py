@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import product
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.text import identifier
 from wardline.ml import splits
-from wardline.ml.boosting import Boosting, Classifier, fit_classifier
+from wardline.ml.boosting import Boosting, Classifier, fit_classifier, fit_classifiers
 from wardline.ml.evaluation import performance
 from wardline.operators.grouping import aggregate
 from wardline.session import side_by_side
@@ -79,15 +79,15 @@ def score_held_out(
     The rows are read many times, so they should be a stored table. All fits run side by side.
     """
 
-    def score_fold(task: tuple[int, int]) -> DataFrame:
-        candidate, fold = task
+    def score_fold(fold: int) -> list[DataFrame]:
         others, held_out = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
-        model = fit_classifier(others, label, features, candidates[candidate])
-        return model.score(held_out).selectExpr("*", f"{candidate} AS candidate")
+        return [
+            model.score(held_out).selectExpr("*", f"{candidate} AS candidate")
+            for candidate, model in enumerate(fit_classifiers(others, label, features, candidates))
+        ]
 
-    tasks = product(range(len(candidates)), range(1, folds + 1))
-    longest_first = sorted(tasks, key=lambda t: -candidates[t[0]].trees * candidates[t[0]].depth)
-    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, score_fold, longest_first))
+    scored = side_by_side(rows.sparkSession, score_fold, range(1, folds + 1))
+    return reduce(DataFrame.unionByName, chain.from_iterable(scored))
 
 
 def tune(

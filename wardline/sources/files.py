@@ -7,12 +7,21 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
 
 
+def read_file(spark: SparkSession, path: PathLike) -> bytes:
+    """A small file that comes with a job: a URI that Spark can reach, or else a local path."""
+    if urlparse(os.fspath(path)).scheme:
+        return Location(spark, path).read_bytes()
+    return Path(path).read_bytes()
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -42,9 +51,19 @@ class Location:
             return True
         return not self._file_system.listStatusIterator(self._hadoop_path).hasNext()
 
-    def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+    def sha256(self) -> str:
+        """The digest of a file of any size."""
+        digests = getattr(self._spark._jvm, "org.apache.commons.codec.digest.DigestUtils")
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return digests.sha256Hex(stream)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy a file of any size to a place where there is none yet."""
+        with (
+            closing(self._file_system.open(self._hadoop_path)) as source,
+            closing(target._file_system.create(target._hadoop_path, False)) as sink,
+        ):
+            source.transferTo(sink)
 
     def read_bytes(self) -> bytes:
         with closing(self._file_system.open(self._hadoop_path)) as stream:

@@ -14,12 +14,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.sources.files import Location
+from wardline.sources.files import Location, PathLike
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shipped_file(spark: SparkSession, path: PathLike) -> str:
+    """Send a file to the executors, and return the name under which ``SparkFiles`` has it there.
+
+    Spark tells such files apart by name alone, so what it gets is a copy named after the content.
+    """
+    source = Location(spark, path)
+    name = f"file-{source.sha256()}"
+    copy = Location(spark, _application_folder(spark)) / name
+    with _shipping_lock:
+        if not copy.exists():
+            source.copy_to(copy)
+            spark.sparkContext.addFile(copy.path)
+    return name
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
