@@ -15,6 +15,7 @@ _DUCKDB_TYPES = {
     "boolean": "BOOLEAN",
     "date": "DATE",
     "decimal(18,5)": "DECIMAL(18,5)",
+    "decimal(19,5)": "DECIMAL(19,5)",
     "double": "DOUBLE",
     "int": "INTEGER",
     "string": "VARCHAR",

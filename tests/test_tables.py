@@ -35,6 +35,7 @@ SINGLE_FACTS = [
     (fact("LOINC:9267-6", number=4), {"gcs_augen": 4}),
     (fact("RANKIN:X", number=2.5), {"rankin": 3}),
     (fact("LOINC:75859-9", number=-0.5), {"rankin": -1}),
+    (fact("RANKIN:X", number="9999999999999.5"), {"rankin": 10**13}),
     (fact("EDREC:SPPL:D", modifier=RIGHT), {"pupillenweite_rechts": "weit"}),
     (fact("EDREC:RPPL:D", modifier=LEFT), {"pupillenreaktion_links": "traege"}),
     (fact("EDREC:SPPL:D"), {}),

@@ -93,9 +93,7 @@ COMA_SCALE = (
 )
 
 DISABILITY = (
-    Feature(
-        "rankin", coded("LOINC:75859-9", "RANKIN:%"), "try_cast(round(nval_num) AS DECIMAL(18, 5))"
-    ),
+    Feature("rankin", coded("LOINC:75859-9", "RANKIN:%"), "round(nval_num)::DECIMAL(19, 5)"),
 )
 
 PUPILS = (
