@@ -21,6 +21,7 @@ def spark():
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
             "spark.ui.showConsoleProgress": "false",
         },
     )

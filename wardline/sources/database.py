@@ -17,6 +17,7 @@ from wardline.sources.schemas import declared_schema
 CONNECTION_VARIABLES = ("DB_HOST", "DB_PORT", "DB_USER", "DB_PASSWORD", "DB_SCHEMA")
 
 _HISTOGRAM_BUCKETS = 256
+_UTC = re.compile(r"(Etc/)?(UTC|UCT|GMT([+-]?0+(:00)?)?|Universal|Zulu|Z)")
 _TABLE_NAME = re.compile(r"\w+(\.\w+)*")
 
 
@@ -30,6 +31,9 @@ class _KeyRange(NamedTuple):
 class Database:
     """A JDBC connection and how hard it may be pulled on.
 
+    JDBC passes times through the JVM's own zone, which shifts some of them. Times are therefore
+    read only if the executors run in UTC. The session's time zone plays no part.
+
     Attributes:
         url: the JDBC address.
         properties: connection properties, such as user and password. They are never printed.
@@ -61,7 +65,7 @@ class Database:
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Run a query in the database's own dialect. One connection carries the whole result."""
         subquery = f"({sql.strip().rstrip(';')}\n) AS query_result"
-        return spark.read.jdbc(self.url, subquery, properties=self._read_properties())
+        return self._read(spark, subquery)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a warehouse table in ranges of its leading number that hold about equally many rows.
@@ -74,12 +78,16 @@ class Database:
         key = declared_schema(table).fields[0]
         is_number = key.dataType.simpleString() == "bigint"
         predicates = self._range_predicates(spark, table, f'"{key.name}"') if is_number else None
-        return spark.read.jdbc(
-            self.url, table, predicates=predicates, properties=self._read_properties()
-        )
+        return self._read(spark, table, predicates)
 
-    def _read_properties(self) -> dict[str, str]:
-        return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+    def _read(
+        self, spark: SparkSession, source: str, predicates: list[str] | None = None
+    ) -> DataFrame:
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        rows = spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+        if any(kind.startswith("timestamp") for _, kind in rows.dtypes):
+            _require_utc(spark)
+        return rows
 
     def _range_predicates(self, spark: SparkSession, table: str, key: str) -> list[str] | None:
         extent = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, COUNT({key}) AS n FROM {table}"
@@ -114,3 +122,11 @@ class Database:
             GROUP BY bucket"""
         for bucket in sorted(self.query(spark, histogram).collect()):
             yield from self._pieces(spark, table, key, _KeyRange(*bucket), target)
+
+
+def _require_utc(spark: SparkSession) -> None:
+    one_per_core = spark.range(spark.sparkContext.defaultParallelism)
+    zones = one_per_core.selectExpr("java_method('java.time.ZoneId', 'systemDefault')").collect()
+    for (zone,) in zones:
+        if not _UTC.fullmatch(zone):
+            raise ValueError(f"JDBC would shift times in {zone}; run with -Duser.timezone=UTC")
