@@ -10,10 +10,11 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.rows import fact, facts, table
 from tests.settings import session_settings
+from wardline.masterdata.identity import linked_to_blocked
 from wardline.operators import graphs
 from wardline.operators.grouping import repeat_rows, with_group_totals
 from wardline.operators.intervals import with_best_cover
-from wardline.operators.joins import lookup, prefilter
+from wardline.operators.joins import in_key_range, lookup
 from wardline.operators.ordered import Running, exact_quantiles, with_position, with_running
 from wardline.operators.pivot import Feature, pivot_facts
 from wardline.operators.selectors import ANY, coded, select_facts
@@ -84,13 +85,10 @@ class TestJoinsAndGroups:
         names = table(spark, "k long, name string", [(1, "one"), (None, "none"), (3, "three")])
         assert_same_rows(lookup(rows, names, ["k"], how), expected)
 
-    @pytest.mark.parametrize(
-        ("wanted", "max_keys", "kept"),
-        [([2, 5], 2, [2, 5]), ([2, 5], 1, [2, 3, 4, 5]), ([], 2, [])],
-    )
-    def test_prefilter_broadcasts_only_within_its_bound(self, spark, wanted, max_keys, kept):
+    @pytest.mark.parametrize(("wanted", "kept"), [([2, 5], [2, 3, 4, 5]), ([], [])])
+    def test_a_key_range_covers_the_wanted_keys(self, spark, wanted, kept):
         keys = table(spark, "id long", [(key,) for key in wanted])
-        assert_same_rows(prefilter(spark.range(9), keys, "id", max_keys), [(k,) for k in kept])
+        assert_same_rows(in_key_range(spark.range(9), keys, "id"), [(k,) for k in kept])
 
     def test_group_totals_treat_null_as_a_group(self, spark):
         rows = table(spark, "g string, v int", [("a", 1), (None, 2), (None, 3)])
@@ -252,3 +250,10 @@ class TestGraphs:
         )
         assert_same_rows(result, [(node, *label) for node, label in best.items()])
         assert len(passes) <= 20
+
+    def test_a_long_chain_of_double_pseudonyms_takes_few_passes(self, spark, passes):
+        holders = [(n + end, f"{kind}{n}") for n in range(200) for kind in "ab" for end in (0, 1)]
+        blocked = table(spark, "patient_num long", [(0,)])
+        result = linked_to_blocked(table(spark, "patient_mapping", holders), blocked)
+        assert_same_rows(result, [(number, number, 0) for number in range(201)])
+        assert len(passes) <= 20

@@ -5,7 +5,9 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.rows import fact, warehouse
 from tests.settings import session_settings
 from wardline import Extract, Warehouse
 from wardline.catalogue import emergency
@@ -14,7 +16,10 @@ from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
 from wardline.operators.ordered import with_position
 from wardline.operators.pivot import pivot_facts
-from wardline.plans import extract, requests
+from wardline.plans import details, extract, requests
+from wardline.quality.validation import with_broken_rules
+from wardline.streaming import consent_gate
+from wardline.streaming.runner import fact_stream
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -51,6 +56,17 @@ def hot_rows(spark):
         yield numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
 
 
+@pytest.fixture
+def hot_facts(spark, hot_rows, tmp_path):
+    """A fact table in ``tmp_path``, of which a third belongs to one encounter and patient."""
+    template = warehouse(spark).facts.schema
+    values = {name: F.lit(value) for name, value in fact("ICD10GM:I10")._asdict().items()}
+    values |= {"encounter_num": F.col("k"), "patient_num": F.col("k"), "instance_num": F.col("v")}
+    rows = hot_rows.select(*(values[f.name].cast(f.dataType).alias(f.name) for f in template))
+    rows.write.parquet(str(tmp_path / "observation_fact"))
+    return Warehouse.in_folder(spark, tmp_path).facts
+
+
 def test_all_features_take_one_scan_and_one_shuffle(sample):
     text = plan(pivot_facts(sample.facts, emergency.FEATURES.values()))
     assert text.count("FileScan") == text.count("Exchange") == 1
@@ -65,7 +81,7 @@ def test_a_feature_subset_narrows_the_scan(sample):
 
 def test_the_fever_filter_reaches_the_files(sample):
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan(fever_dataset(sample))).group(1)
-    assert "EqualTo(concept_cd,LOINC:8329-5)" in pushed
+    assert "EqualTo(concept_cd,LOINC:8329-5)" in pushed and "In(units_cd" in pushed
 
 
 def test_the_billing_tables_of_an_extract_do_not_scan_the_warehouse_again(sample):
@@ -77,6 +93,47 @@ def test_the_billing_tables_of_an_extract_do_not_scan_the_warehouse_again(sample
     }
 
 
+@pytest.mark.parametrize(
+    "table", [extract.ENCOUNTERS, extract.EMERGENCY_DIAGNOSES, extract.INPATIENT_CASES]
+)
+def test_facts_are_cut_to_the_cohort_before_they_are_pivoted(spark, sample, table):
+    with session_settings(spark, LIKE_LARGE_DATA):
+        text = plan(Extract(sample).table(table))
+    assert "Broadcast" not in text
+    assert text.index("partial_max") < text.index("LeftSemi") < text.index("observation_fact")
+    assert re.search(r"observation_fact.*PushedFilters: [^\n]*concept_cd", text)
+
+
+def test_a_hot_encounter_is_split_on_its_way_to_a_pivot(spark, hot_facts):
+    cohort = spark.range(0, 90_000, 2).toDF("encounter_num")
+    result = details.emergency_diagnoses(cohort, hot_facts).where("diagnose_zusatz = 'none'")
+    result.collect()
+    assert "skew=true" in plan(result)
+
+
+def test_the_consent_gate_splits_a_hot_patient(spark, hot_facts, store, tmp_path, monkeypatch):
+    plans, write = [], store.write
+
+    def watched(table, rows):
+        (digest := rows.selectExpr("max(hash(*))")).collect()
+        plans.append(digest._jdf.queryExecution().executedPlan().toString())
+        return write(table, rows)
+
+    monkeypatch.setattr(store, "write", watched)
+    tables = warehouse(
+        spark, patient_mapping=[(1, "x")], optinout_patients=[("EDREC", "O", "PAT", "x", None)]
+    )
+    stored = consent_gate.consent_gate(fact_stream(spark, tmp_path), tables, store).catch_up()
+    assert stored.count() == 89_999 and "skew=true" in plans[0]
+
+
+def test_validation_reads_and_shuffles_whole_facts_once(spark, sample):
+    with session_settings(spark, LIKE_LARGE_DATA):
+        text = plan(with_broken_rules(sample.facts, sample.visits, sample.patients))
+    assert text.count("observation_fact") == 1
+    assert text[: text.index("observation_fact")].count("Exchange") == 1
+
+
 def test_the_wide_table_stays_within_what_the_jvm_compiles(spark, sample):
     """Only the broadcast form of the last join is longer, and that is chosen for few rows."""
     with session_settings(spark, {**LIKE_LARGE_DATA, "spark.sql.adaptive.enabled": "false"}):

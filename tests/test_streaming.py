@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.rows import fact, write_warehouse
 from tests.settings import power_cut
-from wardline import crosscheck
+from wardline import Warehouse, crosscheck
 from wardline.catalogue import codes
 from wardline.ml import training
 from wardline.ml.fever import train_to_scratch
@@ -90,6 +91,16 @@ def test_a_resent_reading_counts_once(inbox, store, odd_warehouse, odd_folder):
     assert_matches_sql(result, crosscheck.statement("stream_fever_daily"), odd_folder)
 
 
+def test_filed_readings_stay_in_few_files(inbox, store, odd_warehouse, odd_folder):
+    inbox.deliver(0, 1, 2, 3)
+    job = fever.daily_counts(inbox.stream(), odd_warehouse.visits, store, max_files=2)
+    with power_cut(fever.FILED_READINGS):
+        job.catch_up()
+    assert_matches_sql(job.catch_up(), crosscheck.statement("stream_fever_daily"), odd_folder)
+    for bucket in Path(store.path(fever.FILED_READINGS)).glob("bucket=*"):
+        assert [entry.suffix for entry in bucket.glob("[!.]*")] in ([".parquet"], [".parquet"] * 2)
+
+
 def test_counts_stay_right_if_the_stream_starts_over(inbox, store, odd_warehouse, odd_folder):
     scratch = Location(store.spark, scratch_path(store.spark, "any").rpartition("/")[0])
     scratch_before = scratch.names()
@@ -108,10 +119,36 @@ def test_the_gate_stores_exactly_the_permitted_facts(inbox, store, odd_warehouse
 
     result = run_with_stops(start_job, inbox, store, "research_facts", nullcontext())
     assert_matches_sql(result, crosscheck.statement("permitted_facts"), odd_folder)
-    every_file = store.spark.read.parquet(store.path("research_facts/*.parquet"))
+    every_file = store.spark.read.parquet(store.path("research_facts/*/*.parquet"))
     assert_matches_sql(every_file, crosscheck.statement("permitted_facts"), odd_folder)
 
 
+def test_a_running_gate_honours_a_withdrawal(spark, store, tmp_path):
+    folder = tmp_path / "warehouse"
+    (folder / "observation_fact").mkdir(parents=True)
+    (folder / "optinout_patients").mkdir()
+
+    def arrive(table, rows, name):
+        made = Path(write_warehouse(tmp_path / name, **{table: rows}), f"{table}.parquet")
+        is_folder = (folder / table).is_dir()
+        made.rename(folder / table / f"{name}.parquet" if is_folder else folder / made.name)
+
+    arrive("patient_mapping", [(1, "made-up")], "mapping")
+    arrive("encounter_mapping", [], "mapping")
+    arrive("optinout_patients", [], "register")
+    arrive("observation_fact", [fact("before")], "first")
+    job = consent_gate(fact_stream(spark, folder), Warehouse.in_folder(spark, folder), store)
+    query = job.follow("0 seconds")
+    try:
+        query.processAllAvailable()
+        arrive("optinout_patients", [("EDREC", "O", "PAT", "made-up", None)], "withdrawal")
+        arrive("observation_fact", [fact("after"), fact("other", 2, patient=2)], "second")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read().select("concept_cd"), [("before",), ("other",)])
+
+
 def test_streamed_scores_equal_batch_scores(spark, inbox, store, odd_warehouse):
     model_path = train_to_scratch(odd_warehouse)
 

@@ -12,7 +12,6 @@ from wardline.functions.text import identifier
 from wardline.functions.times import wall_clock
 from wardline.operators.grouping import aggregate
 from wardline.operators.pivot import Feature, Pivot
-from wardline.operators.selectors import select_facts
 from wardline.sources.literals import no_rows
 from wardline.sources.merged import MergedTable
 from wardline.sources.schemas import declared_schema
@@ -57,12 +56,8 @@ class RefreshedEncounters:
         return self._table.read().selectExpr("encounter_num", *names, "first_load", "last_load")
 
     def _summarize(self, facts: DataFrame, load: int) -> DataFrame:
-        seen = aggregate(
-            facts, ["encounter_num"], first_load=f"min({load:d})", last_load=f"max({load:d})"
-        )
-        relevant = select_facts(facts, self._pivot.selectors)
-        winners = aggregate(relevant, ["encounter_num"], **self._pivot.winners)
-        return seen.join(winners, "encounter_num", "left")
+        loads = {"first_load": f"min({load:d})", "last_load": f"max({load:d})"}
+        return aggregate(facts, ["encounter_num"], **loads, **self._pivot.winners)
 
 
 def imported_between(facts: DataFrame, since: date | None, before: date | None) -> DataFrame:

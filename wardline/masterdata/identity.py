@@ -33,9 +33,11 @@ def linked_to_blocked(mapping: DataFrame, blocked: DataFrame) -> DataFrame:
 
     ``hops`` is the fewest links to a blocked number and ``blocked_via`` the smallest such number.
     """
-    # Patients and pseudonyms are both nodes, so one hop between patients is two links.
-    patient = "struct(patient_num, string(NULL) AS patient_ide)"
-    pseudonym = "struct(bigint(NULL) AS patient_num, patient_ide)"
+    # Patients and pseudonyms are both nodes, so one hop between patients is two links. Pseudonyms
+    # that the same two patients hold are one node, which keeps a chain of such pairs unbranched.
+    patient = "struct(patient_num, string(NULL) AS link)"
+    link = "if(holders = 2, concat_ws(' ', first_holder, last_holder), '=' || patient_ide)"
+    pseudonym = f"struct(bigint(NULL) AS patient_num, {link} AS link)"
     links = _shared_pseudonyms(mapping).selectExpr(f"{patient} AS node", f"{pseudonym} AS other")
     reached = nearest_sources(links, blocked.selectExpr(f"{patient} AS node"))
     return reached.where("node.patient_num IS NOT NULL").selectExpr(
@@ -56,8 +58,12 @@ def linked_encounters(
 
 
 def _shared_pseudonyms(mapping: DataFrame) -> DataFrame:
-    """The mapping rows whose pseudonym has several holders, with the smallest of them."""
+    """The mapping rows whose pseudonym has several ``holders``, with the first and last of them."""
     holders = aggregate(
-        mapping, ["patient_ide"], first_holder="min(patient_num)", last_holder="max(patient_num)"
+        mapping.distinct(),
+        ["patient_ide"],
+        holders="count(1)",
+        first_holder="min(patient_num)",
+        last_holder="max(patient_num)",
     )
-    return lookup(mapping, holders.where("first_holder < last_holder"), ["patient_ide"], "inner")
+    return lookup(mapping, holders.where("holders > 1"), ["patient_ide"], "inner")

@@ -1,18 +1,22 @@
 """Reachability over chains of any length, in few passes.
 
-Every pass multiplies the distance covered and ends in a scratch table, so plans stay small and a
-lost executor costs at most one pass.
+Along a chain, every pass multiplies the distance covered. It ends in a scratch table, so plans stay
+small and a lost executor costs at most one pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
 from wardline.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 4
+_PASSES_PER_MERGE = 16
 
 
 def reachable_pairs(steps: DataFrame) -> DataFrame:
@@ -76,26 +80,28 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     both_ways = "stack(2, node, other, other, node) AS (node, other)"
     directed = materialize(links.where("node <> other").selectExpr(both_ways).distinct(), "links")
-    labels = _keep_nearest(
-        sources.selectExpr("node", "0L AS distance", "node AS source", "true AS fresh")
-    )
-    exits = _corridor_exits(directed, labels.select("node"))
+    own_labels = sources.selectExpr("node", "0L AS distance", "node AS source")
+    improved = materialize(own_labels.distinct(), "labels")
+    found = [improved]
+    exits = _corridor_exits(directed, improved.select("node"))
     first_steps = directed.selectExpr("node", "other AS head", "node AS came_from", "1L AS length")
     bridges = materialize(_jump(first_steps, exits).select("node", "head", "length"), "bridges")
-    while not (improved := labels.where("fresh")).isEmpty():
+    while not improved.isEmpty():
+        # A pass stores only the labels that it improves, and they are merged now and then.
+        if len(found) > _PASSES_PER_MERGE:
+            found = [materialize(_keep_nearest(reduce(DataFrame.union, found)), "labels")]
         offers = lookup(bridges, improved.withColumnRenamed("node", "head"), ["head"], "inner")
-        labels = _keep_nearest(
-            labels.selectExpr("node", "distance", "source", "false AS fresh").unionByName(
-                offers.selectExpr("node", "distance + length AS distance", "source", "fresh")
-            )
-        )
-    return labels.drop("fresh")
+        offers = _keep_nearest(offers.selectExpr("node", "distance + length AS distance", "source"))
+        known = reduce(DataFrame.union, found).selectExpr("node AS at", "(distance, source) AS old")
+        is_no_better = F.expr("node = at AND old <= (distance, source)")
+        improved = materialize(offers.join(known, is_no_better, "left_anti"), "labels")
+        found.append(improved)
+    return _keep_nearest(reduce(DataFrame.union, found))
 
 
 def _keep_nearest(labels: DataFrame) -> DataFrame:
-    """Store the best label of each node. A fresh label wins only if it is strictly better."""
-    best = aggregate(labels, ["node"], best="min(struct(distance, source, fresh))")
-    return materialize(best.select("node", "best.*"), "labels")
+    nearest = aggregate(labels, ["node"], best="min(struct(distance, source))")
+    return nearest.select("node", "best.*")
 
 
 def _corridor_exits(directed: DataFrame, sources: DataFrame) -> DataFrame:

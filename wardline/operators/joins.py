@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import all_of, identifier
 
-MAX_BROADCAST_KEYS = 2_000_000
-"""The most whole-number keys that are sent to every executor; some tens of megabytes."""
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be hot to a table whose keys are not. Null matches null.
@@ -27,21 +24,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*other_keys.values())
 
 
-def prefilter(
-    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Discard, without a shuffle, rows that a later join with ``wanted`` would discard anyway.
+def in_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows within the range of the wanted whole-number keys, so that the scan can skip files.
 
-    The range of the wanted whole-number keys is always applied, and lets the scan skip files. The
-    keys themselves are applied only if they are few enough to broadcast. ``wanted`` is evaluated
-    here, so it should be cheap to read.
+    This only prepares a join. ``wanted`` is evaluated here, so it should be cheap to read.
     """
-    count, lowest, highest = wanted.selectExpr(
-        f"count({key})", f"min({key})", f"max({key})"
-    ).first()
-    if count == 0:
-        return rows.where("false")
-    in_range = rows.where(f"{key} BETWEEN {lowest} AND {highest}")
-    if count > max_keys:
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    lowest, highest = wanted.selectExpr(f"min({key})", f"max({key})").first()
+    return rows.where("false" if lowest is None else f"{key} BETWEEN {lowest} AND {highest}")

@@ -18,7 +18,7 @@ from wardline.catalogue.choices import reject_unknown
 from wardline.functions.text import Sql, all_of, any_of, literal, matches
 from wardline.functions.times import completed_years, within
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup, prefilter
+from wardline.operators.joins import in_key_range, lookup
 from wardline.operators.selectors import ANY, BASE_ROW, coded
 from wardline.plans import consent
 from wardline.sources.warehouse import Warehouse
@@ -163,7 +163,7 @@ def screen(warehouse: Warehouse, study: Study = STANDARD_STUDY) -> DataFrame:
     tests = {f"passes_{name}": condition for name, condition in study.code_criteria.items()}
     visits = visits_between(warehouse.visits, study.start, study.end)
     # Encounters are numbered over time, so the range of their numbers lets the scans skip files.
-    facts = prefilter(warehouse.facts, visits, "encounter_num", max_keys=0)
+    facts = in_key_range(warehouse.facts, visits, "encounter_num")
     rows = candidates_with_consent(warehouse.replacing(observation_fact=facts), visits, **tests)
     verdicts = {name: f"passes_{name}" for name in ("consent", *study.code_criteria)}
     if "age" in study.criteria:
@@ -183,6 +183,14 @@ def members(screened: DataFrame) -> DataFrame:
     return screened.where(_passes(CRITERIA)).select(*COHORT_COLUMNS)
 
 
+def facts_of(cohort: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of a cohort's encounters. Pivots sort what they read, so they start from these.
+
+    Spark moves later filters on the facts below this join, and broadcasts a cohort that is small.
+    """
+    return lookup(facts, cohort.select("encounter_num"), ["encounter_num"], "left_semi")
+
+
 def explain_removals(screened: DataFrame) -> DataFrame:
     """Each candidate's flags, and as ``removed_by`` the first criterion that it fails."""
     first_failed = " ".join(f"WHEN NOT passes_{name} THEN {literal(name)}" for name in CRITERIA)

@@ -2,7 +2,8 @@
 
 A detail is a base row together with the qualifier rows of the same instance. The billing tables
 list what was billed: a repeated base row, or a second cohort row of the encounter, repeats the
-detail. Qualifiers never add rows.
+detail. Qualifiers never add rows. Those tables read their facts several times, so they are best
+given a stored table of the cohort's own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from wardline.functions.text import identifier
 from wardline.operators.joins import lookup
 from wardline.operators.pivot import Feature, pivot_facts
 from wardline.operators.selectors import Selector
+from wardline.plans.cohort import facts_of
 
 CASE_COLUMNS = tuple(billing.CASE_FEATURES)
 
@@ -37,9 +39,8 @@ _EMERGENCY_DIAGNOSIS_FEATURES = (
 
 def emergency_diagnoses(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     """Each emergency diagnosis once per instance, with its leading mark and certainty."""
-    diagnoses = pivot_facts(facts, _EMERGENCY_DIAGNOSIS_FEATURES, _CODED_INSTANCE)
-    with_base_row = diagnoses.where("icd_code IS NOT NULL").drop("instance_num", "concept_cd")
-    return lookup(with_base_row, _encounters(cohort), ["encounter_num"], "left_semi")
+    diagnoses = pivot_facts(facts_of(cohort, facts), _EMERGENCY_DIAGNOSIS_FEATURES, _CODED_INSTANCE)
+    return diagnoses.where("icd_code IS NOT NULL").drop("instance_num", "concept_cd")
 
 
 def inpatient_diagnoses(cohort: DataFrame, facts: DataFrame) -> DataFrame:
@@ -73,9 +74,8 @@ def inpatient_cases(
     needed = {"aufnahmedatum", *columns}
     features = [feature for name, feature in billing.CASE_FEATURES.items() if name in needed]
     return (
-        pivot_facts(facts, features)
+        pivot_facts(facts_of(cohort, facts), features)
         .where("aufnahmedatum IS NOT NULL")
-        .join(_encounters(cohort), "encounter_num", "left_semi")
         .selectExpr("encounter_num", *map(identifier, columns))
     )
 
@@ -102,10 +102,6 @@ def inpatient_procedures(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.select("encounter_num", "ops_code", "ops_datum", "ops_version", "ops_lokalisation")
 
 
-def _encounters(cohort: DataFrame) -> DataFrame:
-    return cohort.select("encounter_num").distinct()
-
-
 def _base_rows(cohort: DataFrame, facts: DataFrame, selector: Selector) -> DataFrame:
     """The selected facts, once for each cohort row of their encounter."""
     selected = facts.where(selector.condition)

@@ -11,6 +11,7 @@ from wardline.catalogue.choices import reject_unknown
 from wardline.functions.numbers import band
 from wardline.operators.joins import lookup
 from wardline.operators.pivot import Feature, pivot_facts
+from wardline.plans.cohort import facts_of
 
 # The columns that come from the cohort row. The exact age is not released, only its band.
 DEMOGRAPHICS = {
@@ -34,7 +35,7 @@ def encounter_table(
     rows = cohort.selectExpr(*(f"{value} AS {name}" for name, value in DEMOGRAPHICS.items()))
     features = [feature for name, feature in emergency.FEATURES.items() if name in columns]
     if features:
-        rows = lookup(rows, pivot_facts(facts, features), ["encounter_num"])
+        rows = lookup(rows, pivot_facts(facts_of(cohort, facts), features), ["encounter_num"])
     return rows.selectExpr(*columns)
 
 

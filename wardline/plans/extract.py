@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wardline.catalogue import billing, codes
 from wardline.catalogue.choices import reject_unknown
-from wardline.operators.joins import lookup, prefilter
+from wardline.operators.joins import in_key_range
 from wardline.operators.selectors import select_facts
 from wardline.plans import cohort, details, encounters
 from wardline.plans.cohort import STANDARD_STUDY, Study
@@ -96,8 +96,8 @@ class Extract:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """All facts of the cohort's encounters, and possibly others."""
-        return prefilter(self.warehouse.facts, self.cohort, "encounter_num")
+        """The facts within the range of the cohort's encounter numbers."""
+        return in_key_range(self.warehouse.facts, self.cohort, "encounter_num")
 
     def encounter_table(self, *columns: str) -> DataFrame:
         """The encounter table with only its keys and the named columns."""
@@ -147,6 +147,5 @@ class Extract:
         facts = select_facts(self.facts, chain(*(_BILLING_FACTS[name] for name in chosen)))
         if chosen == [INPATIENT_CASES]:
             return facts
-        members = self.cohort.select("encounter_num").distinct()
-        wanted = lookup(facts, members, ["encounter_num"], "left_semi")
+        wanted = cohort.facts_of(self.cohort, facts)
         return materialize(wanted.drop("patient_num", "units_cd", "import_date"), "billing")

@@ -7,6 +7,8 @@ than for one.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from wardline.catalogue import codes
@@ -14,7 +16,7 @@ from wardline.functions import bitsets
 from wardline.functions.text import Sql, literal, matches_pattern_column
 from wardline.functions.times import midnight, month_number
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup
+from wardline.operators.joins import in_key_range, lookup
 from wardline.operators.selectors import select_facts
 from wardline.plans import cohort
 from wardline.plans.consent import PAIR
@@ -30,7 +32,11 @@ _ANCHOR_LENGTH = 12
 def screen_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per request and candidate in its range, with the number of ``steps`` it survives."""
     warehouse.star_tables()
-    candidates = cohort.candidates_with_consent(warehouse, warehouse.visits).selectExpr(
+    first, last = requests.selectExpr("min(start_date)", "max(end_date)").first()
+    visits = cohort.visits_between(warehouse.visits, first or date.max, last or date.min)
+    facts = in_key_range(warehouse.facts, visits, "encounter_num")
+    warehouse = warehouse.replacing(observation_fact=facts)
+    candidates = cohort.candidates_with_consent(warehouse, visits).selectExpr(
         "* EXCEPT (start_date, end_date)", f"{month_number('admission_date')} AS month"
     )
     months = _request_months(requests)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardline.functions import bitsets
 from wardline.functions.text import literal
 from wardline.operators.grouping import aggregate, repeat_rows
 from wardline.operators.joins import lookup
 from wardline.operators.selectors import BASE_ROW
-from wardline.plans.consent import PAIR, filed_pairs
-from wardline.session import side_by_side
+from wardline.plans.consent import PAIR
 from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
@@ -29,24 +28,38 @@ RULES = {
 CLEAN = "clean"
 
 _GROUP = ("encounter_num", "concept_cd", "provider_id", "instance_num")
+_NO_BASE_ROW = f"min(modifier_cd <> {literal(BASE_ROW)})"
+_MAX_BROADCAST_ENCOUNTERS = 1_000_000
 
 
-def with_broken_rules(facts: DataFrame, visits: DataFrame, patients: DataFrame) -> DataFrame:
+def with_broken_rules(
+    facts: DataFrame, visits: DataFrame, patients: DataFrame, max_task_rows: int = 250_000
+) -> DataFrame:
     """Every fact exactly once, with the names of the rules it breaks in ``broken_rules``.
 
-    Two narrow aggregations find the suspect keys, and only those are joined back. While they are
-    few enough for Spark to broadcast, the bulk of the facts is never shuffled.
+    The keys are checked on one row per encounter and patient. The facts are then shuffled once, by
+    encounter. An encounter with more than ``max_task_rows`` facts is instead judged by aggregates
+    and joins that many tasks share, with the same result.
     """
-    groups, pairs = side_by_side(
-        facts.sparkSession,
-        lambda keys: materialize(keys, "suspects"),
-        [_suspect_groups(facts), _unmatched_pairs(facts, visits, patients)],
+    pairs = materialize(_checked_pairs(facts, visits, patients, max_task_rows), "pairs")
+    notes = aggregate(
+        pairs,
+        ["encounter_num"],
+        is_hot="max(is_hot)",
+        no_visit="max(no_visit)",
+        registered_patient="max(registered_patient)",
+        unknown_patients="collect_set(patient_num) FILTER (WHERE no_patient AND NOT is_hot)",
     )
-    marked = lookup(facts, groups, _GROUP)
-    marked = marked.where("may_repeat IS NOT TRUE").unionByName(
-        _mark_repeats(marked.where("may_repeat")), allowMissingColumns=True
-    )
-    marked = lookup(marked, pairs, PAIR)
+    # At most one encounter per max_task_rows facts is hot.
+    hot = pairs.where("is_hot").select("encounter_num").distinct()
+    hot_count = hot.count()
+    if hot_count:
+        hot = F.broadcast(hot) if hot_count <= _MAX_BROADCAST_ENCOUNTERS else hot
+        crowded = materialize(lookup(facts, hot, ["encounter_num"], "left_semi"), "hot-facts")
+        marked = _marked_in_order(lookup(facts, hot, ["encounter_num"], "left_anti"), notes)
+        marked = marked.unionByName(_marked_by_joins(crowded, pairs), allowMissingColumns=True)
+    else:
+        marked = _marked_in_order(facts, notes)
     names = ", ".join(f"if({broken}, {literal(rule)}, '')" for rule, broken in RULES.items())
     return marked.selectExpr(*facts.columns, f"array_remove(array({names}), '') AS broken_rules")
 
@@ -72,6 +85,26 @@ def rule_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _marked_in_order(facts: DataFrame, notes: DataFrame) -> DataFrame:
+    """Sort each group so that copies follow their original. The join's shuffle serves the sort."""
+    content = ", ".join(c for c in facts.columns if c not in (*_GROUP, "import_date"))
+    in_order = f"PARTITION BY {', '.join(_GROUP)} ORDER BY {content}, import_date NULLS LAST"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return facts.join(notes, "encounter_num", "left").selectExpr(
+        *facts.columns,
+        "no_visit",
+        "array_contains(unknown_patients, patient_num) AS no_patient",
+        "registered_patient <> patient_num AS other_patient",
+        f"{_NO_BASE_ROW} OVER ({in_order} {whole}) AS no_base_row",
+        f"struct({content}) <=> lag(struct({content})) OVER ({in_order}) AS repeated",
+    )
+
+
+def _marked_by_joins(facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    groups = aggregate(facts, _GROUP, no_base_row=_NO_BASE_ROW).where("no_base_row")
+    return lookup(lookup(_mark_repeats(facts), groups, _GROUP), pairs, PAIR)
+
+
 def _mark_repeats(facts: DataFrame) -> DataFrame:
     """Of rows that differ at most in ``import_date``, mark all but one of the earliest."""
     content = [column for column in facts.columns if column != "import_date"]
@@ -85,34 +118,22 @@ def _mark_repeats(facts: DataFrame) -> DataFrame:
     ).unionByName(repeat_rows(surplus, "times").selectExpr("*", "true AS repeated"))
 
 
-def _suspect_groups(facts: DataFrame) -> DataFrame:
-    """The groups that have no base row, or in which two rows may be equal.
-
-    Each row sets one bit, chosen by a hash of its content. If a group sets as many bits as it has
-    rows, they all differ. Trying a second hash clears most of the groups that merely collide.
-    """
-    content = ", ".join(c for c in facts.columns if c not in (*_GROUP, "import_date"))
-    bits_set = (f"bit_count(bit_or({bitsets.bit(part)}))" for part in ("digest", "digest DIV 64"))
-    groups = aggregate(
-        facts.selectExpr("*", f"xxhash64({content}) AS digest"),
-        _GROUP,
-        no_base_row=f"min(modifier_cd <> {literal(BASE_ROW)})",
-        may_repeat=f"greatest({', '.join(bits_set)}) < count(1)",
-    )
-    return groups.where("no_base_row OR may_repeat")
-
-
-def _unmatched_pairs(facts: DataFrame, visits: DataFrame, patients: DataFrame) -> DataFrame:
+def _checked_pairs(
+    facts: DataFrame, visits: DataFrame, patients: DataFrame, max_task_rows: int
+) -> DataFrame:
+    """The encounter and patient pairs that break a rule on keys, or whose encounter ``is_hot``."""
     registered = visits.selectExpr("encounter_num", "patient_num AS registered_patient")
     known = patients.selectExpr("patient_num", "true AS is_known")
-    pairs = lookup(filed_pairs(facts), registered, ["encounter_num"])
+    pairs = aggregate(facts, PAIR, n="count(1)")
+    encounters = aggregate(pairs, ["encounter_num"], is_hot=f"sum(n) > {max_task_rows:d}")
+    pairs = lookup(pairs, encounters.join(registered, "encounter_num", "left"), ["encounter_num"])
     return (
         lookup(pairs, known, ["patient_num"])
         .selectExpr(
-            *PAIR,
+            "*",
             "registered_patient IS NULL AS no_visit",
             "is_known IS NULL AS no_patient",
             "registered_patient <> patient_num AS other_patient",
         )
-        .where("no_visit OR no_patient OR other_patient")
+        .where("is_hot OR no_visit OR no_patient OR other_patient")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.text import identifier
@@ -36,8 +38,9 @@ _TEXT_FORMAT_OPTIONS = {
 class TableStore:
     """Plain Spark tables, one subfolder each. One job at a time may write a table.
 
-    Beside the tables, ``_claimed`` lists the subfolders that jobs have made, ``_done`` records
-    finished changes and ``_staged`` holds a rewrite that is under way.
+    Beside the tables, ``_claimed`` lists the subfolders that jobs have made, with their formats
+    and schemas. ``_done`` records finished changes and ``_staged`` holds a rewrite that is under
+    way. A single partition can be treated as a table, under the name ``table/column=value``.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, file_format: str = "parquet"):
@@ -52,9 +55,16 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return (self.folder / table).exists()
 
+    def holding(self, table: str) -> TableStore:
+        """This store, set to the file format in which a table was written."""
+        file_format = self._layout(table).get("format", self.file_format)
+        return TableStore(self.spark, self.folder.path, file_format)
+
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table. With a schema, it may be empty and its columns come in that order."""
-        return self._load(self.path(table), schema)
+        """Read a table as it was written or, given a schema, with those columns in that order."""
+        if schema is None:
+            return self._load(self.path(table), self._written_schema(table))
+        return self._load(self.path(table), schema).selectExpr(*map(identifier, schema.names))
 
     def read_partitions(
         self, table: str, schema: StructType, column: str, values: Iterable[int]
@@ -64,14 +74,15 @@ class TableStore:
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return no_rows(self.spark, schema)
-        return self._load(paths, schema, basePath=self.path(table))
+        rows = self._load(paths, schema, basePath=self.path(table))
+        return rows.selectExpr(*map(identifier, schema.names))
 
     def claim(self, table: str) -> str:
         """The path to write a table to. Files that no job has put there are never replaced."""
         name = table.partition("/")[0]
         if not name or {".", ".."} & set(table.split("/")):
             raise ValueError(f"not a table name: {table!r}")
-        marker = self.folder / "_claimed" / name
+        marker = self._claim_marker(table)
         if not marker.exists():
             if not (self.folder / name).is_empty():
                 raise FileExistsError(f"{self.path(name)} holds files that no job has written")
@@ -79,14 +90,23 @@ class TableStore:
         return self.path(table)
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table and return it as stored."""
-        self.recover(table, partition_by)
-        self._save(rows, self.claim(table), partition_by, "static")
+        """Replace a whole table and return it as stored. CSV holds lists and maps as JSON text."""
+        if self.file_format == "csv":
+            nested = (name for name, kind in rows.dtypes if "<" in kind)
+            rows = rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
+        self.claim(table)
+        self.holding(table).recover(table, partition_by)
+        self._save(rows, self._claim_for(table, rows, partition_by), partition_by, "static")
         return self.read(table, rows.schema)
 
     def write_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that the rows fall into and leave the others untouched."""
-        self._save(rows, self.claim(table), list(partition_by), "dynamic")
+        self._save(rows, self._claim_for(table, rows, *partition_by), list(partition_by), "dynamic")
+
+    def append(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Add files to the partitions that the rows fall into. A retry adds the rows again."""
+        path = self._claim_for(table, rows, partition_by)
+        rows.write.save(path, self.file_format, "append", partition_by, **self.format_options)
 
     def rewrite(
         self, table: str, rows: DataFrame, partition_by: str | None = None, change: str = ""
@@ -106,11 +126,16 @@ class TableStore:
     def recover(self, table: str, partition_by: str | None = None) -> None:
         """Complete a rewrite that an earlier run staged but did not finish."""
         staging = self.folder / "_staged" / table
-        for staged in (staging / name for name in staging.names()):
+        for name in staging.names():
+            if "=" in name:
+                self.recover(f"{table}/{name}")
+                continue
+            staged = staging / name
             for marker in staged.names():
                 change = marker.removeprefix(_READY)
                 if marker.startswith(_READY) and not self.is_done(table, change):
-                    self._publish(staged, table, partition_by, change, None)
+                    schema = None if partition_by else self._written_schema(table)
+                    self._publish(staged, table, partition_by, change, schema)
                     _log.warning("Completed %s from %s, which can now go.", table, staged.path)
 
     def is_done(self, table: str, change: str) -> bool:
@@ -123,6 +148,26 @@ class TableStore:
         """Whether any change to the table has been recorded."""
         return not (self.folder / "_done" / table).is_empty()
 
+    def _claim_marker(self, table: str) -> Location:
+        return self.folder / "_claimed" / table.partition("/")[0]
+
+    def _claim_for(self, table: str, rows: DataFrame, *partition_by: str | None) -> str:
+        """Like :meth:`claim`, and record what the table's files will hold."""
+        path = self.claim(table)
+        in_files = StructType([field for field in rows.schema if field.name not in partition_by])
+        layout = {"format": self.file_format, "schema": in_files.jsonValue()}
+        if layout != self._layout(table):
+            self._claim_marker(table).write_bytes(json.dumps(layout).encode())
+        return path
+
+    def _layout(self, table: str) -> dict:
+        marker = self._claim_marker(table)
+        return json.loads(marker.exists() and marker.read_bytes() or "{}")
+
+    def _written_schema(self, table: str) -> StructType | None:
+        layout = self._layout(table)
+        return StructType.fromJson(layout["schema"]) if layout else None
+
     def _publish(
         self,
         staged: Location,
@@ -140,8 +185,7 @@ class TableStore:
         if self.file_format == "csv":
             # Unless null is given another spelling, a quoted empty text would be read as null too.
             options["nullValue"] = "\0"
-        rows = self.spark.read.load(path, self.file_format, schema, **options)
-        return rows if schema is None else rows.selectExpr(*map(identifier, schema.names))
+        return self.spark.read.load(path, self.file_format, schema, **options)
 
     def _save(
         self, rows: DataFrame, path: str, partition_by: str | list[str] | None, overwrite: str

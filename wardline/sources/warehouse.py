@@ -50,9 +50,16 @@ class Warehouse:
 
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with some tables exchanged, for example facts that passed validation."""
-        return Warehouse(
-            self.spark, lambda table: tables[table] if table in tables else self.table(table)
-        )
+
+        def open_table(table: str) -> DataFrame:
+            plain = table.rpartition(".")[2]
+            return tables[plain] if plain in tables else self.table(table)
+
+        return Warehouse(self.spark, open_table)
+
+    def reopened(self) -> Warehouse:
+        """This warehouse with its files listed anew, for a job that keeps running."""
+        return Warehouse(self.spark, self._open_table)
 
     def as_of(self, moment: date) -> Warehouse:
         """This warehouse without the facts and register entries that came at or after a moment.

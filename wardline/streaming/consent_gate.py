@@ -4,26 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardline.operators.joins import in_key_range
 from wardline.plans import consent
-from wardline.session import side_by_side
-from wardline.sources.scratch import materialize
+from wardline.sources.literals import no_rows
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
-from wardline.streaming.runner import StreamJob, append_job
+from wardline.streaming.runner import StreamJob, for_each_batch
+
+RESEARCH_FACTS = "research_facts"
+BATCH = "batch"
 
 
 def consent_gate(facts: DataFrame, warehouse: Warehouse, store: TableStore) -> StreamJob:
     """Append the facts of permitted patients and encounters. Others are never written.
 
-    The blocked numbers are resolved once, when the job is set up; restart it to take in changes
-    of the register.
+    Each batch is held against the register as it is then, so a withdrawal takes effect while the
+    job runs. Facts that were forwarded before it are left to the purge. A batch has a folder of its
+    own, which a retry replaces.
     """
-    patients, encounters = side_by_side(
-        warehouse.spark,
-        lambda blocked: materialize(blocked, "blocked"),
-        [
-            consent.blocked_patients(warehouse).select("patient_num"),
-            consent.blocked_encounters(warehouse).select("encounter_num"),
-        ],
+
+    def forward(rows: DataFrame, batch: str) -> None:
+        stream = batch.partition("-")[0]
+        if not store.is_done(RESEARCH_FACTS, stream):
+            if store.has_changes(RESEARCH_FACTS):
+                raise ValueError(f"{store.path(RESEARCH_FACTS)} was filled by another stream")
+            store.mark_done(RESEARCH_FACTS, stream)
+        store.write(f"{RESEARCH_FACTS}/{BATCH}={batch}", permitted(rows, warehouse.reopened()))
+
+    def read() -> DataFrame:
+        if not store.exists(RESEARCH_FACTS):
+            return no_rows(store.spark, facts.schema)
+        return store.read(RESEARCH_FACTS, facts.schema)
+
+    return StreamJob(for_each_batch(facts, store, RESEARCH_FACTS, forward), read)
+
+
+def permitted(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The facts of a batch that no entry blocks. Only its own range of encounters is looked up."""
+    nearby = warehouse.replacing(
+        observation_fact=in_key_range(warehouse.facts, facts, "encounter_num")
     )
-    return append_job(consent.without_blocked(facts, patients, encounters), store, "research_facts")
+    patients, encounters = consent.blocked_patients(nearby), consent.blocked_encounters(nearby)
+    return consent.without_blocked(facts, patients, encounters)

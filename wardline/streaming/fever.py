@@ -9,7 +9,7 @@ from wardline.catalogue.groups import SITE
 from wardline.functions.text import literal
 from wardline.ml.boosting import Classifier
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup, prefilter
+from wardline.operators.joins import in_key_range, lookup
 from wardline.sources.files import PathLike
 from wardline.sources.merged import (
     BUCKET,
@@ -22,8 +22,8 @@ from wardline.sources.store import TableStore
 from wardline.streaming.runner import StreamJob, append_job, for_each_batch
 
 DAILY_COUNTS = "fever_daily"
+FILED_READINGS = "fever_readings"
 
-_FILED = "fever_readings"
 _READING = ["encounter_num", "instance_num", "start_date", "nval_num"]
 
 
@@ -36,11 +36,13 @@ def scored_temperatures(facts: DataFrame, model_path: PathLike, store: TableStor
     return append_job(scored, store, "fever_scores")
 
 
-def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> StreamJob:
+def daily_counts(
+    facts: DataFrame, visits: DataFrame, store: TableStore, max_files: int = 16
+) -> StreamJob:
     """Keep the readings, febrile readings and highest temperature per site and day.
 
     A reading counts once, however often and late it is resent: a batch adds only the readings
-    that it is the first to bring.
+    that it is the first to bring. Those are filed in buckets of up to about ``max_files`` files.
     """
     readings = _temperatures(facts).where("start_date IS NOT NULL").select(*_READING)
     days = MergedTable(
@@ -54,27 +56,36 @@ def daily_counts(facts: DataFrame, visits: DataFrame, store: TableStore) -> Stre
 
     def take_in(rows: DataFrame, batch: str) -> None:
         if not days.is_merged(batch):
-            new = _file_new_readings(rows, batch, store)
-            days.merge(_count_by_day(new, prefilter(visits, new, "encounter_num")), batch)
+            new = _file_new_readings(rows, batch, store, max_files)
+            days.merge(_count_by_day(new, in_key_range(visits, new, "encounter_num")), batch)
 
     return StreamJob(for_each_batch(readings, store, DAILY_COUNTS, take_in), days.read)
 
 
-def _file_new_readings(readings: DataFrame, batch: str, store: TableStore) -> DataFrame:
+def _file_new_readings(
+    readings: DataFrame, batch: str, store: TableStore, max_files: int
+) -> DataFrame:
     """Store and return the readings that no other batch has filed. A retry gives the same.
 
-    Only the buckets of the batch's own encounters are read.
+    Only the buckets of the batch's own encounters are read. There is one folder per bucket, and
+    its files are merged once several batches have added to it.
     """
     named = readings.distinct().selectExpr("*", f"{literal(batch)} AS batch")
     is_own = f"batch = {literal(batch)}"
+    store.recover(FILED_READINGS, BUCKET)
     with bucketed_batch(named, ENCOUNTER_BUCKET) as (arrived, touched):
 
-        def filed() -> DataFrame:
-            return store.read_partitions(_FILED, arrived.schema, BUCKET, touched)
+        def filed(buckets: list[int]) -> DataFrame:
+            return store.read_partitions(FILED_READINGS, arrived.schema, BUCKET, buckets)
 
-        new = arrived.join(filed().where(f"NOT {is_own}"), _READING, "left_anti")
-        store.write_partitions(_FILED, new.hint("rebalance", BUCKET), BUCKET, "batch")
-        return filed().where(is_own)
+        def is_crowded(bucket: int) -> bool:
+            return len((store.folder / FILED_READINGS / f"{BUCKET}={bucket}").names()) >= max_files
+
+        if crowded := list(filter(is_crowded, touched)):
+            store.rewrite(FILED_READINGS, filed(crowded).hint("rebalance", BUCKET), BUCKET)
+        new = arrived.join(filed(touched), _READING, "left_anti")
+        store.append(FILED_READINGS, new.hint("rebalance", BUCKET), BUCKET)
+        return filed(touched).where(is_own)
 
 
 def _count_by_day(readings: DataFrame, visits: DataFrame) -> DataFrame:
