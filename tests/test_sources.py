@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.functions import spark_partition_id
 
 from tests.comparing import assert_same_rows
-from tests.rows import at, patient, table, visit, warehouse, write_warehouse
+from tests.rows import at, patient, table, visit, write_warehouse
 from tests.settings import power_cut, session_settings
 from wardline import Database, TableStore, Warehouse
 from wardline.jobs.copy import copy_table
@@ -19,7 +19,13 @@ from wardline.sources import scratch
 from wardline.sources.literals import literal_rows
 from wardline.sources.merged import MergedTable, range_bucket
 from wardline.sources.schemas import SCHEMAS, SchemaError, conform
-from wardline.sources.statements import run_query, run_query_file, run_query_files
+from wardline.sources.statements import (
+    run_query,
+    run_query_file,
+    run_query_files,
+    run_script,
+    store_script,
+)
 
 
 class TestSchemas:
@@ -71,9 +77,10 @@ class TestWarehouse:
 
 class TestStatements:
     @pytest.fixture
-    def tables(self, spark):
+    def tables(self, spark, tmp_path):
         starts = ["2022-03-27", "2022-03-27 02:30", "2022-03-27 03:15"]
-        return warehouse(spark, visit_dimension=[visit(n, start=s) for n, s in enumerate(starts)])
+        visits = [visit(number, start=start) for number, start in enumerate(starts)]
+        return Warehouse.in_folder(spark, write_warehouse(tmp_path, visit_dimension=visits))
 
     def test_dates_and_times_are_bound_as_wall_clock_values(self, tables, tmp_path):
         file = tmp_path / "until.sql"
@@ -93,6 +100,43 @@ class TestStatements:
         assert list(results) == ["early", "per-site"]
         assert_same_rows(results["per-site"], [("ED01", 2)])
 
+    @pytest.mark.parametrize(
+        "sql",
+        [
+            "SELECT count(visit_dimension.start_date) FROM Clinic.Visit_Dimension; -- all; it's 3",
+            "SELECT count(clinic.visit_dimension.start_date) FROM `clinic`.`visit_dimension`",
+            "/* a.patient_mapping; */ SELECT count(*) FROM clinic.visit_dimension v"
+            " JOIN visit_dimension w USING (encounter_num) WHERE length('a.model_nodes;') = 14;;",
+        ],
+    )
+    def test_qualified_names_and_comments_in_a_file_given_by_uri(self, tables, tmp_path, sql):
+        (tmp_path / "count.sql").write_text(sql)
+        assert run_query_file(tables, (tmp_path / "count.sql").as_uri()).first() == (3,)
+
+    def test_tables_of_two_schemas_stay_apart(self, spark, tmp_path):
+        write_warehouse(tmp_path, patient_dimension=[patient(1)])
+        write_warehouse(tmp_path / "north", patient_dimension=[patient(2)])
+        sql = "TABLE north.patient_dimension UNION ALL TABLE patient_dimension"
+        result = run_query(Warehouse.in_folder(spark, tmp_path), sql)
+        assert_same_rows(result, [patient(1), patient(2)])
+
+    def test_a_qualified_name_does_not_get_around_a_replaced_table(self, tables):
+        restricted = tables.replacing(visit_dimension=tables.visits.limit(1))
+        assert run_query(restricted, "SELECT count(*) FROM clinic.visit_dimension").first() == (1,)
+
+    def test_a_script_replaces_the_tables_of_the_one_before(self, tables, store):
+        script = """-- two tables
+            CREATE TEMP TABLE Early AS SELECT * FROM clinic.visit_dimension
+            WHERE start_date <= :end;
+            create table /* as yet empty */ nobody as (SELECT * FROM early WHERE false); -- done"""
+        for _ in range(2):
+            stored = store_script(tables, script, store, end=at("2022-03-27 03:00"))
+        assert {name: rows.count() for name, rows in stored.items()} == {"early": 2, "nobody": 0}
+        assert list(store_script(tables, "CREATE VIEW one AS SELECT 1 AS n", store)) == ["one"]
+        assert store.read("early").isEmpty()
+        with pytest.raises(ValueError, match="not: DROP TABLE one"):
+            run_script(tables, "CREATE VIEW one AS SELECT 1; DROP TABLE one")
+
     def test_parameters_are_never_read_as_sql(self, tables):
         sql = "SELECT count(*) FROM visit_dimension WHERE location_cd = :site -- any {site}"
         assert run_query(tables, sql, site="x' OR '1' = '1").first() == (0,)
@@ -129,6 +173,22 @@ class TestDatabase:
             copies = Warehouse.in_folder(store.spark, store.folder.path)
             assert_same_rows(copies.table(name), original)
 
+    def test_times_are_refused_where_the_jvm_would_shift_them(self, spark, database, store):
+        zones = spark._jvm.java.util.TimeZone
+        before = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+        try:
+            with pytest.raises(ValueError, match="would shift times in Europe/Berlin"):
+                copy_table("clinic.visit_dimension", store, database)
+        finally:
+            zones.setDefault(before)
+        assert not store.exists("visit_dimension")
+
+    def test_repeated_and_skipped_hours_of_the_sessions_zone_survive(self, spark, database, store):
+        visits = [visit(start="2022-03-27 02:30:00.000001", end="2022-10-30 02:30")]
+        table(spark, "visit_dimension", visits).write.jdbc(database.url, "visit_dimension")
+        assert_same_rows(copy_table("visit_dimension", store, database), visits)
+
     def test_extreme_keys_do_not_unbalance_the_tasks(self, spark, database):
         for source, tasks in ((database, 8), (replace(database, max_tasks=3), 3)):
             rows = source.read_table(spark, "clinic.visit_dimension")

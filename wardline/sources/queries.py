@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.text import literal
+from wardline.operators.grouping import aggregate
 from wardline.plans.cohort import STANDARD_STUDY
 from wardline.sources.files import PathLike
-from wardline.sources.statements import run_query_file
+from wardline.sources.statements import run_query_file, store_script
+from wardline.sources.store import open_store
 from wardline.sources.warehouse import Warehouse
 
 MEASUREMENT_USAGE = Path(__file__).with_name("measurement_usage.sql")
+FEVER_SCRIPT = Path(__file__).with_name("fever_script.sql")
 
 
 def stored_query_run(
@@ -24,3 +29,32 @@ def stored_query_run(
 ) -> DataFrame:
     """Run a query file with ``:start`` and ``:end`` bound; by default, the use of LOINC codes."""
     return run_query_file(Warehouse.in_folder(spark, folder), path, start=start, end=end)
+
+
+def stored_script_run(
+    spark: SparkSession,
+    folder: str,
+    script: PathLike = FEVER_SCRIPT,
+    start: date = STANDARD_STUDY.start,
+    end: date = STANDARD_STUDY.end,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the tables of a SQL script and count their rows per site; by default, for fevers."""
+    warehouse, store = Warehouse.in_folder(spark, folder), open_store(spark, output)
+    summarized = {"site": "STRING", "encounter_num": "BIGINT", "temperature": "DECIMAL(28, 5)"}
+
+    def columns(name: str, rows: DataFrame) -> DataFrame:
+        values = (
+            f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in summarized.items()
+        )
+        return rows.selectExpr(f"{literal(name)} AS table_name", *values)
+
+    tables = store_script(warehouse, script, store, start=start, end=end)
+    return aggregate(
+        reduce(DataFrame.union, map(columns, tables, tables.values())),
+        ["table_name", "site"],
+        row_count="count(1)",
+        encounters="count(DISTINCT encounter_num)",
+        mean_temperature="double(sum(temperature)) / nullif(count(temperature), 0)",
+    )

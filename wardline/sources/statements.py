@@ -1,52 +1,103 @@
-"""A caller's own SQL over the warehouse tables."""
+"""A caller's own SQL over the warehouse tables.
+
+Spark parses and runs every query. Here a text is only scanned, outside its comments and string
+literals, for semicolons and for the names of tables.
+"""
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
-from pathlib import Path
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.text import identifier
 from wardline.functions.times import wall_clock
-from wardline.sources.files import PathLike
+from wardline.sources.delivery import deliver
+from wardline.sources.files import PathLike, read_file
 from wardline.sources.schemas import SCHEMAS
 from wardline.sources.scratch import materialize
+from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 
+_WORD = r"(?:\w+|`[^`]+`)"
+_TOKEN = re.compile(
+    rf"""(?P<blank> \s+ | --[^\n]* | /\*.*?\*/ )
+    | [rR]'[^']*' | [rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | :\w+
+    | (?P<name> {_WORD} (?:\.{_WORD})* ) | .""",
+    re.VERBOSE | re.DOTALL,
+)
+_DEFINITION = re.compile(
+    r"CREATE (?:OR REPLACE )?(?:TEMP |TEMPORARY )?(?:TABLE|VIEW) (\w+|`\w+`) AS", re.IGNORECASE
+)
+
 
 def run_query(warehouse: Warehouse, sql: str, /, **parameters: Any) -> DataFrame:
-    """Run one Spark SQL query that refers to the warehouse tables by their plain names.
+    """Run one Spark SQL query that names the warehouse tables plainly or with their schema.
 
     ``:name`` markers are bound to the parameters as values, never pasted into the text. The table
     names hold for this query only, so views of the session stay as they are.
     """
-    return _run(warehouse, sql, {}, parameters)
+    return _run(warehouse, _single(sql), {}, parameters)
 
 
 def run_query_file(warehouse: Warehouse, path: PathLike, /, **parameters: Any) -> DataFrame:
-    """Like :func:`run_query`, for a query kept in a UTF-8 file."""
-    return run_query(warehouse, Path(path).read_text(encoding="utf-8"), **parameters)
+    """Like :func:`run_query`, for a query in a UTF-8 file with a local path or a URI."""
+    return run_query(warehouse, _text(warehouse, path), **parameters)
 
 
 def run_query_files(
     warehouse: Warehouse, paths: Iterable[PathLike], /, **parameters: Any
 ) -> dict[str, DataFrame]:
-    """Run several query files in order, for an extract of the caller's own design.
+    """Like :func:`run_script`, for one query per file. Each result is named after its file."""
+    queries = [
+        (PurePosixPath(os.fspath(path)).stem.lower(), _single(_text(warehouse, path)))
+        for path in paths
+    ]
+    return _run_in_order(warehouse, queries, parameters)
+
+
+def run_script(
+    warehouse: Warehouse, script: PathLike, /, **parameters: Any
+) -> dict[str, DataFrame]:
+    """Run a series of ``CREATE TABLE name AS query;``, given as text, as a file or as a URI.
 
-    Each result is named after its file, in lower case. A later query may use it under that name,
-    and it is then computed only once.
+    Returns the results by their names in lower case; nothing enters the session's catalog. A later
+    query may use an earlier result, which is then computed only once.
     """
-    queries = [(path.stem.lower(), path.read_text(encoding="utf-8")) for path in map(Path, paths)]
+    is_text = isinstance(script, str) and any(map(_definition, _statements(script)))
+    queries = []
+    for statement in _statements(script if is_text else _text(warehouse, script)):
+        if not (definition := _definition(statement)):
+            raise ValueError(f"expected CREATE TABLE name AS query, not: {statement.strip()}")
+        queries.append(definition)
+    if not queries:
+        raise ValueError("the script defines no table")
+    return _run_in_order(warehouse, queries, parameters)
+
+
+def store_script(
+    warehouse: Warehouse, script: PathLike, store: TableStore, /, **parameters: Any
+) -> dict[str, DataFrame]:
+    """Write all tables of a script in place of those of an earlier one, and return them."""
+    return deliver(store, "script", run_script(warehouse, script, **parameters), bound=parameters)
+
+
+def _run_in_order(
+    warehouse: Warehouse, queries: Sequence[tuple[str, str]], parameters: Mapping[str, Any]
+) -> dict[str, DataFrame]:
     results: dict[str, DataFrame] = {}
     for position, (name, sql) in enumerate(queries, 1):
         if name in results:
-            raise ValueError(f"two query files are named {name}")
+            raise ValueError(f"two queries are named {name}")
         rows = _run(warehouse, sql, results, parameters)
-        is_used = any(name in _words(later) for _, later in queries[position:])
+        later = (token for _, text in queries[position:] for token in _TOKEN.finditer(text))
+        is_used = any(_name_parts(token) == [name] for token in later)
         results[name] = materialize(rows, "query") if is_used else rows
     return results
 
@@ -54,23 +105,74 @@ def run_query_files(
 def _run(
     warehouse: Warehouse, sql: str, earlier: Mapping[str, DataFrame], parameters: Mapping[str, Any]
 ) -> DataFrame:
+    """Put the tables that a query names in front of it, as common table expressions."""
+    tables: dict[str, DataFrame] = {}
+    for parts in map(_name_parts, _TOKEN.finditer(sql)):
+        if len(parts) == 1 and (name := parts[0]) in (*earlier, *SCHEMAS):
+            tables[name] = earlier[name] if name in earlier else warehouse.table(name)
+
+    def unqualified(token: re.Match) -> str:
+        """A schema's table takes the plain name, unless that stands for other rows."""
+        parts = _name_parts(token)
+        end = next((place + 1 for place in range(1, len(parts)) if parts[place] in SCHEMAS), None)
+        if end is None:
+            return token[0]
+        plain, qualified = parts[end - 1], ".".join(parts[:end])
+        rows = warehouse.table(qualified)
+        name = plain if tables.setdefault(plain, rows).sameSemantics(rows) else qualified
+        tables.setdefault(name, rows)
+        return ".".join(map(identifier, [name, *parts[end:]]))
+
+    sql = _TOKEN.sub(unqualified, sql)
     values = {
         name: F.expr(wall_clock(value)) if isinstance(value, datetime) else value
         for name, value in parameters.items()
     }
-    sql, words = sql.strip().rstrip(";"), _words(sql)
-    tables = {
-        name: earlier[name] if name in earlier else warehouse.table(name)
-        for name in (*SCHEMAS, *earlier)
-        if name in words
-    }
-    placeholders = {f"table_{name}": rows for name, rows in tables.items()}
+    placeholders = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
     if tables:
-        names = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{name}}})" for name in tables)
+        names = ", ".join(
+            f"{identifier(name)} AS (SELECT * FROM {{{placeholder}}})"
+            for name, placeholder in zip(tables, placeholders)
+        )
         body = sql.replace("{", "{{").replace("}", "}}")
         sql = f"WITH {names} ({body}\n)"
     return warehouse.spark.sql(sql, args=values, **placeholders)
 
 
-def _words(sql: str) -> set[str]:
-    return set(re.findall(r"\w+", sql.lower()))
+def _text(warehouse: Warehouse, path: PathLike) -> str:
+    return read_file(warehouse.spark, path).decode("utf-8-sig")
+
+
+def _statements(sql: str) -> Iterator[str]:
+    """The parts between semicolons that hold more than blanks and comments."""
+    start, is_blank = 0, True
+    for token in _TOKEN.finditer(f"{sql}\n;"):
+        if token[0] == ";":
+            if not is_blank:
+                yield sql[start : token.start()]
+            start, is_blank = token.end(), True
+        elif not token["blank"]:
+            is_blank = False
+
+
+def _single(sql: str) -> str:
+    statements = list(_statements(sql))
+    if len(statements) != 1:
+        raise ValueError(f"expected one query, but found {len(statements)}")
+    return statements[0]
+
+
+def _definition(statement: str) -> tuple[str, str] | None:
+    """The name and the query of a statement that defines a table."""
+    words = []
+    for token in _TOKEN.finditer(statement):
+        if not token["blank"]:
+            words.append(token[0])
+        if token[0].upper() == "AS":
+            header = _DEFINITION.fullmatch(" ".join(words))
+            return header and (header[1].strip("`").lower(), statement[token.end() :])
+    return None
+
+
+def _name_parts(token: re.Match) -> list[str]:
+    return [part.strip("`").lower() for part in re.findall(_WORD, token["name"] or "")]
