@@ -36,6 +36,19 @@ def test_an_extract_takes_its_choices_from_the_options(run, store, odd_folder):
     assert "0 rows" in run("purge W O")
 
 
+def test_a_csv_extract_is_purged_and_released(run, store, tmp_path):
+    run("extract W O --format csv --tables temp_encounter_data")
+    assert "purged temp_encounter_data" in run("purge W O")
+    (tmp_path / "key").write_text("a key made up for the test\n")
+    folders = [f"--extract={store.folder.path}", f"--output={tmp_path / 'release'}"]
+    assert "temp_encounter_data" in run("release", *folders, f"--key-file={tmp_path / 'key'}")
+
+
+def test_a_script_stores_its_tables(run, store):
+    run("sql W O --script", "CREATE TABLE sites AS SELECT location_cd FROM clinic.visit_dimension")
+    assert not store.read("sites").isEmpty()
+
+
 def test_a_model_goes_from_a_query_file_to_scores_and_nodes(run, store, tmp_path):
     query = tmp_path / "dataset.sql"
     query.write_text("SELECT nval_num AS reading, nval_num > 10 AS high FROM observation_fact")

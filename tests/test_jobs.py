@@ -1,22 +1,25 @@
 """What the batch jobs leave on storage, also when they are repeated or cut short."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import at, fact, facts, patient, table, visit, warehouse
 from tests.settings import power_cut
-from wardline import Extract, Selection, Study, crosscheck
-from wardline.jobs import backfill
-from wardline.jobs.extract import FACT_EXPORT, MANIFEST, export_facts, write_extract
+from wardline import Extract, Selection, Study, TableStore, crosscheck
+from wardline.jobs import backfill, queries, release
+from wardline.jobs.extract import FACT_EXPORT, export_facts, read_extract, write_extract
 from wardline.jobs.purge import purge_withdrawn
 from wardline.jobs.refresh import RefreshedEncounters
 from wardline.plans import extract
 from wardline.quality import validation
+from wardline.sources.delivery import MANIFEST
 from wardline.sources.schemas import SchemaError
+from wardline.streaming.consent_gate import consent_gate
+from wardline.streaming.runner import fact_stream
 
 STATEMENTS = {
     extract.COHORT: "study_cohort",
@@ -145,6 +148,104 @@ class TestPurge:
         assert_same_rows(log, [(1, 2, since, False, 0), (2, 2, since, True, 1)])
         assert_same_rows(store.read(extract.EMERGENCY_DIAGNOSES), [(1, "I10", None, None)])
 
+    @pytest.fixture
+    def before_withdrawals(self, spark, odd_warehouse):
+        return odd_warehouse.replacing(optinout_patients=table(spark, "optinout_patients", []))
+
+    def test_a_narrower_csv_rerun_without_a_cohort_table_is_purged(
+        self, before_withdrawals, odd_warehouse, odd_folder, store
+    ):
+        wide = Selection([extract.COHORT, extract.INPATIENT_CASES, extract.PROCEDURES])
+        narrow = Selection([extract.ENCOUNTERS, extract.PROCEDURES])
+        write_extract(before_withdrawals, store, selection=wide)
+        as_csv = TableStore(store.spark, store.folder.path, "csv")
+        write_extract(before_withdrawals, as_csv, selection=narrow)
+        with power_cut(extract.ENCOUNTERS, emptying=True):
+            purge_withdrawn(odd_warehouse, store)
+        assert not purge_withdrawn(odd_warehouse, store).isEmpty()
+        assert list(read_extract(store)) == narrow.tables
+        for name, rows in read_extract(store).items():
+            assert_matches_sql(rows, crosscheck.statement(STATEMENTS[name]), odd_folder)
+        assert all(as_csv.read(name).isEmpty() for name in wide.tables[:2])
+
+    def test_other_tables_of_the_folder_are_purged_too(
+        self, spark, before_withdrawals, odd_warehouse, odd_folder, store
+    ):
+        write_extract(before_withdrawals, store, selection=Selection([extract.EMERGENCY_DIAGNOSES]))
+        export_facts(before_withdrawals, TableStore(spark, store.folder.path, "json"))
+        months = backfill.MonthlyBackfill(before_withdrawals, store)
+        months.run()
+        gate = consent_gate(fact_stream(spark, odd_folder), before_withdrawals, store)
+        gate.catch_up()
+
+        log = purge_withdrawn(odd_warehouse, store)
+        purged = {
+            "cohort_fact_export": store.holding(FACT_EXPORT).read(FACT_EXPORT).drop("record"),
+            "encounter_table": months.read().drop(backfill.MONTH),
+            "permitted_facts": gate.read(),
+        }
+        for statement, rows in purged.items():
+            assert_matches_sql(rows, crosscheck.statement(statement), odd_folder)
+        diagnoses = store.read(extract.EMERGENCY_DIAGNOSES)
+        assert not diagnoses.isEmpty() and diagnoses.join(log, "encounter_num").isEmpty()
+        assert months.run() == []
+
+    def test_a_folder_without_such_tables_is_refused(self, odd_warehouse, store):
+        with pytest.raises(FileNotFoundError, match="no table that can be purged"):
+            purge_withdrawn(odd_warehouse, store)
+
+
+class TestRelease:
+    # These keys are made up for the test.
+    KEY, OTHER_KEY = "the first key of a study", "the second key of a study"
+
+    def test_the_tables_change_only_as_promised(self, spark, odd_folder, store):
+        run = queries.extract_release_job
+        linkage = run(spark, odd_folder, study_key=self.KEY, output=store.folder.path).collect()
+        aliases = {n: {r[n]: r[alias] for r in linkage} for n, alias in release.ALIASES.items()}
+        assert all(len(set(of.values())) == len(of) for of in aliases.values())
+
+        def stated(name):
+            with duckdb_over(odd_folder) as connection:
+                cursor = connection.execute(crosscheck.statement(name))
+                return [dict(zip([c[0] for c in cursor.description], r)) for r in cursor.fetchall()]
+
+        arrivals = {row["encounter_num"]: row["aufnahme_ts"] for row in stated("encounter_table")}
+        risks = {(r["encounter_num"], r["patient_num"]): r for r in stated("small_cell_risk")}
+
+        def released(row, name):
+            if isinstance(row[name], datetime):
+                return (row[name] - arrivals[row["encounter_num"]]).total_seconds() / 60
+            if name == "plz_kurz" and risks[row["encounter_num"], row["patient_num"]]["at_risk"]:
+                return None
+            return aliases[name][row[name]] if name in aliases else row[name]
+
+        tables = [extract.ENCOUNTERS, *extract.DETAIL_TABLES]
+        assert entries(store.folder.path) == sorted(tables)
+        for name in tables:
+            rows = stated(STATEMENTS[name])
+            expected = [[released(r, c) for c in r if c not in release.WITHHELD] for r in rows]
+            assert_same_rows(store.read(name), expected)
+        details = sum(store.read(name).count() for name in extract.DETAIL_TABLES)
+        assert sum({row.encounter_num: row.detail_rows for row in linkage}.values()) == details
+        files = [path for path in Path(store.folder.path).rglob("*") if path.is_file()]
+        assert not any(self.KEY.encode() in path.read_bytes() for path in files)
+
+    def test_aliases_depend_on_the_key_and_on_the_kind_of_number(self, spark):
+        keys = [release.StudyKey(secret) for secret in (self.KEY, self.OTHER_KEY, self.KEY)]
+        numbers = spark.sql("SELECT 1L AS encounter_num, 1L AS patient_num")
+        found = numbers.selectExpr(*(key.alias(n) for key in keys for n in numbers.columns)).first()
+        assert len(set(found)) == 4 and found[:2] == found[4:]
+
+    def test_unsafe_releases_are_refused(self, spark, odd_warehouse, odd_folder, store):
+        with pytest.raises(ValueError, match="needs a secret study key"):
+            queries.extract_release_job(spark, odd_folder, output=store.folder.path)
+        with pytest.raises(ValueError, match="at least 16 characters"):
+            release.StudyKey("short")
+        stored = write_extract(odd_warehouse, store, selection=Selection([extract.ENCOUNTERS]))
+        with pytest.raises(FileExistsError, match="cohort extract"):
+            release.release_extract(stored, release.StudyKey(self.KEY), store)
+
 
 class TestBackfill:
     STARTS = ["2022-12-31 23:59:59.999999", "2023-01-01", "2023-01-20", "2023-03-01", "2023-03-02"]
@@ -182,8 +283,19 @@ class TestBackfill:
         assert corrected.run(redo=[date(2023, 1, 9)]) == [date(2023, 1, 1)]
         assert self.stored(corrected) == [(0, 12), (3, 3), (4, 3)]
 
+    def test_a_study_with_other_criteria_is_refused(self, spark, store):
+        self.job(spark, store).run()
+        with pytest.raises(ValueError, match="other criteria"):
+            backfill.MonthlyBackfill(warehouse(spark), store, Study(criteria=["age"])).run()
+
 
 class TestValidation:
+    @pytest.mark.parametrize("max_task_rows", [0, 25])
+    def test_hot_encounters_are_judged_like_all_others(self, odd_warehouse, max_task_rows):
+        tables = odd_warehouse.facts, odd_warehouse.visits, odd_warehouse.patients
+        checked = validation.with_broken_rules(*tables, max_task_rows)
+        assert_same_rows(checked, validation.with_broken_rules(*tables))
+
     def test_every_fact_lands_in_exactly_one_folder(self, odd_warehouse, store):
         rows = odd_warehouse.facts
         checked = validation.with_broken_rules(rows, odd_warehouse.visits, odd_warehouse.patients)

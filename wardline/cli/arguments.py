@@ -45,6 +45,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--before", type=_moment, help="the first import date of the next load")
 
     add("purge", commands.purge, _warehouse, _output)
+
+    options = add("release", commands.release, _output, _format)
+    options.add_argument("--extract", required=True, help="the folder of a stored extract")
+    options.add_argument("--key-file", required=True, help="a file with the secret study key")
+
     add("check", commands.check, _warehouse)
     add("validate", commands.validate, _warehouse, _output)
 
@@ -54,6 +59,7 @@ def build_parser() -> ArgumentParser:
     options = add("sql", commands.sql, _warehouse, _range, _result)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--text", help="one query")
+    source.add_argument("--script", help="CREATE TABLE name AS query; ... as text, file or URI")
     source.add_argument(
         "--files", nargs="+", help="one query each; later ones may use earlier ones by file name"
     )
@@ -75,9 +81,10 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--warehouse", help="a warehouse, for all its Celsius temperatures")
     source.add_argument("--rows", type=json.loads, help="a JSON list with one object per row")
     options.add_argument("--features", nargs="+", help="the inputs of an .onnx model, in order")
+    options.add_argument("--per-class", action="store_true", help="a row for each row and class")
 
     options = add("export-model", commands.export_model, _model, _output, _format)
-    options.add_argument("--name", help="name the model, for use as a warehouse's model_nodes")
+    options.add_argument("--name", help="name the model in the table")
 
     options = add("stream", commands.stream, _folder, _output)
     options.add_argument("job", choices=commands.STREAM_JOBS)

@@ -13,20 +13,22 @@ from wardline.catalogue import emergency
 from wardline.jobs import extract as delivery
 from wardline.jobs.backfill import MonthlyBackfill
 from wardline.jobs.copy import copy_table
-from wardline.jobs.purge import purge_withdrawn
+from wardline.jobs.purge import purge_withdrawn, purgeable_tables
 from wardline.jobs.refresh import KEY_FEATURES, RefreshedEncounters, imported_between
+from wardline.jobs.release import StudyKey, release_extract
 from wardline.ml import fever, training
-from wardline.ml.boosting import Boosting
-from wardline.ml.node_tables import publish_nodes
+from wardline.ml.boosting import Boosting, Classifier
+from wardline.ml.node_tables import publish_classifiers, publish_nodes
 from wardline.ml.onnx_scoring import score_with_onnx
 from wardline.plans.cohort import Study
 from wardline.plans.extract import Selection
 from wardline.quality import profiles, validation
 from wardline.queries import ready_made
 from wardline.session import start_session
+from wardline.sources import statements
 from wardline.sources.database import Database
+from wardline.sources.files import read_file
 from wardline.sources.literals import literal_rows
-from wardline.sources.statements import run_query, run_query_file, run_query_files
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 from wardline.streaming import encounters
@@ -75,11 +77,21 @@ def refresh(arguments: Namespace) -> None:
 
 
 def purge(arguments: Namespace) -> None:
-    """Remove from a stored extract the encounters whose consent has been withdrawn."""
-    log = purge_withdrawn(_warehouse(arguments), _store(arguments))
+    """Remove withdrawn consent from a folder's extract, fact export, backfill and gated facts."""
+    store = _store(arguments)
+    log = purge_withdrawn(_warehouse(arguments), store)
+    print("purged", ", ".join(purgeable_tables(store)))
     print(f"the removal log has {log.count()} rows")
 
 
+def release(arguments: Namespace) -> None:
+    """Release a stored extract without warehouse numbers, identifying columns and dates."""
+    spark = start_session()
+    key = StudyKey(read_file(spark, arguments.key_file).decode().strip())
+    tables = delivery.read_extract(TableStore(spark, arguments.extract))
+    print("released", ", ".join(release_extract(tables, key, _store(arguments))))
+
+
 def check(arguments: Namespace) -> None:
     """Check the six star tables against their declared schemas and profile every column."""
     tables = _warehouse(arguments).star_tables()
@@ -104,10 +116,15 @@ def copy(arguments: Namespace) -> None:
 def sql(arguments: Namespace) -> None:
     """Run Spark SQL queries over the warehouse tables, with :start and :end bound."""
     warehouse, bound = _warehouse(arguments), _given(arguments, "start", "end")
-    if arguments.files:
-        results = run_query_files(warehouse, arguments.files, **bound)
+    if arguments.script and arguments.output:
+        statements.store_script(warehouse, arguments.script, _store(arguments), **bound)
+        return
+    if arguments.script:
+        results = statements.run_script(warehouse, arguments.script, **bound)
+    elif arguments.files:
+        results = statements.run_query_files(warehouse, arguments.files, **bound)
     else:
-        results = {"query_result": run_query(warehouse, arguments.text, **bound)}
+        results = {"query_result": statements.run_query(warehouse, arguments.text, **bound)}
     for name, result in results.items():
         _deliver(result, name, arguments)
 
@@ -118,7 +135,8 @@ def train(arguments: Namespace) -> None:
         raise ValueError("--query needs --label")
     warehouse = _warehouse(arguments)
     if arguments.query:
-        dataset = run_query_file(warehouse, arguments.query, **_given(arguments, "start", "end"))
+        bound = _given(arguments, "start", "end")
+        dataset = statements.run_query_file(warehouse, arguments.query, **bound)
         model, rows = training.train(
             dataset,
             arguments.label,
@@ -143,6 +161,8 @@ def score(arguments: Namespace) -> None:
         rows = literal_rows(spark, arguments.rows)
     if arguments.model.endswith(".onnx"):
         scored = score_with_onnx(rows, arguments.model, arguments.features or rows.columns)
+    elif arguments.per_class:
+        scored = Classifier.load(spark, arguments.model).class_probabilities(rows)
     else:
         scored = training.predict(spark, arguments.model, rows)
     _deliver(scored, "scores", arguments)
@@ -150,7 +170,12 @@ def score(arguments: Namespace) -> None:
 
 def export_model(arguments: Namespace) -> None:
     """Publish a saved model's trees as a table that any engine can score with."""
-    nodes = publish_nodes(arguments.model, _store(arguments), arguments.name)
+    store = _store(arguments)
+    model = Classifier.load(store.spark, arguments.model)
+    if model.classes or model.categorical:
+        nodes = publish_classifiers({arguments.name or model.label: arguments.model}, store)
+    else:
+        nodes = publish_nodes(arguments.model, store, arguments.name)
     print(f"exported {nodes.count()} nodes")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterator
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from wardline.sources.warehouse import Warehouse
 
 TABLE = "encounters_by_month"
 MONTH = "admission_month"
+FINISHED = "_finished_"
 
-_FINISHED = "_finished_"
+_CRITERIA = "_criteria.json"
 _STAMP = "%Y%m%dT%H%M%S.%f"
 
 
@@ -40,7 +42,8 @@ class MonthlyBackfill:
     """One study's encounter table, in a folder per month of admission.
 
     A finished month holds a marker that names the period it covers. The marker is written after
-    the rows and disappears with them, so a month without one is unfinished.
+    the rows and disappears with them, so a month without one is unfinished. The table records its
+    study's criteria: the date range may change from run to run, but other criteria are refused.
     """
 
     def __init__(self, warehouse: Warehouse, store: TableStore, study: Study = STANDARD_STUDY):
@@ -57,6 +60,9 @@ class MonthlyBackfill:
             until: stop after the month of this day.
             redo: days whose months are written again even though they are finished.
         """
+        recorded = self._store.folder / TABLE / _CRITERIA
+        if recorded.exists() and recorded.read_bytes() != self._criteria:
+            raise ValueError(f"{self._store.path(TABLE)} holds a study with other criteria")
         redo = {(day.year, day.month) for day in redo}
         pending = []
         for period in _months(self._study.start, self._study.end):
@@ -68,6 +74,9 @@ class MonthlyBackfill:
             if period != stored or (period.month.year, period.month.month) in redo:
                 pending.append(period)
         if pending:
+            self._store.claim(TABLE)
+            if not recorded.exists():
+                recorded.write_bytes(self._criteria)
             self._write(pending)
         return [period.month for period in pending]
 
@@ -80,6 +89,16 @@ class MonthlyBackfill:
             return no_rows(self._store.spark, schema)
         return self._store.read(TABLE, schema)
 
+    @property
+    def _criteria(self) -> bytes:
+        study = replace(self._study, criteria={"consent", *self._study.criteria})
+        settings = {
+            name: value if isinstance(value, int) else sorted(set(value))
+            for name, value in asdict(study).items()
+            if not isinstance(value, date)
+        }
+        return json.dumps(settings, indent=2).encode()
+
     def _write(self, periods: list[Period]) -> None:
         months = ", ".join(f"DATE '{period.month}'" for period in periods)
         visits = self._warehouse.visits.where(f"{first_of_month('start_date')} IN ({months})")
@@ -94,13 +113,13 @@ class MonthlyBackfill:
                 self._store.write(f"{TABLE}/{MONTH}={period.month}", rows.limit(0))
         self._store.write_partitions(TABLE, _with_month(rows).hint("rebalance", MONTH), MONTH)
         for period in periods:
-            marker = f"{_FINISHED}{period.start:{_STAMP}}_{period.end:{_STAMP}}"
+            marker = f"{FINISHED}{period.start:{_STAMP}}_{period.end:{_STAMP}}"
             (self._folder(period.month) / marker).touch()
 
     def _finished_period(self, month: date) -> Period | None:
         for name in self._folder(month).names():
-            if name.startswith(_FINISHED):
-                stamps = name.removeprefix(_FINISHED).split("_")
+            if name.startswith(FINISHED):
+                stamps = name.removeprefix(FINISHED).split("_")
                 return Period(*(datetime.strptime(stamp, _STAMP) for stamp in stamps))
         return None
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import asdict
 from functools import reduce
@@ -15,12 +14,13 @@ from wardline.operators.joins import lookup
 from wardline.plans.cohort import STANDARD_STUDY, Study
 from wardline.plans.consent import PAIR
 from wardline.plans.extract import EVERYTHING, Extract, Selection
-from wardline.session import side_by_side
+from wardline.sources.delivery import deliver, delivered_tables
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 
+EXTRACT = "cohort extract"
 FACT_EXPORT = "cohort_facts"
-MANIFEST = "_manifest.json"
+RECORD = "record"
 
 
 def write_extract(
@@ -29,21 +29,18 @@ def write_extract(
     study: Study = STANDARD_STUDY,
     selection: Selection = EVERYTHING,
 ) -> dict[str, DataFrame]:
-    """Write the selected tables, replacing earlier ones, and return them as stored.
+    """Write the selected tables in place of an earlier extract, and return them as stored.
 
-    The tables are written side by side. None of them holds a pseudonym or a consent mark. Beside
-    them, ``_manifest.json`` says what was asked for and whether the delivery is complete.
+    None of them holds a pseudonym or a consent mark. The manifest says what was asked for; see
+    :func:`wardline.sources.delivery.deliver`.
     """
     tables = Extract(warehouse, study).tables(selection)
-    _write_manifest(store, study, selection, complete=False)
-    stored = side_by_side(warehouse.spark, lambda name: store.write(name, tables[name]), tables)
-    _write_manifest(store, study, selection, complete=True)
-    return dict(zip(tables, stored))
+    return deliver(store, EXTRACT, tables, study=asdict(study), selection=asdict(selection))
 
 
-def _write_manifest(store: TableStore, study: Study, selection: Selection, complete: bool) -> None:
-    manifest = {"complete": complete, "study": asdict(study), "selection": asdict(selection)}
-    (store.folder / MANIFEST).write_bytes(json.dumps(manifest, default=str, indent=2).encode())
+def read_extract(store: TableStore) -> dict[str, DataFrame]:
+    """The tables of a stored extract, whatever their format; none if the folder holds none."""
+    return {name: store.holding(name).read(name) for name in delivered_tables(store, EXTRACT)}
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,6 +71,6 @@ def export_facts(
     carries_pseudonym = contains_ignoring_case("concept_cd", codes.BILLING_PSEUDONYM_STEM)
     facts = lookup(extract.facts, extract.cohort.select(*PAIR), PAIR, "left_semi")
     released = facts.where(f"NOT {carries_pseudonym}").selectExpr(
-        "*", f"{codes.RECORD_NAME} AS record"
+        "*", f"{codes.RECORD_NAME} AS {RECORD}"
     )
-    return store.write(FACT_EXPORT, released, partition_by="record").drop("record")
+    return store.write(FACT_EXPORT, released, partition_by=RECORD).drop(RECORD)

@@ -2,92 +2,166 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from wardline.functions.text import identifier
+from wardline.jobs import backfill
+from wardline.jobs.extract import EXTRACT, FACT_EXPORT, RECORD
 from wardline.operators.grouping import aggregate, repeat_rows
 from wardline.operators.joins import lookup
 from wardline.plans import consent, extract
 from wardline.plans.consent import PAIR
 from wardline.session import side_by_side
+from wardline.sources.delivery import delivered_tables
 from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
+from wardline.streaming import consent_gate
 
 REMOVAL_LOG = "removal_log"
 
-_DEPENDENT_TABLES = (extract.ENCOUNTERS, *extract.DETAIL_TABLES)
+_WITH_PATIENTS = (extract.COHORT, extract.ENCOUNTERS)
 _REPEATED_PER_PATIENT = (extract.INPATIENT_DIAGNOSES, extract.DEPARTMENT_STAYS, extract.PROCEDURES)
 
+# The consented tables of other jobs, and the columns by which they are partitioned.
+_PARTITIONED = {
+    FACT_EXPORT: RECORD,
+    backfill.TABLE: backfill.MONTH,
+    consent_gate.RESEARCH_FACTS: consent_gate.BATCH,
+}
+
+
+def purgeable_tables(store: TableStore) -> list[str]:
+    """The folder's tables that hold consented rows, and that a purge therefore covers."""
+    delivered = [name for name in delivered_tables(store, EXTRACT) if name != extract.ATTRITION]
+    return [*delivered, *filter(store.exists, _PARTITIONED)]
+
 
 def purge_withdrawn(warehouse: Warehouse, store: TableStore) -> DataFrame:
-    """Remove from a stored extract all that the register now blocks, and return the removal log.
+    """Remove from a folder all that the register now blocks, and return the removal log.
 
-    Afterwards the tables are as if the register had always been as it is now. Only the attrition
-    counts keep describing the extract as it was made. A fact export is not among the tables and
-    has to be made again.
+    This covers an extract of any tables and format, a fact export, a monthly backfill and the
+    store of the consent gate. Afterwards they are as if the register had always been as it is now.
+    Only the attrition counts keep describing the extract as it was made. An extract of detail
+    tables alone names no patient, so it loses every encounter of which any patient is blocked.
 
-    The log has one row per cohort row that any purge has removed: ``blocked_since``, whether the
-    encounter has no cohort row left, and how many emergency diagnoses went with it. It holds no
-    pseudonyms. A purge is logged before it is carried out, so the next run can complete it.
+    The log has one row per encounter and patient that any purge has removed: ``blocked_since``,
+    whether the encounter has no patient left, and how many emergency diagnoses went with it. It
+    holds no pseudonyms. A purge is logged before it is carried out, so a later run can finish it.
     """
-    for table in (REMOVAL_LOG, *_DEPENDENT_TABLES, extract.COHORT):
-        store.recover(table)
-    log = store.read(REMOVAL_LOG) if store.has_changes(REMOVAL_LOG) else None
+    tables = purgeable_tables(store)
+    if not tables:
+        raise FileNotFoundError(f"{store.folder.path} holds no table that can be purged")
+    for table in (REMOVAL_LOG, *tables):
+        store.holding(table).recover(table)
+    logs = store.holding(REMOVAL_LOG)
+    log = logs.read(REMOVAL_LOG) if logs.has_changes(REMOVAL_LOG) else None
     last = 0 if log is None else log.selectExpr("coalesce(max(purge), 0)").first()[0]
     if last:
-        _carry_out(store, log.where(f"purge = {last}"), f"purge-{last}")
+        _carry_out(store, tables, log.where(f"purge = {last}"), f"purge-{last}")
 
     change = f"purge-{last + 1}"
-    numbered = _removals(warehouse, store).selectExpr("*", f"{last + 1} AS purge")
+    numbered = _removals(warehouse, store, tables).selectExpr("*", f"{last + 1} AS purge")
     removals = materialize(numbered, "removals")
     has_removals = not removals.isEmpty()
     if log is None:
-        store.write(REMOVAL_LOG, removals)
-        store.mark_done(REMOVAL_LOG, "created")
+        logs.write(REMOVAL_LOG, removals)
+        logs.mark_done(REMOVAL_LOG, "created")
     elif has_removals:
-        store.rewrite(REMOVAL_LOG, log.unionByName(removals), change=change)
+        logs.rewrite(REMOVAL_LOG, log.unionByName(removals), change=change)
     if has_removals:
-        _carry_out(store, removals, change)
-    return store.read(REMOVAL_LOG, removals.schema).drop("purge")
+        _carry_out(store, tables, removals, change)
+    return logs.read(REMOVAL_LOG, removals.schema).drop("purge")
 
 
-def _removals(warehouse: Warehouse, store: TableStore) -> DataFrame:
-    pairs = store.read(extract.COHORT).select(*PAIR)
+def _removals(warehouse: Warehouse, store: TableStore, tables: Sequence[str]) -> DataFrame:
+    members = _member_table(tables)
+    in_extract = _read(store, members) if members else _blocked_details(warehouse, store, tables)
+    beside = [_read(store, table).select(*PAIR) for table in tables if table in _PARTITIONED]
+    pairs = in_extract = in_extract.select(*PAIR)
+    if beside:
+        pairs = materialize(reduce(DataFrame.union, beside, in_extract).distinct(), "pairs")
     blocked = consent.exclusions(pairs, warehouse).select(*PAIR, "blocked_since")
-    outcome = _affected_encounters(pairs, blocked)
-    diagnoses = "0L"
-    if store.exists(extract.EMERGENCY_DIAGNOSES):
-        stored = aggregate(store.read(extract.EMERGENCY_DIAGNOSES), ["encounter_num"], n="count(1)")
-        outcome, diagnoses = outcome.join(stored, "encounter_num", "left"), "coalesce(n, 0)"
+    blocked = materialize(blocked, "blocked")
+
+    outcome, diagnoses = _affected_encounters(pairs, blocked), "0L"
+    if extract.EMERGENCY_DIAGNOSES in tables:
+        gone = _affected_encounters(in_extract, blocked).where("kept = 0")
+        stored = _read(store, extract.EMERGENCY_DIAGNOSES)
+        counts = aggregate(stored, ["encounter_num"], n="count(1)")
+        lost = counts.join(gone, "encounter_num", "left_semi")
+        outcome, diagnoses = outcome.join(lost, "encounter_num", "left"), "coalesce(n, 0)"
     return lookup(blocked, outcome, ["encounter_num"]).selectExpr(
-        *blocked.columns,
-        "kept = 0 AS encounter_gone",
-        f"if(kept = 0, {diagnoses}, 0) AS diagnoses_removed",
+        *blocked.columns, "kept = 0 AS encounter_gone", f"{diagnoses} AS diagnoses_removed"
     )
 
 
-def _carry_out(store: TableStore, removals: DataFrame, change: str) -> None:
-    """Apply logged removals to each table once. The cohort, which the others rely on, goes last."""
-    if store.is_done(extract.COHORT, change):
+def _blocked_details(warehouse: Warehouse, store: TableStore, tables: Sequence[str]) -> DataFrame:
+    """The blocked pairs of the encounters that occur in the detail tables."""
+    details = [_read(store, table) for table in tables if table in extract.DETAIL_TABLES]
+    pairs = consent.filed_pairs(warehouse.facts)
+    if not details:
+        return pairs.limit(0)
+    encounters = reduce(DataFrame.union, (rows.select("encounter_num") for rows in details))
+    pairs = lookup(pairs, encounters.distinct(), ["encounter_num"], "left_semi")
+    return materialize(consent.exclusions(pairs, warehouse), "pairs")
+
+
+def _carry_out(store: TableStore, tables: Sequence[str], removals: DataFrame, change: str) -> None:
+    """Apply logged removals to each table once. The one that the details rely on goes last."""
+    if store.is_done(REMOVAL_LOG, f"{change}-applied"):
         return
-    removed = removals.select(*PAIR)
-    affected = _affected_encounters(store.read(extract.COHORT), removed)
+    removed, members = removals.select(*PAIR), _member_table(tables)
+    affected = _affected_encounters(_read(store, members) if members else removed, removed)
 
     def purge(table: str) -> None:
-        if not store.exists(table) or store.is_done(table, change):
+        if store.is_done(table, change):
             return
-        rows = store.read(table)
+        if table in _PARTITIONED:
+            _purge_partitions(store.holding(table), table, removed)
+            return
+        rows = _read(store, table)
         if table in _REPEATED_PER_PATIENT:
             kept = _with_fewer_copies(rows, affected)
         elif table in extract.DETAIL_TABLES:
             kept = lookup(rows, affected.where("kept = 0"), ["encounter_num"], "left_anti")
         else:
             kept = lookup(rows, removed, PAIR, "left_anti")
-        store.rewrite(table, kept, change=change)
+        store.holding(table).rewrite(table, kept, change=change)
+
+    side_by_side(store.spark, purge, [table for table in tables if table != members])
+    if members:
+        purge(members)
+    store.mark_done(REMOVAL_LOG, f"{change}-applied")
+
+
+def _purge_partitions(store: TableStore, table: str, removed: DataFrame) -> None:
+    """Rewrite only the partitions that hold removed rows. A finished month stays finished."""
+    column, rows = _PARTITIONED[table], store.read(table)
+    if column not in rows.columns:
+        return
+
+    def purge(partition: str) -> None:
+        folder = store.folder / partition
+        markers = [name for name in folder.names() if name.startswith(backfill.FINISHED)]
+        store.rewrite(partition, lookup(store.read(partition), removed, PAIR, "left_anti"))
+        for marker in markers:
+            (folder / marker).touch()
+
+    touched = lookup(rows, removed, PAIR, "left_semi").select(column).distinct().collect()
+    side_by_side(store.spark, purge, [f"{table}/{column}={value}" for (value,) in touched])
+
+
+def _member_table(tables: Sequence[str]) -> str | None:
+    """The table of the extract that lists its encounters with their patients, if it has one."""
+    return next((table for table in _WITH_PATIENTS if table in tables), None)
+
 
-    side_by_side(store.spark, purge, _DEPENDENT_TABLES)
-    purge(extract.COHORT)
+def _read(store: TableStore, table: str) -> DataFrame:
+    return store.holding(table).read(table)
 
 
 def _affected_encounters(cohort: DataFrame, removed: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.jobs.backfill import MonthlyBackfill, monthly_summary
 from wardline.jobs.extract import export_facts, summarize, write_extract
 from wardline.jobs.refresh import RefreshedEncounters, imported_between
+from wardline.jobs.release import StudyKey, linkage, release_extract
 from wardline.plans.cohort import STANDARD_STUDY, Study
-from wardline.plans.extract import ENCOUNTERS, Selection
+from wardline.plans.extract import DETAIL_TABLES, ENCOUNTERS, Selection
 from wardline.sources.store import open_store
 from wardline.sources.warehouse import Warehouse
 
@@ -29,6 +30,9 @@ CARDIORESPIRATORY_STUDY = Study(
 
 LOAD_CUTOFFS = (date(2023, 7, 1), date(2024, 7, 1))
 
+# No secret, and so only for releases that never leave scratch space.
+_TRIAL_KEY = "a key for trial runs"
+
 
 def cohort_extract_job(
     spark: SparkSession, folder: str, study: Study = STANDARD_STUDY, output: str | None = None
@@ -58,6 +62,22 @@ def cohort_fact_export(
     return export_facts(Warehouse.in_folder(spark, folder), open_store(spark, output), study)
 
 
+def extract_release_job(
+    spark: SparkSession,
+    folder: str,
+    study: Study = STANDARD_STUDY,
+    study_key: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Release a study's six analysis tables de-identified, and list the aliases for their owner."""
+    if output and not study_key:
+        raise ValueError("a release to an output folder needs a secret study key")
+    key, selection = StudyKey(study_key or _TRIAL_KEY), Selection([ENCOUNTERS, *DETAIL_TABLES])
+    extract = write_extract(Warehouse.in_folder(spark, folder), open_store(spark), study, selection)
+    release = release_extract(extract, key, open_store(spark, output))
+    return linkage(extract[ENCOUNTERS], key, release)
+
+
 def extract_incremental_refresh(
     spark: SparkSession,
     folder: str,
