@@ -50,6 +50,15 @@ def test_signatures_within_the_guaranteed_distance_share_a_key():
         assert np.isin(minhash.index_keys(other), keys).any()
 
 
+def test_only_the_first_shared_key_reports_a_pair():
+    for changes in range(6):
+        texts = [prose(changes, 100), changed(prose(changes, 100), 0, changes)]
+        one, other = np.split(minhash.ShingleSets.of(pa.array(texts), 2).signatures(), 2)
+        shared = np.intersect1d(minhash.index_keys(one), minhash.index_keys(other)).tolist()
+        reporting = [key for key in shared if minhash.distances(one, other, key) < minhash.SYMBOLS]
+        assert reporting == shared[:1] != shared
+
+
 def test_signature_distances_of_borderline_pairs_are_binomial():
     texts = [" ".join(f"{i}-{j}" for j in range(s, s + 90)) for i in range(2000) for s in (0, 10)]
     signatures = minhash.ShingleSets.of(pa.array(texts), 1).signatures()

@@ -104,14 +104,23 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view("<i8").reshape(-1, SYMBOLS)
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of differing symbols between each of the left and each of the right signatures."""
+def distances(left: np.ndarray, right: np.ndarray, first_key: int | None = None) -> np.ndarray:
+    """The number of differing symbols between each of the left and each of the right signatures.
+
+    If all of them share a key, it can be named as ``first_key``. A pair that also shares an
+    earlier key then counts as differing everywhere, so that only one bucket reports it.
+    """
     result = np.empty((len(left), len(right)), np.uint8)
     step = max(_MATRIX_CELLS // max(right.size, 1), 1)
     for first in range(0, len(left), step):
         differs = left[first : first + step, None, :] != right
-        per_chunk = np.bitwise_count(differs.view(np.uint64))
-        result[first : first + step] = per_chunk.sum(axis=2, dtype=np.uint8)
+        errors = np.bitwise_count(differs.view(np.uint64))
+        found = errors.sum(axis=2, dtype=np.uint8, out=result[first : first + step])
+        if first_key is not None:
+            chunk, position = divmod(first_key >> 56, CHUNK_SYMBOLS)
+            found[(errors[:, :, :chunk] <= 1).any(axis=2)] = SYMBOLS
+            if position:
+                found[errors[:, :, chunk] == 0] = SYMBOLS
     return result
 
 

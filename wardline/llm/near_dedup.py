@@ -14,9 +14,10 @@ No bucket is capped and no candidate is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from wardline.operators.joins import lookup
 
 _PORTION_BYTES = 512 * 1024
 _MAX_MISS_PROBABILITY = 0.01
+_BLOCKS = ["block", "other_block"]
 
 
 @dataclass(frozen=True)
@@ -208,16 +210,16 @@ def _open_comparisons(members: DataFrame, parted: DataFrame, nearness: Nearness)
         f"ceil((size - main.size) / {nearness.tile_nodes}) AS outer_strips",
         f"ceil(size / {nearness.tile_nodes}) AS strips",
     )
-    # A bucket is cut into strips, with the nodes outside its main part in the first ones. A tile
-    # pairs the outsiders of one strip with all nodes of another.
+    # A tile pairs a strip of the nodes outside a bucket's main part with a strip of all its nodes.
+    # Strips consist of whole blocks, so that a tile has few pairs of blocks to report.
     in_strips = (
         lookup(members, divided, ["key"], "inner")
         .join(parted.select("node", "part", "block", "signature"), "node")
         .selectExpr("*", "part <> main_part AS is_outside")
         .selectExpr(
             "*",
-            "if(is_outside, pmod(xxhash64(node), outer_strips), -1) AS left_strip",
-            "pmod(xxhash64(node), strips) AS right_strip",
+            "if(is_outside, pmod(xxhash64(block), outer_strips), -1) AS left_strip",
+            "pmod(xxhash64(block), strips) AS right_strip",
         )
     )
     as_right = "transform(sequence(0L, outer_strips - 1), strip -> strip * strips + right_strip)"
@@ -233,20 +235,16 @@ def _open_comparisons(members: DataFrame, parted: DataFrame, nearness: Nearness)
 
     def close_blocks(batches: corpus.Batches) -> corpus.Batches:
         for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
-            for tile in _tiles_with_candidates(batch, nearness):
-                blocks, block_of = np.unique(tile.field("block").to_numpy(), return_inverse=True)
-                lefts, rights = np.nonzero(tile.candidates)
-                lefts, rights = tile.left[lefts], tile.right[rights]
-                needs = np.zeros((len(block_of), len(blocks)), bool)
-                needs[lefts, block_of[rights]] = needs[rights, block_of[lefts]] = True
-                askers, wanted = np.nonzero(needs)
-                found.append(np.stack([tile.field("node").to_numpy()[askers], blocks[wanted]]))
-            pairs = pa.table(list(np.concatenate(found, axis=1)), ["node", "other_block"])
-            yield from pairs.group_by(pairs.column_names).aggregate([]).to_batches()
+            tiles = _tiles_with_candidates(batch, nearness, batch["tile"].field("key").to_pylist())
+            needs = np.concatenate([np.empty((3, 0), np.int64), *map(_needs, tiles)], axis=1)
+            table = pa.table(list(needs), ["node", *_BLOCKS])
+            lists = table.group_by(_BLOCKS, use_threads=False).aggregate([("node", "distinct")])
+            yield from lists.rename_columns([*_BLOCKS, "nodes"]).to_batches()
 
-    tiles = _gathered(tiled, "block")
-    return corpus.map_batches(tiles, close_blocks, "node long, other_block long").distinct()
+    fields = "block long, other_block long, nodes array<long>"
+    reported = corpus.map_batches(_gathered(tiled, "block"), close_blocks, fields)
+    merged = aggregate(reported, _BLOCKS, nodes="array_distinct(flatten(collect_list(nodes)))")
+    return merged.selectExpr("explode(nodes) AS node", "other_block")
 
 
 def _confirmed(tiled: DataFrame, nearness: Nearness) -> DataFrame:
@@ -256,7 +254,7 @@ def _confirmed(tiled: DataFrame, nearness: Nearness) -> DataFrame:
     def confirm(batches: corpus.Batches) -> corpus.Batches:
         for batch in batches:
             found = [np.empty((2, 0), np.int64)]
-            for tile in _tiles_with_candidates(batch, nearness):
+            for tile in _tiles_with_candidates(batch, nearness, repeat(None)):
                 sets = ShingleSets.of(tile.field("text"), nearness.shingle_words)
                 common = sets.intersections(tile.left, tile.right)
                 union = sets.sizes[tile.left, None] + sets.sizes[tile.right] - common
@@ -271,7 +269,7 @@ def _gathered(tiled: DataFrame, payload: str) -> DataFrame:
     """One row per tile. Its size is bounded by the way that tiles are cut."""
     member = f"struct(node, part, is_left, is_right, signature, {payload})"
     rows = tiled.selectExpr("tile", f"{member} AS member").repartition("tile")
-    return aggregate(rows, ["tile"], members="collect_list(member)").select("members")
+    return aggregate(rows, ["tile"], members="collect_list(member)")
 
 
 @dataclass(frozen=True)
@@ -287,8 +285,13 @@ class _Tile:
         return self.members.field(name)
 
 
-def _tiles_with_candidates(batch: pa.RecordBatch, nearness: Nearness) -> Iterator[_Tile]:
-    """The tiles in which members of different parts have close signatures."""
+def _tiles_with_candidates(
+    batch: pa.RecordBatch, nearness: Nearness, keys: Iterable[int | None]
+) -> Iterator[_Tile]:
+    """The tiles in which members of different parts have close signatures.
+
+    A tile of a bucket, given by its key, answers only for the pairs that meet there first.
+    """
     limit = max(minhash.plausible_distance(nearness.similarity), minhash.GUARANTEED_DISTANCE)
     members, offsets = arrays.list_parts(batch["members"])
     signatures = _signature_rows(members.field("signature"))
@@ -296,14 +299,26 @@ def _tiles_with_candidates(batch: pa.RecordBatch, nearness: Nearness) -> Iterato
         members.field(name).to_numpy(zero_copy_only=False)
         for name in ("part", "is_left", "is_right")
     )
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    for start, stop, key in zip(offsets[:-1].tolist(), offsets[1:].tolist(), keys):
         left, right = (side[start:stop].nonzero()[0] + start for side in (is_left, is_right))
-        candidates = minhash.distances(signatures[left], signatures[right]) <= limit
+        candidates = minhash.distances(signatures[left], signatures[right], key) <= limit
         candidates &= parts[left, None] != parts[right]
         if candidates.any():
             yield _Tile(members[start:stop], left - start, right - start, candidates)
 
 
+def _needs(tile: _Tile) -> np.ndarray:
+    """Three rows: a node, its block, and a block in which it has a candidate."""
+    blocks, block_of = np.unique(tile.field("block").to_numpy(), return_inverse=True)
+    lefts, rights = np.nonzero(tile.candidates)
+    lefts, rights = tile.left[lefts], tile.right[rights]
+    needs = np.zeros((len(block_of), len(blocks)), bool)
+    needs[lefts, block_of[rights]] = needs[rights, block_of[lefts]] = True
+    members, wanted = np.nonzero(needs)
+    nodes = tile.field("node").to_numpy()[members]
+    return np.stack([nodes, blocks[block_of[members]], blocks[wanted]])
+
+
 def _spanning_forest(tile: _Tile, linked: np.ndarray) -> np.ndarray:
     """Two rows of member numbers: as few of the links as connect the same parts."""
     component = tile.field("part").to_numpy().copy()
