@@ -251,6 +251,14 @@ class TestGraphs:
         assert_same_rows(result, [(node, *label) for node, label in best.items()])
         assert len(passes) <= 20
 
+    def test_a_ladder_is_climbed_while_labels_are_merged(self, spark, monkeypatch):
+        monkeypatch.setattr(graphs, "_PASSES_PER_MERGE", 2)
+        links = [*((n, n + 2) for n in range(10)), *((n, n + 1) for n in range(0, 12, 2))]
+        result = graphs.nearest_sources(
+            table(spark, "node long, other long", links), table(spark, "node long", [(0,)])
+        )
+        assert_same_rows(result, [(node, (node + 1) // 2, 0) for node in range(12)])
+
     def test_a_long_chain_of_double_pseudonyms_takes_few_passes(self, spark, passes):
         holders = [(n + end, f"{kind}{n}") for n in range(200) for kind in "ab" for end in (0, 1)]
         blocked = table(spark, "patient_num long", [(0,)])

@@ -16,6 +16,7 @@ from wardline import Database, TableStore, Warehouse
 from wardline.jobs.copy import copy_table
 from wardline.quality.queries import warehouse_schema_check
 from wardline.sources import scratch
+from wardline.sources.files import Location
 from wardline.sources.literals import literal_rows
 from wardline.sources.merged import MergedTable, range_bucket
 from wardline.sources.schemas import SCHEMAS, SchemaError, conform
@@ -293,6 +294,14 @@ class TestScratch:
         assert stored.count() == 3
         assert all(str(tmp_path) in file for file in stored.inputFiles())
 
+    def test_only_a_scratch_table_can_be_discarded(self, spark, odd_warehouse):
+        stored = scratch.materialize(spark.range(3), "numbers")
+        file = Location(spark, stored.inputFiles()[0])
+        scratch.discard(stored)
+        assert not file.exists()
+        with pytest.raises(KeyError):
+            scratch.discard(odd_warehouse.visits)
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import discard, materialize
 
 _JUMPS_PER_PASS = 4
 _PASSES_PER_MERGE = 16
@@ -35,7 +35,10 @@ def reachable_pairs(steps: DataFrame) -> DataFrame:
             .selectExpr("origin AS node", "target", f"distance + {reach} AS distance")
         )
         paths = aggregate(known.unionByName(longer), ["node", "target"], distance="min(distance)")
-        known, reach = materialize(paths, "paths"), 2 * reach
+        shorter, known = known, materialize(paths, "paths")
+        if reach > 1:
+            discard(shorter)
+        reach *= 2
     return known
 
 
@@ -53,13 +56,15 @@ def component_roots(links: DataFrame) -> DataFrame:
         both_ends = lookup(
             lookup(links, parents, ["node"]), parents.toDF("other", "other_parent"), ["other"]
         )
-        links = _settle(
+        moved = _settle(
             both_ends.selectExpr(
                 "if(other = parent, node, parent) AS node",
                 "coalesce(other_parent, other) AS other",
                 "other <> parent OR other_parent IS NOT NULL AS moved",
             )
         )
+        discard(links)
+        links = moved
     return links.selectExpr("node", "other AS root")
 
 
@@ -89,7 +94,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     while not improved.isEmpty():
         # A pass stores only the labels that it improves, and they are merged now and then.
         if len(found) > _PASSES_PER_MERGE:
-            found = [materialize(_keep_nearest(reduce(DataFrame.union, found)), "labels")]
+            merged = materialize(_keep_nearest(reduce(DataFrame.union, found[:-1])), "labels")
+            discard(*found[:-1])
+            found = [merged, improved]
         offers = lookup(bridges, improved.withColumnRenamed("node", "head"), ["head"], "inner")
         offers = _keep_nearest(offers.selectExpr("node", "distance + length AS distance", "source"))
         known = reduce(DataFrame.union, found).selectExpr("node AS at", "(distance, source) AS old")
@@ -114,12 +121,11 @@ def _corridor_exits(directed: DataFrame, sources: DataFrame) -> DataFrame:
     neighbours = aggregate(directed, ["node"], degree="count(1)", a="min(other)", b="max(other)")
     corridors = neighbours.where("degree = 2").join(sources, "node", "left_anti")
     both_ways = "array(struct(a AS entrance, b AS head), struct(b AS entrance, a AS head))"
-    exits = corridors.selectExpr(
+    first_links = corridors.selectExpr(
         "node", f"inline({both_ways})", "node AS came_from", "1L AS length", "true AS moving"
     )
-    moving_before = None
+    exits, moving_before = materialize(first_links, "exits"), None
     while True:
-        exits = materialize(exits, "exits")
         moving = exits.where("moving").count()
         # When no further walk has come to rest, the others circle in rings that have no exit.
         if moving in (0, moving_before):
@@ -127,7 +133,8 @@ def _corridor_exits(directed: DataFrame, sources: DataFrame) -> DataFrame:
         moving_before, walks = moving, exits
         for _ in range(_JUMPS_PER_PASS):
             walks = _jump(walks, exits)
-        exits = walks
+        nearer, exits = exits, materialize(walks, "exits")
+        discard(nearer)
 
 
 def _jump(walks: DataFrame, exits: DataFrame) -> DataFrame:

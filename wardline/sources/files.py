@@ -78,23 +78,24 @@ class Location:
         """Leave an empty marker file."""
         self.write_bytes(b"")
 
+    def own_folder(self, label: str) -> OwnFolder:
+        """Make a new subfolder."""
+        folder = OwnFolder(self._spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+        self._file_system.mkdirs(folder._hadoop_path)
+        return folder
+
     def session_folder(self, label: str) -> Location:
         """Make a new subfolder that goes away when the application ends."""
-        folder = self._new_folder(label)
+        folder = self.own_folder(label)
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
     @contextmanager
     def staging_folder(self, label: str) -> Iterator[Location]:
         """Make a new subfolder that goes away after the block, but stays if the block fails."""
-        folder = self._new_folder(label)
+        folder = self.own_folder(label)
         yield folder
-        self._file_system.delete(folder._hadoop_path, True)
-
-    def _new_folder(self, label: str) -> Location:
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
-        return folder
+        folder.remove()
 
     @cached_property
     def _hadoop_path(self):
@@ -103,3 +104,10 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Location):
+    """A folder that this run has made. No other location can be removed."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

@@ -11,14 +11,16 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.sources.files import Location, PathLike
+from wardline.sources.files import Location, OwnFolder, PathLike
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 
@@ -46,15 +48,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Compared with ``checkpoint()``, later steps read only the columns they need and the planner
     sees the table's real size when it chooses a join.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    spark = rows.sparkSession
+    folder = Location(spark, _application_folder(spark)).own_folder(label)
+    table = _written(rows, (folder / "table").path)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables from :func:`materialize` that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for one block, as suits an application that never ends."""
-    spark = rows.sparkSession
-    with Location(spark, _application_folder(spark)).staging_folder(label) as folder:
-        yield _written(rows, (folder / "table").path)
+    table = materialize(rows, label)
+    yield table
+    discard(table)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
