@@ -24,6 +24,13 @@ def test_code_switched_text_is_cut_where_its_language_changes(spark, tagger):
     assert (found.lang_pred, found.score) == ("ol", pytest.approx(0.6, abs=0.03))
 
 
+def test_a_mixture_of_known_languages_is_kept_unless_others_are_wanted(spark, tagger):
+    mixture = " ".join(prose("new", 20 + (lang == "ol"), lang) for lang in SYLLABLES)
+    rows = documents(spark, [(1, mixture), (2, prose("new", 20, "ka")), (3, "42")])
+    assert_same_rows(keep_identified(rows, tagger).select("doc_id"), [(1,), (2,)])
+    assert_same_rows(keep_identified(rows, tagger, ["ka"]).select("doc_id"), [(2,)])
+
+
 def test_transitions_are_learned(tagger):
     assert (tagger.crf.transition.argmax(axis=1) == range(3)).all()
 

@@ -107,13 +107,13 @@ def map_groups(
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared scratch folder, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(rows, label)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, label)
     finally:
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def numbered(rows: DataFrame, label: str) -> DataFrame:

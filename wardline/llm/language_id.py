@@ -6,6 +6,7 @@ list it, and learns how readily one language follows another.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from wardline.llm.words import Features, Words
 UNDETERMINED = "und"
 
 _FIELDS = (
-    "lang_pred string, score double, n_words long, "
+    "lang_pred string, score double, confidence double, n_words long, "
     "spans array<struct<start: int, end: int, lang: string>>"
 )
 _PORTION_BYTES = 1024 * 1024
@@ -48,6 +49,7 @@ class LanguageTagger:
         marginals = self.crf.marginals(words)
         names = pa.array([*self.languages, UNDETERMINED])
         shares = arrays.item_sums(marginals, words.offsets) / np.maximum(words.counts, 1)
+        sureness = arrays.item_sums(marginals.max(axis=0), words.offsets)
         is_known = (words.counts > 0) & bool(self.languages)
 
         labels = marginals.argmax(axis=0)
@@ -60,6 +62,7 @@ class LanguageTagger:
         return arrays.as_struct(
             lang_pred=names.take(np.where(is_known, shares.argmax(axis=0), len(self.languages))),
             score=np.where(is_known, shares.max(axis=0).round(9), 0.0),
+            confidence=(sureness / np.maximum(words.counts, 1)).round(9) * is_known,
             n_words=words.counts,
             spans=arrays.as_lists(spans, np.searchsorted(runs, words.offsets)),
         )
@@ -104,8 +107,9 @@ def identify_languages(
     """Label all words of every text, without a shuffle.
 
     Returns the id; ``lang_pred``, the language with the highest expected share of the words;
-    ``score``, that share; ``n_words``; and ``spans``, the runs of one language as code point
-    offsets from 0 with the end excluded.
+    ``score``, that share; ``confidence``, the mean probability of each word's own label;
+    ``n_words``; and ``spans``, the runs of one language as code point offsets from 0 with the end
+    excluded.
 
     A text that is null or has no letter gets ``und`` and score 0, as do all texts if the tagger
     knows no language. Long texts are read whole. A tie goes to the first language in the alphabet.
@@ -118,17 +122,22 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame,
     tagger: LanguageTagger,
-    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
+    min_confidence: float = 0.5,
     *,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose texts have words and at least ``min_score`` in one language.
+    """The rows, unchanged, that are labelled with confidence, mainly in one of ``languages``.
 
-    A tagger that knows no language rejects only the texts without words.
+    By default any learned language will do, and so will any mixture of them. A tagger that knows
+    no language rejects only the texts without words.
     """
     found = tagger.column(text_column)
-    least = min_score if tagger.languages else 0.0
-    return documents.where((found["n_words"] > 0) & (found["score"] >= least))
+    is_kept = found["n_words"] > 0
+    if tagger.languages:
+        is_kept &= found["confidence"] >= min_confidence
+        is_kept &= found["lang_pred"].isin(*(tagger.languages if languages is None else languages))
+    return documents.where(is_kept)
 
 
 def _lexicon(texts: list[str]) -> np.ndarray:
