@@ -8,8 +8,11 @@ length are judged whole, and the operators' docstrings settle null ids and ties.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline import start_session
 from wardline.llm import corpus, exact_dedup, language_id, near_dedup, packing, toxicity
 from wardline.llm.queries import WORD_TOKENIZER, read_table
 from wardline.llm.tokenizing import TextTokenizer
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = corpus.stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="a folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the places of the documents that stay")
+    arguments = parser.parse_args()
+    run(start_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
