@@ -28,6 +28,7 @@ from wardline.llm.minhash import ShingleSets
 from wardline.operators.graphs import component_roots
 from wardline.operators.grouping import aggregate, with_group_totals
 from wardline.operators.joins import lookup
+from wardline.sources.scratch import discard
 
 _PORTION_BYTES = 512 * 1024
 _MAX_MISS_PROBABILITY = 0.01
@@ -100,8 +101,7 @@ def _decide(texts: DataFrame, nearness: Nearness) -> DataFrame:
     fields = (f"best.{name}" for name in (*corpus.ROW_KEY, "n_bytes", "signature"))
     nodes = corpus.stored(first_rows.selectExpr("set_digest", "best.row AS node", *fields), "nodes")
 
-    roots = component_roots(_links(texts, nodes, nearness))
-    rooted = nodes.join(roots, "node", "left").selectExpr(
+    rooted = nodes.join(_roots(texts, nodes, nearness), "node", "left").selectExpr(
         "set_digest",
         "coalesce(root, node) AS root",
         "struct(id IS NULL, id, text_hash, node) AS ranking",
@@ -131,8 +131,8 @@ def _profiles(texts: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
 
-def _links(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    """Confirmed ``(node, other)`` links that connect whatever all links together would connect."""
+def _roots(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
+    """The ``root`` of each ``node`` that confirmed links connect with a smaller one."""
     members = corpus.stored(_bucket_members(nodes), "members")
     hubs = _with_hubs(members, nodes, nearness)
     suspects = lookup(texts, hubs, corpus.ROW_KEY, "inner").dropDuplicates(["node"])
@@ -157,7 +157,9 @@ def _links(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
         "block <= other_block AS is_left",
         "block >= other_block AS is_right",
     )
-    return spokes.unionByName(_confirmed(between_blocks, nearness))
+    roots = component_roots(spokes.unionByName(_confirmed(between_blocks, nearness)))
+    discard(members, suspects, spokes)
+    return roots
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from wardline.llm.huffman import Coded, HuffmanCode, limited_lengths
 from wardline.llm.id_ranges import IdRanges
 from wardline.operators.grouping import aggregate
 from wardline.sources.files import Location, PathLike
+from wardline.sources.scratch import discard
 
 MAX_TOKEN_ID = 2**22 - 1
 
@@ -79,6 +80,7 @@ def write_token_files(
         .write.parquet((target / "documents").path, compression="none")
     )
     (target / "code.bin").write_bytes(_HEADER.pack(_MAGIC, block_tokens) + code.lengths.tobytes())
+    discard(rows)
 
 
 def read_code(spark: SparkSession, folder: PathLike) -> HuffmanCode:
