@@ -24,12 +24,14 @@ from wardline.llm import arrays, corpus
 from wardline.llm.chains import Chain
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import lookup
+from wardline.sources.scratch import discard
 
 END = ""
 """The end token, which no word can spell."""
 
 _ENDINGS = 4096
 _ENDING_BYTES = 3
+_MAX_SHARED_BYTES = 64
 _MIN_SYMBOL_COUNT = 5
 _PRIOR_TOKENS_PER_SYMBOL = 0.25
 _PORTION_BYTES = 4 * 1024 * 1024
@@ -38,7 +40,7 @@ _CELLS_PER_RECURSION = 1_000_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent ``words`` with their ``counts``; the first ``n_own`` are symbols.
+    """The most frequent short ``words`` with their ``counts``; the first ``n_own`` are symbols.
 
     The symbols after those are the endings. Per symbol, ``unseen`` is the count given to a word
     that training has not met, and ``totals`` is that plus the counts of the symbol's words.
@@ -108,6 +110,7 @@ def fit_language_model(
         emission = _shares(emitted + _PRIOR_TOKENS_PER_SYMBOL * len(unigram) * unigram)
         chain = Chain(_shares(starts.ravel() + 1), _shares(steps + 1))
         history.append(float(likelihood.sum()))
+    discard(sequences)
     return LanguageModel(counts, vocabulary, chain, emission, tuple(history))
 
 
@@ -199,8 +202,8 @@ def _vocabulary(counts: DataFrame, own_symbols: int, shared_words: int) -> Vocab
     levels = levels.sort_by([("count", "descending")])
     level_counts, level_words = (column.to_numpy() for column in levels)
     lowest = level_counts[arrays.offsets_of(level_words)[:-1] < shared_words].min(initial=2**62)
-    frequent = counts.where(F.col("count") >= int(lowest)).orderBy(F.desc("count"), "word")
-    frequent = frequent.limit(shared_words).toArrow()
+    frequent = counts.where(f"count >= {lowest} AND octet_length(word) <= {_MAX_SHARED_BYTES}")
+    frequent = frequent.orderBy(F.desc("count"), "word").limit(shared_words).toArrow()
     listed = frequent["count"].to_numpy()
     n_own = min(own_symbols, int(np.count_nonzero(listed >= _MIN_SYMBOL_COUNT)))
 
