@@ -128,7 +128,7 @@ def candidates(
         **{name: f"max({condition})" for name, condition in wanted_facts.items()},
     )
     encounters = visits.drop("patient_num").join(evidence, "encounter_num", "left")
-    rows = lookup(consent.filed_pairs(facts), encounters, ["encounter_num"], "inner")
+    rows = consent.filed_pairs(facts).join(encounters, "encounter_num")
     derived = {
         "age_in_years": completed_years("birth_date", "start_date"),
         "gender": "sex_cd",

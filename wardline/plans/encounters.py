@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from wardline.catalogue import emergency, labels
 from wardline.catalogue.choices import reject_unknown
 from wardline.functions.numbers import band
-from wardline.operators.joins import lookup
 from wardline.operators.pivot import Feature, pivot_facts
 from wardline.plans.cohort import facts_of
 
@@ -35,10 +34,10 @@ def encounter_table(
     rows = cohort.selectExpr(*(f"{value} AS {name}" for name, value in DEMOGRAPHICS.items()))
     features = [feature for name, feature in emergency.FEATURES.items() if name in columns]
     if features:
-        rows = lookup(rows, pivot_facts(facts_of(cohort, facts), features), ["encounter_num"])
+        rows = with_features(rows, facts_of(cohort, facts), features)
     return rows.selectExpr(*columns)
 
 
 def with_features(visits: DataFrame, facts: DataFrame, features: Iterable[Feature]) -> DataFrame:
-    """Add feature columns to a table that has each encounter once. No fact gives null."""
+    """Add feature columns to a table with few rows per encounter. No fact gives null."""
     return visits.join(pivot_facts(facts, features), "encounter_num", "left")
