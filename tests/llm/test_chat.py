@@ -43,7 +43,10 @@ def test_deltas_edits_and_regenerations_are_folded_in_sequence(spark):
 def test_any_roles_and_texts_are_read_back(spark, template):
     draw = random.Random(1)
     bits = [*template.control_strings, *"<|>&#;\n\\$[😀 s/", "&#60;", "&#38;", "60;"]
-    noise = lambda: "".join(draw.choices(bits, k=draw.randrange(8)))
+
+    def noise():
+        return "".join(draw.choices(bits, k=draw.randrange(8)))
+
     chats = [[(draw.choice(["assistant", noise()]), noise()) for _ in range(6)] for _ in range(150)]
     events = [(c, t, t, 0, "message", *chats[c][t]) for c in range(len(chats)) for t in range(6)]
     text = F.col("formatted")

@@ -58,7 +58,7 @@ def test_likeness_in_spark(spark):
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     found = Counter(map(tuple, fingerprint_documents(odd_documents).collect()))
-    alone = lambda text: OrderMinHash().signatures(pa.array([text or ""])).tobytes()
-    assert found == Counter((doc_id, alone(text)) for doc_id, text, *_ in ODD_ROWS)
+    alone = (OrderMinHash().signatures(pa.array([row[1] or ""])).tobytes() for row in ODD_ROWS)
+    assert found == Counter((row[0], own) for row, own in zip(ODD_ROWS, alone))
     assert found[1, bytes(256)] == found[2, bytes(256)] == 1
     assert fingerprint_documents(no_documents).collect() == []

@@ -12,6 +12,8 @@ from tests.llm.texts import ODD_ROWS
 from wardline.llm import queries
 from wardline.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
+LONG_WORDS = ["a" * 1001, " " * 700 + "x", "inter" * 300, "aeeaa" * 99 + "ea" * 200]
+
 
 @pytest.fixture(scope="module")
 def content(tokenizer_dir) -> bytes:
@@ -37,6 +39,11 @@ def test_ids_and_texts_equal_the_librarys(model, library, texts):
     assert decoded == [library.decode(some) for some in ids.to_pylist()]
 
 
+def test_long_words_get_the_librarys_ids_alone_and_together(model, library):
+    texts = [*LONG_WORDS, *("a" * n + "e" * (300 - n) for n in range(1, 30))]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_a_unigram_model_gets_the_path_with_the_best_score(content, byte_fallback):
     # The same pieces, with made-up scores that add up without rounding.
@@ -47,7 +54,7 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(content, byte_fallbac
         del unigram.pieces[3:259]
     for piece in unigram.pieces:
         piece.score = -draw.randrange(8, 80) / 4
-    texts = ["".join(draw.choices("aeinrst  th😀ༀ", k=40)) for _ in range(300)]
+    texts = ["".join(draw.choices("aeinrst  th😀ༀ", k=40)) for _ in range(300)] + LONG_WORDS
     content = unigram.SerializeToString()
     expected = SentencePieceProcessor(model_proto=content).encode(texts)
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected

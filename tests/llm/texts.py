@@ -38,8 +38,8 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def prose(seed: object, words: int, language: str = "ka") -> str:
     draw = random.Random(f"{seed} {language}")
-    spell = lambda: "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4)))
-    return " ".join(spell() for _ in range(words))
+    spelled = (draw.choices(SYLLABLES[language], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -9,6 +9,7 @@ return exactly what merging would.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import pyarrow as pa
 from wardline.llm import arrays
 
 _MEMO_BITS = 21
+_LONG_WORD = 256
+_FEWEST_TOGETHER = 16
 
 
 class PieceLattice:
@@ -52,7 +55,11 @@ class PieceLattice:
         chosen = np.full(len(points), self.none, np.int32)
         for length in np.unique(lengths).tolist():
             starts = stops[lengths == length] - length
-            pointers = self._viterbi(lattice, starts, length)
+            if length > _LONG_WORD and len(starts) < _FEWEST_TOGETHER:
+                alone = (self._viterbi_alone(lattice[start : start + length]) for start in starts)
+                pointers = np.column_stack(list(alone))
+            else:
+                pointers = self._viterbi(lattice, starts, length)
             words, ends = np.arange(len(starts)), np.full(len(starts), length)
             while len(words):
                 pieces = chosen[starts[words] + ends - 1] = pointers[ends, words]
@@ -104,6 +111,24 @@ class PieceLattice:
             best[end], pointers[end] = totals[words, winners], pieces[words, winners]
         return pointers
 
+    def _viterbi_alone(self, lattice: np.ndarray) -> np.ndarray:
+        """The same recursion for one very long word, where an array would hold a single value."""
+
+        @cache
+        def is_barred(left: int, right: int) -> bool:
+            return bool(self._merges and self._merges.bars(np.array([left]), np.array([right]))[0])
+
+        scores, best, pointers = list(self._scores), [np.float32(0)], [self.unknown]
+        for pieces in map(np.ndarray.tolist, lattice):
+            top, winner = np.float32(-np.inf), self.unknown
+            for back, piece in enumerate(pieces, -self._longest):
+                if piece != self.none and not is_barred(pointers[back], piece):
+                    if (total := best[back] + scores[piece]) > top:
+                        top, winner = total, piece
+            best.append(top)
+            pointers.append(winner)
+        return np.array(pointers)
+
 
 class _MergeOrder:
     """Tells which pieces BPE never leaves side by side.
