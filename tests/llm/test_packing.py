@@ -3,9 +3,9 @@ from collections import defaultdict
 from itertools import accumulate
 
 from tests.comparing import assert_same_rows
-from tests.llm.texts import ODD_ROWS, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 from wardline.llm import queries
-from wardline.llm.packing import best_fit, pack, pack_documents
+from wardline.llm.packing import assemble_sequences, best_fit, pack, pack_documents
 from wardline.llm.tokenizing import TextTokenizer
 
 COLUMNS = "doc_id long, n_tokens long, source string, cluster long"
@@ -75,6 +75,24 @@ def test_odd_rows_and_an_empty_table(spark, odd_documents, no_documents):
     assert pack_documents(no_documents, tokenizer).collect() == []
 
 
+def test_assembled_sequences_hold_the_tokens_of_their_pieces(spark):
+    tokenizer = TextTokenizer.load(spark, queries.WORD_TOKENIZER)
+    texts = documents(spark, [(i, prose(i, i)) for i in range(40)])
+    pieces = pack_documents(texts, tokenizer, capacity=50)
+    encoded = texts.select("doc_id", tokenizer.ids(end_id=2).alias("ids"))
+    ids = dict(encoded.collect())
+    expected = [
+        (
+            bin_id,
+            [token for p in held for token in ids[p.doc_id][p.doc_offset :][: p.n_tokens]],
+            [piece.bin_offset for piece in held],
+        )
+        for bin_id, held in checked_bins(pieces.collect(), 50).items()
+    ]
+    assert sum(len(row[1]) for row in expected) == sum(map(len, ids.values()))
+    assert_same_rows(assemble_sequences(pieces, encoded), expected)
+
+
 def test_query_fills_its_sequences(spark, sample_folder):
     pieces = queries.packed_sequences(spark, sample_folder).collect()
     assert len({piece.doc_id for piece in pieces}) == 1000

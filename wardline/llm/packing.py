@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from wardline.llm import corpus
 from wardline.llm.tokenizing import TextTokenizer
+from wardline.operators.grouping import aggregate
+from wardline.operators.joins import lookup
 
 _BINS_PER_GROUP = 2**36
 
@@ -101,6 +103,26 @@ def pack(
     return corpus.map_groups(dealt, "group", pack_group, returns).withColumnRenamed("id", id_column)
 
 
+def assemble_sequences(
+    pieces: DataFrame, encoded: DataFrame, *, id_column: str = "doc_id", ids_column: str = "ids"
+) -> DataFrame:
+    """Fill packed bins from the token ids of documents with distinct ids, end tokens included.
+
+    Returns ``bin_id``, its ``ids``, and as ``offsets`` where each of its pieces begins.
+    """
+    places = pieces.select(
+        corpus.column(id_column).alias("id"), "bin_id", "bin_offset", "doc_offset", "n_tokens"
+    )
+    tokens = encoded.select(corpus.column(id_column), corpus.column(ids_column)).toDF("id", "ids")
+    cut = lookup(places, tokens, ["id"], "inner").selectExpr(
+        "bin_id", "(bin_offset, slice(ids, int(doc_offset) + 1, int(n_tokens)) AS ids) AS piece"
+    )
+    bins = aggregate(cut, ["bin_id"], held="sort_array(collect_list(piece))")
+    return bins.selectExpr(
+        "bin_id", "flatten(array_compact(held.ids)) AS ids", "held.bin_offset AS offsets"
+    )
+
+
 def best_fit(
     sizes: Iterable[int], sources: Iterable[int], clusters: Iterable[int], capacity: int
 ) -> Iterator[tuple[int, int]]:
