@@ -7,7 +7,7 @@ principle some chunk holds at most one of the differences. Each chunk is therefo
 per position that this error may have, and every such pair shares a key.
 
 Pairs farther apart mostly share a key too, since their differences would have to spread evenly to
-avoid it. A pair with J = 0.8 shares none with probability 1.4e-5, and one with J = 0.9 with 2e-12.
+avoid it. A pair with J = 0.8 shares none with probability 1.3e-5, and one with J = 0.9 with 2e-12.
 
 See Li and König, "b-Bit Minwise Hashing", WWW 2010, and Norouzi, Punjani and Fleet, "Fast Search
 in Hamming Space with Multi-Index Hashing", CVPR 2012.
