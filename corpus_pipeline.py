@@ -2,8 +2,8 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the
 input tables. Every stage but the last returns rows of its input, unchanged and with all columns,
-so further columns pass through whatever their names. An empty table stays empty. Texts of any
-length are judged whole, and the operators' docstrings settle null ids and ties.
+so further columns pass through whatever their names and nulls. In every stage an empty table gives
+an empty result, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -19,7 +19,11 @@ from wardline.llm.tokenizing import TextTokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger fitted to ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop what a tagger fitted to ``labels`` scores 0.5 or more.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeated rows fare alike and
+    the id may be null. Null labels are ignored, and without toxic labels every row stays.
+    """
     tagger = toxicity.fit_toxicity_tagger(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     )
@@ -29,24 +33,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or cannot be assigned to the corpus's languages.
 
-    A document's own ``lang`` plays no part in judging it, and may be null.
+    A confidence of exactly 0.5 is enough. Each row is judged by its text alone, so repeated rows
+    fare alike and its id and ``lang`` may be null. If every ``lang`` is null, all texts with
+    letters stay.
     """
     tagger = language_id.fit_language_tagger(read_table(spark, sf_dir, "documents"))
     return language_id.keep_identified(docs, tagger)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, and of repeated rows, keep one: the longest."""
+    """Of texts that differ only in white space, and of repeated rows, keep one: the longest.
+
+    A tie goes to the smallest id, with null last. Null, empty and blank texts are all equal.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    A null id ranks last, and one of repeated rows stays. Null, empty and blank texts all stay.
+    """
     return near_dedup.drop_near_duplicates(docs, near_dedup.Nearness(5, 0.8))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens. A null source conflicts with none."""
+    """Place every document in sequences of 2,048 tokens, and return one row per piece.
+
+    A null or empty text is one end token, and a null source conflicts with none. Rows are placed
+    even if they repeat or have a null id. Of equally tight sequences the oldest is taken.
+    """
     return packing.pack_documents(docs, TextTokenizer.load(spark, WORD_TOKENIZER))
 
 
