@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
@@ -16,19 +17,21 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from wardline.llm import arrays, corpus
-from wardline.sources.files import Location, PathLike
+from wardline.sources.files import PathLike, read_file
 
 PORTION_BYTES = 8 * 1024 * 1024
 
 _WORDS_PER_CALL = 500
 _WHITE_SPACE_PROBE = " A word,\tand  it's\n\n12 more\r\nwords\x0b.\x0cÉté  "
+_LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_CLOSING_MARKS = ".,;:!?"
+_SIMPLE_WORD_PROBE = "The USA, Inc. Été; yes: No!! really?! wait... iPhone.,"
 
 
 def vocabulary_bytes(spark: SparkSession, path: PathLike) -> bytes:
     """Read a URI or a local file. A relative path starts from the folder in ``TOKENIZER_DIR``."""
-    if urlparse(os.fspath(path)).scheme:
-        return Location(spark, path).read_bytes()
-    return Path(os.environ.get("TOKENIZER_DIR", "."), path).read_bytes()
+    is_uri = urlparse(os.fspath(path)).scheme
+    return read_file(spark, path if is_uri else Path(os.environ.get("TOKENIZER_DIR", "."), path))
 
 
 class WordCache:
@@ -37,7 +40,7 @@ class WordCache:
     When it is full, it keeps the words that came first, among which are the frequent ones.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 96 * 1024 * 1024):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 * 1024 * 1024):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
@@ -67,7 +70,8 @@ class WordCache:
 class TextTokenizer:
     """Gives the ids of the ``tokenizers`` library, without special tokens added around a text.
 
-    Where the tokenizer drops white space, words are encoded alone and remembered.
+    Where the tokenizer drops white space, words are encoded alone and remembered. Where it also
+    ignores case and splits off punctuation, so are the parts that words have in common.
     """
 
     def __init__(self, definition: str):
@@ -118,13 +122,22 @@ class TextTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache | None:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        word_by_word = chain.from_iterable(map(self._ids_of, _WHITE_SPACE_PROBE.split()))
-        if any(token.content.split() != [token.content] for token in added):
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(text.split() != [text] for text in added):
             return None
-        if list(word_by_word) != self._ids_of(_WHITE_SPACE_PROBE):
+        if not self._spells(_WHITE_SPACE_PROBE, _WHITE_SPACE_PROBE):
             return None
-        return WordCache(self._encode_words)
+        cache = WordCache(self._encode_words)
+        if any(re.fullmatch(f"[{_LATIN_LETTERS}{_CLOSING_MARKS}]+", text) for text in added):
+            return cache
+        simplified = _simplified(pa.array(_SIMPLE_WORD_PROBE.split())).to_pylist()
+        if not self._spells(_SIMPLE_WORD_PROBE, " ".join(simplified)):
+            return cache
+        return WordCache(lambda words: cache.encode(*arrays.split_words(_simplified(words))))
+
+    def _spells(self, text: str, words: str) -> bool:
+        """Whether a text has the ids that some words have when they are encoded one by one."""
+        return self._ids_of(text) == list(chain.from_iterable(map(self._ids_of, words.split())))
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -137,3 +150,12 @@ class TextTokenizer:
             ids.append(np.array(encoding.ids, np.int32))
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         return arrays.as_lists(np.concatenate(ids), arrays.offsets_of(np.concatenate(lengths)))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case the plain Latin words, and put a space before their closing punctuation."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+    content, offsets = arrays.raw_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), words)
+    spaced = np.insert(content, offsets[:-1] + pc.binary_length(stems).to_numpy(), ord(" "))
+    return arrays.as_binary(spaced, offsets + np.arange(len(offsets))).view(pa.string())
