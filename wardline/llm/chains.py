@@ -17,6 +17,7 @@ import numpy as np
 from wardline.llm.arrays import item_sums
 
 _MAX_LANE = 250
+_STEPS_PER_CHECK = 25
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def _messages(
     steps = min(int(length**0.5) + 1, _MAX_LANE)
     lanes = length // steps + 1
     start = start.astype(evidence.dtype)[:, None]
-    onward = transition.T.astype(evidence.dtype, order="C")
+    onward = np.vstack([transition.T, np.ones(states)]).astype(evidence.dtype, order="C")
     tolerance = 64 * np.finfo(evidence.dtype).eps
 
     padded = np.ones((states, lanes * steps), evidence.dtype)
@@ -85,30 +86,32 @@ def _messages(
     restarts = np.ascontiguousarray(restarts.reshape(lanes, steps).T)
     messages = np.empty_like(weights)
 
-    def advanced(message: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        message = message * weight
-        message /= message.sum(axis=0)
-        return onward @ message
-
-    message = np.repeat(start, lanes, axis=1)
-    for step in range(steps):
-        message[:, restarts[step]] = start
-        messages[step] = message
-        message = advanced(message, weights[step])
-
-    changed = np.arange(lanes)
+    def advanced(
+        message: np.ndarray, weights: np.ndarray, restarts: np.ndarray, out: np.ndarray
+    ) -> np.ndarray:
+        for weight, restart, arriving in zip(weights, restarts, out):
+            arriving[:] = message
+            arriving[:, restart.nonzero()[0]] = start
+            message = onward @ (arriving * weight)
+            # The last row is the total weight before the step.
+            message = message[:-1] * np.reciprocal(message[-1])
+        return message
+
+    message, changed = advanced(start, weights, restarts, messages), np.arange(lanes)
     while len(changed):
         has_successor = changed < lanes - 1
         changed, message = changed[has_successor] + 1, message[:, has_successor]
-        for step in range(steps):
-            message[:, restarts[step, changed]] = start
-            error = np.abs(message - messages[step].take(changed, axis=1))
-            differs = (error > tolerance * message).any(axis=0)
+        for first in range(0, steps, _STEPS_PER_CHECK):
+            some = slice(first, first + _STEPS_PER_CHECK)
+            old = messages[some][-1].take(changed, axis=1)
+            own_weights = weights[some].take(changed, axis=2)
+            new = np.empty_like(own_weights)
+            message = advanced(message, own_weights, restarts[some].take(changed, axis=1), new)
+            messages[some, :, changed] = new
+            differs = (np.abs(new[-1] - old) > tolerance * old).any(axis=0)
             changed, message = changed[differs], message.compress(differs, axis=1)
             if not len(changed):
                 break
-            messages[step][:, changed] = message
-            message = advanced(message, weights[step].take(changed, axis=1))
 
     by_lane[:] = messages.transpose(1, 2, 0)
     return padded[:, :length]

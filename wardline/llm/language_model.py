@@ -35,7 +35,7 @@ _MAX_SHARED_BYTES = 64
 _MIN_SYMBOL_COUNT = 5
 _PRIOR_TOKENS_PER_SYMBOL = 0.25
 _PORTION_BYTES = 4 * 1024 * 1024
-_CELLS_PER_RECURSION = 1_000_000
+_EVIDENCE_BYTES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -249,7 +249,7 @@ def _expected_counts(sequences: DataFrame, chain: Chain, emission: np.ndarray) -
         sums = np.zeros(shape)
         for batch in batches:
             sizes = pc.binary_length(batch["symbols"]).to_numpy() // 2
-            for part in arrays.portions(sizes, _CELLS_PER_RECURSION // states):
+            for part in arrays.portions(sizes, _EVIDENCE_BYTES // shared.value[:, 0].nbytes):
                 content, offsets = arrays.raw_bytes(batch["symbols"][part])
                 symbols = content.view("<u2").astype(np.intp)
                 found = chain.posterior(shared.value.take(symbols, axis=1), offsets // 2)
@@ -277,7 +277,7 @@ def _scores(
     symbols, counts = vocabulary.look_up(distinct)
     assumed = np.where(counts > 0, counts, vocabulary.unseen[symbols])
     score = arrays.item_sums(np.log10(assumed / vocabulary.totals[symbols])[kinds], offsets)
-    for part in arrays.portions(np.diff(offsets), _CELLS_PER_RECURSION // len(emission)):
+    for part in arrays.portions(np.diff(offsets), _EVIDENCE_BYTES // emission[:, 0].nbytes):
         bounds = offsets[part.start : part.stop + 1]
         evidence = emission.take(symbols[kinds[bounds[0] : bounds[-1]]], axis=1)
         score[part] += chain.log_likelihoods(evidence, bounds - bounds[0]) / math.log(10)
