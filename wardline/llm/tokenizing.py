@@ -57,14 +57,11 @@ class WordCache:
             self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
 
-        known, bounds = self._ids.values.to_numpy(), self._ids.offsets.to_numpy()
-        starts, lengths = bounds[places], bounds[places + 1] - bounds[places]
-        kinds = encoded.indices.to_numpy()
-        ids = known[arrays.ranges(starts[kinds], lengths[kinds])]
+        spelled = self._ids.take(places).take(encoded.indices)
         while self._words.nbytes + self._ids.nbytes > self._max_bytes and len(self._words):
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        return arrays.as_lists(ids, arrays.offsets_of(lengths[kinds])[offsets])
+        return arrays.as_lists(spelled.values, spelled.offsets.to_numpy()[offsets])
 
 
 class TextTokenizer:
