@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from wardline.sources.schemas import SCHEMAS
-
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
@@ -24,13 +22,11 @@ _DUCKDB_TYPES = {
 
 
 def duckdb_over(folder: str | Path):
-    """A connection with a view for each warehouse table in a folder."""
+    """A connection with a view for each table in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
