@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +28,9 @@ ROW_KEY = ("id", "text_hash")
 """What finds a row again in the input, even if its id is null or repeated."""
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just below a power of two, since Arrow's buffers grow by doubling.
+_BATCH_BYTES = 15 * 1024 * 1024
 
 _supplied_applications: set[str] = set()
 _supply_lock = threading.Lock()
@@ -63,10 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def batch_function(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of one that takes and returns Arrow arrays."""
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return work(*columns)
+        result = work(*columns)
+        _release_memory()
+        return result
 
     apply.__name__ = getattr(work, "__name__", "apply")
     return F.arrow_udf(apply, returns)
@@ -88,15 +95,21 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], returns: str
 ) -> DataFrame:
     """``mapInArrow`` with code of this package."""
-    _supply_package(rows.sparkSession)
-    return rows.mapInArrow(work, returns)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    apply.__name__ = work.__name__
+    return rows.mapInArrow(apply, returns)
 
 
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[Batches], Iterable[pa.RecordBatch]], returns: str
 ) -> DataFrame:
     """``applyInArrow`` with code of this package. A group arrives batch by batch."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
@@ -144,6 +157,20 @@ def kept_rows(
     return staying.select("document.*")
 
 
+def _release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and its allocators would hoard it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it sets a batch size, it gets one fit for texts."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application."""
     context = spark.sparkContext

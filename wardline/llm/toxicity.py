@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wardline.llm import arrays, corpus
 from wardline.llm.crf import Crf, fit_crf
 from wardline.llm.sampling import SampleBound, labelled_sample
-from wardline.llm.words import Features, Words
+from wardline.llm.words import Features, Words, is_listed
 
 _FIELDS = (
     "score double, predicted int, toxic_words double, "
@@ -158,34 +158,47 @@ def _within(words: Words, spans: pa.ChunkedArray) -> np.ndarray:
 
 
 def _cues(batches: Sequence[Words], is_toxic: np.ndarray) -> list[np.ndarray]:
-    """Per batch, whether each word is a cue in a toxic text.
-
-    A word counts once between the same two neighbours, so that copies and shared passages add no
-    evidence.
-    """
-    text_of = arrays.owners(np.concatenate([words.counts for words in batches]))
-    in_toxic = is_toxic[text_of]
+    """Per batch, whether each word is a cue in a toxic text."""
+    counts = np.concatenate([words.counts for words in batches])
+    in_toxic = np.repeat(is_toxic, counts)
+    is_counted = _in_new_context(batches, in_toxic)
+    toxic, clean = is_counted & in_toxic, is_counted & ~in_toxic
+    toxic_texts = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[toxic]
+
+    is_cue = np.zeros(len(in_toxic), bool)
+    for letters in _CUE_LETTERS:
+        stems = np.concatenate([words.kind_hashes(letters)[words.kinds] for words in batches])
+        typical = _typical_stems(stems[toxic], toxic_texts, np.sort(stems[clean]))
+        is_cue[in_toxic] |= is_listed(stems[in_toxic], typical)
+    return np.split(is_cue, np.cumsum([len(words.kinds) for words in batches])[:-1])
 
-    def hashes(letters: int | None) -> np.ndarray:
-        return np.concatenate([words.kind_hashes(letters)[words.kinds] for words in batches])
 
-    whole = hashes(None)
-    contexts = arrays.mix(arrays.mix(np.roll(whole, 1)) + whole) + np.roll(whole, -1) + in_toxic
-    counted = np.unique(contexts, return_index=True)[1]
-    toxic, clean = counted[in_toxic[counted]], counted[~in_toxic[counted]]
-    share = (len(toxic) + 1) / (len(counted) + 2)
+def _in_new_context(batches: Sequence[Words], in_toxic: np.ndarray) -> np.ndarray:
+    """Whether each word stands between its two neighbours for the first time in its class.
 
-    is_cue = np.zeros(len(whole), bool)
-    for letters in _CUE_LETTERS:
-        encoded = pa.array(hashes(letters)).dictionary_encode()
-        stems, n_stems = encoded.indices.to_numpy(), len(encoded.dictionary)
-        hits, misses = (np.bincount(stems[some], minlength=n_stems) for some in (toxic, clean))
-        in_texts = np.unique(text_of[toxic] * n_stems + stems[toxic]) % max(n_stems, 1)
-        is_spread = np.bincount(in_texts, minlength=n_stems) >= _CUE_MIN_DOCUMENTS
-        is_typical = hits / share >= _CUE_MIN_RATIO * (misses + 0.5) / (1 - share)
-        is_certain = _log_likelihood_ratio(hits, misses, share) >= _CUE_MIN_EVIDENCE
-        is_cue |= (is_spread & is_typical & is_certain)[stems]
-    return np.split(is_cue & in_toxic, np.cumsum([len(words.kinds) for words in batches])[:-1])
+    Only such words are counted, so that copies and shared passages add no evidence.
+    """
+    hashes = (words.kind_hashes()[words.kinds] for words in batches)
+    contexts = np.concatenate(
+        [arrays.mix(arrays.mix(np.roll(own, 1)) + own) + np.roll(own, -1) for own in hashes]
+    )
+    is_new = np.zeros(len(contexts), bool)
+    for places in map(np.flatnonzero, (in_toxic, ~in_toxic)):
+        is_new[places[np.unique(contexts[places], return_index=True)[1]]] = True
+    return is_new
+
+
+def _typical_stems(toxic: np.ndarray, toxic_texts: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The stems that are surely far more frequent in ``toxic`` than in the sorted ``clean``."""
+    share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    stems, hits = np.unique(toxic, return_counts=True)
+    misses = np.searchsorted(clean, stems, "right") - np.searchsorted(clean, stems)
+    is_typical = hits / share >= _CUE_MIN_RATIO * (misses + 0.5) / (1 - share)
+    is_certain = _log_likelihood_ratio(hits, misses, share) >= _CUE_MIN_EVIDENCE
+    found = is_listed(toxic, stems[is_typical & is_certain])
+    uses = np.unique(np.rec.fromarrays([toxic[found], toxic_texts[found]], names="stem, text"))
+    stems, documents = np.unique(uses["stem"], return_counts=True)
+    return stems[documents >= _CUE_MIN_DOCUMENTS]
 
 
 def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
