@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, documents, prose, words_of
-from wardline.llm import minhash, queries
+from wardline.llm import arrays, minhash, near_dedup, queries
 from wardline.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicates
 
 
@@ -84,6 +84,29 @@ def test_groups_equal_brute_force(spark, nearness):
     assert_same_rows(result, brute_force(rows, nearness.shingle_words))
 
 
+def test_a_tile_reports_the_same_links_in_whatever_order_its_members_arrive():
+    """After a lost executor, some links come from a task's first attempt and some from the next."""
+    texts = pa.array([changed(prose("original", 200), i, 1) for i in range(12)])
+    members = arrays.as_struct(
+        node=np.arange(12),
+        part=np.arange(12),
+        is_left=np.ones(12, bool),
+        is_right=np.ones(12, bool),
+        signature=arrays.rows_as_binary(minhash.ShingleSets.of(texts, 5).signatures()),
+        text=texts,
+    )
+
+    def links(attempt):
+        arrived = members.take(np.random.default_rng(attempt).permutation(12))
+        batch = pa.record_batch({"members": arrays.as_lists(arrived, np.array([0, 12]))})
+        (tile,) = near_dedup._tiles_with_candidates(batch, Nearness(), [None])
+        forest = near_dedup._spanning_forest(tile, tile.candidates)
+        return sorted(tile.field("node").to_numpy()[forest].T.tolist())
+
+    assert len(links(0)) == 11
+    assert links(0) == links(1) == links(2)
+
+
 def test_the_bound_itself_links(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e"), (3, "u v w x y"), (4, "u v w x")]
     result = near_duplicates(documents(spark, rows), Nearness(shingle_words=2))

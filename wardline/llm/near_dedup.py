@@ -322,11 +322,17 @@ def _needs(tile: _Tile) -> np.ndarray:
 
 
 def _spanning_forest(tile: _Tile, linked: np.ndarray) -> np.ndarray:
-    """Two rows of member numbers: as few of the links as connect the same parts."""
-    component = tile.field("part").to_numpy().copy()
+    """Two rows of member numbers: as few of the links as connect the same parts.
+
+    Links are chosen in the order of their nodes, not of their arrival. A task that is run again
+    must give the same forest, since pieces of two different forests need not connect anything.
+    """
+    component, nodes = tile.field("part").to_numpy().copy(), tile.field("node").to_numpy()
+    rows, columns = np.argsort(nodes[tile.left]), np.argsort(nodes[tile.right])
+    left, right, linked = tile.left[rows], tile.right[columns], linked[np.ix_(rows, columns)]
     forest = [np.empty((2, 0), np.int64)]
     for position in np.flatnonzero(linked.any(axis=1)):
-        member, partners = tile.left[position], tile.right[linked[position]]
+        member, partners = left[position], right[linked[position]]
         partners = partners[component[partners] != component[member]]
         if len(partners):
             reached, firsts = np.unique(component[partners], return_index=True)
