@@ -28,8 +28,9 @@ def labelled_sample(
 
     The ``text`` may instead come from ``texts``, by id. The draw depends on hashes alone, not on
     the order or partitioning of the rows, and reads the texts once without shuffling them. Rows
-    without a label or a text are left out. A label whose texts all exceed ``bound.chars`` gets its
-    shortest. More labels than the bound allows are an error.
+    without a label or a text are left out, and a repeated row takes only one place. A label whose
+    texts all exceed ``bound.chars`` gets its shortest. More labels than the bound allows are an
+    error.
     """
     spark, rows = rows.sparkSession, rows.where("label IS NOT NULL")
     sizes = rows.groupBy("label").count().limit(bound.labels + 1).toArrow()
@@ -41,13 +42,14 @@ def labelled_sample(
     drawn = rows.join(F.broadcast(spark.createDataFrame(sizes)), "label")
     drawn = drawn.where(f"pmod({lot}, count) < {bound.rows}")
     if texts is not None:
-        drawn = texts.join(F.broadcast(drawn.orderBy(F.expr(lot), "label").limit(at_most)), "id")
+        marks = drawn.distinct().orderBy(F.expr(lot), "label").limit(at_most)
+        drawn = texts.join(F.broadcast(marks), "id")
     drawn = drawn.where("text <> ''").selectExpr("*", "xxhash64(label, text) AS rank")
     drawn = corpus.stored(drawn.drop("id", "count"), "sample")
 
-    offered = drawn.selectExpr("label", "rank", "length(text) AS chars").orderBy("rank")
+    offered = drawn.selectExpr("label", "rank", "length(text) AS chars").distinct().orderBy("rank")
     by_label = defaultdict(list)
-    for label, rank, chars in dict.fromkeys(offered.take(at_most)):
+    for label, rank, chars in offered.take(at_most):
         by_label[label].append((chars, rank))
     chosen = [rank for entries in by_label.values() for rank in _fitting(entries, bound)]
     wanted = spark.createDataFrame(pa.table({"rank": pa.array(chosen, pa.int64())}))
