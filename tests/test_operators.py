@@ -102,6 +102,11 @@ class TestJoinsAndGroups:
         tasks = copies.selectExpr("name", "spark_partition_id()").distinct()
         assert tasks.where("name = 'many'").count() > 3
 
+    def test_copies_are_numbered_across_chunks(self, spark):
+        copies = repeat_rows(table(spark, "name string, n long", [("a", 10_002)]), "n", "copy")
+        assert copies.columns == ["name", "copy"]
+        assert sorted(row.copy for row in copies.collect()) == list(range(1, 10_003))
+
 
 class TestOrdered:
     @pytest.mark.parametrize("descending", [False, True])

@@ -24,10 +24,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: Sql)
     return lookup(rows, aggregate(rows, keys, **measures), keys)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, number_as: str | None = None) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, and drop that column.
 
-    The copies of one row are made in chunks, by different tasks.
+    The copies of one row are made in chunks, by different tasks. With ``number_as``, a column of
+    that name counts them from 1.
     """
     chunks = rows.where(f"{times} > 0").selectExpr(
         "*", f"explode(sequence(1L, {times}, {_COPIES_PER_CHUNK}L)) AS _first"
@@ -35,8 +36,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     last = f"least({times}, _first + {_COPIES_PER_CHUNK - 1})"
     # A fixed number of tasks, since the chunks are tiny until they are expanded.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    copies = (
         chunks.repartition(tasks)
         .selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
-        .drop(times, "_first", "_copy")
+        .drop(times, "_first")
     )
+    return copies.withColumnRenamed("_copy", number_as) if number_as else copies.drop("_copy")
