@@ -1,10 +1,10 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
-from wardline.llm import queries
+from wardline.llm import packing, queries
 from wardline.llm.packing import assemble_sequences, best_fit, pack, pack_documents
 from wardline.llm.tokenizing import TextTokenizer
 
@@ -97,3 +97,15 @@ def test_query_fills_its_sequences(spark, sample_folder):
     pieces = queries.packed_sequences(spark, sample_folder).collect()
     assert len({piece.doc_id for piece in pieces}) == 1000
     assert sum(piece.n_tokens for piece in pieces) / 2048 / len(checked_bins(pieces, 2048)) > 0.98
+
+
+def test_repeats_of_one_row_are_spread_over_the_groups(spark):
+    sized = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 7, 1 + id % 40) AS n_tokens"
+    )
+    options = {"group_pieces": 100, "source_column": None, "cluster_column": None}
+    pieces = pack(sized, 64, **options).collect()
+    assert len({(piece.bin_id, piece.bin_offset) for piece in pieces}) == len(pieces) == 3000
+    assert sum(piece.doc_id is None for piece in pieces) == 1000
+    assert max(Counter(piece.bin_id // packing._BINS_PER_GROUP for piece in pieces).values()) < 150
+    assert Counter(pack(sized.repartition(7), 64, **options).collect()) == Counter(pieces)

@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, keeping conflicting documents apart.
 
 No sequence holds two pieces from one source or from one duplicate cluster. The pieces are dealt by
-hash into groups of bounded size, which spreads a hot source or cluster evenly, and each group is
-packed by itself. Only sizes are shuffled, never texts.
+hash into groups of bounded size, which spreads a hot source, cluster or repeated row evenly, and
+each group is packed by itself. Only sizes are shuffled, never texts.
 
 See Ding et al., "Fewer Truncations Improve Language Modeling", ICML 2024.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm import corpus
 from wardline.llm.tokenizing import TextTokenizer
-from wardline.operators.grouping import aggregate
+from wardline.operators.grouping import aggregate, repeat_rows
 from wardline.operators.joins import lookup
 
 _BINS_PER_GROUP = 2**36
@@ -83,21 +83,17 @@ def pack(
         "id", "doc_offset", f"least(size - doc_offset, {capacity}) AS n_tokens", "source", "cluster"
     )
     pieces = corpus.stored(pieces, "pieces")
-    groups = pieces.count() // group_pieces + 1
-    dealt = pieces.selectExpr("*", "xxhash64(*) AS lot", f"pmod(lot, {groups}) AS group")
+    dealt = _dealt(pieces, groups=pieces.count() // group_pieces + 1)
     names = pieces.columns
 
     def pack_group(batches: corpus.Batches) -> corpus.Batches:
-        packed = 0
-        for table in _bounded(batches, 4 * group_pieces):
-            table = _in_packing_order(table)
-            sizes = table["n_tokens"].to_pylist()
-            places = best_fit(sizes, _bits(table["source"]), _bits(table["cluster"]), capacity)
-            bins, offsets = np.array(list(places), np.int64).T
-            bins += table["group"][0].as_py() * _BINS_PER_GROUP + packed
-            packed += len(table)
-            placed = {"bin_id": bins, "bin_offset": offsets} | {name: table[name] for name in names}
-            yield from pa.table(placed).to_batches()
+        table = _in_packing_order(pa.Table.from_batches(batches))
+        sizes = table["n_tokens"].to_pylist()
+        places = best_fit(sizes, _bits(table["source"]), _bits(table["cluster"]), capacity)
+        bins, offsets = np.array(list(places), np.int64).T
+        bins += table["group"][0].as_py() * _BINS_PER_GROUP
+        placed = {"bin_id": bins, "bin_offset": offsets} | {name: table[name] for name in names}
+        yield from pa.table(placed).to_batches()
 
     returns = f"bin_id long, bin_offset long, {pieces.schema.toNullable().toDDL()}"
     return corpus.map_groups(dealt, "group", pack_group, returns).withColumnRenamed("id", id_column)
@@ -148,15 +144,14 @@ def _optional(name: str | None) -> Column:
     return corpus.column(name) if name else F.lit(None).cast("string")
 
 
-def _bounded(batches: corpus.Batches, rows: int) -> Iterator[pa.Table]:
-    """A group as one table, or as several if repeats of one row have swollen it beyond ``rows``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        while (table := pa.Table.from_batches(held)).num_rows > rows:
-            yield table[:rows]
-            held = table[rows:].to_batches()
-    yield pa.Table.from_batches(held)
+def _dealt(pieces: DataFrame, groups: int) -> DataFrame:
+    """Add each piece's hash as ``lot``, and its ``group``. Repeats go round the groups in turn."""
+    counted = aggregate(pieces, pieces.columns, copies="count(1)")
+    return repeat_rows(counted, "copies", number_as="copy").selectExpr(
+        *pieces.columns,
+        f"xxhash64({', '.join(pieces.columns)}) AS lot",
+        f"(pmod(lot, {groups}) + copy - 1) % {groups} AS group",
+    )
 
 
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
