@@ -1,6 +1,11 @@
 """Reports and checks at their boundaries, against literal or brute-force results."""
 
+from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
+from random import Random
+
+import pytest
 
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.odd_warehouse import odd_tables
@@ -81,6 +86,29 @@ def test_collective_records_count_for_pairs_without_being_paired_up(spark):
     assert_same_rows(pairs, [("A01", "B02", 3, 1.0)])
 
 
+def test_many_collective_records_with_categories_of_their_own_are_not_paired_up(spark):
+    """Each category is in two of six wide encounters, and in a narrow one of its own."""
+    wide = spark.range(45_000).selectExpr(
+        "explode(array(id % 3, id % 3 + 3, id + 100)) AS encounter_num",
+        "concat('ICD10GM:', lpad(conv(id, 10, 36), 3, '0')) AS concept_cd",
+        "'P21' AS provider_id",
+        "'@' AS modifier_cd",
+    )
+    usual = facts(spark, *(billed(f"ICD10GM:{code}", 9) for code in ("000", "001", "003")))
+    pairs = diagnoses.diagnosis_pairs(usual.unionByName(wide, allowMissingColumns=True))
+    assert_same_rows(pairs, [("000", "003", 3, 3 * 45_007 / 16)])
+
+
+@pytest.mark.parametrize("at_least", [1, 2, 4])
+def test_diagnosis_pairs_equal_a_count_of_all_pairs(spark, at_least):
+    draw, categories = Random(0), [f"A{number:02}" for number in range(25)]
+    held = [sorted(draw.sample(categories, draw.randint(1, 15))) for _ in range(20)]
+    rows = facts(spark, *(billed(f"ICD10GM:{c}", n) for n, some in enumerate(held) for c in some))
+    counts = Counter(pair for some in held for pair in combinations(some, 2))
+    expected = [(*pair, count) for pair, count in counts.items() if count >= at_least]
+    assert_same_rows(diagnoses.diagnosis_pairs(rows, at_least).drop("lift"), expected)
+
+
 def test_demographics_come_in_encounter_order_on_request(spark, odd_folder):
     rows = enc_demographics(spark, odd_folder, ordered=True).collect()
     assert rows == sorted(rows, key=lambda row: row.encounter_num)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardline.catalogue import codes
 from wardline.functions.numbers import ratio
 from wardline.functions.text import all_of, any_of
-from wardline.operators.grouping import aggregate
+from wardline.operators.grouping import aggregate, with_group_totals
 from wardline.operators.joins import lookup
 from wardline.operators.selectors import Selector, coded
 from wardline.sources.scratch import materialize
@@ -66,26 +65,16 @@ def diagnosis_pairs(facts: DataFrame, min_encounters: int = 3) -> DataFrame:
     """The categories that are billed together, and their lift over independence.
 
     Two exact reductions keep the pairing small. A category that is itself too rare cannot be in a
-    frequent pair. And a frequent pair must occur outside the ``min_encounters - 1`` encounters with
-    the most categories, so those, typically collective records, are never paired up: they only add
-    to the pairs that other encounters have shown.
+    frequent pair. And each category is spared the pairing in its ``min_encounters - 1`` encounters
+    with the most categories, typically collective records: a frequent pair still meets in the
+    narrowest encounter that has it, and the spared ones are then looked up for that pair alone.
     """
     billed = materialize(_categories(facts, codes.BILLED_DIAGNOSIS), "categories")
-    widest = (
-        aggregate(billed, ["encounter_num"], width="count(1)")
-        .orderBy(F.desc("width"), "encounter_num")
-        .limit(max(min_encounters - 1, 0))
+    frequent = materialize(_frequent_categories(billed, min_encounters), "frequent")
+    marked = lookup(billed, frequent, ["category"], "inner").selectExpr(
+        "encounter_num", "category", "array_contains(spared, encounter_num) AS is_spared"
     )
-    # The limit bounds both the broadcast and each category's list of wide encounters.
-    marked = billed.join(F.broadcast(widest), "encounter_num", "left")
-    frequent = aggregate(
-        marked,
-        ["category"],
-        encounters="count(1)",
-        wide="collect_list(encounter_num) FILTER (WHERE width IS NOT NULL)",
-    ).where(f"encounters >= {min_encounters:d}")
-    usual = lookup(marked.where("width IS NULL"), frequent, ["category"], "left_semi")
-
+    usual = marked.where("NOT is_spared")
     first, second = (usual.selectExpr("encounter_num", f"category AS category_{s}") for s in "ab")
     pairs = aggregate(
         lookup(first, second, ["encounter_num"], "inner").where("category_a < category_b"),
@@ -95,11 +84,23 @@ def diagnosis_pairs(facts: DataFrame, min_encounters: int = 3) -> DataFrame:
     for side in "ab":
         renamed = frequent.toDF(*(f"{column}_{side}" for column in frequent.columns))
         pairs = lookup(pairs, renamed, [f"category_{side}"], "inner")
+
+    # An encounter that one category was spared counts if it has the other category too.
+    questions = """concat(
+        transform(spared_a, e -> (e AS encounter_num, category_b AS category)),
+        transform(array_except(spared_b, spared_a),
+                  e -> (e AS encounter_num, category_a AS category)))"""
+    answered = lookup(
+        pairs.selectExpr("*", f"inline_outer({questions})"),
+        billed.selectExpr("*", "true AS found"),
+        ["encounter_num", "category"],
+    )
+    pair = ["category_a", "category_b", "encounters_a", "encounters_b"]
     population = billed.selectExpr("count(DISTINCT encounter_num)").scalar()
     return (
-        pairs.withColumn("population", population)
-        .selectExpr("*", "usual + size(array_intersect(wide_a, wide_b)) AS encounters")
+        aggregate(answered, pair, encounters="max(usual) + count(found)")
         .where(f"encounters >= {min_encounters:d}")
+        .withColumn("population", population)
         .selectExpr(
             "category_a",
             "category_b",
@@ -109,6 +110,24 @@ def diagnosis_pairs(facts: DataFrame, min_encounters: int = 3) -> DataFrame:
     )
 
 
+def _frequent_categories(billed: DataFrame, min_encounters: int) -> DataFrame:
+    """The categories with enough ``encounters``, and as ``spared`` the widest few of those."""
+    # Spark applies the limit on the rank before the shuffle, so a hot category stays spread out.
+    ranking = "row_number() OVER (PARTITION BY category ORDER BY width DESC, encounter_num)"
+    widest = (
+        with_group_totals(billed, ["encounter_num"], width="count(1)")
+        .selectExpr("*", f"{ranking} AS place")
+        .where(f"place < {min_encounters:d}")
+    )
+    spared = aggregate(widest, ["category"], spared="collect_list(encounter_num)")
+    return (
+        aggregate(billed, ["category"], encounters="count(1)")
+        .where(f"encounters >= {min_encounters:d}")
+        .join(spared, "category", "left")
+        .selectExpr("category", "encounters", "nvl(spared, array()) AS spared")
+    )
+
+
 def _categories(facts: DataFrame, diagnoses: Selector) -> DataFrame:
     """Each encounter's distinct three-character diagnosis categories."""
     return (
