@@ -16,6 +16,7 @@ from wardline import start_session
 from wardline.llm import corpus, exact_dedup, language_id, near_dedup, packing, toxicity
 from wardline.llm.queries import WORD_TOKENIZER, read_table
 from wardline.llm.tokenizing import TextTokenizer
+from wardline.sources.scratch import discard
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A result is freed once the next is written, so at most two of them take up space at a time.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = corpus.stored(stage(spark, docs, sf_dir), name)
+        discard(*superseded)
+        superseded = [docs]
     return docs
 
 
