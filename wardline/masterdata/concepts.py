@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.functions import bitsets
 from wardline.functions.text import literal
 from wardline.operators.graphs import reachable_pairs
 from wardline.operators.grouping import aggregate
-from wardline.operators.joins import lookup
+from wardline.operators.joins import allows_broadcasts, lookup
 from wardline.operators.selectors import BASE_ROW
+from wardline.sources.scratch import materialize
+
+_WORD = ("is_patient", "word")
+_MAX_BROADCAST_PATHS = 1_000_000
 
 
 def ancestors(hierarchy: DataFrame) -> DataFrame:
@@ -19,34 +24,54 @@ def ancestors(hierarchy: DataFrame) -> DataFrame:
     return itself.distinct().unionByName(above.toDF(*itself.columns))
 
 
-def rollup_counts(facts: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def rollup_counts(
+    facts: DataFrame, hierarchy: DataFrame, max_task_rows: int = 5_000_000
+) -> DataFrame:
     """For every node, the exact numbers of facts, encounters and patients at or below it.
 
-    Only base rows count, and each once per node, however many paths lead there.
+    Only base rows count, and each once per node, however many paths lead there. Encounters and
+    patients are lifted to their codes' ancestors by one task per ``max_task_rows`` lifted rows.
     """
-    subjects = facts.where(f"modifier_cd = {literal(BASE_ROW)}").selectExpr(
+    base_rows = facts.where(f"modifier_cd = {literal(BASE_ROW)}")
+    per_code = aggregate(base_rows, ["concept_cd"], facts="count(1)")
+    paths = materialize(lookup(ancestors(hierarchy), per_code, ["concept_cd"], "inner"), "paths")
+    subjects = base_rows.selectExpr(
         "concept_cd", "stack(2, false, encounter_num, true, patient_num) AS (is_patient, number)"
     )
     words = aggregate(
         subjects.selectExpr("*", f"{bitsets.word('number')} AS word"),
-        ["concept_cd", "is_patient", "word"],
+        ["concept_cd", *_WORD],
         members=f"bit_or({bitsets.bit('number')})",
-        facts="count(1)",
     )
-    # A word has at most one row per code. Gathering them first spares shuffling the many more
-    # rows that they become on their way up.
-    words = words.repartition("is_patient", "word")
     lifted = aggregate(
-        lookup(words, ancestors(hierarchy), ["concept_cd"], "inner"),
-        ["ancestor_cd", "is_patient", "word"],
+        _with_ancestors(words, paths, max_task_rows),
+        ["ancestor_cd", *_WORD],
         members="bit_count(bit_or(members))",
-        facts="sum(facts)",
     )
-    counts = aggregate(
-        lifted.withColumnRenamed("ancestor_cd", "concept_cd"),
-        ["concept_cd"],
-        fact_rows="sum(facts) FILTER (WHERE NOT is_patient)",
+    members = aggregate(
+        lifted,
+        ["ancestor_cd"],
         encounters="sum(members) FILTER (WHERE NOT is_patient)",
         patients="sum(members) FILTER (WHERE is_patient)",
     )
+    counts = (
+        aggregate(paths, ["ancestor_cd"], fact_rows="sum(facts)")
+        .join(members, "ancestor_cd")
+        .withColumnRenamed("ancestor_cd", "concept_cd")
+    )
     return hierarchy.select("concept_cd").distinct().join(counts, "concept_cd", "left").fillna(0)
+
+
+def _with_ancestors(words: DataFrame, paths: DataFrame, max_task_rows: int) -> DataFrame:
+    """Each word once per ancestor of its code, with all rows of a word in one task.
+
+    Adaptive execution would size the tasks by the words, not by the many more rows that they
+    become. Those are at most two per fact and ancestor.
+    """
+    path_count, most_rows = paths.selectExpr("count(1)", "2 * coalesce(sum(facts), 0)").first()
+    spark, above = words.sparkSession, paths.select("concept_cd", "ancestor_cd")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-most_rows // max_task_rows))
+    if path_count > _MAX_BROADCAST_PATHS or not allows_broadcasts(spark):
+        return lookup(words, above, ["concept_cd"], "inner").repartition(tasks, *_WORD)
+    # A word has at most one row per code. Gathering them first spares shuffling the lifted rows.
+    return lookup(words.repartition(tasks, *_WORD), F.broadcast(above), ["concept_cd"], "inner")

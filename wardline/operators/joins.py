@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.text import all_of, identifier
@@ -24,6 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*other_keys.values())
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """False if the session has switched broadcast joins off, which a hint would override."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def in_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows within the range of the wanted whole-number keys, so that the scan can skip files.
 
