@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from wardline.catalogue import codes
 from wardline.functions.text import contains_ignoring_case, literal
 from wardline.operators.joins import lookup
+from wardline.operators.sieves import among
 from wardline.plans.cohort import STANDARD_STUDY, Study
-from wardline.plans.consent import PAIR
+from wardline.plans.consent import PAIR, filed_pairs
 from wardline.plans.extract import EVERYTHING, Extract, Selection
+from wardline.session import for_unsorted_write
 from wardline.sources.delivery import deliver, delivered_tables
+from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 from wardline.sources.warehouse import Warehouse
 
@@ -69,8 +72,19 @@ def export_facts(
     """
     extract = Extract(warehouse, study)
     carries_pseudonym = contains_ignoring_case("concept_cd", codes.BILLING_PSEUDONYM_STEM)
-    facts = lookup(extract.facts, extract.cohort.select(*PAIR), PAIR, "left_semi")
+    facts = _filed_under(extract.cohort, extract.facts)
     released = facts.where(f"NOT {carries_pseudonym}").selectExpr(
         "*", f"{codes.RECORD_NAME} AS {RECORD}"
     )
+    released = for_unsorted_write(released, folders=3)
     return store.write(FACT_EXPORT, released, partition_by=RECORD).drop(RECORD)
+
+
+def _filed_under(cohort: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of the cohort's encounters, without those of a patient outside the cohort.
+
+    Such stray pairs are far fewer than the cohort's own, so Spark can usually broadcast them.
+    """
+    facts = among(facts, cohort, "encounter_num")
+    strays = lookup(filed_pairs(facts), cohort.select(*PAIR), PAIR, "left_anti")
+    return lookup(facts, materialize(strays, "strays"), PAIR, "left_anti")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +37,27 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def for_unsorted_write(rows: DataFrame, folders: int) -> DataFrame:
+    """The same rows, which a task writes to this many partition folders without sorting them.
+
+    They move to a copy of their session, since changing the setting under a write that runs in
+    another thread makes that write fail.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Spark refuses the settings that belong to the whole application.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", folders + 1)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
 ) -> list[Result]:
