@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import at, fact, facts, patient, table, visit, warehouse
-from tests.settings import power_cut
+from tests.settings import power_cut, session_settings
+from tests.shuffles import shuffled_rows
 from wardline import Extract, Selection, Study, TableStore, crosscheck
 from wardline.jobs import backfill, queries, release
 from wardline.jobs.extract import FACT_EXPORT, export_facts, read_extract, write_extract
@@ -296,6 +297,31 @@ class TestValidation:
         checked = validation.with_broken_rules(*tables, max_task_rows)
         assert_same_rows(checked, validation.with_broken_rules(*tables))
 
+    def test_only_facts_in_doubt_are_shuffled(self, spark):
+        sound = [fact(code, number) for code in "ABCDE" for number in range(400)]
+        broken = {
+            fact("A", 7, imported="2024-01-01"): ["repeated"],
+            fact("F", 8, modifier="note"): ["no_base_row"],
+            fact("F", 9, start=None): ["no_start"],
+            fact("F", 10, patient=2): ["no_patient", "other_patient"],
+            fact("F", 400): ["no_visit"],
+        }
+        tables = warehouse(
+            spark,
+            observation_fact=[*sound, *broken],
+            visit_dimension=[visit(number) for number in range(400)],
+            patient_dimension=[patient()],
+        )
+        checked = validation.with_broken_rules(tables.facts, tables.visits, tables.patients)
+        assert 0 < shuffled_rows(checked, "tval_char") < 100
+        assert_same_rows(checked, [(*row, broken.get(row, [])) for row in (*sound, *broken)])
+
+    def test_facts_that_are_not_shuffled_are_judged_like_all_others(self, spark, odd_warehouse):
+        tables = odd_warehouse.facts, odd_warehouse.visits, odd_warehouse.patients
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            all_shuffled = validation.with_broken_rules(*tables).collect()
+        assert_same_rows(validation.with_broken_rules(*tables), all_shuffled)
+
     def test_every_fact_lands_in_exactly_one_folder(self, odd_warehouse, store):
         rows = odd_warehouse.facts
         checked = validation.with_broken_rules(rows, odd_warehouse.visits, odd_warehouse.patients)

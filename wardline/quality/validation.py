@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions import bitsets
 from wardline.functions.text import literal
 from wardline.operators.grouping import aggregate, repeat_rows
-from wardline.operators.joins import lookup
+from wardline.operators.joins import allows_broadcasts, lookup
 from wardline.operators.selectors import BASE_ROW
+from wardline.operators.sieves import mark_likely
 from wardline.plans.consent import PAIR
+from wardline.session import for_unsorted_write
 from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
@@ -28,8 +31,10 @@ RULES = {
 CLEAN = "clean"
 
 _GROUP = ("encounter_num", "concept_cd", "provider_id", "instance_num")
-_NO_BASE_ROW = f"min(modifier_cd <> {literal(BASE_ROW)})"
+_IS_QUALIFIER = f"modifier_cd <> {literal(BASE_ROW)}"
+_NO_BASE_ROW = f"min({_IS_QUALIFIER})"
 _MAX_BROADCAST_ENCOUNTERS = 1_000_000
+_SCREENED_ROWS_PER_TASK = 1_000_000
 
 
 def with_broken_rules(
@@ -37,29 +42,17 @@ def with_broken_rules(
 ) -> DataFrame:
     """Every fact exactly once, with the names of the rules it breaks in ``broken_rules``.
 
-    The keys are checked on one row per encounter and patient. The facts are then shuffled once, by
-    encounter. An encounter with more than ``max_task_rows`` facts is instead judged by aggregates
-    and joins that many tasks share, with the same result.
+    The keys are checked on one row per encounter and patient, and the groups on a few narrow
+    columns. Only the facts that this leaves in doubt are shuffled whole, once, by encounter; in a
+    session without broadcasts all are. An encounter with more than ``max_task_rows`` facts is
+    instead judged by aggregates and joins that many tasks share, with the same result.
     """
     pairs = materialize(_checked_pairs(facts, visits, patients, max_task_rows), "pairs")
-    notes = aggregate(
-        pairs,
-        ["encounter_num"],
-        is_hot="max(is_hot)",
-        no_visit="max(no_visit)",
-        registered_patient="max(registered_patient)",
-        unknown_patients="collect_set(patient_num) FILTER (WHERE no_patient AND NOT is_hot)",
-    )
-    # At most one encounter per max_task_rows facts is hot.
-    hot = pairs.where("is_hot").select("encounter_num").distinct()
-    hot_count = hot.count()
-    if hot_count:
-        hot = F.broadcast(hot) if hot_count <= _MAX_BROADCAST_ENCOUNTERS else hot
-        crowded = materialize(lookup(facts, hot, ["encounter_num"], "left_semi"), "hot-facts")
-        marked = _marked_in_order(lookup(facts, hot, ["encounter_num"], "left_anti"), notes)
-        marked = marked.unionByName(_marked_by_joins(crowded, pairs), allowMissingColumns=True)
+    if allows_broadcasts(facts.sparkSession):
+        doubtful, cleared = _split_by_doubt(facts, pairs)
+        marked = _marked(doubtful, pairs).unionByName(cleared, allowMissingColumns=True)
     else:
-        marked = _marked_in_order(facts, notes)
+        marked = _marked(facts, pairs)
     names = ", ".join(f"if({broken}, {literal(rule)}, '')" for rule, broken in RULES.items())
     return marked.selectExpr(*facts.columns, f"array_remove(array({names}), '') AS broken_rules")
 
@@ -67,7 +60,8 @@ def with_broken_rules(
 def write_validated(checked: DataFrame, store: TableStore) -> DataFrame:
     """Write the folders ``status=clean`` and ``status=quarantine`` in one pass, and read both."""
     status = f"if(size(broken_rules) = 0, {literal(CLEAN)}, 'quarantine') AS status"
-    return store.write(VALIDATED_FACTS, checked.selectExpr("*", status), partition_by="status")
+    rows = for_unsorted_write(checked.selectExpr("*", status), folders=2)
+    return store.write(VALIDATED_FACTS, rows, partition_by="status")
 
 
 def rule_counts(checked: DataFrame) -> DataFrame:
@@ -85,6 +79,59 @@ def rule_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_doubt(facts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole groups that may break a rule on keys or groups, and the facts that cannot."""
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-facts.count() // _SCREENED_ROWS_PER_TASK))
+    rows = mark_likely(facts, pairs, ["encounter_num"], "doubtful_keys")
+    # Hot encounters are in doubt already, so none is left to fill a task.
+    groups = materialize(_doubtful_groups(rows.where("NOT doubtful_keys"), tasks), "groups")
+    rows = mark_likely(rows, groups, _GROUP, "doubtful_group")
+    in_doubt = F.expr("doubtful_keys OR doubtful_group")
+    return rows.where(in_doubt).select(facts.columns), rows.where(~in_doubt).select(facts.columns)
+
+
+def _doubtful_groups(facts: DataFrame, tasks: int) -> DataFrame:
+    """The groups that have no base row or may hold a repeat.
+
+    Each fact sets one bit of its group's word, chosen by its content. Copies set the same bit, so
+    a group with as many bits as facts has none. Hashes that collide only add to the doubtful.
+    """
+    content = ", ".join(column for column in facts.columns if column != "import_date")
+    narrow = facts.selectExpr(
+        *_GROUP, f"{_IS_QUALIFIER} AS is_qualifier", f"tinyint(xxhash64({content}) & 63) AS slot"
+    )
+    # Most groups are a single fact, so aggregating before the shuffle would only fill memory.
+    groups = aggregate(
+        narrow.repartition(tasks, "encounter_num"),
+        _GROUP,
+        no_base_row="min(is_qualifier)",
+        may_repeat=f"bit_count(bit_or({bitsets.bit('slot')})) < count(1)",
+    )
+    return groups.where("no_base_row OR may_repeat").select(*_GROUP)
+
+
+def _marked(facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Whole groups of facts, with a flag for each rule on keys and groups."""
+    notes = aggregate(
+        pairs,
+        ["encounter_num"],
+        is_hot="max(is_hot)",
+        no_visit="max(no_visit)",
+        registered_patient="max(registered_patient)",
+        unknown_patients="collect_set(patient_num) FILTER (WHERE no_patient AND NOT is_hot)",
+    )
+    # At most one encounter per max_task_rows facts is hot.
+    hot = pairs.where("is_hot").select("encounter_num").distinct()
+    hot_count = hot.count()
+    if hot_count:
+        hot = F.broadcast(hot) if hot_count <= _MAX_BROADCAST_ENCOUNTERS else hot
+        crowded = materialize(lookup(facts, hot, ["encounter_num"], "left_semi"), "hot-facts")
+        marked = _marked_in_order(lookup(facts, hot, ["encounter_num"], "left_anti"), notes)
+        return marked.unionByName(_marked_by_joins(crowded, pairs), allowMissingColumns=True)
+    return _marked_in_order(facts, notes)
+
+
 def _marked_in_order(facts: DataFrame, notes: DataFrame) -> DataFrame:
     """Sort each group so that copies follow their original. The join's shuffle serves the sort."""
     content = ", ".join(c for c in facts.columns if c not in (*_GROUP, "import_date"))
