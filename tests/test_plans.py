@@ -7,9 +7,11 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import fact, warehouse
+from tests.comparing import assert_same_rows
+from tests.rows import fact, patient, visit, warehouse
 from tests.settings import session_settings
-from wardline import Extract, Warehouse
+from tests.shuffles import shuffled_rows
+from wardline import Extract, Study, Warehouse
 from wardline.catalogue import emergency
 from wardline.ml.datasets import fever_dataset
 from wardline.operators.grouping import aggregate
@@ -104,6 +106,19 @@ def test_facts_are_cut_to_the_cohort_before_they_are_pivoted(spark, sample, tabl
     assert re.search(r"observation_fact.*PushedFilters: [^\n]*concept_cd", text)
 
 
+def test_a_cohort_too_large_to_broadcast_gets_its_facts_without_shuffling_them(spark):
+    tables = warehouse(
+        spark,
+        observation_fact=[fact("EDREC:COMPLAINT", n, text=str(n)) for n in range(300)],
+        visit_dimension=[visit(n) for n in range(0, 300, 3)],
+        patient_dimension=[patient()],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        rows = Extract(tables, Study(criteria=[])).encounter_table("cedis_text")
+        assert shuffled_rows(rows, "tval_char") == 0
+    assert_same_rows(rows, [(n, 1, str(n)) for n in range(0, 300, 3)])
+
+
 def test_a_hot_encounter_is_split_on_its_way_to_a_pivot(spark, hot_facts):
     cohort = spark.range(0, 90_000, 2).toDF("encounter_num")
     result = details.emergency_diagnoses(cohort, hot_facts).where("diagnose_zusatz = 'none'")

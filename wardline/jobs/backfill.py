@@ -84,7 +84,7 @@ class MonthlyBackfill:
         """The stored rows, with their ``admission_month``."""
         facts = self._warehouse.facts
         candidates = cohort.candidates(facts, self._warehouse.visits, self._warehouse.patients)
-        schema = _with_month(encounters.encounter_table(candidates, facts)).schema
+        schema = _with_month(encounters.encounter_table(candidates.limit(0), facts)).schema
         if not self._store.exists(TABLE):
             return no_rows(self._store.spark, schema)
         return self._store.read(TABLE, schema)

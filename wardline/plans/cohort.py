@@ -20,6 +20,7 @@ from wardline.functions.times import completed_years, within
 from wardline.operators.grouping import aggregate
 from wardline.operators.joins import in_key_range, lookup
 from wardline.operators.selectors import ANY, BASE_ROW, coded
+from wardline.operators.sieves import among
 from wardline.plans import consent
 from wardline.sources.warehouse import Warehouse
 
@@ -186,9 +187,10 @@ def members(screened: DataFrame) -> DataFrame:
 def facts_of(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts of a cohort's encounters. Pivots sort what they read, so they start from these.
 
-    Spark moves later filters on the facts below this join, and broadcasts a cohort that is small.
+    Spark moves later filters on the facts below this step. The cohort is evaluated here, so it
+    should be cheap to read.
     """
-    return lookup(facts, cohort.select("encounter_num"), ["encounter_num"], "left_semi")
+    return among(facts, cohort, "encounter_num")
 
 
 def explain_removals(screened: DataFrame) -> DataFrame:
